@@ -1,0 +1,53 @@
+"""Playing a stored log back to a live job in the order in which it was received."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from aislewatch import storage
+from aislewatch.sources.event_log import EventLog
+
+# A long log is cut into parts of about this many messages per core.
+MESSAGES_PER_CORE = 5_000_000
+
+# The files of a part are in no order, so a micro-batch has to take all of them.
+_WHOLE_PARTS = {"maxFilesPerTrigger": str(2**31 - 1), "recursiveFileLookup": "true"}
+
+
+@dataclass(frozen=True)
+class ArrivalReplay:
+    """Hands a whole log to a job in at least ``min_parts`` consecutive parts of similar size.
+
+    A stored table promises no order among its files, and the view charts depend on one. So the log is split by
+    ``received_at`` in a single pass, and the parts are moved into the job's ``inbox`` one after the other.
+    """
+
+    log: DataFrame
+    inbox: str
+    min_parts: int = 2
+
+    def run(self, catch_up: Callable[[EventLog], None]) -> None:
+        """Call ``catch_up`` after each delivery. An interrupted replay goes on with the parts that are left."""
+        spark = self.log.sparkSession
+        waiting = f"{self.inbox}/_waiting"
+        if not storage.exists(spark, f"{waiting}/_complete"):
+            writer = self.log.withColumn("part", self._part_number()).write.partitionBy("part")
+            writer.option("partitionOverwriteMode", "static").parquet(waiting, mode="overwrite")
+            storage.touch(spark, f"{waiting}/_complete")
+        inbox = EventLog(self.inbox, options=_WHOLE_PARTS)
+        parts = [name for name in storage.list_names(spark, waiting) if name.startswith("part=")]
+        for part in sorted(parts, key=lambda name: int(name.removeprefix("part="))):
+            storage.move(spark, f"{waiting}/{part}", f"{self.inbox}/{part}")
+            catch_up(inbox)
+        if not parts:
+            catch_up(inbox)
+
+    def _part_number(self) -> Column:
+        per_part = MESSAGES_PER_CORE * self.log.sparkSession.sparkContext.defaultParallelism
+        parts = max(self.min_parts, -(-self.log.count() // per_part))
+        arrival = F.unix_millis("received_at")
+        fractions = [part / parts for part in range(1, parts + 1)]
+        last_arrivals = self.log.select(arrival.alias("ms")).approxQuantile("ms", fractions, 0.1 / parts)
+        return F.size(F.filter(F.lit(last_arrivals).cast("array<bigint>"), lambda last: last < arrival))
