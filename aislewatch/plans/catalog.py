@@ -14,6 +14,7 @@ from aislewatch.plans import (
     ingest,
     live_charts,
     live_tables,
+    predictions,
     purchases,
     spend,
     windows,
@@ -21,7 +22,20 @@ from aislewatch.plans import (
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (ingest, charts, live_charts, windows, audience, purchases, spend, brands, changelogs, live_tables, estimates)
+_MODULES = (
+    ingest,
+    charts,
+    live_charts,
+    windows,
+    audience,
+    purchases,
+    spend,
+    brands,
+    changelogs,
+    live_tables,
+    estimates,
+    predictions,
+)
 
 
 def jobs() -> dict[str, Job]:
