@@ -15,7 +15,7 @@ from aislewatch.functions.time import HOUR_LABELS
 from aislewatch.operators.audience import hourly_histogram
 from aislewatch.operators.feeds import DIMENSIONS
 from aislewatch.operators.frequency import frequency_histogram, landing_histogram, user_purchase_counts
-from aislewatch.operators.ranking import TOP_K, WINDOW_KEYS, top_per_window
+from aislewatch.operators.ranking import TOP_K, top_per_window, whole_ranking
 from aislewatch.operators.sliding import WINDOW_MS, sliding_view_counts
 from aislewatch.operators.slots import slot_array
 from aislewatch.operators.spend import decile_histogram
@@ -64,8 +64,8 @@ def ranking_messages(top: DataFrame) -> DataFrame:
 
     topic, title = of_dimension(lambda chart: chart.topic), of_dimension(lambda chart: chart.title)
     return (
-        top.groupBy(*WINDOW_KEYS)
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "dim_value", "views"))).alias("bars"))
+        top.withColumn("bars", F.collect_list(F.struct("dim_value", "views")).over(whole_ranking()))
+        .where(F.col("rank") == 1)
         .select(
             topic.alias("topic"),
             F.col("window_start_ms").cast("string").alias("key"),

@@ -1,12 +1,12 @@
 """Iterative graph algorithms as joins and aggregations. Lineage is cut by checkpoints in the shared folder."""
 
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewatch.workspace import cached, materialize
+from aislewatch.workspace import materialize, session_options
 
 DAMPING = 0.85
 
@@ -14,6 +14,11 @@ DAMPING = 0.85
 STEPS_PER_CYCLE = 12
 MAX_CYCLES = 100
 
+# Below this many links, re-planning after every step takes longer than the step, and no skew is worth splitting.
+ADAPTIVE_FROM_LINKS = 5_000_000
+
+_TRAIL = tuple(f"x{step}" for step in range(STEPS_PER_CYCLE + 1))
+
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-8) -> DataFrame:
     """The ``score`` of each ``node``, given distinct edges with a ``source``, a ``target`` and a ``weight``.
@@ -28,28 +33,33 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tole
     )
     stays = nodes.select("node", F.col("node").alias("target"), F.lit(None).alias("share"))
     links = materialize(shares.unionByName(stays))
-    scores = materialize(nodes.withColumn("x", F.lit(1.0)))
+    fixed_plan = {"spark.sql.adaptive.enabled": "false"} if links.count() < ADAPTIVE_FROM_LINKS else {}
+    moves = [f"({after} - {before})" for before, after in pairwise(_TRAIL)]
+    products = [f"sum({a} * {b})" for a, b in combinations_with_replacement(moves, 2)]
+    scores = links.where(F.col("share").isNull()).select("node", F.lit(1.0).alias("x"))
     for _ in range(MAX_CYCLES):
-        trail = scores.select("node", F.col("x").alias("x0"))
-        for step in range(1, STEPS_PER_CYCLE + 1):
-            trail = _take_step(trail, links, step)
-        trail = materialize(trail)
-        moves = [F.col(f"x{step + 1}") - F.col(f"x{step}") for step in range(STEPS_PER_CYCLE)]
-        last = F.col(f"x{STEPS_PER_CYCLE}")
-        products = [F.sum(a * b) for a, b in combinations_with_replacement(moves, 2)]
-        largest_move, total, *gram = trail.agg(F.max(F.abs(moves[-1])), F.sum(last), *products).first()
+        with session_options(nodes.sparkSession, fixed_plan):
+            trail = materialize(_cycle(scores, links))
+        largest_move, total, *gram = trail.selectExpr(f"max(abs({moves[-1]}))", f"sum({_TRAIL[-1]})", *products).first()
         if largest_move is None or largest_move <= tolerance:
-            return trail.select("node", (last / F.lit(total)).alias("score"))
-        mix = sum(float(weight) * F.col(f"x{step + 1}") for step, weight in enumerate(_steadiest_mix(gram)))
-        scores = trail.select("node", mix.alias("x"))
+            return trail.select("node", (F.col(_TRAIL[-1]) / F.lit(total)).alias("score"))
+        mix = " + ".join(f"{weight:.17e} * {x}" for weight, x in zip(_steadiest_mix(gram), _TRAIL[1:], strict=True))
+        scores = trail.selectExpr("node", f"{mix} AS x")
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {MAX_CYCLES} cycles")
 
 
-def _take_step(trail: DataFrame, links: DataFrame, step: int) -> DataFrame:
-    """Add the column ``x<step>``. Each node's earlier values ride along on its link to itself, which has no share."""
-    earlier = [F.max(F.when(F.col("share").isNull(), F.col(name))).alias(name) for name in trail.columns[1:]]
-    inflow = F.coalesce(F.sum(F.col("share") * F.col(f"x{step - 1}")), F.lit(0.0))
-    return links.join(trail.hint("shuffle_hash"), "node").groupBy(F.col("target").alias("node")).agg(*earlier, (1 + inflow).alias(f"x{step}"))
+def _cycle(scores: DataFrame, links: DataFrame) -> DataFrame:
+    """Each node's trail: its value at the start and after every step of one cycle. A step takes one shuffle.
+
+    The trail rides along on the node's link to itself, which has no share, and shifts by one place per step.
+    """
+    shifted = [F.expr(f"max(if(share IS NULL, {after}, NULL)) AS {before}") for before, after in pairwise(_TRAIL)]
+    newest = F.expr(f"1 + coalesce(sum(share * {_TRAIL[-1]}), 0) AS {_TRAIL[-1]}")
+    target = F.col("target").alias("node")
+    trail = scores.selectExpr("node", *[f"x AS {name}" for name in _TRAIL])
+    for _ in range(STEPS_PER_CYCLE):
+        trail = links.join(trail.hint("shuffle_hash"), "node").groupBy(target).agg(*shifted, newest)
+    return trail
 
 
 def _steadiest_mix(gram: list[float]) -> np.ndarray:
@@ -94,6 +104,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every node that points at another takes part in no further edge."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("points", "end"))
-    return ends.groupBy("end").agg(F.max("points").alias("points"), F.count("*").alias("edges")).where(
-        (F.col("points") == 1) & (F.col("edges") > 1)
-    ).isEmpty()
+    uses = ends.groupBy("end").agg(F.max("points").alias("points"), F.count("*").alias("edges"))
+    return uses.where((F.col("points") == 1) & (F.col("edges") > 1)).isEmpty()

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 TOP_K = 10
@@ -19,9 +19,17 @@ def top_k(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column |
     return ranked.where(F.col("rank") <= k)
 
 
+def most_viewed_first() -> list[Column | str]:
+    """The order of a view ranking. Equal counts go by value, so that it never depends on the order of its input."""
+    return [F.desc("views"), "dim_value"]
+
+
 def top_per_window(counts: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The most viewed values among the windows of a dimension that start in the same millisecond.
+    """The most viewed values among the windows of a dimension that start in the same millisecond."""
+    return top_k(counts, WINDOW_KEYS, most_viewed_first(), k)
 
-    Equal counts are ordered by value, so a ranking never depends on the order of its input.
-    """
-    return top_k(counts, WINDOW_KEYS, [F.desc("views"), "dim_value"], k)
+
+def whole_ranking() -> WindowSpec:
+    """All rows of one ranking, in order. Using it after ``top_per_window`` costs no shuffle or sort."""
+    in_order = Window.partitionBy(*WINDOW_KEYS).orderBy(*most_viewed_first())
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

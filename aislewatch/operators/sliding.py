@@ -61,16 +61,20 @@ def sweep(spans: DataFrame, keys: Sequence[str], weights: Sequence[str], size_ms
     more than one block's milliseconds for a key, however busy it is. Blocks need nothing from each other: the
     spans that are running when a block begins are exactly those that stop in it but started earlier.
     """
-    stops = F.col("_edge") == 1
-    crosses = stops & (block_of(F.col("from_ms"), size_ms) < block_of(F.col("until_ms"), size_ms))
+    length = span_length(size_ms)
+    conditions = {
+        "in": "_edge = 0",
+        "out": "_edge = 1",
+        "carried": f"_edge = 1 AND floor(from_ms / {length}) < floor(until_ms / {length})",
+    }
     flows = [
-        F.sum(F.when(applies, F.col(weight)).otherwise(0)).alias(f"{weight}_{flow}")
+        F.expr(f"sum(if({condition}, {weight}, 0)) AS {weight}_{flow}")
         for weight in weights
-        for flow, applies in (("in", ~stops), ("out", stops), ("carried", crosses))
+        for flow, condition in conditions.items()
     ]
+    whole, so_far = whole_block(keys), block_so_far(keys)
     totals = {
-        weight: F.sum(f"{weight}_carried").over(whole_block(keys))
-        + F.sum(F.col(f"{weight}_in") - F.col(f"{weight}_out")).over(block_so_far(keys))
+        weight: F.sum(f"{weight}_carried").over(whole) + F.expr(f"sum({weight}_in - {weight}_out)").over(so_far)
         for weight in weights
     }
     return (

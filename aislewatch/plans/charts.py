@@ -1,6 +1,7 @@
 """Jobs that rebuild the dashboard's charts in batch. Each replaces its topic's folder and returns what it holds."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +13,12 @@ from aislewatch.sinks.quarantine import quarantine
 from aislewatch.sinks.topics import TopicFolders
 from aislewatch.sources.event_log import EventLog
 from aislewatch.sources.tables import shop_events
-from aislewatch.workspace import cached, run_folder
+from aislewatch.workspace import cached, run_folder, side_by_side
 
 
 def _replace_topics(spark: SparkSession, messages: Mapping[str, DataFrame], out_dir: str | None) -> DataFrame:
     output = TopicFolders(f"{out_dir or run_folder(spark, 'charts')}/topics")
-    for topic, own in messages.items():
-        output.replace(topic, own)
+    side_by_side(spark, [partial(output.replace, topic, own) for topic, own in messages.items()])
     return output.history(spark).where(F.col("topic").isin(*messages)).select("topic", "key", "value")
 
 

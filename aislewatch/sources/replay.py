@@ -1,5 +1,6 @@
 """Playing a stored log back to a live job in the order in which it was received."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -33,8 +34,7 @@ class ArrivalReplay:
         spark = self.log.sparkSession
         waiting = f"{self.inbox}/_waiting"
         if not storage.exists(spark, f"{waiting}/_complete"):
-            writer = self.log.withColumn("part", self._part_number()).write.partitionBy("part")
-            writer.option("partitionOverwriteMode", "static").parquet(waiting, mode="overwrite")
+            self._split_into(waiting)
             storage.touch(spark, f"{waiting}/_complete")
         inbox = EventLog(self.inbox, options=_WHOLE_PARTS)
         parts = [name for name in storage.list_names(spark, waiting) if name.startswith("part=")]
@@ -44,10 +44,13 @@ class ArrivalReplay:
         if not parts:
             catch_up(inbox)
 
-    def _part_number(self) -> Column:
-        per_part = MESSAGES_PER_CORE * self.log.sparkSession.sparkContext.defaultParallelism
-        parts = max(self.min_parts, -(-self.log.count() // per_part))
+    def _split_into(self, folder: str) -> None:
+        """Write one subfolder per part, each in enough files for every core to decode some."""
+        cores, messages = self.log.sparkSession.sparkContext.defaultParallelism, self.log.count()
+        parts = max(self.min_parts, math.ceil(messages / (MESSAGES_PER_CORE * cores)))
         arrival = F.unix_millis("received_at")
         fractions = [part / parts for part in range(1, parts + 1)]
         last_arrivals = self.log.select(arrival.alias("ms")).approxQuantile("ms", fractions, 0.1 / parts)
-        return F.size(F.filter(F.lit(last_arrivals).cast("array<bigint>"), lambda last: last < arrival))
+        part = F.size(F.filter(F.lit(last_arrivals).cast("array<bigint>"), lambda last: last < arrival))
+        writer = self.log.withColumn("part", part).write.partitionBy("part").option("partitionOverwriteMode", "static")
+        writer.option("maxRecordsPerFile", math.ceil(messages / parts / cores)).parquet(folder, mode="overwrite")

@@ -19,6 +19,7 @@ from aislewatch.sources.event_log import EventLog
 from aislewatch.streaming.lifetime_charts import TALLY_SCHEMA, LiveLifetimeCharts, sum_tallies, tally_marks
 from aislewatch.streaming.runtime import StreamSettings, start_branches
 from aislewatch.streaming.view_charts import LiveViewCharts
+from aislewatch.workspace import side_by_side
 
 
 @dataclass(frozen=True)
@@ -56,12 +57,12 @@ def start_dashboard(spark: SparkSession, settings: DashboardSettings) -> Streami
         return live.unionByName(parts["opening"]) if "opening" in parts else live
 
     def publish(parts: Mapping[str, DataFrame], batch_id: int) -> None:
-        quarantine(parts["decoded"], settings.quarantine, batch_id)
-        messages = []
+        steps = [lambda: quarantine(parts["decoded"], settings.quarantine, batch_id)]
         if dimensions:
-            messages.append(views.revise(accepted(parts["decoded"]), batch_id))
+            steps.append(lambda: views.revise(accepted(parts["decoded"]), batch_id))
         if lifetime_topics:
-            messages.append(lifetime.revise(marks_of(parts), parts["tallies"], batch_id))
+            steps.append(lambda: lifetime.revise(marks_of(parts), parts["tallies"], batch_id))
+        _, *messages = side_by_side(spark, steps)
         settings.output.publish(reduce(DataFrame.unionByName, messages), batch_id)
 
     branches = {"decoded": decode(settings.log.stream(spark), settings.on_error)}

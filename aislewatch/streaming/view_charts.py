@@ -6,13 +6,13 @@ forgets those that the clock has passed, and runs the batch operators over what
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewatch.operators.charts import ranking_messages
 from aislewatch.operators.feeds import DIMENSION_KEYS, dimension_views
 from aislewatch.operators.lateness import live_count, open_spans, with_clock
-from aislewatch.operators.ranking import WINDOW_KEYS, top_per_window
+from aislewatch.operators.ranking import top_per_window, whole_ranking
 from aislewatch.operators.sliding import span_length, sweep
 from aislewatch.sinks.keyed_table import KeyedTable
 
@@ -65,8 +65,7 @@ class LiveViewCharts:
             .where(live_count() > 0)
             .withColumn("is_revised", live_count() != live_count(*old))
         )
-        chart_is_revised = F.max("is_revised").over(Window.partitionBy(*WINDOW_KEYS))
-        top = top_per_window(windows, self._k).withColumn("is_revised", chart_is_revised)
+        top = top_per_window(windows, self._k).withColumn("is_revised", F.max("is_revised").over(whole_ranking()))
         return ranking_messages(top.where("is_revised"))
 
 
