@@ -60,10 +60,13 @@ SELECT shard, log_offset, raw_time, {sql.utc("event_time")}, t AS event_ms, hour
 FROM timed WHERE raw_time IS NOT NULL"""
 
 
-def land_event_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def land_event_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Stream the log into an event table laid out by date and a quarantine table, and summarize what was stored."""
     out_dir = out_dir or run_folder(spark, "land_event_log")
-    messages, settings = stream_table(spark, data_dir, "log_messages"), StreamSettings(f"{out_dir}/checkpoint")
+    messages = stream_table(spark, data_dir, "log_messages")
+    settings = StreamSettings(f"{out_dir}/checkpoint", interval)
     landing.start_landing(messages, f"{out_dir}/events", f"{out_dir}/quarantine", settings).awaitTermination()
     return (
         landing.landed_events(spark, f"{out_dir}/events")
@@ -84,10 +87,13 @@ SELECT event_date, count(*) AS events, count(*) FILTER (event_type = 'view') AS
 FROM timed GROUP BY event_date"""
 
 
-def drop_resent_events_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def drop_resent_events_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Stream the log into a table that holds each distinct event once, however late a resend comes."""
     out_dir = out_dir or run_folder(spark, "drop_resent_events")
-    messages, settings = stream_table(spark, data_dir, "log_messages"), StreamSettings(f"{out_dir}/checkpoint")
+    messages = stream_table(spark, data_dir, "log_messages")
+    settings = StreamSettings(f"{out_dir}/checkpoint", interval)
     landing.start_resend_removal(messages, f"{out_dir}/events", f"{out_dir}/quarantine", settings).awaitTermination()
     return landing.distinct_events(spark, f"{out_dir}/events")
 

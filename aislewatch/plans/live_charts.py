@@ -23,7 +23,7 @@ def _catch_up(
     spark: SparkSession, log: EventLog, out_dir: str, topics: Sequence[str], history: str | None = None
 ) -> None:
     output, stream = TopicFolders(f"{out_dir}/topics"), StreamSettings(f"{out_dir}/checkpoint")
-    settings = DashboardSettings(log, output, f"{out_dir}/quarantine", stream, tuple(topics), history)
+    settings = DashboardSettings(log, output, f"{out_dir}/quarantine", stream, topics, history)
     start_dashboard(spark, settings).awaitTermination()
 
 

@@ -1,6 +1,7 @@
 """Jobs that stream a stored table into a live table until they have caught up, and return that table.
 
-Running one again with the same ``out_dir`` resumes it and takes in only the files that were added since.
+Running one again with the same ``out_dir`` resumes it and takes in only the files that were added since. Given an
+``interval``, it keeps looking for new files until it is stopped.
 """
 
 from collections.abc import Callable
@@ -30,22 +31,25 @@ class LiveTable(Protocol):
         """The table as of the last finished batch."""
 
 
-def _catch_up(
+def _maintain(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None,
+    interval: str | None,
     open_table: Callable[[SparkSession, str], LiveTable],
     source: str = "shop_events",
 ) -> DataFrame:
     out_dir = out_dir or run_folder(spark, "live_table")
-    table = open_table(spark, f"{out_dir}/table")
-    table.start(stream_table(spark, data_dir, source), StreamSettings(f"{out_dir}/checkpoint")).awaitTermination()
+    table, settings = open_table(spark, f"{out_dir}/table"), StreamSettings(f"{out_dir}/checkpoint", interval)
+    table.start(stream_table(spark, data_dir, source), settings).awaitTermination()
     return table.read()
 
 
-def upsert_buyer_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_buyer_totals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Each buyer's current totals, from a changelog that arrives out of order and with repeats."""
-    return _catch_up(spark, data_dir, out_dir, BuyerTotalsMirror, source="buyer_changes")
+    return _maintain(spark, data_dir, out_dir, interval, BuyerTotalsMirror, source="buyer_changes")
 
 
 UPSERT_BUYER_TOTALS_SQL = f"""
@@ -53,9 +57,11 @@ SELECT user_id, change_seq, {sql.utc("event_time")}, purchases, total_spend FROM
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY change_seq DESC) = 1"""
 
 
-def hopping_leaderboard_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def hopping_leaderboard_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The ten most viewed categories and brands of one-hour windows that start every ten minutes."""
-    return _catch_up(spark, data_dir, out_dir, HoppingLeaderboard)
+    return _maintain(spark, data_dir, out_dir, interval, HoppingLeaderboard)
 
 
 HOPPING_LEADERBOARD_STREAM_SQL = f"""
@@ -67,9 +73,11 @@ FROM (SELECT dim_name, dim_value, (floor(t / 600000)::BIGINT - unnest(range(6)))
 GROUP BY dim_name, window_start_ms, dim_value QUALIFY rank <= 10"""
 
 
-def heavy_viewer_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def heavy_viewer_alerts_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The accounts that inflate the view charts with twenty or more views in a sliding hour, per date."""
-    return _catch_up(spark, data_dir, out_dir, HeavyViewerAlerts)
+    return _maintain(spark, data_dir, out_dir, interval, HeavyViewerAlerts)
 
 
 HEAVY_VIEWER_ALERTS_STREAM_SQL = f"""
@@ -80,9 +88,11 @@ FROM (SELECT *, count(*) OVER (PARTITION BY user_id ORDER BY t RANGE 3600000 PRE
 WHERE n >= 20 GROUP BY ALL"""
 
 
-def purchase_view_match_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def purchase_view_match_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Each purchase with the buyer's views of the same brand in the hour before."""
-    return _catch_up(spark, data_dir, out_dir, PurchaseViewMatches)
+    return _maintain(spark, data_dir, out_dir, interval, PurchaseViewMatches)
 
 
 PURCHASE_VIEW_MATCH_STREAM_SQL = f"""
@@ -95,9 +105,11 @@ FROM bought LEFT JOIN (FROM timed WHERE event_type = 'view') viewed
 GROUP BY ALL"""
 
 
-def active_users_timeline_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def active_users_timeline_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Distinct active users for each date and hour."""
-    return _catch_up(spark, data_dir, out_dir, ActiveUserTimeline)
+    return _maintain(spark, data_dir, out_dir, interval, ActiveUserTimeline)
 
 
 ACTIVE_USERS_TIMELINE_STREAM_SQL = f"""
@@ -105,14 +117,18 @@ WITH {sql.TIMED}
 SELECT event_date, hour_label, count(DISTINCT user_id) AS active_users FROM timed WHERE user_id NOT NULL GROUP BY ALL"""
 
 
-def approx_hourly_users_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_hourly_users_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Estimated active users per hour of day, from state of a fixed size."""
-    return _catch_up(spark, data_dir, out_dir, ApproxHourlyUsers)
+    return _maintain(spark, data_dir, out_dir, interval, ApproxHourlyUsers)
 
 
-def user_sessions_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def user_sessions_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Each user's visits, split at pauses of more than 30 minutes, with their views and purchases."""
-    return _catch_up(spark, data_dir, out_dir, UserSessions)
+    return _maintain(spark, data_dir, out_dir, interval, UserSessions)
 
 
 USER_SESSIONS_STREAM_SQL = f"""

@@ -1,6 +1,6 @@
 """The live dashboard: one streaming query from the raw log to any of the five chart topics."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -34,7 +34,7 @@ class DashboardSettings:
     output: Publisher
     quarantine: str
     stream: StreamSettings
-    topics: tuple[str, ...] = TOPICS
+    topics: Sequence[str] = TOPICS
     history: str | None = None
     on_error: str = "quarantine"
     window_ms: int = WINDOW_MS

@@ -26,7 +26,7 @@ def _without_zones(table: pa.Table) -> pa.Table:
 
 
 def _sort_key(row: tuple) -> list:
-    exact = [(value is None, value) for value in row if not isinstance(value, float) and value is not None]
+    exact = [value for value in row if not isinstance(value, float) and value is not None]
     floats = [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]
     return [[value is None for value in row], exact, floats]
 
@@ -41,9 +41,9 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     return sorted(zip(*[column.to_pylist() for column in table], strict=True), key=_sort_key)
 
 
-def assert_matches_sql(frame: DataFrame, data_dir, statement: str) -> None:
-    """The frame has the statement's column names, types and rows, in any order."""
-    actual = _without_zones(frame.toArrow())
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir, statement: str) -> None:
+    """The result has the statement's column names, types and rows, in any order."""
+    actual = _without_zones(result if isinstance(result, pa.Table) else result.toArrow())
     expected = _without_zones(pa.table(duck(data_dir).sql(statement)))
     assert actual.schema == expected.schema, f"{actual.schema}\n!=\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"

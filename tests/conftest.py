@@ -1,24 +1,28 @@
 import os
+from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+
+from aislewatch.session import session_builder
+from tests import shop
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """One session for all tests. Its time zone is far from UTC, and not by whole hours, because no job may care."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -27,3 +31,14 @@ def spark(tmp_path_factory):
 def data_root():
     """The folder that holds the sample tables at the scales sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def frame(spark, tmp_path):
+    """Turns rows of one of the input tables, by default events, into a DataFrame."""
+    numbers = count()
+
+    def build(rows, table="shop_events"):
+        return spark.read.parquet(str(shop.add_file(tmp_path / f"frame{next(numbers)}", table, rows)))
+
+    return build
