@@ -48,6 +48,13 @@ def slot_moves(old_slot: Column, new_slot: Column) -> Column:
     return F.when(~old_slot.eqNullSafe(new_slot), moves)
 
 
+def landing_moves(old_purchases: Column, new_purchases: Column) -> Column:
+    """The ``(slot, delta)`` entries that keep the landings per bucket right when a purchase count rises."""
+    gains = F.zip_with(bucket_landings(old_purchases), bucket_landings(new_purchases), lambda old, new: new - old)
+    moves = F.transform(gains, lambda gain, slot: F.struct(slot.alias("slot"), gain.alias("delta")))
+    return F.filter(moves, lambda move: move["delta"] > 0)
+
+
 def decile_of(position: Column, total: Column) -> Column:
     """The decile of a zero-based position. Unlike ``ntile``, this spreads a remainder evenly over the ten."""
     return F.floor(position * DECILES / total).cast("int")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
-WEEK_MS = 7 * DAY_MS
 
 HOUR_LABELS = tuple(f"{hour:02d}" for hour in range(24))
 

@@ -54,7 +54,7 @@ def _learn(examples: DataFrame) -> Column:
     total, bought = examples.agg(F.count("*"), F.count_if("purchased")).first()
     if bought in (0, total):
         return F.lit((bought + 1) / (total + 2))
-    labelled = examples.select(array_to_vector("features").alias("features"), F.col("purchased").cast("int").alias("label"))
+    labelled = examples.select(array_to_vector("features"), F.col("purchased").cast("int")).toDF("features", "label")
     model = LogisticRegression(regParam=0.005, tol=1e-4).fit(labelled)
     margin = sum(float(weight) * F.col("features")[i] for i, weight in enumerate(model.coefficients.toArray()))
     return 1 / (1 + F.exp(-margin - model.intercept))

@@ -10,82 +10,81 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewatch.functions.time import instant_ms
+from aislewatch.functions.time import utc_date
 from aislewatch.operators.feeds import has, view_events
+from aislewatch.operators.graph import connected_components
 from aislewatch.operators.ordered import with_positions
 from aislewatch.operators.ranking import TOP_K, top_k
 from aislewatch.workspace import materialize
 
-# A brand can anchor a category's aisle if it has this share of the category's viewers.
-ANCHOR_SHARE = 0.1
-
-# The shop-wide taste weighs as much as this many brands in a shopper's own history.
-PRIOR_BRANDS = 6
+# The shop-wide taste weighs as much as this many visits to brands in a shopper's own history.
+PRIOR_VISITS = 6
 
 _WHOLE_SHOP, _NO_AISLE = "shop", "none"
 
 
+def _where_most_viewers_are(shelves: DataFrame, key: str, place: str) -> DataFrame:
+    """For each ``key``, the ``place`` that has the most of its viewers."""
+    totals = shelves.groupBy(key, place).agg(F.sum("viewers").alias("viewers"))
+    return top_k(totals, [key], [F.desc("viewers"), place], 1).select(key, place)
+
+
 def brand_aisles(views: DataFrame) -> DataFrame:
-    """The ``aisle`` of each brand that was viewed in some category.
+    """The ``aisle`` of each brand that was viewed in some category. Category names are not interpreted.
 
-    A category's anchor is the largest of the brands that matter in it, and categories with the same anchor form an
-    aisle. A brand belongs where most of its viewers found it. Category names are not interpreted.
+    A brand's *home* is the category in which most of its viewers found it. Each category is linked to the one home
+    that supplies most of its other brands, and linked categories form an aisle. With one link each, a catch-all
+    category joins a single aisle and cannot tie two together.
     """
     shelves = materialize(
         views.where(has("category_code"))
         .groupBy("category_code", "brand")
         .agg(F.count_distinct("user_id").alias("viewers"))
     )
-    anchors = (
-        shelves.join(shelves.groupBy("category_code").agg(F.sum("viewers").alias("category_size")), "category_code")
-        .where(F.col("viewers") >= ANCHOR_SHARE * F.col("category_size"))
-        .join(shelves.groupBy("brand").agg(F.sum("viewers").alias("brand_size")), "brand")
-        .groupBy("category_code")
-        .agg(F.max(F.struct("brand_size", "brand"))["brand"].alias("anchor"))
-    )
-    aisle = F.coalesce(F.concat(F.lit("brand:"), "anchor"), F.concat(F.lit("category:"), "category_code"))
-    return (
-        shelves.join(anchors, "category_code", "left")
-        .groupBy("brand", aisle.alias("aisle"))
-        .agg(F.sum("viewers").alias("viewers"))
-        .groupBy("brand")
-        .agg(F.max(F.struct("viewers", "aisle"))["aisle"].alias("aisle"))
-    )
+    homes = _where_most_viewers_are(shelves.withColumnRenamed("category_code", "home"), "brand", "home")
+    guests = shelves.join(homes, "brand").where(F.col("category_code") != F.col("home"))
+    roots = connected_components(_where_most_viewers_are(guests, "category_code", "home").toDF("a", "b"))
+    aisle = F.concat(F.lit("around "), F.coalesce("root", "home"))
+    return homes.join(roots, F.col("home") == F.col("node"), "left").select("brand", aisle.alias("aisle"))
 
 
 def brand_recommendations(events: DataFrame, cutoff: datetime, k: int = TOP_K) -> DataFrame:
-    """For each user with a view before the cutoff, the best ``k`` brands that only others had viewed by then."""
-    views = view_events(events, "user_id", "brand").where(F.col("event_time") < F.timestamp_millis(F.lit(instant_ms(cutoff))))
+    """For each user with a view before the cutoff, the best ``k`` brands that only others had viewed by then.
+
+    A habit is measured in *visits*, the days on which the user viewed a brand, so that one burst does not make one.
+    """
+    views = view_events(events, "user_id", "brand").where(F.col("event_time") < cutoff)
     seen = materialize(
-        views.select("user_id", "brand").distinct().join(brand_aisles(views), "brand", "left").fillna(_NO_AISLE, "aisle")
+        views.groupBy("user_id", "brand")
+        .agg(F.count_distinct(utc_date(F.col("event_ms"))).alias("visits"))
+        .join(brand_aisles(views), "brand", "left")
+        .fillna(_NO_AISLE, "aisle")
     )
-    brands = seen.groupBy("aisle", "brand").agg(F.count("*").alias("viewers"))
-    habits = (
-        seen.groupBy("user_id", "aisle")
-        .agg(F.count("*").alias("known"))
-        .join(seen.groupBy("aisle").agg(F.count("*").alias("aisle_size")), "aisle")
-        .select("user_id", "aisle", (F.col("known") / F.col("aisle_size")).alias("habit"))
+    offers = _offers(seen.withColumn("list", F.explode(F.array("aisle", F.lit(_WHOLE_SHOP)))), seen.count(), k)
+    unseen = (
+        offers.unionByName(seen.select("user_id", "brand"), allowMissingColumns=True)
+        .groupBy("user_id", "brand")
+        .agg(F.max("score").alias("score"), F.every(has("score")).alias("is_unseen"))
+        .where("is_unseen")
     )
-    score = F.col("viewers") * (F.coalesce("habit", F.lit(0.0)) + PRIOR_BRANDS / max(seen.count(), 1))
-    scored = _unseen_heads(seen, brands, k).join(habits, ["user_id", "aisle"], "left")
-    return top_k(scored, ["user_id"], [score.desc(), "brand"], k).select("user_id", "rank", "brand")
+    return top_k(unseen, ["user_id"], [F.desc("score"), "brand"], k).select("user_id", "rank", "brand")
 
 
-def _unseen_heads(seen: DataFrame, brands: DataFrame, k: int) -> DataFrame:
-    """Per user, at least the first ``k`` unseen brands of the whole shop and of each aisle that they have visited.
+def _offers(listed: DataFrame, shop_size: int, k: int) -> DataFrame:
+    """Per user, the heads of the whole shop's list and of each aisle that they have visited, with a ``score``.
 
     Somebody who knows n brands of a list finds k new ones within its first n + k. Any other brand is outscored by
-    k of these, so nothing that could place is left out.
+    k of these, so nothing that could place is left out. A brand that is offered twice has its full score in its aisle.
     """
-    in_list = F.explode(F.array("aisle", F.lit(_WHOLE_SHOP)))
-    lists = with_positions(brands.withColumn("list", in_list), ["list"], [F.desc("viewers"), "brand"])
+    brands = listed.groupBy("list", "brand").agg(F.count("*").alias("viewers"))
+    sizes = listed.groupBy("list").agg(F.count("*").alias("list_size"))
+    habit = F.when(F.col("list") == _WHOLE_SHOP, 0.0).otherwise(F.col("visits") / F.col("list_size"))
     return (
-        seen.withColumn("list", in_list)
-        .groupBy("user_id", "list")
-        .agg(F.count("*").alias("known"))
+        listed.groupBy("user_id", "list")
+        .agg(F.count("*").alias("known"), F.sum("visits").alias("visits"))
+        .join(sizes, "list")
+        .withColumn("taste", habit + PRIOR_VISITS / max(shop_size, 1))
         .withColumn("position", F.explode(F.sequence(F.lit(0), F.col("known") + k - 1)))
-        .join(lists, ["list", "position"])
-        .select("user_id", "brand", "aisle", "viewers")
-        .join(seen, ["user_id", "brand"], "left_anti")
-        .distinct()
+        .join(with_positions(brands, ["list"], [F.desc("viewers"), "brand"]), ["list", "position"])
+        .select("user_id", "brand", (F.col("viewers") * F.col("taste")).alias("score"))
     )

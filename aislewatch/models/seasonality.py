@@ -27,7 +27,8 @@ _SMOOTHING_VIEWS = 20
 
 def _hourly_views(events: DataFrame, dimensions: tuple[str, ...]) -> DataFrame:
     hour = period_number(F.col("event_ms"), HOUR_MS).alias("hour")
-    return materialize(dimension_views(events, dimensions).groupBy(*DIMENSION_KEYS, hour).agg(F.sum("views").alias("views")))
+    by_hour = dimension_views(events, dimensions).groupBy(*DIMENSION_KEYS, hour)
+    return materialize(by_hour.agg(F.sum("views").alias("views")))
 
 
 def _occurrences(hours: range) -> np.ndarray:
@@ -50,7 +51,7 @@ def _weekly_rhythm(hourly: DataFrame, hours: range) -> np.ndarray:
         views[slot] = total
     actual = views.reshape(7, 24)
     if_flat = _occurrences(hours).reshape(7, 24) * views.sum() / max(len(hours), 1)
-    by_day, by_hour = ((actual.sum(axis) + _SMOOTHING_VIEWS) / (if_flat.sum(axis) + _SMOOTHING_VIEWS) for axis in (1, 0))
+    by_hour, by_day = [(actual.sum(ax) + _SMOOTHING_VIEWS) / (if_flat.sum(ax) + _SMOOTHING_VIEWS) for ax in (0, 1)]
     return np.outer(by_day, by_hour).ravel()
 
 

@@ -39,7 +39,8 @@ def customer_segments(events: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     profiles = materialize(user_profiles(events))
     point = _standardized(profiles, [F.log1p(name) for name in _MEASURES])
     points = profiles.groupBy(*_MEASURES).agg(F.count("*").alias("weight"))
-    centres = _centres(materialize(points.select(array_to_vector(F.array(*point)).alias("features"), "weight")), segments)
+    vectors = materialize(points.select(array_to_vector(F.array(*point)).alias("features"), "weight"))
+    centres = _centres(vectors, segments)
     distances = [
         F.struct(sum((x - c) ** 2 for x, c in zip(point, centre, strict=True)).alias("distance"), F.lit(n).alias("n"))
         for n, centre in enumerate(centres)

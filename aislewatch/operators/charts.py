@@ -3,7 +3,7 @@
 A consumer keeps the last message per topic and key.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from aislewatch.functions.tiers import DECILE_LABELS, FREQUENCY_LABELS, label_of
 from aislewatch.functions.time import HOUR_LABELS
 from aislewatch.operators.audience import hourly_histogram
-from aislewatch.operators.feeds import DIMENSIONS
 from aislewatch.operators.frequency import frequency_histogram, landing_histogram, user_purchase_counts
 from aislewatch.operators.ranking import TOP_K, top_per_window, whole_ranking
 from aislewatch.operators.sliding import WINDOW_MS, sliding_view_counts
@@ -23,11 +22,17 @@ from aislewatch.operators.spend import decile_histogram
 
 @dataclass(frozen=True)
 class Chart:
-    """A chart's topic, which is also its ``type``, the title of its series and its labels if they are fixed."""
+    """A chart's topic, the title of its series and its labels if they are fixed. ``type`` defaults to the topic."""
 
     topic: str
     title: str
     labels: tuple[str, ...] = ()
+    type: str | None = None
+
+    def header(self) -> Column:
+        """The texts that all of the chart's messages share."""
+        texts = {"topic": self.topic, "type": self.type or self.topic, "title": self.title}
+        return F.struct(*[F.lit(text).alias(name) for name, text in texts.items()])
 
 
 # The topic names and series titles that dashboards expect.
@@ -45,31 +50,27 @@ TOPICS = (*VIEW_TOPICS, *LIFETIME_TOPICS)
 WHOLE_CHART_KEY = "all"
 
 
-def _document(topic: Column, title: Column, labels: Column, data: Column) -> Column:
-    series = F.struct(title.alias("label"), data.alias("data"))
-    return F.to_json(F.struct(topic.alias("type"), labels.alias("labels"), F.array(series).alias("datasets")))
+def _document(header: Column, labels: Column, data: Column) -> Column:
+    series = F.struct(header["title"].alias("label"), data.alias("data"))
+    return F.to_json(F.struct(header["type"].alias("type"), labels.alias("labels"), F.array(series).alias("datasets")))
 
 
 def key_bytes() -> Column:
-    """A message's key on the wire: a window start as eight big-endian bytes, and any other key in UTF-8."""
+    """A message's key on the wire: UTF-8 for a lifetime chart, and eight big-endian bytes for a window start."""
     window_start = F.unhex(F.lpad(F.hex(F.col("key").try_cast("long")), 16, "0"))
-    return F.when(F.col("topic").isin(*VIEW_TOPICS), window_start).otherwise(F.col("key").cast("binary"))
+    return F.when(F.col("topic").isin(*LIFETIME_TOPICS), F.col("key").cast("binary")).otherwise(window_start)
 
 
-def ranking_messages(top: DataFrame) -> DataFrame:
+def ranking_messages(top: DataFrame, charts: Mapping[str, Chart] = VIEW_CHARTS) -> DataFrame:
     """One message per dimension and window start, from the rows of ``top_per_window``."""
-
-    def of_dimension(text: Callable[[Chart], str]) -> Column:
-        return F.coalesce(*[F.when(F.col("dim_name") == name, text(chart)) for name, chart in VIEW_CHARTS.items()])
-
-    topic, title = of_dimension(lambda chart: chart.topic), of_dimension(lambda chart: chart.title)
+    header = F.coalesce(*[F.when(F.col("dim_name") == name, chart.header()) for name, chart in charts.items()])
     return (
         top.withColumn("bars", F.collect_list(F.struct("dim_value", "views")).over(whole_ranking()))
         .where(F.col("rank") == 1)
         .select(
-            topic.alias("topic"),
+            header["topic"].alias("topic"),
             F.col("window_start_ms").cast("string").alias("key"),
-            _document(topic, title, F.col("bars.dim_value"), F.col("bars.views")).alias("value"),
+            _document(header, F.col("bars.dim_value"), F.col("bars.views")).alias("value"),
         )
     )
 
@@ -81,16 +82,20 @@ def histogram_messages(histogram: DataFrame, chart: Chart, measure: str = "users
     """
     key = label_of(F.col("slot"), chart.labels) if per_key else F.lit(WHOLE_CHART_KEY)
     data = F.transform(slot_array(F.col(measure), len(chart.labels)), lambda value: F.coalesce(value, F.lit(0)))
-    value = _document(F.lit(chart.topic), F.lit(chart.title), F.lit(list(chart.labels)), data)
+    value = _document(chart.header(), F.lit(list(chart.labels)), data)
     messages = histogram.groupBy(key.alias("key")).agg(value.alias("value"))
     return messages.select(F.lit(chart.topic).alias("topic"), "key", "value")
 
 
-def view_charts(
-    events: DataFrame, dimensions: Sequence[str] = DIMENSIONS, size_ms: int = WINDOW_MS, k: int = TOP_K
+def view_chart(
+    events: DataFrame, dimension: str, chart: Chart | None = None, size_ms: int = WINDOW_MS, k: int = TOP_K
 ) -> DataFrame:
-    """The most viewed categories or brands for every sliding-window start, late views included."""
-    return ranking_messages(top_per_window(sliding_view_counts(events, dimensions, size_ms), k))
+    """The most viewed categories or brands for every sliding-window start, late views included.
+
+    Pass a ``chart`` to publish them under another topic, type or title than the dimension's usual ones.
+    """
+    top = top_per_window(sliding_view_counts(events, [dimension], size_ms), k)
+    return ranking_messages(top, {dimension: chart or VIEW_CHARTS[dimension]})
 
 
 def hourly_users_chart(events: DataFrame, per_key: bool = False) -> DataFrame:
@@ -112,8 +117,8 @@ def spend_decile_chart(events: DataFrame) -> DataFrame:
 
 
 CHART_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    CATEGORY_VIEWS.topic: partial(view_charts, dimensions=["category_code"]),
-    BRAND_VIEWS.topic: partial(view_charts, dimensions=["brand"]),
+    CATEGORY_VIEWS.topic: partial(view_chart, dimension="category_code"),
+    BRAND_VIEWS.topic: partial(view_chart, dimension="brand"),
     HOURLY_USERS.topic: hourly_users_chart,
     PURCHASE_FREQUENCY.topic: purchase_frequency_chart,
     SPEND_DECILES.topic: spend_decile_chart,

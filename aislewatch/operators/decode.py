@@ -32,8 +32,8 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _with_fields(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("_fields", _once(F.from_json("payload", _FIELDS, _STANDARD_JSON)))
+def _fields() -> Column:
+    return F.from_json("payload", _FIELDS, _STANDARD_JSON)
 
 
 def _is_object() -> Column:
@@ -55,22 +55,23 @@ def decode(messages: DataFrame, on_error: str = "quarantine") -> DataFrame:
     origin = _origin_columns(messages)
     price = F.col("_fields.price")
     event = F.struct(
+        _is_object().alias("is_object"),
         parse_instant(F.col("_fields.event_time")).alias("event_time"),
         *[F.col("_fields")[name].alias(name) for name in _TEXT_FIELDS],
         F.when(price.isNull(), 0.0).when(price.rlike(_PRICE), price.try_cast("double")).alias("price"),
     )
     reason = (
-        F.when(~_is_object(), "not_object")
+        F.when(~F.col("_event.is_object"), "not_object")
         .when(F.col("_event.event_time").isNull(), "bad_time")
         .when(F.col("_event.price").isNull(), "bad_price")
     )
-    typed = _with_fields(messages).withColumn("_event", _once(event))
+    typed = messages.withColumn("_fields", _fields()).withColumn("_event", _once(event))
     if on_error == "fail":
         failure = F.concat_ws(" ", F.lit("Undecodable message:"), reason, F.to_json(F.struct(*origin)))
         checked = F.when(reason.isNull(), F.col("_event")).otherwise(F.raise_error(failure))
         typed = typed.withColumn("_event", _once(checked))
     payload = F.when(reason.isNotNull(), F.col("payload"))
-    return typed.select(*origin, "_event.*", payload.alias("payload"), reason.alias("reason"))
+    return typed.select(*origin, "_event.*", payload.alias("payload"), reason.alias("reason")).drop("is_object")
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -83,10 +84,15 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).drop(*EVENT_COLUMNS)
 
 
+def observed(decoded: DataFrame) -> DataFrame:
+    """Report the ``messages`` and ``rejects`` of each micro-batch in a query's progress, under ``decode``."""
+    return decoded.observe("decode", F.count("*").alias("messages"), F.count("reason").alias("rejects"))
+
+
 def normalize_times(messages: DataFrame) -> DataFrame:
     """Each time text that senders wrote, beside the instant, milliseconds and hour it stands for (or nulls)."""
     return (
-        _with_fields(messages)
+        messages.withColumn("_fields", _once(_fields()))
         .where(_is_object() & F.col("_fields.event_time").isNotNull())
         .select(*_origin_columns(messages), F.col("_fields.event_time").alias("raw_time"))
         .withColumn("event_time", parse_instant(F.col("raw_time")))

@@ -6,7 +6,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewatch.workspace import materialize, session_options
+from aislewatch.workspace import (
+    ADAPTIVE_SETTING,
+    SHUFFLE_PARTITIONS_SETTING,
+    materialize,
+    session_options,
+    shuffle_width,
+)
 
 DAMPING = 0.85
 
@@ -16,6 +22,7 @@ MAX_CYCLES = 100
 
 # Below this many links, re-planning after every step takes longer than the step, and no skew is worth splitting.
 ADAPTIVE_FROM_LINKS = 5_000_000
+MIN_LINKS_PER_TASK = 25_000
 
 _TRAIL = tuple(f"x{step}" for step in range(STEPS_PER_CYCLE + 1))
 
@@ -33,12 +40,12 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tole
     )
     stays = nodes.select("node", F.col("node").alias("target"), F.lit(None).alias("share"))
     links = materialize(shares.unionByName(stays))
-    fixed_plan = {"spark.sql.adaptive.enabled": "false"} if links.count() < ADAPTIVE_FROM_LINKS else {}
+    options = _step_options(links)
     moves = [f"({after} - {before})" for before, after in pairwise(_TRAIL)]
     products = [f"sum({a} * {b})" for a, b in combinations_with_replacement(moves, 2)]
     scores = links.where(F.col("share").isNull()).select("node", F.lit(1.0).alias("x"))
     for _ in range(MAX_CYCLES):
-        with session_options(nodes.sparkSession, fixed_plan):
+        with session_options(nodes.sparkSession, options):
             trail = materialize(_cycle(scores, links))
         largest_move, total, *gram = trail.selectExpr(f"max(abs({moves[-1]}))", f"sum({_TRAIL[-1]})", *products).first()
         if largest_move is None or largest_move <= tolerance:
@@ -48,6 +55,15 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tole
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {MAX_CYCLES} cycles")
 
 
+def _step_options(links: DataFrame) -> dict[str, str]:
+    """SQL options for many equal steps: they share their generated code, and a small graph gets a fixed plan."""
+    options, size = {"spark.sql.codegen.useIdInClassName": "false"}, links.count()
+    if size < ADAPTIVE_FROM_LINKS:
+        tasks = min(size // MIN_LINKS_PER_TASK + 2, shuffle_width(links.sparkSession))
+        options |= {ADAPTIVE_SETTING: "false", SHUFFLE_PARTITIONS_SETTING: str(tasks)}
+    return options
+
+
 def _cycle(scores: DataFrame, links: DataFrame) -> DataFrame:
     """Each node's trail: its value at the start and after every step of one cycle. A step takes one shuffle.
 

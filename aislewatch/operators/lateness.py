@@ -10,37 +10,40 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislewatch.functions.time import HOUR_MS, period_number, received_ms, utc_date
+from aislewatch.functions.time import HOUR_MS, MINUTE_MS, period_number, received_ms, utc_date
 from aislewatch.operators.feeds import DIMENSION_KEYS, DIMENSIONS, dimension_views
 from aislewatch.operators.sliding import WINDOW_MS, as_spans, sweep
 
 
-def with_clock(views: DataFrame) -> DataFrame:
-    """Add the clock as it stood before each view arrived (``seen_ms``, null at first) and after (``clock_ms``).
+def with_clock(views: DataFrame, keys: Sequence[str] = DIMENSION_KEYS) -> DataFrame:
+    """The ``views`` per key, arrival and event time, with the clock before (``seen_ms``) and after (``clock_ms``).
 
-    This is a running maximum over the whole log, taken in two levels whose sizes depend on the calendar and not on
-    the traffic: over the arrival instants within each hour, and over the hours.
+    The clock is a running maximum over the whole log, taken in two levels whose sizes depend on the calendar and
+    not on the traffic: over the arrival instants within each hour, and over the hours. Copies of a view are
+    combined before they are joined with it, and adaptive execution splits an instant that is still crowded.
     """
-    arrivals = (
-        views.groupBy("dim_name", "received_at")
-        .agg(F.max("event_ms").alias("newest_ms"))
-        .withColumn("hour", period_number(received_ms(), HOUR_MS))
-    )
+    hour = period_number(received_ms(), HOUR_MS).alias("hour")
     earlier = (Window.unboundedPreceding, -1)
     earlier_hours = Window.partitionBy("dim_name").orderBy("hour").rowsBetween(*earlier)
-    earlier_in_hour = Window.partitionBy("dim_name", "hour").orderBy("received_at").rowsBetween(*earlier)
+    earlier_in_hour = Window.partitionBy("hour", "dim_name").orderBy("received_at").rowsBetween(*earlier)
     hours = (
-        views.groupBy("dim_name", period_number(received_ms(), HOUR_MS).alias("hour"))
+        views.groupBy(hour, "dim_name")
         .agg(F.max("event_ms").alias("newest_ms"))
-        .select("dim_name", "hour", F.max("newest_ms").over(earlier_hours).alias("before_hour_ms"))
+        .select("hour", "dim_name", F.max("newest_ms").over(earlier_hours).alias("before_hour_ms"))
     )
-    seen = (
-        arrivals.withColumn("in_hour_ms", F.max("newest_ms").over(earlier_in_hour))
-        .join(hours.hint("merge"), ["dim_name", "hour"])
-        .select("dim_name", "received_at", F.greatest("before_hour_ms", "in_hour_ms").alias("seen_ms"))
+    instants = (
+        views.groupBy("received_at", "dim_name")
+        .agg(F.max("event_ms").alias("newest_ms"))
+        .select("*", hour)
+        .withColumn("in_hour_ms", F.max("newest_ms").over(earlier_in_hour))
+        .join(hours.hint("merge"), ["hour", "dim_name"])
+        .select("received_at", "dim_name", F.greatest("before_hour_ms", "in_hour_ms").alias("seen_ms"))
     )
-    return views.join(seen.hint("merge"), ["dim_name", "received_at"]).select(
-        *views.columns, "seen_ms", F.greatest("event_ms", "seen_ms").alias("clock_ms")
+    return (
+        views.groupBy(*keys, "received_at", "event_ms")
+        .agg(F.sum("views").alias("views"))
+        .join(instants.hint("merge"), ["received_at", "dim_name"])
+        .withColumn("clock_ms", F.greatest("event_ms", "seen_ms"))
     )
 
 
@@ -80,20 +83,43 @@ def sliding_counts_no_grace(
     )
 
 
+def _views_with(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("views")).otherwise(0))
+
+
 def late_view_report(events: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     """Per dimension and arrival date, the views that were on time, late for some windows, or late for all."""
     return (
-        with_clock(dimension_views(events))
+        with_clock(dimension_views(events), keys=["dim_name"])
         .groupBy("dim_name", utc_date(received_ms()).alias("received_date"))
         .agg(
-            F.count_if(lag_ms() == 0).alias("on_time"),
-            F.count_if(lag_ms().between(1, size_ms)).alias("late"),
-            F.count_if(lag_ms() > size_ms).alias("dropped"),
+            _views_with(lag_ms() == 0).alias("on_time"),
+            _views_with(lag_ms().between(1, size_ms)).alias("late"),
+            _views_with(lag_ms() > size_ms).alias("dropped"),
             F.max(lag_ms()).alias("max_lag_ms"),
         )
     )
 
 
+def clock_jumps(events: DataFrame, min_lead_ms: int = MINUTE_MS, size_ms: int = WINDOW_MS) -> DataFrame:
+    """Each time that a view set a dimension's clock at least ``min_lead_ms`` ahead of its own arrival.
+
+    Such a view comes from a sender whose clock is wrong, and it closes windows for everybody. ``late`` and
+    ``dropped`` count the views that arrived while the clock stood there and missed some or all of their windows.
+    """
+    return (
+        with_clock(dimension_views(events), keys=["dim_name"])
+        .groupBy("dim_name", "clock_ms")
+        .agg(
+            F.min(received_ms()).alias("received_ms"),
+            (F.col("clock_ms") - F.min(received_ms())).alias("lead_ms"),
+            _views_with(lag_ms().between(1, size_ms)).alias("late"),
+            _views_with(lag_ms() > size_ms).alias("dropped"),
+        )
+        .where(F.col("lead_ms") >= min_lead_ms)
+    )
+
+
 def live_replay_drift(events: DataFrame, dimension: str = "category_code", size_ms: int = WINDOW_MS) -> DataFrame:
     """Per value, how many windows of a full replay the live run missed or undercounted, and by how much at most.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from aislewatch.operators.feeds import dimension_views
 from aislewatch.operators.ranking import TOP_K
-from aislewatch.operators.sliding import WINDOW_MS, as_spans, block_of, span_length, sweep
+from aislewatch.operators.sliding import WINDOW_MS, as_spans, block_of, block_order, span_length, sweep
 
 HEATS_PER_BLOCK = 12
 
@@ -25,20 +25,24 @@ def _heat_of(ms: Column, size_ms: int) -> Column:
 
 
 def _count_steps(views: DataFrame, size_ms: int) -> DataFrame:
-    """Each value's count wherever it changes, and at the start of every heat in which it could be above zero."""
-    length = span_length(size_ms)
-    offsets = [block + start for block in (0, length) for start in range(0, length, _heat_length(size_ms))]
-    heat_start = F.col("block") * length + F.col("offset")
-    readings = (
-        views.select("dim_value", block_of(F.col("event_ms"), size_ms).alias("block"))
-        .distinct()
-        .withColumn("offset", F.explode(F.lit(offsets)))
-        .select("dim_value", heat_start.alias("from_ms"), heat_start.alias("until_ms"), F.lit(0).alias("views"))
-    )
-    spans = as_spans(views, size_ms).select(readings.columns).unionByName(readings)
-    at = F.col("window_end_ms")
-    return sweep(spans, ["dim_value"], ["views"], size_ms).select(
-        _heat_of(at, size_ms).alias("heat"), "dim_value", at.alias("at_ms"), "views"
+    """Each value's count wherever it changes, and at the start of every heat that it enters above zero.
+
+    An empty span at the start of the block after each view makes the sweep report the count that is carried into it.
+    """
+    at, count = F.col("window_end_ms"), F.col("views")
+
+    def next_block(ms: Column) -> Column:
+        return (block_of(ms, size_ms) + 1) * span_length(size_ms)
+
+    edge = next_block(F.col("event_ms"))
+    spans = as_spans(views, size_ms).unionByName(views.withColumns({"from_ms": edge, "until_ms": edge}))
+    holds_until = F.coalesce(F.lead(at).over(block_order(["dim_value"])), next_block(at)) - 1
+    heats = F.sequence(_heat_of(at, size_ms), F.col("last_ms"), F.lit(_heat_length(size_ms)))
+    return (
+        sweep(spans, ["dim_value"], ["views"], size_ms)
+        .withColumn("last_ms", F.when(count > 0, holds_until).otherwise(at))
+        .withColumn("heat", F.explode(heats))
+        .select("heat", "dim_value", F.greatest(at, "heat").alias("at_ms"), count)
     )
 
 
@@ -48,11 +52,12 @@ def _contenders(steps: DataFrame, k: int) -> DataFrame:
     def standing(views: Column) -> Column:
         return F.struct((-views).alias("fewer_views"), "dim_value")
 
+    fewest = F.when(F.min("at_ms") == F.col("heat"), F.min("views")).otherwise(0)
     by_worst = Window.partitionBy("heat").orderBy("worst")
     whole_heat = by_worst.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         steps.groupBy("heat", "dim_value")
-        .agg(standing(F.max("views")).alias("best"), standing(F.min("views")).alias("worst"))
+        .agg(standing(F.max("views")).alias("best"), standing(fewest).alias("worst"))
         .where(F.col("best.fewer_views") < 0)
         .withColumn("to_beat", F.nth_value("worst", k).over(whole_heat))
         .where(F.col("to_beat").isNull() | (F.col("best") <= F.col("to_beat")))

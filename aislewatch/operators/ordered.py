@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from aislewatch.workspace import materialize
+from aislewatch.workspace import materialize, shuffle_width
 
 BLOCK_BITS = 16
 
@@ -20,12 +20,13 @@ Ordering = Sequence[Column | str]
 def _in_blocks(rows: DataFrame, group_by: Sequence[str], order_by: Ordering) -> DataFrame:
     """Add ``_row``, which rises in sort order, and ``_block``, shared by at most 2**BLOCK_BITS neighbours.
 
-    The input partition is the last range key, so that even identical rows spread over tasks. Range boundaries
-    come from a sample, so the result is materialized to give every reader and every retry the same blocks.
+    The input partition is the last range key, so that even identical rows spread over tasks. The number of ranges
+    is fixed, because such rows compress so well that merging ranges by size would gather them again. Range
+    boundaries come from a sample, so the result is materialized to give every reader and retry the same blocks.
     """
     ordered = (
         rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*group_by, *order_by, "_source")
+        .repartitionByRange(shuffle_width(rows.sparkSession), *group_by, *order_by, "_source")
         .sortWithinPartitions(*group_by, *order_by)
         .select(*rows.columns, F.monotonically_increasing_id().alias("_row"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 TOP_K = 10
 
-WINDOW_KEYS = ("dim_name", "window_start_ms")
+WINDOW_KEYS = ("window_start_ms", "dim_name")
 
 
 def top_k(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], k: int = TOP_K) -> DataFrame:

@@ -17,6 +17,9 @@ from aislewatch.operators.feeds import DIMENSION_KEYS, DIMENSIONS, dimension_vie
 
 WINDOW_MS = HOUR_MS
 
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 def span_length(size_ms: int) -> int:
     """For how many milliseconds one view stays in the window."""
@@ -37,17 +40,17 @@ def as_spans(views: DataFrame, size_ms: int) -> DataFrame:
 
 def block_so_far(keys: Sequence[str]) -> WindowSpec:
     """The points of a key's block up to the current one. Using it after ``sweep`` costs no shuffle or sort."""
-    return block_order(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return block_order(keys).rowsBetween(*_SO_FAR)
 
 
 def whole_block(keys: Sequence[str]) -> WindowSpec:
     """All points of a key's block. Using it after ``sweep`` costs no shuffle or sort."""
-    return block_order(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return block_order(keys).rowsBetween(*_WHOLE)
 
 
 def block_order(keys: Sequence[str]) -> WindowSpec:
-    """The order in which ``sweep`` leaves its points."""
-    return Window.partitionBy(*keys, "block").orderBy("window_end_ms")
+    """The order in which a sweep leaves its points. The block leads because numbers sort faster than text."""
+    return Window.partitionBy("block", *keys).orderBy("window_end_ms")
 
 
 def sweep(spans: DataFrame, keys: Sequence[str], weights: Sequence[str], size_ms: int) -> DataFrame:
@@ -91,9 +94,29 @@ def sweep(spans: DataFrame, keys: Sequence[str], weights: Sequence[str], size_ms
 def sliding_counts(views: DataFrame, keys: Sequence[str], size_ms: int = WINDOW_MS) -> DataFrame:
     """Every distinct non-empty window of rows that have the keys, ``event_ms`` and a weight in ``views``.
 
-    ``views_in`` is the number of views in the window's last millisecond.
+    This is ``sweep`` for the common case of whole spans. Views can then be combined per millisecond before they are
+    doubled into edges, which halves the first shuffle. ``views_in`` counts the views in a window's last millisecond.
     """
-    return sweep(as_spans(views, size_ms), keys, ["views"], size_ms).where(F.col("views") > 0)
+    end, step = F.col("window_end_ms"), F.col("step")
+    edges = F.stack(F.lit(2), "from_ms", "views", "until_ms", -F.col("views")).alias("window_end_ms", "step")
+    leaving_first = block_order(keys).orderBy(end, step)
+    carried = F.sum(F.greatest(-step, F.lit(0))).over(leaving_first.rowsBetween(*_WHOLE))
+    return (
+        as_spans(views.groupBy(*keys, "event_ms").agg(F.sum("views").alias("views")), size_ms)
+        .select(*keys, edges)
+        .withColumn("block", block_of(end, size_ms))
+        .select(
+            *keys,
+            "block",
+            (end - size_ms).alias("window_start_ms"),
+            end,
+            (carried + F.sum(step).over(leaving_first.rowsBetween(*_SO_FAR))).alias("views"),
+            F.greatest(step, F.lit(0)).alias("views_in"),
+            F.lead(end).over(leaving_first).alias("next_end_ms"),
+        )
+        .where((F.col("views") > 0) & ~end.eqNullSafe(F.col("next_end_ms")))
+        .drop("next_end_ms")
+    )
 
 
 def sliding_view_counts(

@@ -83,6 +83,7 @@ def decile_revenue_share(events: DataFrame) -> DataFrame:
         return F.aggregate(F.array_compact(some), F.lit(0.0), lambda total, decile: total + decile["revenue"])
 
     all_revenue = revenue_of(F.col("deciles"))
+    revenue_so_far = revenue_of(F.slice("deciles", 1, F.col("decile") + 1))
     return (
         deciles.agg(slot_array(F.struct(deciles.columns[1:]), DECILES).alias("deciles"), F.count("*").alias("used"))
         .where(F.col("used") > 0)
@@ -90,7 +91,7 @@ def decile_revenue_share(events: DataFrame) -> DataFrame:
         .select("deciles", "decile", "own.*")
         .fillna(0, subset=["customers", "revenue"])
         .withColumn("share", F.try_divide("revenue", all_revenue))
-        .withColumn("cumulative_share", F.try_divide(revenue_of(F.slice("deciles", 1, F.col("decile") + 1)), all_revenue))
+        .withColumn("cumulative_share", F.try_divide(revenue_so_far, all_revenue))
         .drop("deciles")
     )
 

@@ -73,13 +73,7 @@ def hourly_users_chart_per_key(spark: SparkSession, data_dir: str, out_dir: str
     return _replace_topics(spark, {charts.HOURLY_USERS.topic: messages}, out_dir)
 
 
-HOURLY_USERS_CHART_PER_KEY_SQL = f"""
-WITH {sql.TIMED},
-bars AS (SELECT hour_label, count(DISTINCT user_id) AS n, [printf('%02d', h) FOR h IN range(24)] AS labels
-         FROM timed WHERE user_id IS NOT NULL GROUP BY hour_label)
-SELECT 'hourly_users' AS topic, hour_label AS key,
-       {sql.chart("topic", "'Hourly Active Users'", "labels", "[if(h = hour_label, n, 0) FOR h IN labels]")} AS value
-FROM bars"""
+HOURLY_USERS_CHART_PER_KEY_SQL = sql.hourly_users_per_key()
 
 
 def purchase_frequency_chart_per_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -88,15 +82,7 @@ def purchase_frequency_chart_per_key(spark: SparkSession, data_dir: str, out_dir
     return _replace_topics(spark, {charts.PURCHASE_FREQUENCY.topic: messages}, out_dir)
 
 
-PURCHASE_FREQUENCY_CHART_PER_KEY_SQL = f"""
-WITH {sql.BUCKETS},
-numbered AS (SELECT row_number() OVER (PARTITION BY user_id) AS k FROM shop_events
-             WHERE event_type = 'purchase' AND user_id IS NOT NULL),
-bars AS (SELECT *, (SELECT list(bucket ORDER BY slot) FROM buckets) AS labels
-         FROM (SELECT {sql.bucket_of("k")} AS own, count(*) AS n FROM numbered GROUP BY ALL))
-SELECT 'purchase_frequency' AS topic, own AS key,
-       {sql.chart("topic", "'User Purchase Frequency'", "labels", "[if(b = own, n, 0) FOR b IN labels]")} AS value
-FROM bars"""
+PURCHASE_FREQUENCY_CHART_PER_KEY_SQL = sql.purchase_frequency_per_key()
 
 
 def chart_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

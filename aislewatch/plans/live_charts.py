@@ -19,20 +19,18 @@ from aislewatch.workspace import run_folder
 _MESSAGE = ("topic", "key", "value")
 
 
-def _catch_up(
-    spark: SparkSession, log: EventLog, out_dir: str, topics: Sequence[str], history: str | None = None
-) -> None:
+def _catch_up(spark: SparkSession, log: EventLog, out_dir: str, topics: Sequence[str], **options) -> None:
     output, stream = TopicFolders(f"{out_dir}/topics"), StreamSettings(f"{out_dir}/checkpoint")
-    settings = DashboardSettings(log, output, f"{out_dir}/quarantine", stream, topics, history)
+    settings = DashboardSettings(log, output, f"{out_dir}/quarantine", stream, topics, **options)
     start_dashboard(spark, settings).awaitTermination()
 
 
 def _run_in_any_order(
-    spark: SparkSession, data_dir: str, out_dir: str | None, topics: Sequence[str], history: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None, topics: Sequence[str], **options
 ) -> DataFrame:
     """Stream the log's files as they are, which is enough for charts that arrival order does not affect."""
     out_dir = out_dir or run_folder(spark, "live_charts")
-    _catch_up(spark, EventLog(table_path(data_dir, "log_messages")), out_dir, topics, history)
+    _catch_up(spark, EventLog(table_path(data_dir, "log_messages")), out_dir, topics, **options)
     return TopicFolders(f"{out_dir}/topics").latest(spark).select(*_MESSAGE)
 
 
@@ -88,6 +86,17 @@ def spend_decile_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 SPEND_DECILE_STREAM_SQL = sql.spend_decile_chart(sql.LOG_EVENTS)
 
 
+def per_key_charts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Active users and purchase frequency live, as one message per bar, for consumers that go by key."""
+    topics = [charts.HOURLY_USERS.topic, charts.PURCHASE_FREQUENCY.topic]
+    return _run_in_any_order(spark, data_dir, out_dir, topics, per_key=True)
+
+
+PER_KEY_CHARTS_STREAM_SQL = sql.union(
+    sql.hourly_users_per_key(sql.LOG_EVENTS), sql.purchase_frequency_per_key(sql.LOG_EVENTS)
+)
+
+
 def dashboard_app(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All five live charts from one query, across a stop and restart: the last messages, with their wire keys."""
     published = _run_in_arrival_order(spark, data_dir, out_dir, charts.TOPICS)
@@ -99,7 +108,9 @@ SELECT *, if(key = 'all', hex(key), lpad(hex(try_cast(key AS BIGINT)), 16, '0'))
 FROM ({sql.union(CATEGORY_VIEWS_STREAM_SQL, BRAND_VIEWS_STREAM_SQL, sql.lifetime_charts(sql.LOG_EVENTS))})"""
 
 
-def chart_revision_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None, refreshes: int = 4) -> DataFrame:
+def chart_revision_feed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, refreshes: int = 4
+) -> DataFrame:
     """Every message that a dashboard receives while the log is played back in at least ``refreshes`` micro-batches.
 
     ``revision`` numbers the micro-batch. A chart appears in a revision only if it changed, and its greatest revision
@@ -111,7 +122,8 @@ def chart_revision_feed(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def backfill_then_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The three lifetime charts, started from the stored events and carried on from the log."""
-    return _run_in_any_order(spark, data_dir, out_dir, charts.LIFETIME_TOPICS, table_path(data_dir, "shop_events"))
+    history = table_path(data_dir, "shop_events")
+    return _run_in_any_order(spark, data_dir, out_dir, charts.LIFETIME_TOPICS, history=history)
 
 
 BACKFILL_THEN_STREAM_SQL = sql.lifetime_charts(f"(FROM shop_events UNION ALL BY NAME FROM {sql.LOG_EVENTS})")

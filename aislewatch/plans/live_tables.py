@@ -14,7 +14,7 @@ from aislewatch.plans import sql_parts as sql
 from aislewatch.sources.tables import stream_table
 from aislewatch.streaming.activity import HeavyViewerAlerts, PurchaseViewMatches
 from aislewatch.streaming.audience import ActiveUserTimeline, ApproxHourlyUsers
-from aislewatch.streaming.buyer_totals import BuyerTotalsMirror
+from aislewatch.streaming.buyer_totals import BuyerTotalsMirror, LiveBuyerTotals
 from aislewatch.streaming.leaderboard import HoppingLeaderboard
 from aislewatch.streaming.runtime import StreamSettings
 from aislewatch.streaming.sessions import UserSessions
@@ -45,6 +45,18 @@ def _maintain(
     return table.read()
 
 
+def buyer_totals_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """The buyers behind the two purchase charts: each one's purchases, spend and bucket, live from the log."""
+    return _maintain(spark, data_dir, out_dir, interval, LiveBuyerTotals, source="log_messages")
+
+
+BUYER_TOTALS_STREAM_SQL = f"""
+WITH {sql.timed(sql.LOG_EVENTS)}, {sql.BUYERS}
+SELECT user_id, purchases, spend::DOUBLE AS total_spend, bucket FROM buyers"""
+
+
 def upsert_buyer_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:

@@ -168,6 +168,30 @@ bars AS (SELECT slot, bucket AS label, count(user_id) AS n FROM buckets LEFT JOI
 {_whole_chart("purchase_frequency", "User Purchase Frequency")}"""
 
 
+def hourly_users_per_key(source: str = "shop_events") -> str:
+    """One message per hour of day with users."""
+    return f"""
+WITH {timed(source)},
+bars AS (SELECT hour_label, count(DISTINCT user_id) AS n, [printf('%02d', h) FOR h IN range(24)] AS labels
+         FROM timed WHERE user_id IS NOT NULL GROUP BY hour_label)
+SELECT 'hourly_users' AS topic, hour_label AS key,
+       {chart("topic", "'Hourly Active Users'", "labels", "[if(h = hour_label, n, 0) FOR h IN labels]")} AS value
+FROM bars"""
+
+
+def purchase_frequency_per_key(source: str = "shop_events") -> str:
+    """One message per frequency bucket that a running count has landed in, by actually numbering the purchases."""
+    return f"""
+WITH {BUCKETS},
+numbered AS (SELECT row_number() OVER (PARTITION BY user_id) AS k FROM {source}
+             WHERE event_type = 'purchase' AND user_id IS NOT NULL),
+bars AS (SELECT *, (SELECT list(bucket ORDER BY slot) FROM buckets) AS labels
+         FROM (SELECT {bucket_of("k")} AS own, count(*) AS n FROM numbered GROUP BY ALL))
+SELECT 'purchase_frequency' AS topic, own AS key,
+       {chart("topic", "'User Purchase Frequency'", "labels", "[if(b = own, n, 0) FOR b IN labels]")} AS value
+FROM bars"""
+
+
 DECILE_BARS = f"""{SPENDERS},
 bars AS (SELECT range::INT AS slot, printf('P%d-%d', 10 * range, 10 * range + 10) AS label, count(user_id) AS n
          FROM range(10) LEFT JOIN spenders ON decile = range GROUP BY ALL)"""

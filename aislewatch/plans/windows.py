@@ -58,6 +58,19 @@ SELECT dim_name, {sql.date_of(sql.ms("received_at"))} AS received_date, count(*)
 FROM clocked GROUP BY ALL"""
 
 
+def clock_jump_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moments at which a sender's wrong clock pushed the live charts ahead, with the views that each one cost."""
+    return lateness.clock_jumps(shop_events(spark, data_dir))
+
+
+CLOCK_JUMP_REPORT_SQL = f"""
+WITH {sql.TIMED}, {sql.VIEWS}, {sql.CLOCKED}
+SELECT dim_name, clock AS clock_ms, min({sql.ms("received_at")}) FILTER (t = clock) AS received_ms,
+       clock - received_ms AS lead_ms, count(*) FILTER (clock - t BETWEEN 1 AND 3600000) AS late,
+       count(*) FILTER (clock - t > 3600000) AS dropped
+FROM clocked GROUP BY dim_name, clock HAVING lead_ms >= 60000"""
+
+
 def live_replay_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, how far late views left the live counts short of a full replay."""
     return lateness.live_replay_drift(shop_events(spark, data_dir))

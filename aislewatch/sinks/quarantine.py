@@ -11,5 +11,5 @@ def batch_folder(table: str, batch_id: int) -> str:
 
 
 def quarantine(decoded: DataFrame, table: str, batch_id: int = 0) -> None:
-    """Store the rejects among one batch of decoded messages."""
-    rejected(decoded).write.parquet(batch_folder(table, batch_id), mode="overwrite")
+    """Store the rejects among one batch of decoded messages. They are few, so they are gathered into few files."""
+    rejected(decoded).hint("rebalance").write.parquet(batch_folder(table, batch_id), mode="overwrite")

@@ -1,19 +1,47 @@
 """Stored tables of each buyer's lifetime purchases and spend."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aislewatch.functions.tiers import frequency_bucket
 from aislewatch.operators.changelog import latest_per_key
+from aislewatch.operators.decode import accepted, decode, observed, rejected
 from aislewatch.operators.spend import buyer_totals
 from aislewatch.sinks.keyed_table import KeyedTable, newest_wins
-from aislewatch.streaming.runtime import StreamSettings, start_stream
+from aislewatch.sinks.quarantine import quarantine
+from aislewatch.streaming.runtime import StreamSettings, shared, start_branches, start_stream
 
 
 def _latest_change(changes: DataFrame) -> DataFrame:
     return latest_per_key(changes, ["user_id"])
 
 
+class LiveBuyerTotals:
+    """Totals counted from the raw log. The state store adds them up, and a batch stores only its own buyers."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = "user_id string, purchases bigint, total_spend double"
+        self._table = KeyedTable(spark, f"{path}/totals", schema, newest_wins("user_id"))
+        self._quarantine = f"{path}/quarantine"
+
+    def start(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        """Keep the table current from a stream of log messages."""
+        decoded = shared(decode(messages))
+        branches = {"totals": buyer_totals(accepted(decoded)), "rejects": rejected(observed(decoded))}
+        return start_branches(branches, self._store, settings)
+
+    def read(self) -> DataFrame:
+        """Each buyer's purchases, frequency bucket and spend so far. The spend is null until they have paid."""
+        return self._table.read().withColumn("bucket", frequency_bucket(F.col("purchases")))
+
+    def _store(self, parts: Mapping[str, DataFrame], batch_id: int) -> None:
+        quarantine(parts["rejects"], self._quarantine, batch_id)
+        self._table.upsert(parts["totals"].withColumn("total_spend", F.col("spend").cast("double")), batch_id)
+
+
 class BuyerTotalsMirror:
     """A copy of totals that are kept elsewhere, fed by their changelog.
 

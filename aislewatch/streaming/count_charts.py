@@ -15,7 +15,9 @@ from aislewatch.streaming.runtime import StreamSettings, start_stream
 from aislewatch.workspace import cached
 
 
-def start_count_charts(changes: DataFrame, output: Publisher, settings: StreamSettings, k: int = TOP_K) -> StreamingQuery:
+def start_count_charts(
+    changes: DataFrame, output: Publisher, settings: StreamSettings, k: int = TOP_K
+) -> StreamingQuery:
     """Publish a chart whenever a stream of count changes, in any order and with repeats, alters it.
 
     A count can fall and let another value back into the chart, so all counts are stored and not just the top ones.

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aislewatch import storage
 from aislewatch.operators.charts import LIFETIME_TOPICS, TOPICS, VIEW_CHARTS
-from aislewatch.operators.decode import accepted, decode
+from aislewatch.operators.decode import accepted, decode, observed
 from aislewatch.operators.ranking import TOP_K
 from aislewatch.operators.sliding import WINDOW_MS
 from aislewatch.schemas import EVENT
@@ -17,7 +17,7 @@ from aislewatch.sinks.quarantine import quarantine
 from aislewatch.sinks.topics import Publisher
 from aislewatch.sources.event_log import EventLog
 from aislewatch.streaming.lifetime_charts import TALLY_SCHEMA, LiveLifetimeCharts, sum_tallies, tally_marks
-from aislewatch.streaming.runtime import StreamSettings, start_branches
+from aislewatch.streaming.runtime import StreamSettings, shared, start_branches
 from aislewatch.streaming.view_charts import LiveViewCharts
 from aislewatch.workspace import side_by_side
 
@@ -26,8 +26,9 @@ from aislewatch.workspace import side_by_side
 class DashboardSettings:
     """What the dashboard reads, publishes and resumes from.
 
-    ``history`` is a Parquet table of earlier events from which the three lifetime charts start. ``topics``,
-    ``history``, ``window_ms`` and ``top_k`` shape the state, so changing one takes a new checkpoint.
+    ``history`` is a Parquet table of earlier events from which the three lifetime charts start. ``per_key`` serves
+    consumers that expect active users and purchase frequency as one message per bar. These two, ``topics``,
+    ``window_ms`` and ``top_k`` shape the state, so changing one takes a new checkpoint.
     """
 
     log: EventLog
@@ -39,41 +40,59 @@ class DashboardSettings:
     on_error: str = "quarantine"
     window_ms: int = WINDOW_MS
     top_k: int = TOP_K
+    per_key: bool = False
 
     def __post_init__(self):
         if not self.topics or not set(self.topics) <= set(TOPICS):
             raise ValueError(f"topics must be among {TOPICS}, not {self.topics!r}")
 
+    @property
+    def dimensions(self) -> list[str]:
+        """The dimensions whose view charts are among the topics."""
+        return [name for name, chart in VIEW_CHARTS.items() if chart.topic in self.topics]
+
+    @property
+    def lifetime_topics(self) -> list[str]:
+        """The topics whose charts cover all time."""
+        return [topic for topic in LIFETIME_TOPICS if topic in self.topics]
+
 
 def start_dashboard(spark: SparkSession, settings: DashboardSettings) -> StreamingQuery:
     """Start the charts, or resume them from the checkpoint. A chart is published whenever a batch changes it."""
-    dimensions = [name for name, chart in VIEW_CHARTS.items() if chart.topic in settings.topics]
-    lifetime_topics = [topic for topic in LIFETIME_TOPICS if topic in settings.topics]
-    views = LiveViewCharts(spark, settings.stream.state_path("views"), dimensions, settings.window_ms, settings.top_k)
-    lifetime = LiveLifetimeCharts(spark, settings.stream.state_path("histograms"), lifetime_topics)
-
-    def marks_of(parts: Mapping[str, DataFrame]) -> DataFrame:
-        live = tally_marks(accepted(parts["decoded"]), lifetime_topics)
-        return live.unionByName(parts["opening"]) if "opening" in parts else live
+    dimensions, lifetime_topics, state_path = settings.dimensions, settings.lifetime_topics, settings.stream.state_path
+    views = LiveViewCharts(spark, state_path("views"), dimensions, settings.window_ms, settings.top_k)
+    lifetime = LiveLifetimeCharts(spark, state_path("bars"), lifetime_topics, settings.per_key)
 
     def publish(parts: Mapping[str, DataFrame], batch_id: int) -> None:
         steps = [lambda: quarantine(parts["decoded"], settings.quarantine, batch_id)]
         if dimensions:
             steps.append(lambda: views.revise(accepted(parts["decoded"]), batch_id))
         if lifetime_topics:
-            steps.append(lambda: lifetime.revise(marks_of(parts), parts["tallies"], batch_id))
+            steps.append(lambda: lifetime.revise(_marks(parts, lifetime_topics), parts["tallies"], batch_id))
         _, *messages = side_by_side(spark, steps)
         settings.output.publish(reduce(DataFrame.unionByName, messages), batch_id)
 
-    branches = {"decoded": decode(settings.log.stream(spark), settings.on_error)}
-    if lifetime_topics:
-        if settings.history:
-            branches["opening"] = _opening_tallies(spark, settings, lifetime_topics)
-        branches["tallies"] = sum_tallies(marks_of(branches))
-    return start_branches(branches, publish, settings.stream)
+    return start_branches(_branches(spark, settings), publish, settings.stream)
+
+
+def _branches(spark: SparkSession, settings: DashboardSettings) -> dict[str, DataFrame]:
+    """The decoded log and, for the lifetime charts, the opening tallies and the tallies that a batch changes."""
+    decoded = decode(settings.log.stream(spark), settings.on_error)
+    if not settings.lifetime_topics:
+        return {"decoded": observed(decoded)}
+    inputs = {"decoded": shared(decoded)}
+    if settings.history:
+        inputs["opening"] = _opening_tallies(spark, settings)
+    tallies = sum_tallies(_marks(inputs, settings.lifetime_topics))
+    return {**inputs, "decoded": observed(inputs["decoded"]), "tallies": tallies}
+
+
+def _marks(inputs: Mapping[str, DataFrame], topics: Sequence[str]) -> DataFrame:
+    live = tally_marks(accepted(inputs["decoded"]), topics)
+    return live.unionByName(inputs["opening"]) if "opening" in inputs else live
 
 
-def _opening_tallies(spark: SparkSession, settings: DashboardSettings, topics: list[str]) -> DataFrame:
+def _opening_tallies(spark: SparkSession, settings: DashboardSettings) -> DataFrame:
     """Reduce the history to tallies, once, and offer them as a stream.
 
     The first micro-batch takes them all, and the checkpoint remembers that, so a restart does not add them again.
@@ -81,6 +100,6 @@ def _opening_tallies(spark: SparkSession, settings: DashboardSettings, topics: l
     folder = settings.stream.state_path("opening_tallies")
     if not storage.exists(spark, f"{folder}/_complete"):
         history = spark.read.schema(EVENT).parquet(settings.history)
-        sum_tallies(tally_marks(history, topics)).write.parquet(folder, mode="overwrite")
+        sum_tallies(tally_marks(history, settings.lifetime_topics)).write.parquet(folder, mode="overwrite")
         storage.touch(spark, f"{folder}/_complete")
     return spark.readStream.schema(TALLY_SCHEMA).parquet(folder)

@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aislewatch import storage
 from aislewatch.functions.time import event_ms, utc_date
-from aislewatch.operators.decode import accepted, decode, rejected
+from aislewatch.operators.decode import accepted, decode, observed, rejected
 from aislewatch.schemas import EVENT, EVENT_COLUMNS, TABLES
 from aislewatch.sinks.quarantine import batch_folder, quarantine
-from aislewatch.streaming.runtime import StreamSettings, first_sightings, start_branches
+from aislewatch.streaming.runtime import StreamSettings, first_sightings, shared, start_branches
 
 
 def start_landing(
@@ -28,7 +28,7 @@ def start_landing(
         writer = accepted(parts["decoded"]).withColumns(layout).hint("rebalance", "event_date").write
         writer.partitionBy(*layout).option("partitionOverwriteMode", "dynamic").parquet(event_table, mode="overwrite")
 
-    return start_branches({"decoded": decode(messages)}, land, settings)
+    return start_branches({"decoded": observed(decode(messages))}, land, settings)
 
 
 def landed_events(spark: SparkSession, event_table: str) -> DataFrame:
@@ -40,7 +40,7 @@ def start_resend_removal(
     messages: DataFrame, event_table: str, quarantine_table: str, settings: StreamSettings
 ) -> StreamingQuery:
     """Store each distinct event once. Events have no id and a resend may take any time, so none is forgotten."""
-    decoded = decode(messages)
+    decoded = shared(decode(messages))
     unsigned_zero = F.when(F.col("price") == 0, 0.0).otherwise(F.col("price"))
     first_copies = first_sightings(accepted(decoded).withColumn("price", unsigned_zero), EVENT_COLUMNS)
 
@@ -48,7 +48,7 @@ def start_resend_removal(
         quarantine(parts["rejects"], quarantine_table, batch_id)
         parts["events"].write.parquet(batch_folder(event_table, batch_id), mode="overwrite")
 
-    return start_branches({"events": first_copies, "rejects": rejected(decoded)}, append, settings)
+    return start_branches({"events": first_copies, "rejects": rejected(observed(decoded))}, append, settings)
 
 
 def distinct_events(spark: SparkSession, event_table: str) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislewatch.functions.money import is_paid
-from aislewatch.functions.tiers import frequency_slot, slot_moves
+from aislewatch.functions.tiers import frequency_slot, landing_moves, slot_moves
 from aislewatch.functions.time import event_ms, hour_of_day
-from aislewatch.operators.charts import HOURLY_USERS, PURCHASE_FREQUENCY, SPEND_DECILES, histogram_messages
+from aislewatch.operators.charts import HOURLY_USERS, PURCHASE_FREQUENCY, SPEND_DECILES, Chart, histogram_messages
 from aislewatch.operators.feeds import has, is_purchase, user_events
 from aislewatch.operators.spend import spread_over_deciles
 from aislewatch.sinks.keyed_table import KeyedTable
@@ -40,41 +40,50 @@ def sum_tallies(marks: DataFrame) -> DataFrame:
     return marks.groupBy(*TALLY_KEYS).agg(F.sum("events").alias("events"))
 
 
-def _slot(events: Column) -> Column:
-    is_frequency = F.col("topic") == PURCHASE_FREQUENCY.topic
-    return F.when(is_frequency, frequency_slot(events)).when(events > 0, F.col("tally"))
-
-
 class LiveLifetimeCharts:
-    """Turns each batch's changed tallies into the chart messages that it revises."""
+    """Turns each batch's changed tallies into the chart messages that it revises.
+
+    With ``per_key``, active users and purchase frequency are published one bar per message, and the latter counts
+    the landings of running purchase counts instead of users.
+    """
 
-    def __init__(self, spark: SparkSession, state_path: str, topics: Sequence[str]):
-        self._histograms = KeyedTable(spark, state_path, "topic string, slot int, users bigint, is_revised boolean")
-        self._topics = topics
+    def __init__(self, spark: SparkSession, state_path: str, topics: Sequence[str], per_key: bool = False):
+        self._bars = KeyedTable(spark, state_path, "topic string, slot int, height bigint, is_revised boolean")
+        self._charts = [chart for chart in (HOURLY_USERS, PURCHASE_FREQUENCY, SPEND_DECILES) if chart.topic in topics]
+        self._per_key = per_key
 
     def revise(self, marks: DataFrame, tallies: DataFrame, batch_id: int) -> DataFrame:
         """Take in a batch's own marks and the lifetime tallies after it. Their difference is the tallies before."""
-        added = marks.withColumnRenamed("events", "added")
         moves = (
-            tallies.unionByName(added, allowMissingColumns=True)
+            tallies.unionByName(marks.withColumnRenamed("events", "added"), allowMissingColumns=True)
             .groupBy(*TALLY_KEYS)
-            .agg(F.sum("events").alias("after"), (F.sum("events") - F.sum("added")).alias("before"))
-            .select("topic", F.inline(slot_moves(_slot(F.col("before")), _slot(F.col("after")))))
-            .withColumn("users", F.col("delta"))
+            .agg((F.sum("events") - F.sum("added")).alias("before"), F.sum("events").alias("after"))
+            .select("topic", F.inline(self._moves(F.col("before"), F.col("after"))))
         )
-        histograms = (
-            moves.unionByName(self._histograms.read(batch_id - 1), allowMissingColumns=True)
+        bars = (
+            moves.unionByName(self._bars.read(batch_id - 1), allowMissingColumns=True)
             .groupBy("topic", "slot")
-            .agg(F.sum("users").alias("users"), (F.sum("delta") != 0).alias("is_revised"))
-            .withColumn("is_revised", F.max("is_revised").over(Window.partitionBy("topic")))
+            .agg(F.sum(F.coalesce("delta", "height")).alias("height"), (F.sum("delta") != 0).alias("is_revised"))
         )
-        self._histograms.replace(histograms, batch_id)
-        return self._messages(self._histograms.read(batch_id).where("is_revised"))
-
-    def _messages(self, histograms: DataFrame) -> DataFrame:
-        messages = []
-        for chart in (HOURLY_USERS, PURCHASE_FREQUENCY, SPEND_DECILES):
-            if chart.topic in self._topics:
-                own = histograms.where(F.col("topic") == chart.topic)
-                messages.append(histogram_messages(spread_over_deciles(own) if chart is SPEND_DECILES else own, chart))
-        return reduce(DataFrame.unionByName, messages)
+        self._bars.replace(bars, batch_id)
+        # The three charts have 29 stored bars between them, and in one partition they need no further shuffle.
+        bars = self._bars.read(batch_id).coalesce(1)
+        return reduce(DataFrame.unionByName, [self._messages(bars, chart) for chart in self._charts])
+
+    def _moves(self, before: Column, after: Column) -> Column:
+        """A buyer moves between frequency buckets. In the other charts a user enters once and stays."""
+        if self._per_key:
+            frequency = landing_moves(before, after)
+        else:
+            frequency = slot_moves(frequency_slot(before), frequency_slot(after))
+        entry = slot_moves(F.when(before > 0, F.col("tally")), F.col("tally"))
+        return F.when(F.col("topic") == PURCHASE_FREQUENCY.topic, frequency).otherwise(entry)
+
+    def _messages(self, bars: DataFrame, chart: Chart) -> DataFrame:
+        own = bars.where(F.col("topic") == chart.topic)
+        if chart is SPEND_DECILES:
+            payers = own.where("is_revised").select(F.col("height").alias("users"))
+            return histogram_messages(spread_over_deciles(payers), chart)
+        if not self._per_key:
+            own = own.withColumn("is_revised", F.max("is_revised").over(Window.partitionBy("topic")))
+        return histogram_messages(own.where("is_revised"), chart, "height", self._per_key)

@@ -13,16 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aislewatch.workspace import cached, session_options
+from aislewatch.workspace import ADAPTIVE_SETTING, SHUFFLE_PARTITIONS_SETTING, cached, session_options, shuffle_width
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
+_STATE_STORE = "spark.sql.streaming.stateStore"
 
-# Lifetime state outgrows the heap, so it goes to RocksDB, which uploads only what a batch changed.
+# Lifetime state outgrows the heap, so it goes to RocksDB, which uploads only what a batch changed. Counting its rows
+# for the progress report would cost a lookup per write.
 _STATE_STORE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -51,7 +51,7 @@ def start_stream(
     need it for skewed joins, so they get the caller's setting back.
     """
     spark = stream.sparkSession
-    adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
+    adaptive = {ADAPTIVE_SETTING: spark.conf.get(ADAPTIVE_SETTING)}
 
     def handle_as_batch(batch: DataFrame, batch_id: int) -> None:
         with session_options(batch.sparkSession, adaptive):
@@ -85,6 +85,15 @@ def start_branches(
     return start_stream(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged), split, settings, mode)
 
 
+def shared(stream: DataFrame) -> DataFrame:
+    """Let several branches use a stream that is read and computed only once per batch.
+
+    Spark reuses a shuffle that branches have in common. The generator keeps each branch's filters and projections
+    from moving below the shuffle, which would make the branches differ.
+    """
+    return stream.hint("rebalance").select(F.inline(F.array(F.struct("*"))))
+
+
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each distinct key of a stream once, in the batch where it first appears. Run it in ``update`` mode.
 
@@ -101,7 +110,5 @@ def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _unset_defaults(spark: SparkSession) -> dict[str, str]:
-    defaults = dict(_STATE_STORE_DEFAULTS)
-    if spark.sparkContext.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    defaults = {**_STATE_STORE_DEFAULTS, SHUFFLE_PARTITIONS_SETTING: str(shuffle_width(spark))}
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

@@ -1,12 +1,13 @@
 """The two top-ten charts, kept current with no grace period.
 
 The state is the views that an open window can still contain, about one window's worth. Each batch adds its views,
-forgets those that the clock has passed, and runs the batch operators over what is left.
+forgets those that the clock has passed, and runs the batch operators over what is left. That is no more than the
+result calls for, since one new view revises every open window of its key.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from aislewatch.operators.charts import ranking_messages
@@ -16,7 +17,6 @@ from aislewatch.operators.ranking import top_per_window, whole_ranking
 from aislewatch.operators.sliding import span_length, sweep
 from aislewatch.sinks.keyed_table import KeyedTable
 
-_VIEW_COLUMNS = (*DIMENSION_KEYS, "event_ms", "received_at", "views")
 _STATE_SCHEMA = (
     "dim_name string, dim_value string, event_ms bigint, received_at timestamp, views bigint, "
     "is_new boolean, seen_ms bigint, clock_ms bigint"
@@ -34,26 +34,31 @@ class LiveViewCharts:
 
     def revise(self, events: DataFrame, batch_id: int) -> DataFrame:
         """Take in a batch and return a message for each chart that differs from its last published form."""
-        views = dimension_views(events, self._dimensions).select(*_VIEW_COLUMNS).withColumn("is_new", F.lit(True))
-        if batch_id > 0:
-            views = self._continue_from(self.state.read(batch_id - 1), views)
-        self.state.replace(with_clock(views), batch_id)
+        views = dimension_views(events, self._dimensions)
+        state = self._continue_from(self.state.read(batch_id - 1), views) if batch_id > 0 else _as_new(views)
+        self.state.replace(state, batch_id)
         return self._revised_charts(self.state.read(batch_id))
 
     def _continue_from(self, state: DataFrame, views: DataFrame) -> DataFrame:
-        """The stored views that still matter, followed by the new ones.
+        """The stored views that still matter, and the new ones with their clock carried on from the stored.
 
         More views may yet come with the last arrival instant, and they are late only to views received before it.
-        So expiry goes by the clock before that instant, and the views of that instant stay to mark it. A view that
-        the source hands over out of turn counts as received in that instant, since the clock never runs backwards.
+        So expiry goes by the *settled* clock, as it stood before that instant, and the views of that instant stay to
+        mark it. A view that the source hands over out of turn counts as received in that instant, since the clock
+        never runs backwards.
         """
-        marks = state.groupBy("dim_name").agg(F.max(F.unix_micros("received_at")), F.max("seen_ms")).collect()
-        last_arrival = F.timestamp_micros(_per_dimension({name: arrival for name, arrival, _ in marks}))
-        settled_clock = _per_dimension({name: clock for name, _, clock in marks})
-        is_open = F.col("event_ms") + span_length(self._size_ms) >= settled_clock
-        kept = state.where(is_open | (F.col("received_at") == last_arrival)).select(*_VIEW_COLUMNS)
-        in_turn = views.withColumn("received_at", F.greatest("received_at", last_arrival))
-        return kept.withColumn("is_new", F.lit(False)).unionByName(in_turn)
+        marks = {"arrival": F.unix_micros("received_at"), "settled": F.col("seen_ms"), "clock": F.col("clock_ms")}
+        latest = state.groupBy("dim_name").agg(*[F.max(mark).alias(name) for name, mark in marks.items()]).collect()
+        last_arrival, settled = F.timestamp_micros(_own(latest, "arrival")), _own(latest, "settled")
+        is_last = F.col("received_at") == last_arrival
+        is_open = F.col("event_ms") + span_length(self._size_ms) >= settled
+        carried = F.when(is_last, settled).otherwise(_own(latest, "clock"))
+        new = _as_new(views.withColumn("received_at", F.greatest("received_at", last_arrival)))
+        return (
+            state.where(is_open | is_last)
+            .withColumn("is_new", F.lit(False))
+            .unionByName(new.withColumns({name: F.greatest(name, carried) for name in ("seen_ms", "clock_ms")}))
+        )
 
     def _revised_charts(self, state: DataFrame) -> DataFrame:
         """Count each window with and without the new views. Counts only rise, so a chart changed if a bar did."""
@@ -69,6 +74,11 @@ class LiveViewCharts:
         return ranking_messages(top.where("is_revised"))
 
 
-def _per_dimension(values: dict[str, int | None]) -> Column:
-    choices = [F.when(F.col("dim_name") == name, value) for name, value in values.items()]
+def _as_new(views: DataFrame) -> DataFrame:
+    return with_clock(views).withColumn("is_new", F.lit(True))
+
+
+def _own(per_dimension: Sequence[Row], field: str) -> Column:
+    """The field's value for a row's own dimension; null for a dimension that has had no views."""
+    choices = [F.when(F.col("dim_name") == row.dim_name, row[field]) for row in per_dimension]
     return F.coalesce(*choices, F.lit(None).cast("long"))

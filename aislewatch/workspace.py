@@ -1,4 +1,4 @@
-"""The cluster's shared folder, where jobs keep what must outlive any one executor."""
+"""What jobs need from the cluster: the shared folder that outlives any one executor, caching and SQL options."""
 
 import tempfile
 import uuid
@@ -10,6 +10,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
+
+
+def _is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not _is_one_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="aislewatch-")
     if context.getCheckpointDir() is None:
@@ -30,6 +36,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The partitions for a shuffle that is not resized at run time: as configured, or one per core on one machine."""
+    names = ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", SHUFFLE_PARTITIONS_SETTING)
+    configured = [width for name in names if (width := spark.conf.get(name, None))]
+    if not configured and _is_one_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(configured[0] if configured else spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame into the shared folder and cut its lineage, so that losing executors cannot change it."""
     shared_folder(frame.sparkSession)

@@ -112,7 +112,8 @@ def odd_events(seed: int, count: int = 600, start: int = TEN, late_share: float
 
     events, now = [], start
     while len(events) < count:
-        now += rng.choice([*[0] * 24, 30 * MINUTE, 30 * MINUTE, HOUR]) if rng.random() < 0.99 else rng.choice([1, 7]) * DAY
+        is_short_pause = rng.random() < 0.99
+        now += rng.choice([*[0] * 24, 30 * MINUTE, 30 * MINUTE, HOUR]) if is_short_pause else rng.choice([1, 7]) * DAY
         lateness = rng.choice([30 * MINUTE, HOUR, HOUR, 2 * HOUR, DAY]) if rng.random() < late_share else 0
         row = event(
             now - lateness + rng.choice([-1, 0, 0, 0, 0.5, 1, 1, 1]),
@@ -145,7 +146,8 @@ def as_messages(events: list[dict], seed: int = 0, broken_share: float = 0.1) ->
         if rng.random() < broken_share:
             payloads.append(rng.choice(BROKEN_PAYLOADS))
         for payload in payloads:
-            messages.append(message(payload, 3 * len(messages) + 5, rng.choice([0, 0, 1, 7]), ms_of(row["received_at"])))
+            offset, shard = 3 * len(messages) + 5, rng.choice([0, 0, 1, 7])
+            messages.append(message(payload, offset, shard, ms_of(row["received_at"])))
     return messages
 
 

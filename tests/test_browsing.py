@@ -23,13 +23,18 @@ def solved_scores(events):
         for row in events
         if row["event_type"] == "view" and row["user_id"] is not None and row["brand"] is not None
     )
-    moves = Counter((a[2], b[2]) for a, b in pairwise(views) if a[0] == b[0] and a[2] != b[2] and b[1] - a[1] <= timedelta(hours=1))
+    moves = Counter(
+        (brand, next_brand)
+        for (user, time, brand), (next_user, next_time, next_brand) in pairwise(views)
+        if user == next_user and brand != next_brand and next_time - time <= timedelta(hours=1)
+    )
     index = {brand: n for n, brand in enumerate({view[2] for view in views})}
     flow = np.zeros((len(index), len(index)))
     for (source, target), count in moves.items():
         flow[index[target], index[source]] = count
     flow[:, flow.sum(axis=0) == 0] = 1
-    scores = np.linalg.solve(np.eye(len(index)) - 0.85 * flow / flow.sum(axis=0), np.full(len(index), 0.15 / len(index)))
+    size = len(index)
+    scores = np.linalg.solve(np.eye(size) - 0.85 * flow / flow.sum(axis=0), np.full(size, 0.15 / size))
     return {brand: scores[n] for brand, n in index.items()}
 
 
@@ -70,7 +75,9 @@ def test_components_of_a_long_chain_a_ring_and_a_pair(spark):
 
 def test_a_link_needs_two_moves_and_a_twentieth_of_the_traffic_of_both_brands(frame):
     moves = [("a", "b")] * 38 + [("c", "b")] * 2 + [("p", "q")] * 39 + [("q", "r"), ("r", "q"), ("x", "y")]
-    events = [event(TEN + step, brand=brand, user=str(n)) for n, move in enumerate(moves) for step, brand in enumerate(move)]
+    events = [
+        event(TEN + step, brand=brand, user=str(n)) for n, move in enumerate(moves) for step, brand in enumerate(move)
+    ]
     assert rows(browsing.brand_browse_groups(frame(events))) == [
         *[(brand, "a", 3) for brand in "abc"],
         *[(brand, "p", 2) for brand in "pq"],

@@ -21,7 +21,8 @@ def data(messages):
 
 
 def buyers(*counts):
-    return [event(kind="purchase", user=f"u{n}", price=1.0 + n % 3) for n, count in enumerate(counts) for _ in range(count)]
+    purchases = [n for n, count in enumerate(counts) for _ in range(count)]
+    return [event(kind="purchase", user=f"u{n}", price=1.0 + n % 3) for n in purchases]
 
 
 def test_each_feed_takes_its_own_events(frame):
@@ -42,7 +43,7 @@ def test_each_feed_takes_its_own_events(frame):
 
 def test_a_view_chart_has_ten_bars_and_breaks_ties_by_name(frame):
     brands = [f"b{n:02d}" for n in (12, 12, 11, *range(12, 0, -1))]
-    assert rows(charts.view_charts(frame([event(brand=brand) for brand in brands]), ["brand"])) == [
+    assert rows(charts.view_chart(frame([event(brand=brand) for brand in brands]), "brand")) == [
         (
             "brand_views",
             str(TEN - HOUR),
@@ -52,9 +53,18 @@ def test_a_view_chart_has_ten_bars_and_breaks_ties_by_name(frame):
     ]
 
 
+def test_a_view_chart_can_take_another_topic_type_and_title(frame):
+    messages = charts.view_chart(frame([event()]), "brand", charts.Chart("lobby_screen", "Hot Now", type="bar"))
+    assert rows(messages, "topic", "value") == [
+        ("lobby_screen", '{"type":"bar","labels":["b"],"datasets":[{"label":"Hot Now","data":[1]}]}')
+    ]
+    assert rows(to_kafka_records(messages), "key") == [((TEN - HOUR).to_bytes(8),)]
+
+
 def test_labels_are_in_code_point_order_and_minimally_escaped(frame):
     labels = ["", 'a"b\\c\t', "한", "～", "🛒"]
-    [(value,)] = rows(charts.view_charts(frame([event(category=c) for c in reversed(labels)]), ["category_code"]), "value")
+    events = frame([event(category=label) for label in reversed(labels)])
+    [(value,)] = rows(charts.view_chart(events, "category_code"), "value")
     assert value.startswith('{"type":"category_views","labels":["","a\\"b\\\\c\\t","한","～","🛒"],')
 
 
@@ -87,7 +97,8 @@ def test_a_bucket_that_nobody_reached_has_no_message_of_its_own(frame):
 
 
 @pytest.mark.parametrize(
-    "sizes", [[1, 0, 0, 0, 0, 0, 0, 0, 0, 0], [1, 0, 0, 1, 0, 0, 1, 0, 0, 0], [2, 1] * 5, [3, 2, 2, 3, 2, 2, 3, 2, 2, 2]]
+    "sizes",
+    [[1, 0, 0, 0, 0, 0, 0, 0, 0, 0], [1, 0, 0, 1, 0, 0, 1, 0, 0, 0], [2, 1] * 5, [3, 2, 2, 3, 2, 2, 3, 2, 2, 2]],
 )
 def test_deciles_spread_a_remainder_evenly(frame, sizes):
     assert data(charts.spend_decile_chart(frame(buyers(*[2] * sum(sizes))))) == {"all": sizes}
@@ -96,7 +107,8 @@ def test_deciles_spread_a_remainder_evenly(frame, sizes):
 def test_decile_arithmetic_is_exact_for_small_and_huge_counts(spark):
     totals = spark.range(1, 200).union(spark.range(10**12, 10**12 + 10))
     decile, total = F.col("decile"), F.col("id")
-    sizes = totals.withColumn("decile", F.explode(F.lit(list(range(10))))).withColumn("size", decile_size(decile, total))
+    deciles = totals.withColumn("decile", F.explode(F.lit(list(range(10)))))
+    sizes = deciles.withColumn("size", decile_size(decile, total))
     expected = {(n, d): -(-(d + 1) * n // 10) + (-d * n // 10) for n, d, _ in sizes.collect()}
     assert {(n, d): size for n, d, size in sizes.collect()} == expected
     positions = spark.range(1, 200).withColumn("position", F.explode(F.sequence(F.lit(0), total - 1)))
@@ -115,7 +127,7 @@ def test_a_rerun_replaces_its_own_topic_even_with_nothing(spark, tmp_path):
 
 
 def test_window_keys_go_to_kafka_as_eight_bytes_and_others_as_text(spark):
-    keys = [("brand_views", "1704103200000"), ("category_views", "-1"), ("hourly_users", "07"), ("purchase_frequency", "1회")]
+    keys = [("brand_views", str(TEN)), ("category_views", "-1"), ("hourly_users", "07"), ("purchase_frequency", "1회")]
     records = to_kafka_records(spark.createDataFrame(keys, "topic string, key string").withColumn("value", F.lit("{}")))
     assert [(bytes(key), bytes(value)) for _, key, value in rows(records)] == [
         (bytes.fromhex("0000018CC4774500"), b"{}"),

@@ -71,7 +71,9 @@ def test_the_example_settings_load():
     assert settings.output == KafkaTopics("broker.example.com:9092")
 
 
-@pytest.mark.parametrize(("good", "bad"), [("top_k", "topk"), ('format = "kafka"', 'format = "csv"'), ("[stream]", "[run]")])
+@pytest.mark.parametrize(
+    ("good", "bad"), [("top_k", "topk"), ('format = "kafka"', 'format = "csv"'), ("[stream]", "[run]")]
+)
 def test_faulty_settings_name_their_file(tmp_path, good, bad):
     (tmp_path / "faulty.toml").write_text(EXAMPLE.read_text().replace(good, bad))
     with pytest.raises(ValueError, match="faulty.toml"):

@@ -90,7 +90,8 @@ def test_a_late_view_joins_only_open_windows_and_closed_ones_leave_the_state(spa
 
     def revise(batch_id, *minutes):
         views = [event(TEN + minute * MINUTE, received=TEN + batch_id) for minute in minutes]
-        return {int(key) + HOUR - TEN: bars(value)["c"] for _, key, value in charts.revise(frame(views), batch_id).collect()}
+        revised = charts.revise(frame(views), batch_id).collect()
+        return {int(key) + HOUR - TEN: bars(value)["c"] for _, key, value in revised}
 
     assert revise(0, 0, 30, 60) == {0: 1, 30 * MINUTE: 2, HOUR: 3, HOUR + 1: 2, 90 * MINUTE + 1: 1}
     assert revise(1, 15) == {HOUR: 4, HOUR + 1: 3, 75 * MINUTE + 1: 2}
@@ -134,6 +135,36 @@ def test_history_is_counted_once_and_a_buyer_leaves_their_old_bucket(spark, tmp_
     assert_matches_sql(latest, tmp_path, live_charts.BACKFILL_THEN_STREAM_SQL)
 
 
+def test_per_key_messages_are_sent_only_for_the_bars_that_grew(spark, tmp_path, settings):
+    settings = replace(settings, topics=["hourly_users", "purchase_frequency"], per_key=True)
+    deliver(tmp_path, [event(kind="purchase")] * 4)
+    catch_up(spark, settings)
+    forget_last_batch(settings.stream.checkpoint)
+    deliver(tmp_path, [event(kind="purchase")] * 3 + [event(TEN + HOUR)])
+    catch_up(spark, settings)
+
+    published = rows(settings.output.history(spark), "revision", "key", "value")
+    assert [(revision, key, bars(value)[key]) for revision, key, value in published] == [
+        (0, "10", 1),
+        (0, "1회", 1),
+        (0, "2-5회", 3),
+        (1, "11", 1),
+        (1, "2-5회", 4),
+        (1, "6-10회", 2),
+    ]
+    latest = settings.output.latest(spark).select("topic", "key", "value")
+    assert_matches_sql(latest, tmp_path, live_charts.PER_KEY_CHARTS_STREAM_SQL)
+
+
+@pytest.mark.parametrize("topics", [["brand_views"], TOPICS], ids=["one chart", "all charts"])
+def test_the_log_is_read_once_and_the_progress_reports_its_rejects(spark, tmp_path, settings, topics):
+    shop.add_file(tmp_path, "log_messages", shop.as_messages([event()] * 3, broken_share=1))
+    query = start_dashboard(spark, replace(settings, topics=topics))
+    query.awaitTermination()
+    assert query.lastProgress.observedMetrics["decode"].asDict() == {"messages": 6, "rejects": 3}
+    assert query.lastProgress.numInputRows == 6
+
+
 def test_a_running_decile_chart_is_silent_until_somebody_pays(spark, tmp_path, settings):
     settings = replace(settings, topics=["decile"], stream=replace(settings.stream, interval="200 milliseconds"))
     deliver(tmp_path, [event(kind="purchase", price=price) for price in (0.0, -1.0, float("nan"))])
@@ -159,8 +190,10 @@ def test_the_strict_policy_stops_at_a_bad_message_before_anything_is_published(s
 def test_json_lines_files_can_feed_the_dashboard(spark, tmp_path, settings):
     (tmp_path / "lines").mkdir()
     (tmp_path / "lines" / "a.jsonl").write_text(shop.as_messages([event()])[0]["payload"] + "\nping\n")
-    catch_up(spark, replace(settings, log=EventLog(f"{tmp_path}/lines", "jsonl"), topics=["brand_views", "hourly_users"]))
-    assert rows(settings.output.history(spark), "topic", "key") == [("brand_views", str(TEN - HOUR)), ("hourly_users", "all")]
+    log = EventLog(f"{tmp_path}/lines", "jsonl")
+    catch_up(spark, replace(settings, log=log, topics=["brand_views", "hourly_users"]))
+    published = rows(settings.output.history(spark), "topic", "key")
+    assert published == [("brand_views", str(TEN - HOUR)), ("hourly_users", "all")]
     [(source_file, payload)] = rows(spark.read.parquet(settings.quarantine), "source_file", "payload")
     assert source_file.endswith("a.jsonl") and payload == "ping"
 

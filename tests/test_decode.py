@@ -22,7 +22,11 @@ def log(frame):
 @pytest.fixture
 def decoded(log):
     """One value of the decoded message for each payload, in order."""
-    return lambda payloads, value: [row[0] for row in decode(log(payloads)).orderBy("log_offset").select(value).collect()]
+
+    def values(payloads, value):
+        return [row[0] for row in decode(log(payloads)).orderBy("log_offset").select(value).collect()]
+
+    return values
 
 
 def with_time(text):
@@ -104,5 +108,6 @@ def test_the_strict_policy_names_the_bad_message_whatever_is_selected(log):
 
 def test_a_shard_without_faults_is_read_to_its_end(frame):
     good = with_price(1)
-    messages = [message(good, 7), message(good, 3), *[message(p, n, shard=1) for n, p in ((9, ""), (8, good), (5, None), (2, good))]]
+    messages = [message(good, 7), message(good, 3)]
+    messages += [message(payload, offset, shard=1) for offset, payload in ((9, ""), (8, good), (5, None), (2, good))]
     assert set(rows(strict_stops(frame(messages, "log_messages")))) == {(0, 2, 0, None, 2), (1, 4, 2, 5, 1)}

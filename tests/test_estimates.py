@@ -82,4 +82,5 @@ def test_arrival_delay(spark, data_dir):
     for date, percentile, events, delay in result:
         slack = 0.002 * events + 1
         assert events == len(delays[date])
-        assert (delays[date] < delay).sum() - slack <= percentile * events / 100 <= (delays[date] <= delay).sum() + slack
+        below, at_most = (delays[date] < delay).sum(), (delays[date] <= delay).sum()
+        assert below - slack <= percentile * events / 100 <= at_most + slack

@@ -16,8 +16,12 @@ STATED = [name for name, job in JOBS.items() if catalog.sql_of(job)]
 
 def run_ahead(spark, data_dir, names):
     """Start the jobs a few at a time, each in a session of its own, since on small input they mostly wait."""
+
+    def run(name):
+        return JOBS[name](spark.newSession(), str(data_dir)).toArrow()
+
     with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(lambda job: job(spark.newSession(), str(data_dir)).toArrow(), JOBS[name]) for name in names}
+        yield {name: pool.submit(run, name) for name in names}
         pool.shutdown(cancel_futures=True)
 
 
@@ -31,7 +35,8 @@ def awkward_tables(tmp_path_factory):
     around_the_epoch = shop.odd_events(1, count=100, start=-2 * shop.HOUR)
     burst = [shop.event(shop.TEN + 14 * shop.HOUR + step, user="busy") for step in range(-21, 3)]
     events = around_the_epoch + burst + shop.odd_events(2, start=instant_ms(PERIOD_SPLIT) - 8 * shop.DAY)
-    events.append({**events[-40], "event_time": shop.at(shop.TEN + 2600 * shop.DAY), "event_type": "view", "brand": "a"})
+    far_future = shop.at(shop.TEN + 2600 * shop.DAY)
+    events.append({**events[-40], "event_time": far_future, "event_type": "view", "brand": "a"})
     tables = {
         "shop_events": events,
         "log_messages": shop.as_messages(around_the_epoch + shop.odd_events(3) + events[200:260]),

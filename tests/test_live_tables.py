@@ -8,7 +8,7 @@ from aislewatch.plans import ingest, live_tables
 from aislewatch.streaming import landing
 from aislewatch.streaming.activity import HeavyViewerAlerts, PurchaseViewMatches
 from aislewatch.streaming.audience import ActiveUserTimeline, ApproxHourlyUsers
-from aislewatch.streaming.buyer_totals import BuyerTotalsMirror
+from aislewatch.streaming.buyer_totals import BuyerTotalsMirror, LiveBuyerTotals
 from aislewatch.streaming.leaderboard import HoppingLeaderboard
 from aislewatch.streaming.runtime import StreamSettings
 from aislewatch.streaming.sessions import UserSessions
@@ -102,7 +102,7 @@ def test_the_twentieth_view_alerts_even_if_it_is_the_earliest_and_arrives_last(s
 
 
 def test_user_estimates_merge_across_batches(spark, tmp_path):
-    users = [[event(TEN + DAY * part, user=f"u{n}") for n in range(1000 * part, 1000 * part + 3000)] for part in range(3)]
+    users = [[event(TEN + DAY * part, user=f"u{1000 * part + n}") for n in range(3000)] for part in range(3)]
     estimates = dict(rows(fed_table(spark, tmp_path, ApproxHourlyUsers, [*users, [event(TEN + HOUR, user="")]])))
     assert estimates.pop("10") == pytest.approx(5000, rel=0.05)
     assert estimates.pop("11") == 1
@@ -138,6 +138,13 @@ def test_a_resend_is_removed_in_whichever_batch_it_comes(spark, tmp_path, shuffl
     assert_matches_sql(landing.distinct_events(spark, table), tmp_path, ingest.DROP_RESENT_EVENTS_STREAM_SQL)
 
 
+def test_buyer_totals_add_up_across_batches(spark, tmp_path, shuffled_log):
+    totals = fed_table(spark, tmp_path, LiveBuyerTotals, shuffled_log, "log_messages")
+    assert_matches_sql(totals, tmp_path, live_tables.BUYER_TOTALS_STREAM_SQL)
+    rejects = spark.read.parquet(f"{tmp_path}/table/quarantine").select("shard", "log_offset", "payload", "reason")
+    assert_matches_sql(rejects, tmp_path, ingest.DECODE_REJECTS_SQL)
+
+
 def test_a_job_resumes_from_its_out_dir_and_leaves_the_session_as_it_was(spark, tmp_path):
     options = spark.conf.getAll
     for user in ("a", "b"):

@@ -92,7 +92,8 @@ def test_the_ledger_carries_totals_forward_and_ignores_a_repeated_load(spark, tm
         ledger = BuyerLedger(spark, f"{tmp_path}/ledger")
         ledger.open(frame(opening, "buyer_changes"))
         ledger.merge(first, load=1)
-        assert set(rows(ledger.read())) == {("old", 4, 10.0, "update"), ("idle", 1, None, "keep"), ("new", 1, None, "insert")}
+        totals = set(rows(ledger.read()))
+        assert totals == {("old", 4, 10.0, "update"), ("idle", 1, None, "keep"), ("new", 1, None, "insert")}
     ledger.merge(frame([event(kind="purchase", user="new", price=4.0)]), load=2)
     ledger.merge(first, load=1)
     assert set(rows(ledger.read())) == {("old", 4, 10.0, "keep"), ("idle", 1, None, "keep"), ("new", 2, 4.0, "update")}
@@ -105,7 +106,8 @@ def test_repaired_counts_equal_a_full_recount_and_report_just_the_changes(spark,
     for load, (start, end) in enumerate([(0, 400), (400, 585), (585, len(events))]):
         for _ in range(2):
             counts.merge(frame(events[start:end]), load)
-        recount = rows(sliding_view_counts(frame(events[:end]), ["category_code"]), "dim_value", "window_start_ms", "views")
+        recounted = sliding_view_counts(frame(events[:end]), ["category_code"])
+        recount = rows(recounted, "dim_value", "window_start_ms", "views")
         assert rows(counts.read()) == recount
         after = {(value, start_ms): views for value, start_ms, views in recount}
         changes = {(*key, before.get(key), views) for key, views in after.items() if before.get(key) != views}

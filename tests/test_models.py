@@ -46,7 +46,8 @@ def odd_events(frame):
 def test_segments_are_tighter_than_bands_of_engagement(spark, samples):
     result = predictions.customer_segments(spark, samples)
     profiles = f"""
-    SELECT user_id, count(*) FILTER (event_type = 'view') AS views, count(*) FILTER (event_type = 'purchase') AS purchases,
+    SELECT user_id, count(*) FILTER (event_type = 'view') AS views,
+           count(*) FILTER (event_type = 'purchase') AS purchases,
            coalesce(sum({sql.AMOUNT}), 0)::DOUBLE AS total_spend
     FROM shop_events WHERE user_id IS NOT NULL GROUP BY user_id"""
     assert_matches_sql(result.drop("segment"), samples, profiles)
@@ -88,7 +89,8 @@ def test_propensity_beats_past_purchases_without_seeing_the_future(spark, sample
     assert_matches_sql(result.drop("probability"), samples, facts)
 
     users = result.toArrow().to_pandas()
-    assert area_under_curve(users.purchased, users.probability) > area_under_curve(users.purchased, users.past_purchases)
+    baseline = area_under_curve(users.purchased, users.past_purchases)
+    assert area_under_curve(users.purchased, users.probability) > baseline
     assert ((users.probability - users.purchased) ** 2).mean() < users.purchased.var(ddof=0)
     blind = dict(rows(predictions.purchase_propensity(spark, past_only), "user_id", "probability"))
     assert blind == pytest.approx(dict(zip(users.user_id, users.probability, strict=True)), rel=1e-6)
@@ -136,9 +138,28 @@ def test_recommendations_beat_popularity_without_seeing_the_future(spark, sample
 
 def test_recommendations_run_short_only_when_the_brands_do(spark, tmp_path):
     events = shop.odd_events(62, start=CUTOFF_MS - 9 * DAY) + [event(CUTOFF_MS - 1, category=None, brand="unshelved")]
+    events += [event(CUTOFF_MS - 1, brand=brand, user="busy") for brand in shop.ODD_TEXTS]
     shop.add_file(tmp_path, "shop_events", events)
-    lists = checked_lists(predictions.brand_recommendations(spark, str(tmp_path)), viewed_brands(tmp_path, f"t < {CUTOFF_MS}"))
-    assert lists["busy"] == ["unshelved"]
+    seen = viewed_brands(tmp_path, f"t < {CUTOFF_MS}")
+    assert checked_lists(predictions.brand_recommendations(spark, str(tmp_path)), seen)["busy"] == ["unshelved"]
+
+
+def test_a_catch_all_category_does_not_tie_aisles_together(frame):
+    viewers = {
+        "pots": {"potter": 5, "smith": 1},
+        "pans": {"smith": 3, "potter": 1},
+        "tents": {"camper": 5, "roper": 1},
+        "ropes": {"roper": 3},
+        "misc": {"potter": 2, "camper": 1},
+    }
+    events = [
+        event(category=category, brand=brand, user=str(user))
+        for category, brands in viewers.items()
+        for brand, count in brands.items()
+        for user in range(count)
+    ]
+    aisle = dict(rows(recommendations.brand_aisles(frame(events))))
+    assert aisle["potter"] == aisle["smith"] != aisle["camper"] == aisle["roper"]
 
 
 def test_the_forecast_beats_last_week_and_the_mean(spark, data_root):

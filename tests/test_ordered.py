@@ -21,7 +21,9 @@ def many_small_blocks(spark, monkeypatch):
 @pytest.fixture(scope="module")
 def data():
     rng = random.Random(1)
-    return [(rng.choice("aaabc") if n else "lone", n, rng.choice([None, -2, 5]) if n > 150 else None) for n in range(500)]
+    return [
+        (rng.choice("aaabc") if n else "lone", n, rng.choice([None, -2, 5]) if n > 150 else None) for n in range(500)
+    ]
 
 
 @pytest.fixture
@@ -35,7 +37,8 @@ def groups(data):
 
 def test_positions(table, data):
     expected = [(row[1], i, len(members)) for members in groups(data) for i, row in enumerate(reversed(members))]
-    assert rows(ordered.with_positions(table, ["key"], [F.desc("n")]), "n", "position", "group_size") == sorted(expected)
+    result = ordered.with_positions(table, ["key"], [F.desc("n")])
+    assert rows(result, "n", "position", "group_size") == sorted(expected)
 
 
 def test_running_sums_stay_null_until_there_is_a_value(table, data):

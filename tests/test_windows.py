@@ -44,7 +44,8 @@ def live_windows(views, size):
     """The live count of each (category, window end) that is opened and not empty."""
     opened = {(value, time) for value, time, _, clock in views if time == clock}
     opened |= {(value, time + size + 1) for value, time, _, clock in views if time + size >= clock}
-    counts = {w: sum(v[3] <= w[1] for v in members) for w, members in replayed_windows(views, size).items() if w in opened}
+    replayed = replayed_windows(views, size)
+    counts = {(value, end): sum(clock <= end for *_, clock in replayed.get((value, end), [])) for value, end in opened}
     return {window: count for window, count in counts.items() if count}
 
 
@@ -114,7 +115,8 @@ def test_trailing_leaders(frame, size, k):
 @pytest.mark.parametrize("size", SIZES)
 def test_purchase_view_matches(frame, size):
     events = crowded_events(size)
-    acts = [(row["event_type"], row["user_id"], row["brand"], ms_of(row["event_time"])) for row in events if row["user_id"]]
+    known = [row for row in events if row["user_id"]]
+    acts = [(row["event_type"], row["user_id"], row["brand"], ms_of(row["event_time"])) for row in known]
     expected = set()
     for (kind, user, brand, now), count in Counter(acts).items():
         if kind == "purchase":
@@ -130,3 +132,4 @@ def test_one_view_from_the_future_closes_the_windows_of_its_own_dimension_only(f
         ("brand", 3, 0, 0),
         ("category_code", 2, 0, 2),
     ]
+    assert rows(lateness.clock_jumps(frame(events))) == [("category_code", TEN + 9000 * HOUR, TEN, 9000 * HOUR, 0, 2)]
