@@ -1,123 +1,106 @@
 """Expected views per clock hour: a value's own level times the weekly rhythm of the whole shop.
 
-One category has too few views to show its own rhythm, while the shop has plenty. The model gives both a forecast
-and a yardstick for unusual hours.
+One category has too few views to show its own rhythm, while the shop has plenty. Hours are numbered from the epoch.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewatch.functions.time import HOUR_MS, instant_ms, period_number, received_ms
-from aislewatch.operators.feeds import DIMENSION_KEYS, DIMENSIONS, dimension_views
+from aislewatch.functions.time import HOUR_MS, instant_ms, period_number
+from aislewatch.operators.feeds import DIMENSION_KEYS, dimension_views
 from aislewatch.workspace import materialize
 
 WEEK_HOURS = 7 * 24
 LOOKBACK_HOURS = 4 * WEEK_HOURS
 
-# An hour is unusual if it is this many standard deviations and also this many views away from its expectation.
-ALERT_SCORE = 5.0
-ALERT_VIEWS = 10
-
 # Views of imagined average traffic added to each weekday and hour of day, so that thin data gives a flat rhythm.
 _SMOOTHING_VIEWS = 20
 
 
-def _hourly_views(events: DataFrame, dimensions: tuple[str, ...]) -> DataFrame:
+@dataclass(frozen=True)
+class Rhythm:
+    """Relative traffic in each of the week's 168 hours, and the ``hours`` that it was learned from."""
+
+    factors: np.ndarray
+    hours: range
+
+    def factor(self) -> Column:
+        """The relative traffic in a row's ``hour``."""
+        return F.lit(self.factors)[_hour_of_week()]
+
+    @property
+    def exposure(self) -> float:
+        """The factors summed over ``hours``. A value's views in those hours divided by this are its level."""
+        return float(self.factors @ _occurrences(self.hours))
+
+
+def hourly_views(events: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """``views`` per value and ``hour``, computed once because the models read it several times."""
     hour = period_number(F.col("event_ms"), HOUR_MS).alias("hour")
     by_hour = dimension_views(events, dimensions).groupBy(*DIMENSION_KEYS, hour)
     return materialize(by_hour.agg(F.sum("views").alias("views")))
 
 
-def _occurrences(hours: range) -> np.ndarray:
-    """How often each hour of the week occurs in a range of hour numbers."""
-    return np.array([len(hours[(slot - hours.start) % WEEK_HOURS :: WEEK_HOURS]) for slot in range(WEEK_HOURS)])
-
-
-def _within(hours: range) -> Column:
+def within(hours: range) -> Column:
+    """Whether a row's ``hour`` is one of these."""
     return F.col("hour").between(hours.start, hours.stop - 1)
 
 
-def _hour_of_week() -> Column:
-    return F.pmod("hour", F.lit(WEEK_HOURS)).cast("int")
+def every_hour(hours: range) -> Column:
+    """One row for each of these hours."""
+    return F.explode(F.sequence(F.lit(hours.start).cast("long"), F.lit(hours.stop - 1)))
 
 
-def _weekly_rhythm(hourly: DataFrame, hours: range) -> np.ndarray:
-    """Relative traffic in each of the week's 168 hours, as a weekday factor times an hour-of-day factor."""
+def learn_rhythm(hourly: DataFrame, hours: range) -> Rhythm:
+    """Each hour of the week's factor is that of its weekday times that of its hour of day."""
     views = np.zeros(WEEK_HOURS)
-    for slot, total in hourly.where(_within(hours)).groupBy(_hour_of_week()).sum("views").collect():
-        views[slot] = total
+    for hour_of_week, total in hourly.where(within(hours)).groupBy(_hour_of_week()).sum("views").collect():
+        views[hour_of_week] = total
     actual = views.reshape(7, 24)
     if_flat = _occurrences(hours).reshape(7, 24) * views.sum() / max(len(hours), 1)
-    by_hour, by_day = [(actual.sum(ax) + _SMOOTHING_VIEWS) / (if_flat.sum(ax) + _SMOOTHING_VIEWS) for ax in (0, 1)]
-    return np.outer(by_day, by_hour).ravel()
+
+    def relative(axis: int) -> np.ndarray:
+        return (actual.sum(axis) + _SMOOTHING_VIEWS) / (if_flat.sum(axis) + _SMOOTHING_VIEWS)
+
+    return Rhythm(np.outer(relative(axis=1), relative(axis=0)).ravel(), hours)
+
+
+def _hour_of_week() -> Column:
+    return F.pmod("hour", F.lit(WEEK_HOURS)).cast("int")
+
+
+def _occurrences(hours: range) -> np.ndarray:
+    """How often each hour of the week occurs in a range of hours."""
+    return np.array([len(hours[(slot - hours.start) % WEEK_HOURS :: WEEK_HOURS]) for slot in range(WEEK_HOURS)])
 
 
 def views_forecast(events: DataFrame, cutoff: datetime, dimension: str = "category_code") -> DataFrame:
-    """For each value viewed before the cutoff, forecast and actual views in each hour of the week from it."""
+    """For each value viewed before the cutoff, forecast and actual views in each hour of the week from it.
+
+    Levels and rhythm come from the four weeks before the cutoff, or from as much of them as the events cover.
+    """
     first, rest = divmod(instant_ms(cutoff), HOUR_MS)
     if rest:
         raise ValueError(f"The cutoff must be on the hour, but is {cutoff}")
-    hourly = _hourly_views(events, (dimension,))
-    oldest = hourly.where(_within(range(first - LOOKBACK_HOURS, first))).agg(F.min("hour")).first()[0]
-    history = range(first - 1 if oldest is None else oldest, first)
-    rhythm = _weekly_rhythm(hourly, history)
-    level = F.sum(F.when(_within(history), F.col("views")).otherwise(0)) / float(rhythm @ _occurrences(history))
+    hourly, coming = hourly_views(events, [dimension]), range(first, first + WEEK_HOURS)
+    (oldest,) = hourly.where(within(range(first - LOOKBACK_HOURS, first))).agg(F.min("hour")).first()
+    rhythm = learn_rhythm(hourly, range(first - 1 if oldest is None else oldest, first))
+    level = F.sum(F.when(within(rhythm.hours), F.col("views")).otherwise(0)) / rhythm.exposure
     return (
         hourly.where(F.col("hour") < first)
         .groupBy("dim_value")
         .agg(level.alias("level"))
-        .withColumn("hour", F.explode(F.sequence(F.lit(first).cast("long"), F.lit(first + WEEK_HOURS - 1))))
-        .join(hourly.where(F.col("hour") >= first), ["dim_value", "hour"], "left")
+        .withColumn("hour", every_hour(coming))
+        .join(hourly.where(within(coming)), ["dim_value", "hour"], "left")
         .select(
             F.col("dim_value").alias(dimension),
             (F.col("hour") * HOUR_MS).alias("hour_start_ms"),
             F.coalesce("views", F.lit(0)).alias("actual_views"),
-            (F.col("level") * F.lit(rhythm)[_hour_of_week()]).alias("forecast_views"),
-        )
-    )
-
-
-def view_anomalies(events: DataFrame, min_score: float = ALERT_SCORE, min_views: int = ALERT_VIEWS) -> DataFrame:
-    """The clock hours in which a category or brand had a ``surge`` or a ``drop``, down to no views at all.
-
-    Only whole hours in which the log was receiving are judged: outside them, silence means nothing. Each hour is
-    measured against the value's other hours, so that a surge cannot hide by raising its own yardstick. ``score`` is
-    the signed root of the Poisson deviance, scaled down for values whose views usually come in bursts.
-    """
-    opened, closed = events.agg(F.min(received_ms()), F.max(received_ms())).first()
-    hours = range(0) if opened is None else range(-(-opened // HOUR_MS), closed // HOUR_MS)
-    hourly = _hourly_views(events, DIMENSIONS).where(_within(hours))
-    rhythm = _weekly_rhythm(hourly, hours)
-    exposure = float(rhythm @ _occurrences(hours))
-    views, expected, weight = F.col("views").cast("double"), F.col("expected_views"), F.lit(rhythm)[_hour_of_week()]
-    totals = hourly.groupBy(*DIMENSION_KEYS).agg(F.sum(views).alias("total"), F.sum(views**2 / weight).alias("squares"))
-
-    # Only a value that expects min_views in some hour can alert with none, so only those get their empty hours.
-    silent = (
-        totals.where(F.col("total") * float(rhythm.max()) >= min_views * (exposure - float(rhythm.max())))
-        .select(*DIMENSION_KEYS, F.explode(F.sequence(F.lit(hours.start), F.lit(hours.stop - 1))).alias("hour"))
-        .join(hourly, [*DIMENSION_KEYS, "hour"], "left_anti")
-        .withColumn("views", F.lit(0))
-    )
-    elsewhere = F.greatest(F.col("total") - views, F.lit(1.0))
-    level = F.try_divide(elsewhere, exposure - weight)
-    burstiness = ((F.col("squares") - views**2 / weight) / level - elsewhere) / max(len(hours) - 2, 1)
-    deviance = 2 * (F.when(views > 0, views * F.log(views / expected)).otherwise(0.0) - views + expected)
-    return (
-        hourly.unionByName(silent)
-        .join(totals, list(DIMENSION_KEYS))
-        .withColumn("expected_views", level * weight)
-        .withColumn("score", F.signum(views - expected) * F.sqrt(F.abs(deviance) / F.greatest(burstiness, F.lit(1.0))))
-        .where((F.abs("score") >= min_score) & (F.abs(views - expected) >= min_views))
-        .select(
-            *DIMENSION_KEYS,
-            (F.col("hour") * HOUR_MS).alias("hour_start_ms"),
-            F.when(F.col("score") > 0, "surge").otherwise("drop").alias("kind"),
-            "views",
-            "expected_views",
-            "score",
+            (F.col("level") * rhythm.factor()).alias("forecast_views"),
         )
     )

@@ -11,6 +11,8 @@ from aislewatch.schemas import EVENT_COLUMNS
 
 ERROR_POLICIES = ("quarantine", "fail")
 
+_SHARD_SALTS = 256
+
 _TEXT_FIELDS = ("event_type", "category_code", "brand", "user_id")
 _PRICE = r"^([+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?|NaN)\z"
 
@@ -103,7 +105,8 @@ def normalize_times(messages: DataFrame) -> DataFrame:
 def strict_stops(messages: DataFrame) -> DataFrame:
     """Per shard, where a reader that stops at the first undecodable message would halt.
 
-    Two aggregations stand in for a sort of each shard, and the second reads offsets only.
+    Two aggregations stand in for a sort of each shard, and the second reads offsets only. The join between them
+    is salted, because shards are few and uneven.
     """
     invalid_offset = F.when(F.col("reason").isNotNull(), F.col("log_offset"))
     faults = (
@@ -113,7 +116,8 @@ def strict_stops(messages: DataFrame) -> DataFrame:
     )
     is_read = F.col("first_invalid_offset").isNull() | (F.col("log_offset") < F.col("first_invalid_offset"))
     return (
-        messages.join(faults, "shard")
+        messages.withColumn("salt", F.pmod(F.hash("log_offset"), F.lit(_SHARD_SALTS)))
+        .join(faults.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SHARD_SALTS - 1)))), ["shard", "salt"])
         .groupBy(faults.columns)
         .agg(F.count("*").alias("messages"), F.count_if(is_read).alias("read_before_stop"))
         .select("shard", "messages", "invalid_messages", "first_invalid_offset", "read_before_stop")

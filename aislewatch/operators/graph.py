@@ -1,5 +1,6 @@
 """Iterative graph algorithms as joins and aggregations. Lineage is cut by checkpoints in the shared folder."""
 
+from collections.abc import Sequence
 from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
@@ -17,7 +18,7 @@ from aislewatch.workspace import (
 DAMPING = 0.85
 
 # Steps that run as one Spark query, between two checkpoints and extrapolations.
-STEPS_PER_CYCLE = 12
+STEPS_PER_CYCLE = 8
 MAX_CYCLES = 100
 
 # Below this many links, re-planning after every step takes longer than the step, and no skew is worth splitting.
@@ -27,32 +28,32 @@ MIN_LINKS_PER_TASK = 25_000
 _TRAIL = tuple(f"x{step}" for step in range(STEPS_PER_CYCLE + 1))
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-8) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-9) -> DataFrame:
     """The ``score`` of each ``node``, given distinct edges with a ``source``, a ``target`` and a ``weight``.
 
     A node without outgoing edges shares its score among all nodes. That only scales the solution of
-    ``x = 1 + damping * inflow(x)``, so this simpler system is solved and scaled to sum to 1 at the end. A step then
-    needs no global sum, and once no ``x`` moves by more than ``tolerance``, that also bounds their relative error.
+    ``x = 1 + damping * inflow(x)``, so this simpler system, whose steps need no global sum, is solved and scaled to
+    sum to 1 at the end. It counts as solved once a step changes no ``x`` by more than ``tolerance`` of its value.
     """
+    links = materialize(_links(nodes, edges, damping))
+    scores = links.where(F.col("share").isNull()).select("node", F.lit(1.0).alias("x"))
+    change = F.abs(F.col("x") - F.col("x_before")) / F.greatest("x", F.lit(1.0))
+    with session_options(nodes.sparkSession, _step_options(links)):
+        for _ in range(MAX_CYCLES):
+            scores = _extrapolate(materialize(_cycle(scores, links)))
+            largest_change, total = scores.agg(F.max(change), F.sum("x")).first()
+            if total is None or largest_change <= tolerance:
+                return scores.select("node", (F.col("x") / F.lit(total)).alias("score"))
+    raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {MAX_CYCLES} cycles")
+
+
+def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of a ``node``'s value that flows to each ``target``, and a link without a share to itself."""
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     shares = edges.join(outflow, "source").select(
         F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
     )
-    stays = nodes.select("node", F.col("node").alias("target"), F.lit(None).alias("share"))
-    links = materialize(shares.unionByName(stays))
-    options = _step_options(links)
-    moves = [f"({after} - {before})" for before, after in pairwise(_TRAIL)]
-    products = [f"sum({a} * {b})" for a, b in combinations_with_replacement(moves, 2)]
-    scores = links.where(F.col("share").isNull()).select("node", F.lit(1.0).alias("x"))
-    for _ in range(MAX_CYCLES):
-        with session_options(nodes.sparkSession, options):
-            trail = materialize(_cycle(scores, links))
-        largest_move, total, *gram = trail.selectExpr(f"max(abs({moves[-1]}))", f"sum({_TRAIL[-1]})", *products).first()
-        if largest_move is None or largest_move <= tolerance:
-            return trail.select("node", (F.col(_TRAIL[-1]) / F.lit(total)).alias("score"))
-        mix = " + ".join(f"{weight:.17e} * {x}" for weight, x in zip(_steadiest_mix(gram), _TRAIL[1:], strict=True))
-        scores = trail.selectExpr("node", f"{mix} AS x")
-    raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {MAX_CYCLES} cycles")
+    return shares.unionByName(nodes.select("node", F.col("node").alias("target")), allowMissingColumns=True)
 
 
 def _step_options(links: DataFrame) -> dict[str, str]:
@@ -67,7 +68,7 @@ def _step_options(links: DataFrame) -> dict[str, str]:
 def _cycle(scores: DataFrame, links: DataFrame) -> DataFrame:
     """Each node's trail: its value at the start and after every step of one cycle. A step takes one shuffle.
 
-    The trail rides along on the node's link to itself, which has no share, and shifts by one place per step.
+    The trail rides along on the node's link to itself and shifts by one place per step.
     """
     shifted = [F.expr(f"max(if(share IS NULL, {after}, NULL)) AS {before}") for before, after in pairwise(_TRAIL)]
     newest = F.expr(f"1 + coalesce(sum(share * {_TRAIL[-1]}), 0) AS {_TRAIL[-1]}")
@@ -78,17 +79,29 @@ def _cycle(scores: DataFrame, links: DataFrame) -> DataFrame:
     return trail
 
 
-def _steadiest_mix(gram: list[float]) -> np.ndarray:
-    """Weights that sum to 1 and minimize the combined move of a cycle's steps (reduced rank extrapolation).
+def _extrapolate(trail: DataFrame) -> DataFrame:
+    """The mix of a trail's values that a step changes least (``x_before``), and its value after that step (``x``).
 
-    ``gram`` is the upper triangle of the moves' inner products. The mix cancels the slowly decaying errors, which
-    cuts the number of steps to well under half.
+    This is reduced rank extrapolation. It cancels the slowly decaying errors, which more than halves the steps.
     """
+    moves = [f"({after} - {before})" for before, after in pairwise(_TRAIL)]
+    products = [f"coalesce(sum({a} * {b}), 0)" for a, b in combinations_with_replacement(moves, 2)]
     upper = np.zeros((STEPS_PER_CYCLE, STEPS_PER_CYCLE))
-    upper[np.triu_indices(STEPS_PER_CYCLE)] = gram
-    scale = 1 / np.sqrt(upper.diagonal())
-    correlations = (upper + np.triu(upper, 1).T) * np.outer(scale, scale)
-    weights = scale * np.linalg.solve(correlations + 1e-13 * np.eye(STEPS_PER_CYCLE), scale)
+    upper[np.triu_indices(STEPS_PER_CYCLE)] = list(trail.selectExpr(*products).first())
+    weights = _steadiest_weights(upper + np.triu(upper, 1).T)
+
+    def mix(values: Sequence[str]) -> str:
+        return " + ".join(f"{weight:.17e} * {value}" for weight, value in zip(weights, values, strict=True))
+
+    return trail.selectExpr("node", f"{mix(_TRAIL[:-1])} AS x_before", f"{mix(_TRAIL[1:])} AS x")
+
+
+def _steadiest_weights(products: np.ndarray) -> np.ndarray:
+    """The weights with a sum of 1 that give the shortest combined move, from the inner products of the moves."""
+    if not products.diagonal().all():
+        return np.eye(STEPS_PER_CYCLE)[products.diagonal().argmin()]
+    scale = 1 / np.sqrt(products.diagonal())
+    weights = scale * np.linalg.solve(products * np.outer(scale, scale) + 1e-13 * np.eye(STEPS_PER_CYCLE), scale)
     return weights / weights.sum()
 
 

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewatch.models import propensity, recommendations, seasonality, segments
+from aislewatch.models import anomalies, propensity, recommendations, seasonality, segments
 from aislewatch.sources.tables import shop_events
 
 CUTOFF = datetime(2024, 3, 25, tzinfo=UTC)
@@ -32,4 +32,4 @@ def category_views_forecast(spark: SparkSession, data_dir: str, cutoff: datetime
 
 def view_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which a category or brand had far more or far fewer views than is usual for it at that time."""
-    return seasonality.view_anomalies(shop_events(spark, data_dir))
+    return anomalies.view_anomalies(shop_events(spark, data_dir))

@@ -4,25 +4,15 @@ from pathlib import Path
 
 import pytest
 
-from aislewatch.session import session_builder
 from tests import shop
+from tests.sessions import small_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """One session for all tests. Its time zone is far from UTC, and not by whole hours, because no job may care."""
-    session = (
-        session_builder()
-        .master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("OFF")
+    options = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Asia/Kathmandu"}
+    session = small_session(tmp_path_factory.mktemp("spark"), options)
     yield session
     session.stop()
 

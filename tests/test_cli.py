@@ -1,5 +1,6 @@
 """The command line, the settings file and the shared folder."""
 
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -91,3 +92,11 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
     assert workspace.shared_folder(cluster) == "hdfs:///shared"
+
+
+def test_one_machine_falls_back_on_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    folder = workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    assert chosen == [folder] and Path(folder).parent == tmp_path

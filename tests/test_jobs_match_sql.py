@@ -1,6 +1,8 @@
 """Every job that SQL can state, against that SQL: on the sample tables, on awkward rows and on no rows."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +12,7 @@ from aislewatch.plans.spend import PERIOD_SPLIT
 from tests import shop
 from tests.compare import assert_matches_sql
 
+JOB_LIST = Path(__file__).parents[1] / "docs" / "jobs.md"
 JOBS = catalog.jobs()
 STATED = [name for name, job in JOBS.items() if catalog.sql_of(job)]
 
@@ -64,7 +67,7 @@ def on_empty(spark, tmp_path_factory, request):
     folder = tmp_path_factory.mktemp("empty")
     for table in shop.SCHEMAS:
         shop.add_file(folder, table, [])
-    yield from run_ahead(spark, folder, selected(request, "test_empty_tables_give_no_rows"))
+    yield from run_ahead(spark, folder, selected(request, "test_empty_tables"))
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -82,5 +85,8 @@ def test_awkward_tables(on_awkward, awkward_tables, name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_no_rows(on_empty, name):
-    assert on_empty[name].result().num_rows == 0
+def test_empty_tables(on_empty, name):
+    result = on_empty[name].result()
+    assert result.num_rows == 0
+    [documented] = re.findall(rf"^\| `{name}` \|.*\| (.*) \|$", JOB_LIST.read_text(encoding="utf-8"), re.MULTILINE)
+    assert result.column_names == documented.split(", ")

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from aislewatch.functions.time import instant_ms
-from aislewatch.models import propensity, recommendations, seasonality, segments
+from aislewatch.models import anomalies, propensity, recommendations, seasonality, segments
 from aislewatch.plans import predictions
 from aislewatch.plans import sql_parts as sql
 from aislewatch.plans.predictions import CUTOFF
@@ -201,7 +201,7 @@ def test_alerts_find_a_planted_surge_and_outage_and_leave_the_daily_rhythm_alone
             views = {("a", 100): 150, ("b", 200): 0}.get((category, hour), usual)
             events += [event(TEN + hour * HOUR + rng.randrange(HOUR), category=category, brand=None)] * views
     events += [event(0, category="a", received=TEN + DAY)] * 50
-    assert rows(seasonality.view_anomalies(frame(events)), "dim_value", "hour_start_ms", "kind", "views") == [
+    assert rows(anomalies.view_anomalies(frame(events)), "dim_value", "hour_start_ms", "kind", "views") == [
         ("a", TEN + 100 * HOUR, "surge", 150),
         ("b", TEN + 200 * HOUR, "drop", 0),
     ]
@@ -209,6 +209,6 @@ def test_alerts_find_a_planted_surge_and_outage_and_leave_the_daily_rhythm_alone
 
 def test_alerts_are_rare_and_need_something_to_compare_with(spark, samples, frame, odd_events):
     assert 0 < predictions.view_anomaly_alerts(spark, samples).count() < 300
-    assert seasonality.view_anomalies(frame([event()] * 50)).isEmpty()
-    assert seasonality.view_anomalies(frame([event()] * 50 + [event(TEN + HOUR)])).isEmpty()
-    assert all(math.isfinite(score) for (score,) in rows(seasonality.view_anomalies(odd_events), "score"))
+    assert anomalies.view_anomalies(frame([event()] * 50)).isEmpty()
+    assert anomalies.view_anomalies(frame([event()] * 50 + [event(TEN + HOUR)])).isEmpty()
+    assert all(math.isfinite(score) for (score,) in rows(anomalies.view_anomalies(odd_events), "score"))
