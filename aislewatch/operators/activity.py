@@ -9,6 +9,7 @@ from aislewatch.operators.sliding import (
     WINDOW_MS,
     as_spans,
     block_so_far,
+    in_blocks_around,
     sliding_counts,
     span_length,
     sweep,
@@ -58,13 +59,14 @@ def purchase_view_matches(ticks: DataFrame, size_ms: int = WINDOW_MS) -> DataFra
     """Per purchase instant, the buyer's views of that brand in the window that ends there, and the last of them.
 
     Purchases read the running count of views and are never paired with them, so the work stays linear for an
-    account with many of both.
+    account with many of both. Most views are nowhere near a purchase, and are left out before the count.
     """
+    nearby = in_blocks_around(ticks, "event_ms", ticks.where(F.col("purchases") > 0), SHOPPER_KEYS, (-1, 0), size_ms)
     at = F.col("window_end_ms")
     last_in_block = F.max(F.when(F.col("views_in") > 0, at)).over(block_so_far(SHOPPER_KEYS))
     last_to_leave = F.max(F.when(F.col("views_out") > 0, at)).over(whole_block(SHOPPER_KEYS))
     return (
-        sweep(as_spans(ticks, size_ms), SHOPPER_KEYS, ["views", "purchases"], size_ms)
+        sweep(as_spans(nearby, size_ms), SHOPPER_KEYS, ["views", "purchases"], size_ms)
         .withColumn("last_view_ms", F.coalesce(last_in_block, last_to_leave - span_length(size_ms)))
         .where(F.col("purchases_in") > 0)
         .select(

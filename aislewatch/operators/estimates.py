@@ -37,6 +37,11 @@ def daily_brand_audiences(events: DataFrame) -> DataFrame:
     return views.groupBy("brand", utc_date(event_ms()).alias("event_date")).agg(_user_sketch().alias("viewers"))
 
 
+def merge_daily_audiences(daily: DataFrame) -> DataFrame:
+    """One sketch per brand and date out of several. Merging a sketch in again changes nothing."""
+    return daily.groupBy("brand", "event_date").agg(F.hll_union_agg("viewers").alias("viewers"))
+
+
 def brand_audience_by_period(daily: DataFrame) -> DataFrame:
     """Distinct viewers per brand for each week (named by its Monday) and for all time, from daily sketches alone."""
     periods = F.array(week_start(F.col("event_date")).cast("string"), F.lit(ALL_TIME))

@@ -71,7 +71,8 @@ def brand_purchase_frequency(events: DataFrame) -> DataFrame:
 def purchase_frequency_history(events: DataFrame) -> DataFrame:
     """The histogram at the end of each day with a purchase.
 
-    Users are not carried from day to day. Only their moves between buckets are, summed per day.
+    Users are not carried from day to day. Only their moves between buckets are, summed per day, so each
+    window holds at most one row per day.
     """
     total = F.sum("bought").over(Window.partitionBy("user_id").orderBy("as_of_date"))
     moves = (
@@ -94,7 +95,10 @@ def purchase_frequency_history(events: DataFrame) -> DataFrame:
 
 
 def weekly_retention(events: DataFrame) -> DataFrame:
-    """Per week of first purchase, how many of those buyers bought in each later week."""
+    """Per week of first purchase, how many of those buyers bought in each later week.
+
+    Both windows run over aggregated rows: at most one per week for a user, and the same for a cohort.
+    """
     cohort = Window.partitionBy("cohort_week").orderBy("weeks_since")
     return (
         purchase_events(events)

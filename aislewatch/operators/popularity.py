@@ -19,7 +19,10 @@ from aislewatch.operators.sliding import WINDOW_MS, as_spans, block_of, sliding_
 
 
 def peak_view_windows(events: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
-    """The busiest window of each category and brand (the earliest, if several tie) beside its total views."""
+    """The busiest window of each category and brand (the earliest, if several tie) beside its total views.
+
+    Each block is reduced to its own peak in the task that counted it, so only one row per block is shuffled again.
+    """
     block_peak = F.max("views").over(whole_block(DIMENSION_KEYS))
     return (
         sliding_counts(dimension_views(events), DIMENSION_KEYS, size_ms)
@@ -73,7 +76,10 @@ def sliding_distinct_viewers(
 
 
 def trending_brands(events: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Per clock hour, the brands whose views rose most over the hour before."""
+    """Per clock hour, the brands whose views rose most over the hour before.
+
+    Views are counted per hour first, so however popular a brand is, its window holds one row per hour.
+    """
     hour_before = Window.partitionBy("brand").orderBy("hour_start_ms").rangeBetween(-HOUR_MS, -HOUR_MS)
     rise = F.col("views") - F.col("previous_views")
     rising = (

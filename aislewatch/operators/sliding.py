@@ -33,6 +33,22 @@ def block_of(ms: Column, size_ms: int) -> Column:
     return period_number(ms, span_length(size_ms))
 
 
+def in_blocks_around(
+    rows: DataFrame, time: str, ticks: DataFrame, keys: Sequence[str], offsets: Sequence[int], size_ms: int
+) -> DataFrame:
+    """The rows whose ``time`` lies in a block at one of the ``offsets`` from a block with a tick of their key.
+
+    ``ticks`` has the keys and ``event_ms``.
+    """
+    blocks = (
+        ticks.withColumn("_offset", F.explode(F.lit(list(offsets))))
+        .select(*keys, (block_of(F.col("event_ms"), size_ms) + F.col("_offset")).alias("_block"))
+        .distinct()
+    )
+    nearby = rows.withColumn("_block", block_of(F.col(time), size_ms)).join(blocks, [*keys, "_block"], "left_semi")
+    return nearby.select(rows.columns)
+
+
 def as_spans(views: DataFrame, size_ms: int) -> DataFrame:
     """Add the span of window ends that a row at ``event_ms`` counts in."""
     return views.withColumns({"from_ms": F.col("event_ms"), "until_ms": F.col("event_ms") + span_length(size_ms)})

@@ -20,11 +20,14 @@ def latest_view_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
 LATEST_VIEW_COUNTS_SQL = f"WITH {sql.LATEST_COUNTS} SELECT * FROM latest_counts"
 
 
-def merge_buyer_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the buyers' opening totals from their changelog, and merge the stored events' purchases into them."""
+def merge_buyer_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None, load: int = 1) -> DataFrame:
+    """Store the buyers' opening totals from their changelog, and merge the stored events' purchases into them.
+
+    To carry the totals further, run it on the next period's tables with the same ``out_dir`` and the next ``load``.
+    """
     ledger = BuyerLedger(spark, f"{out_dir or run_folder(spark, 'merge_buyer_totals')}/totals")
     ledger.open(read_table(spark, data_dir, "buyer_changes"))
-    ledger.merge(shop_events(spark, data_dir), load=1)
+    ledger.merge(shop_events(spark, data_dir), load)
     return ledger.read()
 
 

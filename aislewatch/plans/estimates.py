@@ -2,18 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewatch import storage
 from aislewatch.operators import estimates
+from aislewatch.sinks.keyed_table import KeyedTable
 from aislewatch.sources.tables import shop_events
 from aislewatch.workspace import run_folder
 
 
 def approx_brand_audience(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store a sketch of each brand's viewers per day, and answer weeks and all time from those sketches."""
-    table = f"{out_dir or run_folder(spark, 'approx_brand_audience')}/daily_audiences"
-    daily = estimates.daily_brand_audiences(shop_events(spark, data_dir))
-    daily.sortWithinPartitions("event_date").write.parquet(table, mode="overwrite")
-    return estimates.brand_audience_by_period(storage.read_folder(spark, table, estimates.DAILY_AUDIENCE_SCHEMA))
+    """Store a sketch of each brand's viewers per day, and answer weeks and all time from those sketches.
+
+    A run with the same ``out_dir`` adds its events to the stored sketches, so the events need not be kept.
+    """
+    path = f"{out_dir or run_folder(spark, 'approx_brand_audience')}/daily_audiences"
+    table = KeyedTable(spark, path, estimates.DAILY_AUDIENCE_SCHEMA, estimates.merge_daily_audiences, ["event_date"])
+    table.upsert(estimates.daily_brand_audiences(shop_events(spark, data_dir)), table.last_revision() + 1)
+    return estimates.brand_audience_by_period(table.read())
 
 
 def approx_spend_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:

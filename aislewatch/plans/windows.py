@@ -85,14 +85,17 @@ FROM windows replay LEFT JOIN live_windows live USING (dim_name, dim_value, wind
 WHERE dim_name = 'category_code' GROUP BY dim_value"""
 
 
-def repair_sliding_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the category counts of the stored events, merge in the log's views, and return the changed windows."""
+def repair_sliding_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None, load: int = 1) -> DataFrame:
+    """Store the category counts of the stored events, merge in the log's views, and return the changed windows.
+
+    To merge a further stretch of the log, run it on that with the same ``out_dir`` and the next ``load``.
+    """
     out_dir = out_dir or run_folder(spark, "repair_sliding_counts")
     counts = SlidingCountTable(spark, f"{out_dir}/counts")
-    counts.merge(shop_events(spark, data_dir), load=0)
+    counts.open(shop_events(spark, data_dir))
     with cached(decode(log_messages(spark, data_dir))) as decoded:
-        quarantine(decoded, f"{out_dir}/quarantine", batch_id=1)
-        counts.merge(accepted(decoded), load=1)
+        quarantine(decoded, f"{out_dir}/quarantine", load)
+        counts.merge(accepted(decoded), load)
     return counts.last_changes()
 
 

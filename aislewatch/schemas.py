@@ -1,5 +1,7 @@
 """Schemas of the input tables, stated so that no job has to open files to infer them."""
 
+from pyspark.sql.types import StructType
+
 EVENT_COLUMNS = ("event_time", "event_type", "category_code", "brand", "user_id", "price")
 
 EVENT = "event_time timestamp, event_type string, category_code string, brand string, user_id string, price double"
@@ -12,3 +14,8 @@ TABLES = {
     ),
     "buyer_changes": "change_seq bigint, user_id string, event_time timestamp, purchases bigint, total_spend double",
 }
+
+
+def column_names(schema: str) -> list[str]:
+    """The columns of a schema. Readers select them, since Spark adds one for each level of partition folders."""
+    return StructType.fromDDL(schema).names

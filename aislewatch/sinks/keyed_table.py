@@ -5,16 +5,19 @@ Nothing is rewritten in place, so a failure at any point leaves the previous rev
 table at a time.
 """
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from aislewatch import storage
 from aislewatch.operators.changelog import latest_per_key
+from aislewatch.schemas import column_names
+
+logger = logging.getLogger(__name__)
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -30,6 +33,14 @@ def newest_wins(*keys: str) -> Transform:
     return partial(latest_per_key, keys=keys, sequence="revision")
 
 
+def _first_absorbed(revision: int) -> int:
+    """The first of the revisions that this one's folder includes."""
+    count = 1
+    while (revision + 1) % (count * COMPACT_EVERY) == 0:
+        count *= COMPACT_EVERY
+    return revision + 1 - count
+
+
 class KeyedTable:
     """A table whose rows are reduced to one per key by ``combine``, which sees each row's ``revision`` as well.
 
@@ -48,7 +59,7 @@ class KeyedTable:
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._columns = StructType.fromDDL(schema).names
+        self._columns = column_names(schema)
         self._combine = combine
         self._sort_by = sort_by
         self._own = storage.OwnPaths(spark)
@@ -57,6 +68,13 @@ class KeyedTable:
         """The number of the latest revision; -1 for a table that has none."""
         return max(self._commits(), default=-1)
 
+    def has_taken(self, load: int) -> bool:
+        """Whether a numbered load is in the table already, in which case the caller skips it."""
+        is_repeat = load <= self.last_revision()
+        if is_repeat:
+            logger.warning("%s has taken load %d before, so it is left as it is", self._path, load)
+        return is_repeat
+
     def read(self, revision: int | None = None, narrow: Transform | None = None) -> DataFrame:
         """The table as of a revision, by default the latest. ``narrow`` picks keys before rows are combined."""
         commits = self._commits()
@@ -68,16 +86,13 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, revision: int) -> None:
         """Store at most one row per key as the next revision. Repeating the latest revision does nothing."""
-        absorbed = 1
-        while (revision + 1) % (absorbed * COMPACT_EVERY) == 0:
-            absorbed *= COMPACT_EVERY
-        first = revision + 1 - absorbed
-        if self._is_due(revision):
-            rows = rows.select(self._columns)
-            if first < revision:
-                earlier = self._scan(self._folders(self._commits(), first, revision - 1))
-                rows = self._combine(earlier.unionByName(rows.withColumn("revision", F.lit(revision))))
-            self._commit(rows, first, revision)
+        if not self._is_due(revision):
+            return
+        rows, first = rows.select(self._columns), _first_absorbed(revision)
+        if first < revision:
+            earlier = self._scan(self._folders(self._commits(), first, revision - 1))
+            rows = self._combine(earlier.unionByName(rows.withColumn("revision", F.lit(revision))))
+        self._commit(rows, first, revision)
 
     def replace(self, rows: DataFrame, revision: int) -> None:
         """Make the rows the whole table as the next revision. Repeating the latest revision does nothing."""

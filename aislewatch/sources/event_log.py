@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislewatch import storage
 from aislewatch.schemas import TABLES
 from aislewatch.sources.tables import stream_files
 
@@ -35,10 +36,9 @@ class EventLog:
         """All messages that are in the log now."""
         if self.format == "kafka":
             return from_kafka_records(spark.read.format("kafka").options(**self.kafka_options(spark)).load())
-        reader = spark.read.options(**self.options)
         if self.format == "jsonl":
-            return _from_lines(reader.text(self.location))
-        return reader.schema(TABLES["log_messages"]).parquet(self.location)
+            return _from_lines(spark.read.options(**self.options).text(self.location))
+        return storage.read_parquet(spark, self.location, TABLES["log_messages"], **self.options)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The log from its beginning, as a stream."""
@@ -61,11 +61,15 @@ class EventLog:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Name the columns of Spark's Kafka source as the stored log does."""
+    """Name the columns of Spark's Kafka source as the stored log does.
+
+    A topic may carry the senders' timestamps instead of its own. One from the future would pin the arrival order
+    there, so no message counts as received later than it is read.
+    """
     return records.select(
         F.col("partition").cast("long").alias("shard"),
         F.col("offset").alias("log_offset"),
-        F.col("timestamp").alias("received_at"),
+        F.least("timestamp", F.current_timestamp()).alias("received_at"),
         F.col("value").cast("string").alias("payload"),
     )
 

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewatch import storage
-from aislewatch.schemas import TABLES
+from aislewatch.schemas import TABLES, column_names
 
 # A backlog of files is worked off in micro-batches of about this much input per core.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
@@ -19,7 +19,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole table as a batch."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return storage.read_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,7 +46,8 @@ def stream_files(
         options.setdefault("maxBytesPerTrigger", str(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism))
     if storage.is_file(spark, path):
         path = _pattern_for(path)
-    return spark.readStream.format(file_format).schema(schema).options(**options).load(path)
+    reader = spark.readStream.format(file_format).schema(schema).options(**options)
+    return reader.load(path).select(column_names(schema))
 
 
 def _pattern_for(file: str) -> str:

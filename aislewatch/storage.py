@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aislewatch.schemas import column_names
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -69,8 +71,11 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(columns).where(F.lit(False))
 
 
+def read_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
+    """A Parquet file or folder with exactly the columns of the schema."""
+    return spark.read.schema(schema).options(**options).parquet(path).select(column_names(schema))
+
+
 def read_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """A Parquet folder's rows; none if nothing was written there yet."""
-    if not exists(spark, folder):
-        return empty_frame(spark, schema)
-    return spark.read.schema(schema).parquet(folder).select(StructType.fromDDL(schema).names)
+    """An output folder's rows; none if nothing was written there yet."""
+    return read_parquet(spark, folder, schema) if exists(spark, folder) else empty_frame(spark, schema)

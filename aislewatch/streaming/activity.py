@@ -19,9 +19,9 @@ from aislewatch.operators.activity import (
     shopper_ticks,
     user_view_ticks,
 )
-from aislewatch.operators.sliding import WINDOW_MS
+from aislewatch.operators.sliding import WINDOW_MS, in_blocks_around
 from aislewatch.sinks.keyed_table import KeyedTable, newest_wins
-from aislewatch.streaming.pruning import in_blocks_around, window_context
+from aislewatch.streaming.pruning import window_context
 from aislewatch.streaming.runtime import StreamSettings, start_stream
 from aislewatch.workspace import cached
 

@@ -79,7 +79,7 @@ class BuyerLedger:
 
     def merge(self, events: DataFrame, load: int) -> None:
         """Add a load's purchases, writing only its own buyers. A load that was merged before adds nothing."""
-        if load <= self._table.last_revision():
+        if self._table.has_taken(load):
             return
         new_spend = F.col("new.spend").cast("double")
         merged = (

@@ -99,7 +99,7 @@ def _opening_tallies(spark: SparkSession, settings: DashboardSettings) -> DataFr
     """
     folder = settings.stream.state_path("opening_tallies")
     if not storage.exists(spark, f"{folder}/_complete"):
-        history = spark.read.schema(EVENT).parquet(settings.history)
+        history = storage.read_parquet(spark, settings.history, EVENT)
         sum_tallies(tally_marks(history, settings.lifetime_topics)).write.parquet(folder, mode="overwrite")
         storage.touch(spark, f"{folder}/_complete")
     return spark.readStream.schema(TALLY_SCHEMA).parquet(folder)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewatch.functions.time import HOUR_MS, period_start
-from aislewatch.operators.sliding import block_of, span_length
+from aislewatch.operators.sliding import in_blocks_around, span_length
 from aislewatch.sinks.keyed_table import Transform
 
 # A batch that touches more hours than this reads the whole table rather than listing them.
@@ -58,19 +58,6 @@ def same_keys(batch: DataFrame, keys: Sequence[str], time: str) -> Transform:
     )
 
 
-def in_blocks_around(
-    rows: DataFrame, time: str, ticks: DataFrame, keys: Sequence[str], offsets: Sequence[int], size_ms: int
-) -> DataFrame:
-    """The rows whose ``time`` lies in a block at one of the ``offsets`` from a block with a tick of their key."""
-    blocks = (
-        ticks.withColumn("_offset", F.explode(F.lit(list(offsets))))
-        .select(*keys, (block_of(F.col("event_ms"), size_ms) + F.col("_offset")).alias("_block"))
-        .distinct()
-    )
-    nearby = rows.withColumn("_block", block_of(F.col(time), size_ms)).join(blocks, [*keys, "_block"], "left_semi")
-    return nearby.select(rows.columns)
-
-
 def window_context(ticks: DataFrame, keys: Sequence[str], size_ms: int, time: str = "event_ms") -> Transform:
     """Narrow a table to what is needed to recount every sliding window that the new ticks fall in or open."""
 

@@ -24,9 +24,14 @@ class SlidingCountTable:
         self._dimension = dimension
         self._size_ms = size_ms
 
+    def open(self, events: DataFrame) -> None:
+        """Store the counts of the events so far, unless the table is open already."""
+        if self._table.last_revision() < 0:
+            self.merge(events, load=0)
+
     def merge(self, events: DataFrame, load: int) -> None:
         """Upsert the windows that a load opens or raises. A load that was merged before changes nothing."""
-        if load <= self._table.last_revision():
+        if self._table.has_taken(load):
             return
         new = dimension_views(events, [self._dimension]).select("dim_value", "event_ms", "views")
         old = (

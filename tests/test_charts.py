@@ -141,5 +141,7 @@ def test_kafka_records_become_log_messages(spark):
     schema = "partition int, offset bigint, timestamp timestamp, value binary"
     records = spark.createDataFrame([(3, 17, shop.at(TEN), "한".encode()), (3, 18, shop.at(TEN), None)], schema)
     assert rows(from_kafka_records(records), "shard", "log_offset", "payload") == [(3, 17, "한"), (3, 18, None)]
+    ahead = from_kafka_records(records.withColumn("timestamp", F.current_timestamp() + F.expr("INTERVAL 1 DAY")))
+    assert ahead.where(F.col("received_at") > F.current_timestamp()).isEmpty()
     options = EventLog("broker.example.com:9092", "kafka", options={"startingOffsets": "latest"}).kafka_options(spark)
     assert (options["subscribe"], options["startingOffsets"]) == ("log-data", "latest")

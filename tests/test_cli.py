@@ -35,6 +35,16 @@ def test_a_job_takes_its_own_options_and_no_others(spark, tmp_path, capsys):
     assert "user_spend does not take --cutoff" in capsys.readouterr().err
 
 
+def test_numbered_loads_carry_a_table_forward_and_a_repeat_is_reported(spark, tmp_path, caplog):
+    shop.add_file(tmp_path, "buyer_changes", [])
+    shop.add_file(tmp_path, "shop_events", [event(kind="purchase", price=2.0)])
+    for run, load in enumerate("122"):
+        options = ["--out-dir", f"{tmp_path}/out", "--load", load, "--result", f"{tmp_path}/result{run}"]
+        main(["run", "merge_buyer_totals", str(tmp_path), *options])
+    assert rows(spark.read.parquet(f"{tmp_path}/result2")) == [("u", 2, 4.0, "update")]
+    assert "has taken load 2 before" in caplog.text
+
+
 def test_replaying_json_lines_twice_gives_the_five_charts_once(spark, tmp_path):
     messages = shop.as_messages(shop.odd_events(71, count=200))
     shop.add_file(tmp_path, "log_messages", messages)

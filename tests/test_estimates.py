@@ -48,6 +48,13 @@ def test_brand_audience(spark, data_dir):
     assert all(n >= 1 and abs(n - truth[key]) <= max(0.05 * truth[key], 2) for key, n in estimated.items())
 
 
+def test_stored_audiences_grow_with_new_events_and_not_with_repeated_ones(spark, tmp_path):
+    for name, users in (("first", "abc"), ("second", "cd"), ("again", "abc")):
+        shop.add_file(tmp_path / name, "shop_events", [shop.event(user=user) for user in users])
+        audiences = estimates.approx_brand_audience(spark, f"{tmp_path}/{name}", f"{tmp_path}/out")
+    assert rows(audiences) == [("b", "2024-01-01", 4), ("b", "all", 4)]
+
+
 def test_spend_cutoffs(spark, data_dir):
     spends = np.array([amount for _, amount in exact(data_dir, spend.USER_SPEND_SQL)])
     deciles, cutoffs = zip(*rows(estimates.approx_spend_cutoffs(spark, data_dir)), strict=True)

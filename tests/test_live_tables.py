@@ -5,6 +5,7 @@ import random
 import pytest
 
 from aislewatch.plans import ingest, live_tables
+from aislewatch.sources.tables import shop_events, table_path
 from aislewatch.streaming import landing
 from aislewatch.streaming.activity import HeavyViewerAlerts, PurchaseViewMatches
 from aislewatch.streaming.audience import ActiveUserTimeline, ApproxHourlyUsers
@@ -131,6 +132,15 @@ def test_every_message_is_landed_exactly_once(spark, tmp_path, shuffled_log):
     assert (tmp_path / "events" / "event_date=2024-01-01").is_dir()
 
 
+def test_the_landed_table_serves_other_jobs_as_their_stored_events(spark, tmp_path):
+    shop.add_file(tmp_path, "log_messages", shop.as_messages([event(), event(TEN + DAY, user="other")]))
+    log, settings = file_by_file(spark, tmp_path, "log_messages"), StreamSettings(f"{tmp_path}/checkpoint")
+    landing.start_landing(log, table_path(tmp_path, "shop_events"), f"{tmp_path}/rejects", settings).awaitTermination()
+    assert shop_events(spark, str(tmp_path)).columns == shop.SCHEMAS["shop_events"].names
+    timeline = live_tables.active_users_timeline_stream(spark, str(tmp_path))
+    assert rows(timeline, "hour_label", "active_users") == [("10", 1), ("10", 1)]
+
+
 def test_a_resend_is_removed_in_whichever_batch_it_comes(spark, tmp_path, shuffled_log):
     for part, price in zip(shuffled_log, (0.0, -0.0, 0.0), strict=True):
         part.append({**shop.as_messages([event(price=price), event(price=float("nan"))])[0], "shard": 99})
