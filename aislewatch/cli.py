@@ -5,7 +5,7 @@ import inspect
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from aislewatch.plans import catalog
 from aislewatch.plans.charts import replay_log
@@ -26,6 +26,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="aislewatch", description="Shop dashboards from a clickstream, on Spark.")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
@@ -59,6 +62,15 @@ def _moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    return session_builder().config(map=dict(arguments.conf)).getOrCreate()
+
+
 def _list_jobs(arguments: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
     for name, job in catalog.jobs().items():
         print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
@@ -69,12 +81,12 @@ def _run_job(arguments: argparse.Namespace, parser: argparse.ArgumentParser) ->
     options = {name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name)) is not None}
     for name in options.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{arguments.job} does not take --{name.replace('_', '-')}")
-    _report(job(session_builder().getOrCreate(), arguments.data_dir, **options), arguments.result)
+    _report(job(_session(arguments), arguments.data_dir, **options), arguments.result)
 
 
 def _replay(arguments: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
     log = EventLog(arguments.location, arguments.format)
-    _report(replay_log(session_builder().getOrCreate(), log, arguments.out_dir).groupBy("topic").count())
+    _report(replay_log(_session(arguments), log, arguments.out_dir).groupBy("topic").count())
 
 
 def _dashboard(arguments: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
@@ -82,7 +94,7 @@ def _dashboard(arguments: argparse.Namespace, parser: argparse.ArgumentParser) -
         settings = load_dashboard_settings(arguments.settings)
     except (OSError, ValueError) as error:
         parser.error(str(error))
-    start_dashboard(session_builder().getOrCreate(), settings).awaitTermination()
+    start_dashboard(_session(arguments), settings).awaitTermination()
 
 
 def _report(result: DataFrame, folder: str | None = None) -> None:

@@ -16,11 +16,11 @@ VIEW_COUNT_KEYS = ("dim_name", "window_start_ms", "dim_value")
 def latest_per_key(changes: DataFrame, keys: Sequence[str], sequence: str = "change_seq") -> DataFrame:
     """The whole row with the greatest ``sequence`` for each key.
 
-    This is an aggregation rather than a window, so a busy key is reduced before the shuffle.
+    This is an aggregation rather than a window, so a busy key is reduced before the shuffle. Taking the columns one
+    by one, and not as a struct, lets Spark do that without sorting when they are all numbers or times.
     """
     values = [name for name in changes.columns if name not in keys]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), sequence).alias("_latest"))
-    return latest.select(*keys, "_latest.*")
+    return changes.groupBy(*keys).agg(*[F.max_by(name, sequence).alias(name) for name in values])
 
 
 def latest_view_counts(changes: DataFrame) -> DataFrame:

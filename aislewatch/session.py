@@ -9,6 +9,8 @@ DEFAULTS = {
     # that several times slower, and the default code cache is too small to hold one batch's stages.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The web page opens a port, so it stays off unless somebody asks for it.
+    "spark.ui.enabled": "false",
 }
 
 
