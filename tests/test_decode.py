@@ -102,6 +102,8 @@ def test_the_strict_policy_names_the_bad_message_whatever_is_selected(log):
     assert accepted(decode(log([with_price(1)]), on_error="fail")).count() == 1
     with pytest.raises(SparkRuntimeException, match='bad_price .*"log_offset":1'):
         accepted(decode(log([with_price(1), with_price('"n/a"')]), on_error="fail")).count()
+    with pytest.raises(SparkRuntimeException, match="not_object"):
+        decode(log(["ping"]).select("payload"), on_error="fail").count()
     with pytest.raises(ValueError, match="on_error"):
         decode(log([]), on_error="ignore")
 

@@ -1,11 +1,14 @@
 """The sliding-window operators against their definitions, with windows of a few milliseconds so that edges abound."""
 
+import json
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
 from aislewatch.operators import activity, lateness, leaders, popularity, sliding
+from aislewatch.streaming.view_charts import LiveViewCharts
 from tests.compare import rows
 from tests.shop import HOUR, MINUTE, TEN, event, ms_of
 
@@ -101,6 +104,21 @@ def test_no_grace_and_its_drift(frame, size):
     assert rows(lateness.live_replay_drift(frame(events), size_ms=size)) == [drift(value) for value in "abcdef"]
 
 
+@pytest.mark.parametrize("size", [1, 7])
+def test_the_live_charts_carry_the_clock_across_batches(spark, tmp_path, frame, size):
+    events = sorted(crowded_events(size), key=lambda row: row["received_at"])
+    charts, shown = LiveViewCharts(spark, f"{tmp_path}/state", ["category_code"], size, 10), {}
+    for batch_id, (start, end) in enumerate(pairwise([0, 1, 150, 152, 155, 290, len(events)])):
+        for _, key, value in charts.revise(frame(events[start:end]), batch_id).collect():
+            shown[int(key) + size] = json.loads(value)
+    counts = {
+        (label, window_end): views
+        for window_end, chart in shown.items()
+        for label, views in zip(chart["labels"], chart["datasets"][0]["data"], strict=True)
+    }
+    assert counts == live_windows(views_of(events), size)
+
+
 @pytest.mark.parametrize(("size", "k"), [(0, 1), (7, 2), (40, 3), (300, 2), (40, 10)])
 def test_trailing_leaders(frame, size, k):
     events = crowded_events(size)
