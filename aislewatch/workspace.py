@@ -9,13 +9,15 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from aislewatch.storage import OwnPaths
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 
 
 def _is_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,6 +38,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """An unused path in the shared folder. Whatever the block writes there is removed when it ends."""
+    path, own = run_folder(spark, purpose), OwnPaths(spark)
+    own.claim(path)
+    try:
+        yield path
+    finally:
+        own.remove(path)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The partitions for a shuffle that is not resized at run time: as configured, or one per core on one machine."""
     names = ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", SHUFFLE_PARTITIONS_SETTING)
