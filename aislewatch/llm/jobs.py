@@ -7,9 +7,21 @@ text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewatch.llm import decontamination, mixing, quality, simhash
+from aislewatch.llm import (
+    decontamination,
+    embedding_dedup,
+    language_model,
+    mixing,
+    quality,
+    secret_scan,
+    simhash,
+    token_files,
+    toxicity,
+    warc,
+)
 from aislewatch.llm.frames import id_remainder
 from aislewatch.sources.tables import table_path
+from aislewatch.workspace import run_folder, scratch_folder
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,6 +55,30 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _held_out(), "score", "predicted")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, learned from four fifths of the labelled ones."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(docs, _training_labels(spark, data_dir))
+    return toxicity.score_toxicity(docs, model).select("doc_id", _held_out(), "score", "predicted")
+
+
+def secret_report(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each document's base matches, counted and digested, and all its spans, after learning from ``findings``."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return secret_scan.scan_secrets(docs, secret_scan.fit_secrets(findings)).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.BASE_KINDS],
+        F.sha2(listed(of_kinds(*secret_scan.BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and a digest of the items."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -61,3 +97,35 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the least id among its near-duplicates."""
     groups = simhash.simhash_groups(read_corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability and perplexity under a model of six sevenths of the corpus."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _held_out(modulus=7, remainder=2)
+    with scratch_folder(spark, "language-model") as folder:
+        model = language_model.fit_language_model(docs.where(~held_out), folder)
+        scores = language_model.score_texts(docs, model)
+    train_tokens = F.lit(model.totals.tokens).cast("long").alias("train_tokens")
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity")
+
+
+def page_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive all pages, and report each one's record as the archives give it back."""
+    out_dir = out_dir or run_folder(spark, "page-archives")
+    warc.write_archives(read_corpus_table(spark, data_dir, "pages"), f"{out_dir}/archives")
+    records = warc.read_archives(spark, f"{out_dir}/archives", f"{out_dir}/quarantine", with_payloads=False)
+    return warc.resolve_revisits(records).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", F.col("original_page_id").alias("refers_to")
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, its group, and whether it represents that group."""
+    return embedding_dedup.embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def token_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all documents as token files in order of id, and report each one as the files give it back."""
+    out_dir = out_dir or run_folder(spark, "token-stream")
+    token_files.write_tokens(read_corpus_table(spark, data_dir, "documents"), out_dir)
+    return token_files.read_tokens(spark, out_dir, with_ids=False)
