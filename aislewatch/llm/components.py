@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewatch.llm.frames import salted_join
 from aislewatch.operators.graph import connected_components
+from aislewatch.operators.skew import salted_join
 from aislewatch.workspace import materialize
 
 

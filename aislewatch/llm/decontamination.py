@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewatch.llm.arrays import each_utf8, word_hashes
-from aislewatch.llm.frames import row_key, salted_join
+from aislewatch.llm.frames import row_key
+from aislewatch.operators.skew import salted_join
 from aislewatch.workspace import materialize
 
 WINDOW_WORDS = 10

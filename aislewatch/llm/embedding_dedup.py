@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from aislewatch.llm.arrays import list_array, merge_groups
 from aislewatch.llm.components import with_representatives
-from aislewatch.llm.frames import row_key, salted_join
+from aislewatch.llm.frames import row_key
+from aislewatch.operators.skew import salted_join
 from aislewatch.workspace import materialize, shuffle_width
 
 MIN_COSINE = 0.95
 
 _FIT_ROWS_PER_CELL = 32
 _PRODUCTS_AT_ONCE = 1 << 21
+_FOUND_SCHEMA = "node string, leader string, links long"
 
 
 def embedding_groups(
@@ -51,8 +53,8 @@ def embedding_groups(
     equals = rows.where(F.col("node").isNotNull()).groupBy("node")
     nodes = materialize(equals.agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies")))
     centroids = vectors.sparkSession.sparkContext.broadcast(_fit_cells(nodes, max_fit_rows))
-    pairs = _block_pairs(materialize(nodes.withColumn("cells", _nearest_cells(centroids, cells_per_vector))), block_rows)
-    found = materialize(pairs.applyInArrow(compare, "node string, leader string, links long"))
+    assigned = materialize(nodes.withColumn("cells", _nearest_cells(centroids, cells_per_vector)))
+    found = materialize(_block_pairs(assigned, block_rows).applyInArrow(compare, _FOUND_SCHEMA))
 
     links = found.where(F.col("node") != F.col("leader")).select(F.col("node").alias("a"), F.col("leader").alias("b"))
     own_copies = nodes.where(F.col("copies") > 1).select("node", (F.col("copies") - 1).alias("links"))

@@ -1,10 +1,8 @@
-"""DataFrame helpers that the corpus operators share."""
+"""Column expressions that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aislewatch.workspace import shuffle_width
-
 
 def row_key(id_column: str = "doc_id", content_column: str = "text") -> Column:
     """Identifies a row even where ids are null or repeat. Keys sort by ``id`` with nulls last; copies share a key."""
@@ -16,14 +14,3 @@ def row_key(id_column: str = "doc_id", content_column: str = "text") -> Column:
 def id_remainder(modulus: int) -> Column:
     """The CRC-32 of the decimal ``doc_id`` modulo ``modulus``, which deals documents into stable folds."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus
-
-
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join rows to a lookup table on a key that any share of the rows may hold.
-
-    The rows of a key are dealt over many tasks by the hash of ``spread_by``. A lookup row is copied only to the
-    tasks that ask for it, so rare keys cost nothing extra. ``rows`` is read twice.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(4 * shuffle_width(rows.sparkSession))))
-    copies = salted.select(key, "_salt").distinct().join(lookup, key)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")

@@ -195,7 +195,8 @@ def lasso_logistic(matches: np.ndarray, labels: np.ndarray, penalty: float) -> t
         chances = sigmoid(design @ weights.astype(np.float32)).astype(np.float64)
         slopes = (design.T @ (positives - rows * chances).astype(np.float32)).astype(np.float64)
         active = np.flatnonzero((weights != 0) | (np.abs(slopes) >= penalties))
-        scaled = design[:, active] * np.sqrt(rows * np.maximum(chances * (1 - chances), 1e-4), dtype=np.float32)[:, None]
+        spreads = np.sqrt(rows * np.maximum(chances * (1 - chances), 1e-4), dtype=np.float32)
+        scaled = design[:, active] * spreads[:, None]
         curvature, slopes = (scaled.T @ scaled).astype(np.float64), slopes[active]
         for _ in range(30):
             for at, column in enumerate(active):

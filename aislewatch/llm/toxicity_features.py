@@ -20,7 +20,9 @@ SEED_LEXICONS = {
 }
 
 # Second-person pronouns of English, German, French and Spanish.
-SECOND_PERSON = frozenset(b"you your yours yourself u ur du dich dir dein deine tu toi vous votre usted ustedes".split())
+SECOND_PERSON = frozenset(
+    b"you your yours yourself u ur du dich dir dein deine tu toi vous votre usted ustedes".split()
+)
 
 NEAR_WORDS = 4
 STEM_BYTES = 5

@@ -17,8 +17,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from aislewatch import storage
 from aislewatch.llm import files
-from aislewatch.llm.frames import salted_join
 from aislewatch.llm.warc_format import BLANK_LINE, Gap, Record, base32_sha1, format_record, salvage
+from aislewatch.operators.skew import salted_join
 from aislewatch.workspace import materialize, shuffle_width
 
 ARCHIVE_BYTES = 1 << 30
