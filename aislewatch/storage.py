@@ -1,5 +1,9 @@
 """Folder operations on any file system that Spark can reach (HDFS, object stores, local disk)."""
 
+import json
+from contextlib import closing
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -44,11 +48,23 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file or folder to a path that is still free."""
-    file_system, location = _locate(spark, source)
-    if exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"Cannot move {source} to {target}")
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
+
+
+def write_json(spark: SparkSession, path: str, content: object) -> None:
+    """Store a small value as a file."""
+    write_bytes(spark, path, json.dumps(content).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value that ``write_json`` stored."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
 
 
 class OwnPaths:
