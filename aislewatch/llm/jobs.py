@@ -20,12 +20,14 @@ from aislewatch.llm import (
     warc,
 )
 from aislewatch.llm.frames import id_remainder
+from aislewatch.llm.shipping import ship_library
 from aislewatch.sources.tables import table_path
 from aislewatch.workspace import run_folder, scratch_folder
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole table, with the columns that it has."""
+    """A whole table, with the columns that it has, in a session whose tasks can run the operators."""
+    ship_library(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
