@@ -7,6 +7,7 @@ the operators' docstrings say what becomes of nulls, empty texts and repeated ro
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewatch.llm import decontamination, jobs, mixing, quality, simhash, token_files
+from aislewatch.llm.shipping import ship_library
 from aislewatch.workspace import run_folder
 
 
@@ -17,6 +18,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of SimHash near-duplicates."""
+    ship_library(spark)
     return simhash.drop_near_duplicates(docs)
 
 
@@ -32,6 +34,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Write the documents as token files in the order of the mix, and list them as the files give them back."""
+    ship_library(spark)
     folder = folder or run_folder(spark, "tokens")
     token_files.write_tokens(docs, folder, order_by=token_files.stored_order())
     return token_files.read_tokens(spark, folder, with_ids=False)
