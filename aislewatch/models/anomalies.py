@@ -1,6 +1,6 @@
 """Alerts on the hours in which a category or brand had far more or far fewer views than its usual."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewatch.functions.time import HOUR_MS, received_ms
@@ -11,18 +11,22 @@ from aislewatch.operators.feeds import DIMENSION_KEYS, DIMENSIONS
 ALERT_SCORE = 5.0
 ALERT_VIEWS = 10
 
+# When a value's usual level and scatter are estimated, no hour counts as further from its expectation than this many
+# standard deviations. A burst of up to this many views always counts in full, since one shopper can cause that.
+_CLIP_SCORE = 3.0
+_CLIP_VIEWS = 50
+_CLIP_PASSES = 4
+
 
 def view_anomalies(events: DataFrame, min_score: float = ALERT_SCORE, min_views: int = ALERT_VIEWS) -> DataFrame:
     """The clock hours in which a category or brand had a ``surge`` or a ``drop``, down to no views at all."""
     hours = _receiving_hours(events)
-    hourly = hourly_views(events, DIMENSIONS).where(within(hours))
+    hourly = hourly_views(events, DIMENSIONS).where(within(hours)).drop("first_received_ms")
     rhythm = learn_rhythm(hourly, hours)
-    totals = hourly.groupBy(*DIMENSION_KEYS).agg(
-        F.sum("views").alias("total"), F.sum(F.col("views") ** 2 / rhythm.factor()).alias("squares")
-    )
-    judged = hourly.unionByName(_silent_hours(hourly, totals, rhythm, min_views)).join(totals, list(DIMENSION_KEYS))
+    totals = hourly.groupBy(*DIMENSION_KEYS).agg(F.sum("views").alias("total"))
+    judged = hourly.unionByName(_silent_hours(hourly, totals, rhythm, min_views))
     return (
-        _with_scores(judged, rhythm)
+        _with_scores(_with_usual_views(judged, rhythm), rhythm)
         .where((F.abs("score") >= min_score) & (F.abs(F.col("views") - F.col("expected_views")) >= min_views))
         .select(
             *DIMENSION_KEYS,
@@ -52,17 +56,42 @@ def _silent_hours(hourly: DataFrame, totals: DataFrame, rhythm: Rhythm, min_view
     )
 
 
+def _with_sums(judged: DataFrame) -> DataFrame:
+    """Add the sums over a value's ``usual`` views from which its level and scatter follow. It has a row per hour."""
+    own = Window.partitionBy(*DIMENSION_KEYS)
+    squares = F.sum(F.col("usual") ** 2 / F.col("factor"))
+    return judged.withColumns({"total": F.sum("usual").over(own), "squares": squares.over(own)})
+
+
+def _dispersion(total: Column, squares: Column, level: Column, rhythm: Rhythm) -> Column:
+    """The Pearson dispersion: by how much the variance exceeds that of views which come one by one."""
+    return F.greatest((squares / level - total) / max(len(rhythm.hours) - 2, 1), F.lit(1.0))
+
+
+def _with_usual_views(judged: DataFrame, rhythm: Rhythm) -> DataFrame:
+    """Add ``usual``: the views clipped to a band around their expectation, which narrows as it is refitted to them.
+
+    This is Huber's estimate of level and scale. Without it, one promotion would hide all of a value's outages.
+    """
+    level = F.col("total") / rhythm.exposure
+    expected, dispersion = level * F.col("factor"), _dispersion(F.col("total"), F.col("squares"), level, rhythm)
+    band = F.greatest(_CLIP_SCORE * F.sqrt(expected * dispersion), F.lit(_CLIP_VIEWS))
+    judged = judged.withColumns({"factor": rhythm.factor(), "usual": F.col("views").cast("double")})
+    for _ in range(_CLIP_PASSES):
+        judged = _with_sums(judged).withColumn("usual", F.least(F.greatest("views", expected - band), expected + band))
+    return _with_sums(judged)
+
+
 def _with_scores(judged: DataFrame, rhythm: Rhythm) -> DataFrame:
     """Add ``expected_views`` and ``score``, the signed root of the Poisson deviance.
 
     Each hour is measured against the value's other hours, so that a surge cannot hide by raising its own yardstick.
-    The score is scaled down for a value whose views usually come in bursts, by the Pearson dispersion of those hours.
+    The score is scaled down for a value whose views usually come in bursts, by the dispersion of those hours.
     """
-    views, expected = F.col("views"), F.col("expected_views")
-    elsewhere = F.greatest(F.col("total") - views, F.lit(1))
-    level = F.try_divide(elsewhere, rhythm.exposure - rhythm.factor())
-    scatter = (F.col("squares") - views**2 / rhythm.factor()) / level - elsewhere
-    dispersion = F.greatest(scatter / max(len(rhythm.hours) - 2, 1), F.lit(1.0))
+    views, expected, usual, factor = map(F.col, ("views", "expected_views", "usual", "factor"))
+    elsewhere = F.greatest(F.col("total") - usual, F.lit(1))
+    level = F.try_divide(elsewhere, rhythm.exposure - factor)
+    dispersion = _dispersion(elsewhere, F.col("squares") - usual**2 / factor, level, rhythm)
     deviance = 2 * (F.when(views > 0, views * F.log(views / expected)).otherwise(0.0) - views + expected)
     score = F.signum(views - expected) * F.sqrt(F.abs(deviance) / dispersion)
-    return judged.withColumn("expected_views", level * rhythm.factor()).withColumn("score", score)
+    return judged.withColumn("expected_views", level * factor).withColumn("score", score)

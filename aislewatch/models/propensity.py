@@ -22,7 +22,7 @@ HALF_LIFE_DAYS = 14
 LONGEST_IDLE_DAYS = 28
 
 
-def _snapshots(events: DataFrame, cutoff: datetime) -> DataFrame:
+def _snapshots(events: DataFrame, cutoff: datetime, rehearsals: int) -> DataFrame:
     """Each known user's ``features`` and outcome at the cutoff (``rehearsal`` 0) and at each earlier one."""
     days = (
         user_events(events)
@@ -38,7 +38,7 @@ def _snapshots(events: DataFrame, cutoff: datetime) -> DataFrame:
     idle_days = F.least(F.min(F.when(is_past, -day)), F.lit(LONGEST_IDLE_DAYS))
     amounts = [F.lit(1), has_bought.cast("int"), F.col("views"), F.col("purchases")]
     return (
-        days.withColumn("rehearsal", F.explode(F.sequence(F.lit(0), F.lit(REHEARSALS))))
+        days.withColumn("rehearsal", F.explode(F.sequence(F.lit(0), F.lit(rehearsals))))
         .groupBy("user_id", "rehearsal")
         .agg(
             F.sum(F.when(is_past, F.col("purchases"))).alias("past_purchases"),
@@ -60,9 +60,14 @@ def _learn(examples: DataFrame) -> Column:
     return 1 / (1 + F.exp(-margin - model.intercept))
 
 
-def purchase_propensity(events: DataFrame, cutoff: datetime) -> DataFrame:
-    """For each user seen before the cutoff, the ``probability`` of buying in the week from it, and whether they did."""
-    snapshots = materialize(_snapshots(events, cutoff))
+def purchase_propensity(events: DataFrame, cutoff: datetime, rehearsals: int = REHEARSALS) -> DataFrame:
+    """For each user seen before the cutoff, the ``probability`` of buying in the week from it, and whether they did.
+
+    The model is fitted on the outcomes of the last ``rehearsals`` weeks. The features always cover all history.
+    """
+    if rehearsals < 1:
+        raise ValueError(f"The model needs at least one week to learn from, not {rehearsals}")
+    snapshots = materialize(_snapshots(events, cutoff, rehearsals))
     probability = _learn(snapshots.where(F.col("rehearsal") > 0))
     current = snapshots.where(F.col("rehearsal") == 0)
     return current.select("user_id", "past_purchases", "purchased", probability.alias("probability"))

@@ -11,12 +11,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewatch.functions.time import HOUR_MS, instant_ms, period_number
+from aislewatch.functions.time import HOUR_MS, instant_ms, period_number, received_ms
 from aislewatch.operators.feeds import DIMENSION_KEYS, dimension_views
 from aislewatch.workspace import materialize
 
 WEEK_HOURS = 7 * 24
-LOOKBACK_HOURS = 4 * WEEK_HOURS
+
+# In a forecast, each week of history weighs this much of the one after it.
+WEEKLY_FADE = 0.9
+
+# Weights are multiples of this, so that their sums are exact and do not depend on the order of the rows.
+_WEIGHT_UNIT = 2.0**-20
 
 # Views of imagined average traffic added to each weekday and hour of day, so that thin data gives a flat rhythm.
 _SMOOTHING_VIEWS = 20
@@ -24,26 +29,26 @@ _SMOOTHING_VIEWS = 20
 
 @dataclass(frozen=True)
 class Rhythm:
-    """Relative traffic in each of the week's 168 hours, and the ``hours`` that it was learned from."""
+    """Relative traffic in each of the week's 168 hours, and the ``hours`` that it was learned from.
+
+    ``exposure`` is the weighted sum of the factors over those hours. A value's weighted views in them, divided by
+    this, are its level.
+    """
 
     factors: np.ndarray
     hours: range
+    exposure: float
 
     def factor(self) -> Column:
         """The relative traffic in a row's ``hour``."""
         return F.lit(self.factors)[_hour_of_week()]
 
-    @property
-    def exposure(self) -> float:
-        """The factors summed over ``hours``. A value's views in those hours divided by this are its level."""
-        return float(self.factors @ _occurrences(self.hours))
-
 
 def hourly_views(events: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """``views`` per value and ``hour``, computed once because the models read it several times."""
+    """``views`` per value and ``hour``, with their ``first_received_ms``. The models read this several times."""
     hour = period_number(F.col("event_ms"), HOUR_MS).alias("hour")
     by_hour = dimension_views(events, dimensions).groupBy(*DIMENSION_KEYS, hour)
-    return materialize(by_hour.agg(F.sum("views").alias("views")))
+    return materialize(by_hour.agg(F.sum("views").alias("views"), F.min(received_ms()).alias("first_received_ms")))
 
 
 def within(hours: range) -> Column:
@@ -56,41 +61,53 @@ def every_hour(hours: range) -> Column:
     return F.explode(F.sequence(F.lit(hours.start).cast("long"), F.lit(hours.stop - 1)))
 
 
-def learn_rhythm(hourly: DataFrame, hours: range) -> Rhythm:
+def learn_rhythm(hourly: DataFrame, hours: range, fade: float = 1.0) -> Rhythm:
     """Each hour of the week's factor is that of its weekday times that of its hour of day."""
     views = np.zeros(WEEK_HOURS)
-    for hour_of_week, total in hourly.where(within(hours)).groupBy(_hour_of_week()).sum("views").collect():
+    for hour_of_week, total in hourly.groupBy(_hour_of_week()).agg(_weighted_views(hours, fade)).collect():
         views[hour_of_week] = total
-    actual = views.reshape(7, 24)
-    if_flat = _occurrences(hours).reshape(7, 24) * views.sum() / max(len(hours), 1)
+    actual, occurrences = views.reshape(7, 24), _occurrences(hours, fade)
+    if_flat = occurrences.reshape(7, 24) * views.sum() / max(occurrences.sum(), 1)
 
     def relative(axis: int) -> np.ndarray:
         return (actual.sum(axis) + _SMOOTHING_VIEWS) / (if_flat.sum(axis) + _SMOOTHING_VIEWS)
 
-    return Rhythm(np.outer(relative(axis=1), relative(axis=0)).ravel(), hours)
+    factors = np.outer(relative(axis=1), relative(axis=0)).ravel()
+    return Rhythm(factors, hours, float(factors @ occurrences))
 
 
 def _hour_of_week() -> Column:
     return F.pmod("hour", F.lit(WEEK_HOURS)).cast("int")
 
 
-def _occurrences(hours: range) -> np.ndarray:
-    """How often each hour of the week occurs in a range of hours."""
-    return np.array([len(hours[(slot - hours.start) % WEEK_HOURS :: WEEK_HOURS]) for slot in range(WEEK_HOURS)])
+def _weighted_views(hours: range, fade: float) -> Column:
+    """The sum of the views in a range of hours, faded once for every whole week before its end."""
+    weight = F.floor(F.pow(fade, F.floor((hours.stop - 1 - F.col("hour")) / WEEK_HOURS)) / _WEIGHT_UNIT) * _WEIGHT_UNIT
+    return F.sum(F.when(within(hours), F.col("views") * weight).otherwise(0.0))
+
+
+def _occurrences(hours: range, fade: float) -> np.ndarray:
+    """How often each hour of the week occurs in a range of hours, faded in the same way."""
+    weeks = [len(hours[(slot - hours.start) % WEEK_HOURS :: WEEK_HOURS]) for slot in range(WEEK_HOURS)]
+    return np.append(0.0, np.cumsum(fade ** np.arange(max(weeks))))[weeks]
 
 
-def views_forecast(events: DataFrame, cutoff: datetime, dimension: str = "category_code") -> DataFrame:
+def views_forecast(
+    events: DataFrame, cutoff: datetime, dimension: str = "category_code", fade: float = WEEKLY_FADE
+) -> DataFrame:
     """For each value viewed before the cutoff, forecast and actual views in each hour of the week from it.
 
-    Levels and rhythm come from the four weeks before the cutoff, or from as much of them as the events cover.
+    Levels and rhythm come from all history, with each week weighing ``fade`` times the next. History starts with
+    the first hour that has a view received within it, since earlier dates come from late senders and wrong clocks.
     """
     first, rest = divmod(instant_ms(cutoff), HOUR_MS)
     if rest:
         raise ValueError(f"The cutoff must be on the hour, but is {cutoff}")
     hourly, coming = hourly_views(events, [dimension]), range(first, first + WEEK_HOURS)
-    (oldest,) = hourly.where(within(range(first - LOOKBACK_HOURS, first))).agg(F.min("hour")).first()
-    rhythm = learn_rhythm(hourly, range(first - 1 if oldest is None else oldest, first))
-    level = F.sum(F.when(within(rhythm.hours), F.col("views")).otherwise(0)) / rhythm.exposure
+    timely_hour = F.when(period_number(F.col("first_received_ms"), HOUR_MS) <= F.col("hour"), F.col("hour"))
+    (oldest,) = hourly.where(F.col("hour") < first).agg(F.coalesce(F.min(timely_hour), F.min("hour"))).first()
+    rhythm = learn_rhythm(hourly, range(first - 1 if oldest is None else oldest, first), fade)
+    level = _weighted_views(rhythm.hours, fade) / rhythm.exposure
     return (
         hourly.where(F.col("hour") < first)
         .groupBy("dim_value")

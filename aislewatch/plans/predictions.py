@@ -15,9 +15,11 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.customer_segments(shop_events(spark, data_dir))
 
 
-def purchase_propensity(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def purchase_propensity(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, rehearsals: int = propensity.REHEARSALS
+) -> DataFrame:
     """Each user's probability of buying in the week from the cutoff, beside what they did."""
-    return propensity.purchase_propensity(shop_events(spark, data_dir), cutoff)
+    return propensity.purchase_propensity(shop_events(spark, data_dir), cutoff, rehearsals)
 
 
 def brand_recommendations(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:

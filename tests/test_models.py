@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from aislewatch.functions.time import instant_ms
 from aislewatch.models import anomalies, propensity, recommendations, seasonality, segments
@@ -212,3 +213,23 @@ def test_alerts_are_rare_and_need_something_to_compare_with(spark, samples, fram
     assert anomalies.view_anomalies(frame([event()] * 50)).isEmpty()
     assert anomalies.view_anomalies(frame([event()] * 50 + [event(TEN + HOUR)])).isEmpty()
     assert all(math.isfinite(score) for (score,) in rows(anomalies.view_anomalies(odd_events), "score"))
+
+
+def test_a_long_tenfold_promotion_does_not_hide_an_outage_of_the_same_category(spark):
+    hour = F.col("id")
+    views = F.when(hour.between(100, 111), 1000).when(hour == 700, 0).otherwise(90 + F.pmod(F.hash(hour), F.lit(21)))
+    time = F.timestamp_millis(TEN + hour * HOUR)
+    texts = {"event_type": F.lit("view"), "category_code": F.lit("a"), "brand": F.lit(None).cast("string")}
+    events = spark.range(6 * 168).withColumn("copy", F.explode(F.array_repeat(hour, views)))
+    alerts = anomalies.view_anomalies(events.withColumns({"event_time": time, "received_at": time, **texts}))
+    expected = [(TEN + surge * HOUR, "surge") for surge in range(100, 112)] + [(TEN + 700 * HOUR, "drop")]
+    assert rows(alerts, "hour_start_ms", "kind") == expected
+
+
+def test_the_forecast_uses_every_week_and_ignores_wrong_clocks(frame):
+    def total(events):
+        return seasonality.views_forecast(frame(events), CUTOFF).agg(F.sum("forecast_views")).first()[0]
+
+    steady = [event(CUTOFF_MS - hours * HOUR) for hours in range(1, 8 * 168 + 1)]
+    assert total([*steady, event(0, received=CUTOFF_MS - DAY)]) == pytest.approx(168, rel=1e-4)
+    assert 175 < total(steady + steady[-168:]) < total(steady + steady[:168])
