@@ -15,12 +15,14 @@ from aislewatch.operators.feeds import has, view_events
 from aislewatch.operators.graph import connected_components
 from aislewatch.operators.ordered import with_positions
 from aislewatch.operators.ranking import TOP_K, top_k
-from aislewatch.workspace import materialize
+from aislewatch.operators.skew import salted_join
+from aislewatch.workspace import materialize, shuffle_width
 
 # The shop-wide taste weighs as much as this many visits to brands in a shopper's own history.
 PRIOR_VISITS = 6
 
 _WHOLE_SHOP, _NO_AISLE = "shop", "none"
+_POSITIONS_PER_CHUNK = 128
 
 
 def _where_most_viewers_are(shelves: DataFrame, key: str, place: str) -> DataFrame:
@@ -75,16 +77,20 @@ def _offers(listed: DataFrame, shop_size: int, k: int) -> DataFrame:
 
     Somebody who knows n brands of a list finds k new ones within its first n + k. Any other brand is outscored by
     k of these, so nothing that could place is left out. A brand that is offered twice has its full score in its aisle.
+
+    A long head is generated in chunks on many tasks, and the first positions, which everybody asks for, are salted.
     """
     brands = listed.groupBy("list", "brand").agg(F.count("*").alias("viewers"))
     sizes = listed.groupBy("list").agg(F.count("*").alias("list_size"))
-    habit = F.when(F.col("list") == _WHOLE_SHOP, 0.0).otherwise(F.col("visits") / F.col("list_size"))
-    return (
+    ranked = salted_join(with_positions(brands, ["list"], [F.desc("viewers"), "brand"]), sizes, "list", "brand")
+    chunks = materialize(
         listed.groupBy("user_id", "list")
-        .agg(F.count("*").alias("known"), F.sum("visits").alias("visits"))
-        .join(sizes, "list")
-        .withColumn("taste", habit + PRIOR_VISITS / max(shop_size, 1))
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.col("known") + k - 1)))
-        .join(with_positions(brands, ["list"], [F.desc("viewers"), "brand"]), ["list", "position"])
-        .select("user_id", "brand", (F.col("viewers") * F.col("taste")).alias("score"))
+        .agg((F.count("*") + k - 1).alias("last"), F.sum("visits").alias("visits"))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(_POSITIONS_PER_CHUNK))))
+        .repartition(shuffle_width(listed.sparkSession), "user_id", "list", "first")
     )
+    positions = F.explode(F.sequence("first", F.least("last", F.col("first") + _POSITIONS_PER_CHUNK - 1)))
+    offers = salted_join(chunks.withColumn("position", positions), ranked, ["list", "position"], "user_id")
+    habit = F.when(F.col("list") == _WHOLE_SHOP, 0.0).otherwise(F.col("visits") / F.col("list_size"))
+    taste = habit + PRIOR_VISITS / max(shop_size, 1)
+    return offers.select("user_id", "brand", (F.col("viewers") * taste).alias("score"))

@@ -28,7 +28,7 @@ def brand_moves(events: DataFrame, max_pause_ms: int = HOUR_MS) -> DataFrame:
 
 def brand_browse_rank(events: DataFrame) -> DataFrame:
     """Each viewed brand's ``score``: the share of time that a shopper who follows the moves at random spends there."""
-    return page_rank(_brands(events), materialize(brand_moves(events))).withColumnRenamed("node", "brand")
+    return page_rank(_brands(events), brand_moves(events)).withColumnRenamed("node", "brand")
 
 
 def brand_browse_groups(events: DataFrame, min_moves: int = 2, one_in: int = 20) -> DataFrame:

@@ -7,13 +7,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewatch.workspace import (
-    ADAPTIVE_SETTING,
-    SHUFFLE_PARTITIONS_SETTING,
-    materialize,
-    session_options,
-    shuffle_width,
-)
+from aislewatch.operators.skew import salted_join
+from aislewatch.workspace import materialize, session_options
 
 DAMPING = 0.85
 
@@ -21,9 +16,11 @@ DAMPING = 0.85
 STEPS_PER_CYCLE = 8
 MAX_CYCLES = 100
 
-# Below this many links, re-planning after every step takes longer than the step, and no skew is worth splitting.
-ADAPTIVE_FROM_LINKS = 5_000_000
-MIN_LINKS_PER_TASK = 25_000
+# The links of a hub are dealt into parts of about this size, each of which gets a copy of the hub's value.
+LINKS_PER_PART = 256
+
+# Lets equal steps share their generated code.
+_STEP_OPTIONS = {"spark.sql.codegen.useIdInClassName": "false"}
 
 _TRAIL = tuple(f"x{step}" for step in range(STEPS_PER_CYCLE + 1))
 
@@ -36,9 +33,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tole
     sum to 1 at the end. It counts as solved once a step changes no ``x`` by more than ``tolerance`` of its value.
     """
     links = materialize(_links(nodes, edges, damping))
-    scores = links.where(F.col("share").isNull()).select("node", F.lit(1.0).alias("x"))
+    scores = links.where(F.col("share").isNull()).select("node", "parts", F.lit(1.0).alias("x"))
     change = F.abs(F.col("x") - F.col("x_before")) / F.greatest("x", F.lit(1.0))
-    with session_options(nodes.sparkSession, _step_options(links)):
+    with session_options(nodes.sparkSession, _STEP_OPTIONS):
         for _ in range(MAX_CYCLES):
             scores = _extrapolate(materialize(_cycle(scores, links)))
             largest_change, total = scores.agg(F.max(change), F.sum("x")).first()
@@ -48,34 +45,36 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tole
 
 
 def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of a ``node``'s value that flows to each ``target``, and a link without a share to itself."""
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = edges.join(outflow, "source").select(
-        F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
-    )
-    return shares.unionByName(nodes.select("node", F.col("node").alias("target")), allowMissingColumns=True)
-
+    """The ``share`` of a ``node``'s value that flows to each ``target``, and the ``part`` that the link belongs to.
 
-def _step_options(links: DataFrame) -> dict[str, str]:
-    """SQL options for many equal steps: they share their generated code, and a small graph gets a fixed plan."""
-    options, size = {"spark.sql.codegen.useIdInClassName": "false"}, links.count()
-    if size < ADAPTIVE_FROM_LINKS:
-        tasks = min(size // MIN_LINKS_PER_TASK + 2, shuffle_width(links.sparkSession))
-        options |= {ADAPTIVE_SETTING: "false", SHUFFLE_PARTITIONS_SETTING: str(tasks)}
-    return options
+    Each node also has a link without a share to itself, which holds the number of its ``parts``.
+    """
+    edges = materialize(edges.withColumnRenamed("source", "node"))
+    parts = F.ceil(F.count("*") / LINKS_PER_PART).alias("parts")
+    outflow = edges.groupBy("node").agg(F.sum("weight").alias("outflow"), parts)
+    shares = salted_join(edges, outflow, "node", "target").select(
+        "node",
+        F.pmod(F.hash("target"), "parts").alias("part"),
+        "target",
+        (damping * F.col("weight") / F.col("outflow")).alias("share"),
+    )
+    own = nodes.select("node").join(outflow.drop("outflow"), "node", "left").fillna({"parts": 1})
+    return shares.unionByName(own.withColumns({"part": F.lit(0), "target": F.col("node")}), allowMissingColumns=True)
 
 
 def _cycle(scores: DataFrame, links: DataFrame) -> DataFrame:
-    """Each node's trail: its value at the start and after every step of one cycle. A step takes one shuffle.
+    """Each node's trail: its value at the start and after every step of one cycle.
 
     The trail rides along on the node's link to itself and shifts by one place per step.
     """
     shifted = [F.expr(f"max(if(share IS NULL, {after}, NULL)) AS {before}") for before, after in pairwise(_TRAIL)]
     newest = F.expr(f"1 + coalesce(sum(share * {_TRAIL[-1]}), 0) AS {_TRAIL[-1]}")
-    target = F.col("target").alias("node")
-    trail = scores.selectExpr("node", *[f"x AS {name}" for name in _TRAIL])
+    target, parts = F.col("target").alias("node"), F.max("parts").alias("parts")
+    each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    trail = scores.selectExpr("node", "parts", *[f"x AS {name}" for name in _TRAIL])
     for _ in range(STEPS_PER_CYCLE):
-        trail = links.join(trail.hint("shuffle_hash"), "node").groupBy(target).agg(*shifted, newest)
+        flows = links.join(trail.select("node", each_part, *_TRAIL), ["node", "part"])
+        trail = flows.groupBy(target).agg(parts, *shifted, newest)
     return trail
 
 
@@ -93,7 +92,7 @@ def _extrapolate(trail: DataFrame) -> DataFrame:
     def mix(values: Sequence[str]) -> str:
         return " + ".join(f"{weight:.17e} * {value}" for weight, value in zip(weights, values, strict=True))
 
-    return trail.selectExpr("node", f"{mix(_TRAIL[:-1])} AS x_before", f"{mix(_TRAIL[1:])} AS x")
+    return trail.selectExpr("node", "parts", f"{mix(_TRAIL[:-1])} AS x_before", f"{mix(_TRAIL[1:])} AS x")
 
 
 def _steadiest_weights(products: np.ndarray) -> np.ndarray:
