@@ -7,7 +7,7 @@ the stretches of time it touches, and shuffles only the keys it touches.
 import operator
 from collections.abc import Sequence
 from functools import reduce
-from itertools import pairwise
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,23 +16,24 @@ from aislewatch.functions.time import HOUR_MS, period_start
 from aislewatch.operators.sliding import in_blocks_around, span_length
 from aislewatch.sinks.keyed_table import Transform
 
-# A batch that touches more hours than this reads the whole table rather than listing them.
-MAX_LISTED_HOURS = 50_000
-
 # More ranges than this are joined across their shortest gaps, to keep the filter small.
 MAX_RANGES = 24
 
 
-def covering_ranges(hour_starts: Sequence[int]) -> list[tuple[int, int]]:
-    """At most ``MAX_RANGES`` half-open ranges of milliseconds that cover all of the hours."""
-    hours = sorted(hour_starts)
-    if not hours:
+def covering_ranges(batch: DataFrame, time: str) -> list[tuple[int, int]]:
+    """At most ``MAX_RANGES`` half-open ranges of milliseconds that cover the hours of all of a batch's times.
+
+    Spark reduces the batch to its distinct hours and finds the widest gaps between them; only those are collected.
+    """
+    hours, later = F.col("hours"), F.slice("hours", 2, F.size("hours"))
+    gaps = F.transform(later, lambda end, at: F.struct((end - hours[at] - HOUR_MS).alias("width"), end.alias("end")))
+    widest = F.slice(F.sort_array(F.filter(gaps, lambda gap: gap["width"] > 0), asc=False), 1, MAX_RANGES - 1)
+    listed = batch.agg(F.sort_array(F.collect_set(period_start(F.col(time), HOUR_MS))).alias("hours"))
+    first, last, skipped = listed.select(F.array_min(hours), F.array_max(hours), widest).first()
+    if first is None:
         return []
-    gaps = [(before + HOUR_MS, after) for before, after in pairwise(hours) if after > before + HOUR_MS]
-    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1])
-    starts = [hours[0], *[end for _, end in widest]]
-    ends = [*[start for start, _ in widest], hours[-1] + HOUR_MS]
-    return list(zip(starts, ends, strict=True))
+    edges = sorted(edge for width, end in skipped for edge in (end - width, end))
+    return list(batched([first, *edges, last + HOUR_MS], 2))
 
 
 def near_in_time(batch: DataFrame, time: str, margin_ms: int = 0, stored: Sequence[str] = ()) -> Column:
@@ -40,13 +41,10 @@ def near_in_time(batch: DataFrame, time: str, margin_ms: int = 0, stored: Sequen
 
     ``stored`` names the table's time column if it differs, or its start and end columns if rows have a duration.
     """
-    hours = batch.select(period_start(F.col(time), HOUR_MS)).distinct().take(MAX_LISTED_HOURS + 1)
-    if len(hours) > MAX_LISTED_HOURS:
-        return F.lit(True)
     stored = stored or [time]
     overlaps = [
         (F.col(stored[-1]) >= start - margin_ms) & (F.col(stored[0]) < end + margin_ms)
-        for start, end in covering_ranges([hour for (hour,) in hours])
+        for start, end in covering_ranges(batch, time)
     ]
     return reduce(operator.or_, overlaps, F.lit(False))
 

@@ -65,21 +65,24 @@ def test_only_folders_written_by_the_same_run_are_removed(spark, tmp_path):
     assert folders(tmp_path) == ["revisions_0-0", "revisions_0-3", "revisions_0-4"]
 
 
-def test_ranges_cover_every_hour_and_leave_out_the_widest_gaps():
+def test_ranges_cover_every_hour_and_leave_out_the_widest_gaps(spark):
+    def ranges_of(times):
+        return pruning.covering_ranges(spark.range(1).select(F.explode(F.lit(times)).alias("ms")), "ms")
+
     hours = [n * n * HOUR for n in range(60)]
-    ranges = pruning.covering_ranges(hours)
+    ranges = ranges_of(hours)
     assert len(ranges) == pruning.MAX_RANGES
     assert all(any(start <= hour and hour + HOUR <= end for start, end in ranges) for hour in hours)
     assert ranges[-1] == (hours[-1], hours[-1] + HOUR)
-    assert pruning.covering_ranges([HOUR, 0]) == [(0, 2 * HOUR)]
+    assert ranges_of([HOUR, 0]) == [(0, 2 * HOUR)]
 
 
-def test_time_pruning_keeps_the_margin_and_gives_up_on_a_scattered_batch(spark, monkeypatch):
+def test_time_pruning_keeps_the_margin_and_still_narrows_a_scattered_batch(spark):
     stored = spark.range(-3, 5).select((F.col("id") * HOUR).alias("ms"))
     batch = spark.range(2).select((F.col("id") * HOUR).alias("ms"))
     assert rows(stored.where(pruning.near_in_time(batch, "ms", HOUR))) == [(-HOUR,), (0,), (HOUR,), (2 * HOUR,)]
-    monkeypatch.setattr(pruning, "MAX_LISTED_HOURS", 1)
-    assert stored.where(pruning.near_in_time(batch, "ms")).count() == 8
+    scattered = spark.range(60_000).where("id != 1").select((F.col("id") * 2 * HOUR).alias("ms"))
+    assert rows(stored.where(pruning.near_in_time(scattered, "ms"))) == [(0,), (4 * HOUR,)]
 
 
 def test_the_ledger_carries_totals_forward_and_ignores_a_repeated_load(spark, tmp_path, frame):
