@@ -14,7 +14,7 @@ from aislewatch.settings import load_dashboard_settings
 from aislewatch.sources.event_log import LOG_FORMATS, EventLog
 from aislewatch.streaming.dashboard import start_dashboard
 
-_JOB_OPTIONS = ("out_dir", "interval", "load", "refreshes", "cutoff", "split")
+_JOB_OPTIONS = ("out_dir", "interval", "load", "refresh_ms", "cutoff", "rehearsals", "split")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -41,8 +41,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--out-dir", help="where the job keeps its topics, tables and checkpoint")
     run.add_argument("--interval", help='keep a live table running with this trigger, such as "30 seconds"')
     run.add_argument("--load", type=int, help="the number of this input among the loads of a stored table, from 1")
-    run.add_argument("--refreshes", type=int, help="in how many micro-batches the revision feed plays the log back")
+    run.add_argument("--refresh-ms", type=int, help="the arrival time between two revisions of a feed or changelog")
     run.add_argument("--cutoff", type=_moment, help="the end of the history that a prediction may use")
+    run.add_argument("--rehearsals", type=int, help="how many weeks of outcomes the propensity model is fitted on")
     run.add_argument("--split", type=_moment, help="the boundary between two periods that are compared")
 
     replay = commands.add_parser("replay", help="rebuild all five charts from a raw log in one batch run")

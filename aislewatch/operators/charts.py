@@ -3,7 +3,7 @@
 A consumer keeps the last message per topic and key.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -61,20 +61,32 @@ def key_bytes() -> Column:
     return F.when(F.col("topic").isin(*LIFETIME_TOPICS), F.col("key").cast("binary")).otherwise(window_start)
 
 
-def ranking_messages(top: DataFrame, charts: Mapping[str, Chart] = VIEW_CHARTS) -> DataFrame:
-    """One message per dimension and window start, from the rows of ``top_per_window``."""
+def ranking_messages(top: DataFrame, charts: Mapping[str, Chart] = VIEW_CHARTS, per: Sequence[str] = ()) -> DataFrame:
+    """One message per dimension, window start and value of the ``per`` columns, from the rows of ``top_per_window``."""
     header = F.coalesce(*[F.when(F.col("dim_name") == name, chart.header()) for name, chart in charts.items()])
     return (
-        top.withColumn("bars", F.collect_list(F.struct("dim_value", "views")).over(whole_ranking()))
+        top.withColumn("bars", F.collect_list(F.struct("dim_value", "views")).over(whole_ranking(per)))
         .where(F.col("rank") == 1)
         .select(
             header["topic"].alias("topic"),
             F.col("window_start_ms").cast("string").alias("key"),
+            *per,
             _document(header, F.col("bars.dim_value"), F.col("bars.views")).alias("value"),
         )
     )
 
 
+def revised_ranking_messages(windows: DataFrame, k: int, per: Sequence[str] = ()) -> DataFrame:
+    """The messages of the rankings in which a bar ``is_revised``. Counts only rise, so no other ranking changed."""
+    top = top_per_window(windows, k, per).withColumn("is_revised", F.max("is_revised").over(whole_ranking(per)))
+    return ranking_messages(top.where("is_revised"), per=per)
+
+
+def histogram_document(chart: Chart, data: Column) -> Column:
+    """The JSON text of a chart with fixed labels, given an array of its bars."""
+    return _document(chart.header(), F.lit(list(chart.labels)), data)
+
+
 def histogram_messages(histogram: DataFrame, chart: Chart, measure: str = "users", per_key: bool = False) -> DataFrame:
     """The message for a histogram with one row per ``slot``; none for an empty one. Missing slots show 0.
 
@@ -82,8 +94,7 @@ def histogram_messages(histogram: DataFrame, chart: Chart, measure: str = "users
     """
     key = label_of(F.col("slot"), chart.labels) if per_key else F.lit(WHOLE_CHART_KEY)
     data = F.transform(slot_array(F.col(measure), len(chart.labels)), lambda value: F.coalesce(value, F.lit(0)))
-    value = _document(chart.header(), F.lit(list(chart.labels)), data)
-    messages = histogram.groupBy(key.alias("key")).agg(value.alias("value"))
+    messages = histogram.groupBy(key.alias("key")).agg(histogram_document(chart, data).alias("value"))
     return messages.select(F.lit(chart.topic).alias("topic"), "key", "value")
 
 

@@ -3,6 +3,8 @@
 A message is a row with a ``payload``. Its other columns say where it came from and are passed through.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,6 +88,20 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).drop(*EVENT_COLUMNS)
 
 
+def narrowed(decoded: DataFrame, is_wanted: Column, columns: Collection[str]) -> DataFrame:
+    """The rejects and the wanted events, with null wherever a row does not need a column.
+
+    Rejects keep their origin, payload and reason, and events keep the named ``columns``.
+    """
+    is_reject, of_rejects = F.col("reason").isNotNull(), {*_origin_columns(decoded), "payload", "reason"}
+    needed = [
+        F.when(F.when(is_reject, name in of_rejects).otherwise(name in columns), F.col(name)).alias(name)
+        for name in decoded.columns
+        if name in of_rejects or name in columns
+    ]
+    return decoded.where(is_reject | is_wanted).select(needed)
+
+
 def observed(decoded: DataFrame) -> DataFrame:
     """Report the ``messages`` and ``rejects`` of each micro-batch in a query's progress, under ``decode``."""
     return decoded.observe("decode", F.count("*").alias("messages"), F.count("reason").alias("rejects"))

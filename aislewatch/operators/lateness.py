@@ -5,46 +5,33 @@ the clock passes its end, and a late view counts only in the windows that are st
 same instant are never late to each other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewatch.functions.time import HOUR_MS, MINUTE_MS, period_number, received_ms, utc_date
+from aislewatch.functions.time import MINUTE_MS, received_ms, utc_date
 from aislewatch.operators.feeds import DIMENSION_KEYS, DIMENSIONS, dimension_views
+from aislewatch.operators.ordered import with_running_maxima
 from aislewatch.operators.sliding import WINDOW_MS, as_spans, sweep
 
 
-def with_clock(views: DataFrame, keys: Sequence[str] = DIMENSION_KEYS) -> DataFrame:
-    """The ``views`` per key, arrival and event time, with the clock before (``seen_ms``) and after (``clock_ms``).
+def with_clock(
+    views: DataFrame,
+    keys: Sequence[str] = DIMENSION_KEYS,
+    clock_per: Sequence[str] = ("dim_name",),
+    arrival: str = "received_at",
+    other_clocks: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """The ``views`` per key, arrival and event time, with the clock after them as ``clock_ms``.
 
-    The clock is a running maximum over the whole log, taken in two levels whose sizes depend on the calendar and
-    not on the traffic: over the arrival instants within each hour, and over the hours. Copies of a view are
-    combined before they are joined with it, and adaptive execution splits an instant that is still crowded.
+    Within an arrival instant, views are put in order of event time. A plain running maximum then never makes them
+    late to each other, and the order can be cut into blocks anywhere, even inside a crowded instant. The input is
+    read once. ``other_clocks`` names further times to take a running maximum of.
     """
-    hour = period_number(received_ms(), HOUR_MS).alias("hour")
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_hours = Window.partitionBy("dim_name").orderBy("hour").rowsBetween(*earlier)
-    earlier_in_hour = Window.partitionBy("hour", "dim_name").orderBy("received_at").rowsBetween(*earlier)
-    hours = (
-        views.groupBy(hour, "dim_name")
-        .agg(F.max("event_ms").alias("newest_ms"))
-        .select("hour", "dim_name", F.max("newest_ms").over(earlier_hours).alias("before_hour_ms"))
-    )
-    instants = (
-        views.groupBy("received_at", "dim_name")
-        .agg(F.max("event_ms").alias("newest_ms"))
-        .select("*", hour)
-        .withColumn("in_hour_ms", F.max("newest_ms").over(earlier_in_hour))
-        .join(hours.hint("merge"), ["hour", "dim_name"])
-        .select("received_at", "dim_name", F.greatest("before_hour_ms", "in_hour_ms").alias("seen_ms"))
-    )
-    return (
-        views.groupBy(*keys, "received_at", "event_ms")
-        .agg(F.sum("views").alias("views"))
-        .join(instants.hint("merge"), ["received_at", "dim_name"])
-        .withColumn("clock_ms", F.greatest("event_ms", "seen_ms"))
-    )
+    copies = views.groupBy(*keys, arrival, "event_ms").agg(F.sum("views").alias("views"))
+    clocks = {"clock_ms": F.col("event_ms"), **(other_clocks or {})}
+    return with_running_maxima(copies, clock_per, [arrival, "event_ms"], clocks)
 
 
 def lag_ms() -> Column:
@@ -71,6 +58,14 @@ def live_count(views: str = "views", on_time: str = "on_time") -> Column:
     return F.when(F.col(f"{on_time}_in") + F.col(f"{views}_out") > 0, F.col(views)).otherwise(0)
 
 
+def revised_windows(spans: DataFrame, keys: Sequence[str], size_ms: int) -> DataFrame:
+    """The live windows of ``open_spans``, with ``is_revised`` where those marked ``is_new`` change the count."""
+    weights = ["views", "on_time"]
+    old = {f"old_{name}": F.when(F.col("is_new"), 0).otherwise(F.col(name)) for name in weights}
+    windows = sweep(spans.withColumns(old), keys, [*weights, *old], size_ms).where(live_count() > 0)
+    return windows.withColumn("is_revised", live_count() != live_count(*old))
+
+
 def sliding_counts_no_grace(
     events: DataFrame, dimensions: Sequence[str] = DIMENSIONS, size_ms: int = WINDOW_MS
 ) -> DataFrame:
@@ -104,17 +99,21 @@ def late_view_report(events: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
 def clock_jumps(events: DataFrame, min_lead_ms: int = MINUTE_MS, size_ms: int = WINDOW_MS) -> DataFrame:
     """Each time that a view set a dimension's clock at least ``min_lead_ms`` ahead of its own arrival.
 
-    Such a view comes from a sender whose clock is wrong, and it closes windows for everybody. ``late`` and
-    ``dropped`` count the views that arrived while the clock stood there and missed some or all of their windows.
+    Such a view comes from a sender whose clock is wrong, and it closes windows for everybody. The cost is measured
+    against a second clock that leaves those views out: ``late`` and ``dropped`` count the views that arrived while
+    the clock stood there and lost some, or all, of the windows that they would otherwise have been counted in.
     """
+    plausible_ms = F.when(F.col("event_ms") - received_ms() < min_lead_ms, F.col("event_ms"))
+    own_lag_ms = F.greatest("plausible_clock_ms", "event_ms") - F.col("event_ms")
+    has_lost = (own_lag_ms < lag_ms()) & (own_lag_ms <= size_ms)
     return (
-        with_clock(dimension_views(events), keys=["dim_name"])
+        with_clock(dimension_views(events), ["dim_name"], other_clocks={"plausible_clock_ms": plausible_ms})
         .groupBy("dim_name", "clock_ms")
         .agg(
             F.min(received_ms()).alias("received_ms"),
             (F.col("clock_ms") - F.min(received_ms())).alias("lead_ms"),
-            _views_with(lag_ms().between(1, size_ms)).alias("late"),
-            _views_with(lag_ms() > size_ms).alias("dropped"),
+            _views_with(has_lost & (lag_ms() <= size_ms)).alias("late"),
+            _views_with(has_lost & (lag_ms() > size_ms)).alias("dropped"),
         )
         .where(F.col("lead_ms") >= min_lead_ms)
     )
@@ -125,10 +124,10 @@ def live_replay_drift(events: DataFrame, dimension: str = "category_code", size_
 
     Both counts come out of one sweep, so the two sets of windows are never joined.
     """
-    views = dimension_views(events, [dimension])
+    views = with_clock(dimension_views(events, [dimension]))
     weights = ["views", "on_time", "replayed"]
     spans = (
-        open_spans(with_clock(views), size_ms)
+        open_spans(views, size_ms)
         .unionByName(as_spans(views, size_ms).withColumnRenamed("views", "replayed"), allowMissingColumns=True)
         .fillna(0, subset=weights)
     )

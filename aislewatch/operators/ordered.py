@@ -5,7 +5,7 @@ that holds a third of the rows. Here the rows are sorted across the cluster and
 is worked on alone and needs one summary row from the blocks before it. Group keys must not be null.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -59,19 +59,36 @@ def with_running_sums(
     rows: DataFrame, group_by: Sequence[str], order_by: Ordering, sums: Mapping[str, Column]
 ) -> DataFrame:
     """Add named sums over each row and those before it in its group. A sum is null until it has a value."""
-    blocks = _in_blocks(rows, group_by, order_by)
+    return _with_running(rows, group_by, order_by, sums, F.sum, lambda own, prior: F.coalesce(own + prior, own, prior))
+
+
+def with_running_maxima(
+    rows: DataFrame, group_by: Sequence[str], order_by: Ordering, maxima: Mapping[str, Column]
+) -> DataFrame:
+    """Add named maxima over each row and those before it in its group. One is null until it has a value."""
+    return _with_running(rows, group_by, order_by, maxima, F.max, F.greatest)
+
+
+def _with_running(
+    rows: DataFrame,
+    group_by: Sequence[str],
+    order_by: Ordering,
+    values: Mapping[str, Column],
+    aggregate: Callable[[Column | str], Column],
+    merge: Callable[[Column, Column], Column],
+) -> DataFrame:
+    blocks, earlier = _in_blocks(rows, group_by, order_by), _earlier_blocks(group_by)
     carried = (
         blocks.groupBy(*group_by, "_block")
-        .agg(*[F.sum(value).alias(name) for name, value in sums.items()])
-        .select(*group_by, "_block", *[F.sum(name).over(_earlier_blocks(group_by)).alias(f"_{name}") for name in sums])
-        .dropna(how="all", subset=[f"_{name}" for name in sums])
+        .agg(*[aggregate(value).alias(name) for name, value in values.items()])
+        .select(*group_by, "_block", *[aggregate(name).over(earlier).alias(f"_{name}") for name in values])
+        .dropna(how="all", subset=[f"_{name}" for name in values])
     )
     so_far = _within_block(group_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = [F.coalesce(F.col(name) + F.col(f"_{name}"), name, f"_{name}").alias(name) for name in sums]
     return (
-        blocks.withColumns({name: F.sum(value).over(so_far) for name, value in sums.items()})
+        blocks.withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
         .join(carried, [*group_by, "_block"], "left")
-        .select(*rows.columns, *totals)
+        .select(*rows.columns, *[merge(F.col(name), F.col(f"_{name}")).alias(name) for name in values])
     )
 
 

@@ -1,6 +1,6 @@
 """What the charts silently skip or count twice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewatch.functions.money import is_paid
@@ -30,3 +30,33 @@ def event_quality_report(events: DataFrame) -> DataFrame:
     )
     repeats = F.col("events") - F.coalesce("originals", F.lit(0))
     return faults.join(originals, "received_date", "left").select(*faults.columns, repeats.alias("repeats"))
+
+
+def schema_drift(messages: DataFrame) -> DataFrame:
+    """Per arrival date, how many JSON objects have each top-level field with each type, or lack an event field."""
+    parsed = messages.select(
+        utc_date(received_ms()).alias("received_date"),
+        F.explode(F.array(F.try_parse_json("payload").try_cast("map<string, variant>"))).alias("fields"),
+    )
+    absent = F.array_except(F.lit(list(EVENT_COLUMNS)), F.map_keys("fields"))
+    present = F.transform_values("fields", lambda _, value: _json_type(value))
+    typed = F.map_concat(present, F.map_from_arrays(absent, F.array_repeat(F.lit("missing"), F.size(absent))))
+    # Every object has exactly one entry for an event field, present or not.
+    objects = F.sum(F.when(F.col("field_name") == EVENT_COLUMNS[0], F.col("messages")))
+    first_date = F.min("received_date").over(Window.partitionBy("field_name", "json_type"))
+    return (
+        parsed.where(has("fields"))
+        .select("received_date", F.explode(typed).alias("field_name", "json_type"))
+        .groupBy("received_date", "field_name", "json_type")
+        .agg(F.count("*").alias("messages"))
+        .withColumn("share", F.col("messages") / objects.over(Window.partitionBy("received_date")))
+        .withColumn("in_schema", F.col("field_name").isin(*EVENT_COLUMNS))
+        .withColumn("is_new", F.col("received_date") == first_date)
+    )
+
+
+def _json_type(value: Column) -> Column:
+    names = {"VOID": "null", "STRI": "string", "BOOL": "boolean", "ARRA": "array", "OBJE": "object"}
+    by_prefix = F.create_map(*[F.lit(text) for pair in names.items() for text in pair])
+    prefix = F.coalesce(F.substring(F.schema_of_variant(value), 1, 4), F.lit("VOID"))
+    return F.coalesce(F.try_element_at(by_prefix, prefix), F.lit("number"))

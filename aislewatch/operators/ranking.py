@@ -24,12 +24,12 @@ def most_viewed_first() -> list[Column | str]:
     return [F.desc("views"), "dim_value"]
 
 
-def top_per_window(counts: DataFrame, k: int = TOP_K) -> DataFrame:
+def top_per_window(counts: DataFrame, k: int = TOP_K, per: Sequence[str] = ()) -> DataFrame:
     """The most viewed values among the windows of a dimension that start in the same millisecond."""
-    return top_k(counts, WINDOW_KEYS, most_viewed_first(), k)
+    return top_k(counts, [*WINDOW_KEYS, *per], most_viewed_first(), k)
 
 
-def whole_ranking() -> WindowSpec:
+def whole_ranking(per: Sequence[str] = ()) -> WindowSpec:
     """All rows of one ranking, in order. Using it after ``top_per_window`` costs no shuffle or sort."""
-    in_order = Window.partitionBy(*WINDOW_KEYS).orderBy(*most_viewed_first())
+    in_order = Window.partitionBy(*WINDOW_KEYS, *per).orderBy(*most_viewed_first())
     return in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

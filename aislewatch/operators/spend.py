@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aislewatch.functions.money import paid_amount
 from aislewatch.functions.tiers import DECILE_LABELS, DECILES, decile_of, decile_size, frequency_bucket, label_of
-from aislewatch.functions.time import event_ms, instant_ms
+from aislewatch.functions.time import event_ms, instant_ms, utc_date
 from aislewatch.operators.feeds import paid_purchase_events, purchase_events, view_events
 from aislewatch.operators.ordered import with_positions
 from aislewatch.operators.ranking import TOP_K, top_k
@@ -139,3 +139,24 @@ def decile_top_brands(events: DataFrame, k: int = TOP_K) -> DataFrame:
     )
     top = top_k(by_decile, ["decile"], [F.desc("views"), "brand"], k)
     return top.select("decile", "rank", "brand", "views", "viewers")
+
+
+def sales_rollup(events: DataFrame) -> DataFrame:
+    """Paid purchases, distinct buyers and revenue for every subset of date, category and brand.
+
+    ``grain`` names the subset, which tells a subtotal from the group of a null category or brand.
+    """
+    keys = ("event_date", "category_code", "brand")
+    grain = F.concat_ws("+", *[F.when(F.grouping(key) == 0, key) for key in keys])
+    return (
+        paid_purchase_events(events)
+        .withColumn("event_date", utc_date(event_ms()))
+        .cube(*keys)
+        .agg(
+            F.when(grain == "", "all").otherwise(grain).alias("grain"),
+            F.count("*").alias("purchases"),
+            F.count_distinct("user_id").alias("buyers"),
+            _spend().cast("double").alias("revenue"),
+        )
+        .select("grain", *keys, "purchases", "buyers", "revenue")
+    )

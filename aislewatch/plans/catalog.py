@@ -16,6 +16,7 @@ from aislewatch.plans import (
     live_tables,
     predictions,
     purchases,
+    revisions,
     spend,
     windows,
 )
@@ -26,6 +27,7 @@ _MODULES = (
     ingest,
     charts,
     live_charts,
+    revisions,
     windows,
     audience,
     purchases,

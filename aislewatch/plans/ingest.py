@@ -137,3 +137,23 @@ FROM (SELECT *, row_number() OVER (PARTITION BY event_time, event_type, category
                                    ORDER BY received_at) AS copy_number
       FROM shop_events)
 GROUP BY ALL"""
+
+
+def log_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the fields and value types that senders put in the log, which decoding ignores or fills in silently."""
+    return quality.schema_drift(log_messages(spark, data_dir))
+
+
+LOG_SCHEMA_DRIFT_SQL = f"""
+WITH {sql.DECODED},
+objects AS (SELECT {sql.date_of(sql.ms("received_at"))} AS received_date, doc,
+                   count(*) OVER (PARTITION BY {sql.date_of(sql.ms("received_at"))}) AS objects
+            FROM fields WHERE doc IS NOT NULL),
+entries AS (SELECT *, lower(json_type(doc, '/' || replace(replace(field_name, '~', '~0'), '/', '~1'))) AS kind
+            FROM (SELECT *, unnest(list_distinct(json_keys(doc) || {list(EVENT_COLUMNS)})) AS field_name FROM objects))
+SELECT received_date, field_name, json_type, count(*) AS messages, count(*) / any_value(objects) AS share,
+       field_name IN {EVENT_COLUMNS} AS in_schema,
+       received_date = min(received_date) OVER (PARTITION BY field_name, json_type) AS is_new
+FROM (SELECT *, CASE WHEN kind IN ('bigint', 'ubigint', 'double') THEN 'number' WHEN kind = 'varchar' THEN 'string'
+                     ELSE coalesce(kind, 'missing') END AS json_type FROM entries)
+GROUP BY received_date, field_name, json_type"""

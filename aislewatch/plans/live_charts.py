@@ -9,45 +9,34 @@ from aislewatch.operators import charts
 from aislewatch.plans import sql_parts as sql
 from aislewatch.sinks.topics import TopicFolders
 from aislewatch.sources.event_log import EventLog
-from aislewatch.sources.replay import ArrivalReplay
-from aislewatch.sources.tables import log_messages, stream_table, table_path
+from aislewatch.sources.tables import stream_table, table_path
 from aislewatch.streaming.count_charts import start_count_charts
 from aislewatch.streaming.dashboard import DashboardSettings, start_dashboard
 from aislewatch.streaming.runtime import StreamSettings
+from aislewatch.streaming.shard_charts import start_shard_charts
 from aislewatch.workspace import run_folder
 
 _MESSAGE = ("topic", "key", "value")
 
 
-def _catch_up(spark: SparkSession, log: EventLog, out_dir: str, topics: Sequence[str], **options) -> None:
+def _catch_up(spark: SparkSession, data_dir: str, out_dir: str | None, topics: Sequence[str], **options) -> DataFrame:
+    """Start or resume the dashboard on the log's files, and give the last message per topic and key."""
+    out_dir, log = out_dir or run_folder(spark, "live_charts"), EventLog(table_path(data_dir, "log_messages"))
     output, stream = TopicFolders(f"{out_dir}/topics"), StreamSettings(f"{out_dir}/checkpoint")
     settings = DashboardSettings(log, output, f"{out_dir}/quarantine", stream, topics, **options)
     start_dashboard(spark, settings).awaitTermination()
+    return output.latest(spark)
 
 
-def _run_in_any_order(
+def _last_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None, topics: Sequence[str], **options
 ) -> DataFrame:
-    """Stream the log's files as they are, which is enough for charts that arrival order does not affect."""
-    out_dir = out_dir or run_folder(spark, "live_charts")
-    _catch_up(spark, EventLog(table_path(data_dir, "log_messages")), out_dir, topics, **options)
-    return TopicFolders(f"{out_dir}/topics").latest(spark).select(*_MESSAGE)
-
-
-def _run_in_arrival_order(
-    spark: SparkSession, data_dir: str, out_dir: str | None, topics: Sequence[str], parts: int = 2
-) -> TopicFolders:
-    """Deliver the log in parts, oldest first. The dashboard stops after each part and resumes from its checkpoint."""
-    out_dir = out_dir or run_folder(spark, "live_charts")
-    replay = ArrivalReplay(log_messages(spark, data_dir), f"{out_dir}/inbox", parts)
-    replay.run(lambda log: _catch_up(spark, log, out_dir, topics))
-    return TopicFolders(f"{out_dir}/topics")
+    return _catch_up(spark, data_dir, out_dir, topics, **options).select(*_MESSAGE)
 
 
 def category_views_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The live top-ten category charts, in which a late view counts only for the windows that are still open."""
-    published = _run_in_arrival_order(spark, data_dir, out_dir, [charts.CATEGORY_VIEWS.topic])
-    return published.latest(spark).select(*_MESSAGE)
+    return _last_messages(spark, data_dir, out_dir, [charts.CATEGORY_VIEWS.topic])
 
 
 CATEGORY_VIEWS_STREAM_SQL = sql.live_view_chart("category_code")
@@ -55,8 +44,7 @@ CATEGORY_VIEWS_STREAM_SQL = sql.live_view_chart("category_code")
 
 def brand_views_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The live top-ten brand charts, in which a late view counts only for the windows that are still open."""
-    published = _run_in_arrival_order(spark, data_dir, out_dir, [charts.BRAND_VIEWS.topic])
-    return published.latest(spark).select(*_MESSAGE)
+    return _last_messages(spark, data_dir, out_dir, [charts.BRAND_VIEWS.topic])
 
 
 BRAND_VIEWS_STREAM_SQL = sql.live_view_chart("brand")
@@ -64,7 +52,7 @@ BRAND_VIEWS_STREAM_SQL = sql.live_view_chart("brand")
 
 def hourly_users_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The live chart of distinct users per hour of day."""
-    return _run_in_any_order(spark, data_dir, out_dir, [charts.HOURLY_USERS.topic])
+    return _last_messages(spark, data_dir, out_dir, [charts.HOURLY_USERS.topic])
 
 
 HOURLY_USERS_STREAM_SQL = sql.hourly_users_chart(sql.LOG_EVENTS)
@@ -72,7 +60,7 @@ HOURLY_USERS_STREAM_SQL = sql.hourly_users_chart(sql.LOG_EVENTS)
 
 def purchase_frequency_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The live chart of buyers per purchase-count bucket. A buyer who moves up leaves their old bucket."""
-    return _run_in_any_order(spark, data_dir, out_dir, [charts.PURCHASE_FREQUENCY.topic])
+    return _last_messages(spark, data_dir, out_dir, [charts.PURCHASE_FREQUENCY.topic])
 
 
 PURCHASE_FREQUENCY_STREAM_SQL = sql.purchase_frequency_chart(sql.LOG_EVENTS)
@@ -80,7 +68,7 @@ PURCHASE_FREQUENCY_STREAM_SQL = sql.purchase_frequency_chart(sql.LOG_EVENTS)
 
 def spend_decile_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The live chart of paying customers per spend decile. Nothing is published until somebody has paid."""
-    return _run_in_any_order(spark, data_dir, out_dir, [charts.SPEND_DECILES.topic])
+    return _last_messages(spark, data_dir, out_dir, [charts.SPEND_DECILES.topic])
 
 
 SPEND_DECILE_STREAM_SQL = sql.spend_decile_chart(sql.LOG_EVENTS)
@@ -89,7 +77,7 @@ SPEND_DECILE_STREAM_SQL = sql.spend_decile_chart(sql.LOG_EVENTS)
 def per_key_charts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Active users and purchase frequency live, as one message per bar, for consumers that go by key."""
     topics = [charts.HOURLY_USERS.topic, charts.PURCHASE_FREQUENCY.topic]
-    return _run_in_any_order(spark, data_dir, out_dir, topics, per_key=True)
+    return _last_messages(spark, data_dir, out_dir, topics, per_key=True)
 
 
 PER_KEY_CHARTS_STREAM_SQL = sql.union(
@@ -98,9 +86,8 @@ PER_KEY_CHARTS_STREAM_SQL = sql.union(
 
 
 def dashboard_app(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """All five live charts from one query, across a stop and restart: the last messages, with their wire keys."""
-    published = _run_in_arrival_order(spark, data_dir, out_dir, charts.TOPICS)
-    return published.latest(spark).select(*_MESSAGE, F.hex("key_bytes").alias("key_hex"))
+    """All five live charts from one query that resumes where it stopped: the last messages, with their wire keys."""
+    return _catch_up(spark, data_dir, out_dir, charts.TOPICS).select(*_MESSAGE, F.hex("key_bytes").alias("key_hex"))
 
 
 DASHBOARD_APP_SQL = f"""
@@ -108,22 +95,27 @@ SELECT *, if(key = 'all', hex(key), lpad(hex(try_cast(key AS BIGINT)), 16, '0'))
 FROM ({sql.union(CATEGORY_VIEWS_STREAM_SQL, BRAND_VIEWS_STREAM_SQL, sql.lifetime_charts(sql.LOG_EVENTS))})"""
 
 
-def chart_revision_feed(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, refreshes: int = 4
-) -> DataFrame:
-    """Every message that a dashboard receives while the log is played back in at least ``refreshes`` micro-batches.
+def shard_catchup_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both live view charts with a clock per shard, so that no shard's backlog is late to another shard."""
+    out_dir = out_dir or run_folder(spark, "shard_charts")
+    # A stored table does not promise that its files are in order of offset.
+    messages = EventLog(table_path(data_dir, "log_messages")).uncut().stream(spark)
+    output, stream = TopicFolders(f"{out_dir}/topics"), StreamSettings(f"{out_dir}/checkpoint")
+    start_shard_charts(messages, output, f"{out_dir}/quarantine", stream).awaitTermination()
+    return output.latest(spark).select(*_MESSAGE)
+
 
-    ``revision`` numbers the micro-batch. A chart appears in a revision only if it changed, and its greatest revision
-    is its final form.
-    """
-    published = _run_in_arrival_order(spark, data_dir, out_dir, charts.TOPICS, refreshes)
-    return published.history(spark).select("topic", "key", "revision", "value")
+SHARD_CATCHUP_STREAM_SQL = f"""
+WITH {sql.DECODED}, {sql.timed("(FROM decoded WHERE reason IS NULL)")}, {sql.VIEWS},
+clocked AS (SELECT *, max(t) OVER (PARTITION BY dim_name, shard ORDER BY log_offset) AS clock FROM views),
+{sql.OPENED_WINDOWS}
+{sql.ranking_charts("live_windows")}"""
 
 
 def backfill_then_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The three lifetime charts, started from the stored events and carried on from the log."""
     history = table_path(data_dir, "shop_events")
-    return _run_in_any_order(spark, data_dir, out_dir, charts.LIFETIME_TOPICS, history=history)
+    return _last_messages(spark, data_dir, out_dir, charts.LIFETIME_TOPICS, history=history)
 
 
 BACKFILL_THEN_STREAM_SQL = sql.lifetime_charts(f"(FROM shop_events UNION ALL BY NAME FROM {sql.LOG_EVENTS})")

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aislewatch.plans import sql_parts as sql
 from aislewatch.sources.tables import stream_table
-from aislewatch.streaming.activity import HeavyViewerAlerts, PurchaseViewMatches
+from aislewatch.streaming.activity import AbandonedCarts, HeavyViewerAlerts, PurchaseViewMatches
 from aislewatch.streaming.audience import ActiveUserTimeline, ApproxHourlyUsers
 from aislewatch.streaming.buyer_totals import BuyerTotalsMirror, LiveBuyerTotals
 from aislewatch.streaming.leaderboard import HoppingLeaderboard
@@ -150,3 +150,20 @@ SELECT user_id, min(t) AS start_ms, max(t) AS end_ms, count(*) AS events,
        count(*) FILTER (event_type = 'view') AS views, count(*) FILTER (event_type = 'purchase') AS purchases
 FROM (SELECT *, count(*) FILTER (pause > 1800000) OVER (PARTITION BY user_id ORDER BY t) AS visit FROM paused)
 GROUP BY user_id, visit"""
+
+
+def abandoned_carts_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """The carts that were neither bought nor emptied within an hour. A late event that settles one withdraws it."""
+    return _maintain(spark, data_dir, out_dir, interval, AbandonedCarts)
+
+
+ABANDONED_CARTS_STREAM_SQL = f"""
+WITH {sql.TIMED}
+SELECT user_id, brand, t AS cart_ms, count(*) AS additions FROM timed cart
+WHERE event_type = 'cart' AND user_id IS NOT NULL AND brand IS NOT NULL
+  AND t + 3600000 < (SELECT max({sql.ms("received_at")}) FROM shop_events)
+  AND NOT EXISTS (FROM timed later WHERE later.user_id = cart.user_id AND later.brand = cart.brand
+                  AND later.event_type IN ('purchase', 'uncart') AND later.t BETWEEN cart.t AND cart.t + 3600000)
+GROUP BY ALL"""

@@ -9,7 +9,9 @@ from aislewatch.functions.tiers import DECILE_LABELS, label_of
 from aislewatch.functions.time import instant_ms
 from aislewatch.operators import spend
 from aislewatch.plans import sql_parts as sql
+from aislewatch.sinks.reports import replace_report
 from aislewatch.sources.tables import shop_events
+from aislewatch.workspace import run_folder
 
 PERIOD_SPLIT = datetime(2024, 3, 11, tzinfo=UTC)
 
@@ -98,3 +100,20 @@ SELECT decile, row_number() OVER (PARTITION BY decile ORDER BY count(*) DESC, br
        count(*) AS views, count(DISTINCT user_id) AS viewers
 FROM timed JOIN spenders USING (user_id) WHERE event_type = 'view' AND brand IS NOT NULL
 GROUP BY decile, brand QUALIFY rank <= 10"""
+
+
+def sales_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored sales report by date, category and brand, with every subtotal. A rerun replaces it."""
+    table = f"{out_dir or run_folder(spark, 'sales_rollup')}/report"
+    return replace_report(spend.sales_rollup(shop_events(spark, data_dir)), table, partition_by=["grain"])
+
+
+SALES_ROLLUP_SQL = f"""
+WITH {sql.TIMED}
+SELECT ['event_date+category_code+brand', 'event_date+category_code', 'event_date+brand', 'event_date',
+        'category_code+brand', 'category_code', 'brand', 'all']
+       [grouping(event_date, category_code, brand) + 1] AS grain,
+       event_date, category_code, brand, count(*) AS purchases, count(DISTINCT user_id) AS buyers,
+       sum({sql.AMOUNT})::DOUBLE AS revenue
+FROM timed WHERE {sql.IS_PAID} AND user_id IS NOT NULL
+GROUP BY CUBE (event_date, category_code, brand) HAVING count(*) > 0"""

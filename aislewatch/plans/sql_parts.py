@@ -100,8 +100,7 @@ CLOCKED = """clocked AS (
                                        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS clock
     FROM views)"""
 
-LIVE_WINDOWS = f"""{CLOCKED},
-live_windows AS (
+OPENED_WINDOWS = """live_windows AS (
     SELECT dim_name, dim_value, end_ms - 3600000 AS window_start_ms, count(*) AS views
     FROM (SELECT dim_name, dim_value, t AS end_ms FROM clocked WHERE t = clock
           UNION SELECT dim_name, dim_value, t + 3600001 FROM clocked WHERE t + 3600000 >= clock)
@@ -109,6 +108,8 @@ live_windows AS (
     WHERE t BETWEEN end_ms - 3600000 AND end_ms AND clock <= end_ms
     GROUP BY ALL)"""
 
+LIVE_WINDOWS = f"{CLOCKED}, {OPENED_WINDOWS}"
+
 BUYERS = f"""buyers AS (
     SELECT user_id, count(*) AS purchases, {bucket_of("count(*)")} AS bucket, sum({AMOUNT}) AS spend
     FROM timed WHERE event_type = 'purchase' AND user_id IS NOT NULL GROUP BY user_id)"""

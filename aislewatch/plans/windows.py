@@ -64,11 +64,17 @@ def clock_jump_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLOCK_JUMP_REPORT_SQL = f"""
-WITH {sql.TIMED}, {sql.VIEWS}, {sql.CLOCKED}
+WITH {sql.TIMED}, {sql.VIEWS}, {sql.CLOCKED},
+compared AS (
+    SELECT *, greatest(t + 3600001 - clock, 0) AS windows_joined,
+           greatest(t + 3600001 - greatest(t, max(t) FILTER (t < {sql.ms("received_at")} + 60000) OVER (
+               PARTITION BY dim_name ORDER BY epoch_us(received_at)
+               RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)), 0) - windows_joined AS windows_lost
+    FROM clocked)
 SELECT dim_name, clock AS clock_ms, min({sql.ms("received_at")}) FILTER (t = clock) AS received_ms,
-       clock - received_ms AS lead_ms, count(*) FILTER (clock - t BETWEEN 1 AND 3600000) AS late,
-       count(*) FILTER (clock - t > 3600000) AS dropped
-FROM clocked GROUP BY dim_name, clock HAVING lead_ms >= 60000"""
+       clock - received_ms AS lead_ms, count(*) FILTER (windows_lost > 0 AND windows_joined > 0) AS late,
+       count(*) FILTER (windows_lost > 0 AND windows_joined = 0) AS dropped
+FROM compared GROUP BY dim_name, clock HAVING lead_ms >= 60000"""
 
 
 def live_replay_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The raw event log, wherever it is kept. Every format gives ``received_at``, ``payload`` and its origin."""
 
+import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,17 @@ from aislewatch import storage
 from aislewatch.schemas import TABLES
 from aislewatch.sources.tables import stream_files
 
+logger = logging.getLogger(__name__)
+
 # The topic that senders write their events to.
 LOG_TOPIC = "log-data"
 
 LOG_FORMATS = ("kafka", "parquet", "jsonl")
 
+_BATCH_LIMITS = ("maxfilespertrigger", "maxbytespertrigger", "maxoffsetspertrigger")
+_ALL_FILES = {"maxFilesPerTrigger": str(2**31 - 1)}
+_KAFKA_TASK_SIZE = {"maxRecordsPerPartition": "2000000"}
+
 
 @dataclass(frozen=True)
 class EventLog:
@@ -48,6 +55,18 @@ class EventLog:
             return _from_lines(stream_files(spark, self.location, "text", "value string", self.options))
         return stream_files(spark, self.location, "parquet", TABLES["log_messages"], self.options)
 
+    def uncut(self) -> "EventLog":
+        """The same log, of which each micro-batch takes all that has arrived.
+
+        Spark cuts a backlog by file or by offsets per shard, which hands over one shard's future before another's
+        past. A job that depends on arrival order has to take the backlog whole and order it itself.
+        """
+        if limits := [name for name in self.options if name.lower() in _BATCH_LIMITS]:
+            logger.warning("Not applying %s, which would hand messages over out of order", ", ".join(limits))
+        options = {name: value for name, value in self.options.items() if name not in limits}
+        whole = _KAFKA_TASK_SIZE if self.format == "kafka" else _ALL_FILES
+        return replace(self, options={**whole, **options})
+
     def kafka_options(self, spark: SparkSession) -> dict[str, str]:
         """Reader options. ``minPartitions`` splits a shard that is larger than the rest over several tasks."""
         return {

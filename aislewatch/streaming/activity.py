@@ -6,10 +6,11 @@ of time around its own ticks, for its own keys.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aislewatch.functions.time import event_ms, received_ms
 from aislewatch.operators.activity import (
     HEAVY_VIEWS,
     SHOPPER_KEYS,
@@ -19,12 +20,15 @@ from aislewatch.operators.activity import (
     shopper_ticks,
     user_view_ticks,
 )
+from aislewatch.operators.feeds import has
 from aislewatch.operators.sliding import WINDOW_MS, in_blocks_around
 from aislewatch.sinks.keyed_table import KeyedTable, newest_wins
 from aislewatch.streaming.pruning import window_context
 from aislewatch.streaming.runtime import StreamSettings, start_stream
 from aislewatch.workspace import cached
 
+_CART_KEYS = (*SHOPPER_KEYS, "cart_ms")
+
 
 def _tick_table(spark: SparkSession, path: str, keys: Sequence[str], weights: Sequence[str]) -> KeyedTable:
     def add_up(ticks: DataFrame) -> DataFrame:
@@ -84,10 +88,67 @@ class PurchaseViewMatches:
 
     def _add(self, events: DataFrame, batch_id: int) -> None:
         with cached(shopper_ticks(events)) as new:
-            self._ticks.upsert(new, batch_id)
-            old = self._ticks.read(batch_id - 1, window_context(new, SHOPPER_KEYS, self._size_ms))
-            matches = purchase_view_matches(old.unionByName(new), self._size_ms)
-            if batch_id > 0:
-                # The block before a tick's own is read as context only; its purchases lack their own context.
-                matches = in_blocks_around(matches, "purchase_ms", new, SHOPPER_KEYS, (0, 1), self._size_ms)
-            self._matches.upsert(matches, batch_id)
+            self._matches.upsert(_revised_matches(self._ticks, new, batch_id, self._size_ms), batch_id)
+
+
+class AbandonedCarts:
+    """The carts that no purchase or removal of the same brand followed within a window, once that has passed.
+
+    Time is the latest arrival of any event, so a cart is abandoned even if its user falls silent. A late event that
+    settles it withdraws it again. With time reversed, the events after a cart are found like views before a purchase.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, size_ms: int = WINDOW_MS):
+        schema = "user_id string, brand string, cart_ms bigint, additions bigint, status string"
+        self._carts = KeyedTable(spark, f"{path}/carts", schema, newest_wins(*_CART_KEYS), sort_by=["cart_ms"])
+        self._ticks = _tick_table(spark, f"{path}/reversed_ticks", SHOPPER_KEYS, ["views", "purchases"])
+        self._time = KeyedTable(spark, f"{path}/time", "now_ms bigint")
+        self._size_ms = size_ms
+
+    def start(self, events: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        """Keep the table current from a stream of events."""
+        return start_stream(events, self._add, settings)
+
+    def read(self) -> DataFrame:
+        """The carts that are abandoned as things stand."""
+        return self._carts.read().where(F.col("status") == "abandoned").drop("status")
+
+    def _add(self, events: DataFrame, batch_id: int) -> None:
+        arrivals = events.select(received_ms().alias("now_ms")).unionByName(self._time.read(batch_id - 1))
+        self._time.replace(arrivals.agg(F.max("now_ms").alias("now_ms")), batch_id)
+        was_due, is_due = self._is_due(batch_id - 1), self._is_due(batch_id)
+        with cached(_reversed_cart_ticks(events)) as new:
+            revised = _revised_matches(self._ticks, new, batch_id, self._size_ms).select(
+                *SHOPPER_KEYS,
+                (-F.col("purchase_ms")).alias("cart_ms"),
+                F.col("purchases").alias("additions"),
+                F.when(F.col("prior_views") > 0, "settled").otherwise("open").alias("status"),
+            )
+            ripe = self._carts.read(batch_id - 1, lambda carts: carts.where(is_due & ~was_due))
+            carts = revised.unionByName(ripe.join(revised, list(_CART_KEYS), "left_anti"))
+            status = F.when((F.col("status") == "open") & is_due, "abandoned").otherwise(F.col("status"))
+            self._carts.upsert(carts.withColumn("status", status), batch_id)
+
+    def _is_due(self, batch_id: int) -> Column:
+        """Whether a cart's window had passed after a batch."""
+        now = self._time.read(batch_id).dropna().first()
+        return F.lit(False) if now is None else F.col("cart_ms") < now.now_ms - self._size_ms
+
+
+def _reversed_cart_ticks(events: DataFrame) -> DataFrame:
+    """Ticks at negated times, in which additions to a cart stand as purchases and what settles one as views."""
+    is_cart, settles = F.col("event_type") == "cart", F.col("event_type").isin("purchase", "uncart")
+    return (
+        events.where(has(*SHOPPER_KEYS) & (is_cart | settles))
+        .groupBy(*SHOPPER_KEYS, (-event_ms()).alias("event_ms"))
+        .agg(F.count_if(settles).alias("views"), F.count_if(is_cart).alias("purchases"))
+    )
+
+
+def _revised_matches(ticks: KeyedTable, new: DataFrame, batch_id: int, size_ms: int) -> DataFrame:
+    """Store a batch's ticks, and match again all purchases that they can affect."""
+    ticks.upsert(new, batch_id)
+    old = ticks.read(batch_id - 1, window_context(new, SHOPPER_KEYS, size_ms))
+    matches = purchase_view_matches(old.unionByName(new), size_ms)
+    # The block before a tick's own is read as context only; its purchases lack their own context.
+    return in_blocks_around(matches, "purchase_ms", new, SHOPPER_KEYS, (0, 1), size_ms) if batch_id > 0 else matches

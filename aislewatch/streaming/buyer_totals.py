@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aislewatch.functions.tiers import frequency_bucket
 from aislewatch.operators.changelog import latest_per_key
-from aislewatch.operators.decode import accepted, decode, observed, rejected
+from aislewatch.operators.decode import accepted, decode, narrowed, observed, rejected
+from aislewatch.operators.feeds import is_purchase
 from aislewatch.operators.spend import buyer_totals
 from aislewatch.sinks.keyed_table import KeyedTable, newest_wins
 from aislewatch.sinks.quarantine import quarantine
@@ -29,8 +30,8 @@ class LiveBuyerTotals:
 
     def start(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
         """Keep the table current from a stream of log messages."""
-        decoded = shared(decode(messages))
-        branches = {"totals": buyer_totals(accepted(decoded)), "rejects": rejected(observed(decoded))}
+        decoded = shared(narrowed(observed(decode(messages)), is_purchase(), ["event_type", "user_id", "price"]))
+        branches = {"totals": buyer_totals(accepted(decoded)), "rejects": rejected(decoded)}
         return start_branches(branches, self._store, settings)
 
     def read(self) -> DataFrame:

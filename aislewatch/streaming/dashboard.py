@@ -1,26 +1,41 @@
 """The live dashboard: one streaming query from the raw log to any of the five chart topics."""
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aislewatch import storage
-from aislewatch.operators.charts import LIFETIME_TOPICS, TOPICS, VIEW_CHARTS
-from aislewatch.operators.decode import accepted, decode, observed
+from aislewatch.operators import charts
+from aislewatch.operators.charts import LIFETIME_TOPICS, TOPICS, VIEW_CHARTS, VIEW_TOPICS
+from aislewatch.operators.decode import accepted, decode, narrowed, observed
+from aislewatch.operators.feeds import has, is_view
 from aislewatch.operators.ranking import TOP_K
 from aislewatch.operators.sliding import WINDOW_MS
+from aislewatch.operators.tallies import TALLY_SCHEMA, sum_tallies, tally_marks, tally_of
 from aislewatch.schemas import EVENT
 from aislewatch.sinks.quarantine import quarantine
 from aislewatch.sinks.topics import Publisher
 from aislewatch.sources.event_log import EventLog
-from aislewatch.streaming.lifetime_charts import TALLY_SCHEMA, LiveLifetimeCharts, sum_tallies, tally_marks
+from aislewatch.streaming.lifetime_charts import LiveLifetimeCharts, moving_tallies
 from aislewatch.streaming.runtime import StreamSettings, shared, start_branches
 from aislewatch.streaming.view_charts import LiveViewCharts
 from aislewatch.workspace import side_by_side
 
+_FREQUENCY = charts.PURCHASE_FREQUENCY.topic
+
+# The columns of an event that each topic reads.
+_COLUMNS = {
+    **{chart.topic: ("event_type", name, "event_time", "received_at") for name, chart in VIEW_CHARTS.items()},
+    charts.HOURLY_USERS.topic: ("user_id", "event_time"),
+    _FREQUENCY: ("user_id", "event_type"),
+    charts.SPEND_DECILES.topic: ("user_id", "event_type", "price"),
+}
+
 
 @dataclass(frozen=True)
 class DashboardSettings:
@@ -28,7 +43,7 @@ class DashboardSettings:
 
     ``history`` is a Parquet table of earlier events from which the three lifetime charts start. ``per_key`` serves
     consumers that expect active users and purchase frequency as one message per bar. These two, ``topics``,
-    ``window_ms`` and ``top_k`` shape the state, so changing one takes a new checkpoint.
+    ``window_ms`` and ``top_k`` shape the state, so a checkpoint refuses to resume with other values.
     """
 
     log: EventLog
@@ -60,6 +75,8 @@ class DashboardSettings:
 def start_dashboard(spark: SparkSession, settings: DashboardSettings) -> StreamingQuery:
     """Start the charts, or resume them from the checkpoint. A chart is published whenever a batch changes it."""
     dimensions, lifetime_topics, state_path = settings.dimensions, settings.lifetime_topics, settings.stream.state_path
+    shape = {name: getattr(settings, name) for name in ("window_ms", "top_k", "per_key", "history")}
+    settings.stream.pin(spark, topics=sorted(set(settings.topics)), **shape)
     views = LiveViewCharts(spark, state_path("views"), dimensions, settings.window_ms, settings.top_k)
     lifetime = LiveLifetimeCharts(spark, state_path("bars"), lifetime_topics, settings.per_key)
 
@@ -68,7 +85,8 @@ def start_dashboard(spark: SparkSession, settings: DashboardSettings) -> Streami
         if dimensions:
             steps.append(lambda: views.revise(accepted(parts["decoded"]), batch_id))
         if lifetime_topics:
-            steps.append(lambda: lifetime.revise(_marks(parts, lifetime_topics), parts["tallies"], batch_id))
+            purchases = _marks(parts, [_FREQUENCY]) if _FREQUENCY in lifetime_topics else None
+            steps.append(lambda: lifetime.revise(parts["tallies"], purchases, batch_id))
         _, *messages = side_by_side(spark, steps)
         settings.output.publish(reduce(DataFrame.unionByName, messages), batch_id)
 
@@ -76,15 +94,27 @@ def start_dashboard(spark: SparkSession, settings: DashboardSettings) -> Streami
 
 
 def _branches(spark: SparkSession, settings: DashboardSettings) -> dict[str, DataFrame]:
-    """The decoded log and, for the lifetime charts, the opening tallies and the tallies that a batch changes."""
-    decoded = decode(settings.log.stream(spark), settings.on_error)
+    """The rejects and the events that a batch's handler needs, the opening tallies, and the tallies that move bars.
+
+    The view charts depend on arrival order, so with them a micro-batch takes the whole backlog.
+    """
+    log = settings.log.uncut() if settings.dimensions else settings.log
+    decoded = _for_topics(observed(decode(log.stream(spark), settings.on_error)), settings.topics)
     if not settings.lifetime_topics:
-        return {"decoded": observed(decoded)}
+        return {"decoded": decoded}
     inputs = {"decoded": shared(decoded)}
     if settings.history:
         inputs["opening"] = _opening_tallies(spark, settings)
-    tallies = sum_tallies(_marks(inputs, settings.lifetime_topics))
-    return {**inputs, "decoded": observed(inputs["decoded"]), "tallies": tallies}
+    handled = _for_topics(inputs["decoded"], [name for name in (*VIEW_TOPICS, _FREQUENCY) if name in settings.topics])
+    return {**inputs, "decoded": handled, "tallies": moving_tallies(_marks(inputs, settings.lifetime_topics))}
+
+
+def _for_topics(decoded: DataFrame, topics: Sequence[str]) -> DataFrame:
+    """The rejects, and only the events and columns that these topics read."""
+    wanted = [is_view() & has(name) for name, chart in VIEW_CHARTS.items() if chart.topic in topics]
+    wanted += [has("user_id") & tally_of(topic).isNotNull() for topic in LIFETIME_TOPICS if topic in topics]
+    columns = {name for topic in topics for name in _COLUMNS[topic]}
+    return narrowed(decoded, reduce(operator.or_, wanted, F.lit(False)), columns)
 
 
 def _marks(inputs: Mapping[str, DataFrame], topics: Sequence[str]) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aislewatch import storage
 from aislewatch.functions.time import event_ms, utc_date
-from aislewatch.operators.decode import accepted, decode, observed, rejected
+from aislewatch.operators.decode import accepted, decode, narrowed, observed
 from aislewatch.schemas import EVENT, EVENT_COLUMNS, TABLES
 from aislewatch.sinks.quarantine import batch_folder, quarantine
-from aislewatch.streaming.runtime import StreamSettings, first_sightings, shared, start_branches
+from aislewatch.streaming.runtime import StreamSettings, first_sightings, start_branches
 
 
 def start_landing(
@@ -39,16 +39,19 @@ def landed_events(spark: SparkSession, event_table: str) -> DataFrame:
 def start_resend_removal(
     messages: DataFrame, event_table: str, quarantine_table: str, settings: StreamSettings
 ) -> StreamingQuery:
-    """Store each distinct event once. Events have no id and a resend may take any time, so none is forgotten."""
-    decoded = shared(decode(messages))
+    """Store each distinct event once. Events have no id and a resend may take any time, so none is forgotten.
+
+    Rejects differ by their place in the log, so they pass through the same single shuffle as the events.
+    """
     unsigned_zero = F.when(F.col("price") == 0, 0.0).otherwise(F.col("price"))
-    first_copies = first_sightings(accepted(decoded).withColumn("price", unsigned_zero), EVENT_COLUMNS)
+    decoded = narrowed(observed(decode(messages)), F.lit(True), EVENT_COLUMNS).withColumn("price", unsigned_zero)
 
     def append(parts: Mapping[str, DataFrame], batch_id: int) -> None:
-        quarantine(parts["rejects"], quarantine_table, batch_id)
-        parts["events"].write.parquet(batch_folder(event_table, batch_id), mode="overwrite")
+        quarantine(parts["first"], quarantine_table, batch_id)
+        events = accepted(parts["first"]).select(*EVENT_COLUMNS)
+        events.write.parquet(batch_folder(event_table, batch_id), mode="overwrite")
 
-    return start_branches({"events": first_copies, "rejects": rejected(observed(decoded))}, append, settings)
+    return start_branches({"first": first_sightings(decoded, decoded.columns)}, append, settings)
 
 
 def distinct_events(spark: SparkSession, event_table: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """The three charts that cover all time, kept current: active users, purchase frequency and spend deciles.
 
-Each is a histogram of users, and where a user stands in it follows from a *tally*: their events in an hour of day,
-their purchases, or their paid purchases. Spark's state store keeps the tallies. A batch moves only the users whose
-tally it changed, so its cost does not depend on how many users there are.
+Spark's state store keeps the users' tallies. A batch moves only the users whose tally it changed, so its cost does
+not depend on how many users there are.
 """
 
 from collections.abc import Sequence
@@ -11,33 +10,22 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aislewatch.functions.money import is_paid
 from aislewatch.functions.tiers import frequency_slot, landing_moves, slot_moves
-from aislewatch.functions.time import event_ms, hour_of_day
 from aislewatch.operators.charts import HOURLY_USERS, PURCHASE_FREQUENCY, SPEND_DECILES, Chart, histogram_messages
-from aislewatch.operators.feeds import has, is_purchase, user_events
 from aislewatch.operators.spend import spread_over_deciles
+from aislewatch.operators.tallies import sum_tallies
 from aislewatch.sinks.keyed_table import KeyedTable
+from aislewatch.streaming.runtime import is_first_sighting
 
-TALLY_KEYS = ("topic", "tally", "user_id")
-TALLY_SCHEMA = "topic string, tally int, user_id string, events bigint"
 
+def _is_frequency() -> Column:
+    return F.col("topic") == PURCHASE_FREQUENCY.topic
 
-def tally_marks(events: DataFrame, topics: Sequence[str]) -> DataFrame:
-    """One row per event and tally that it adds to. Active users have 24 tallies each, and the other charts one."""
-    tallies = {
-        HOURLY_USERS.topic: hour_of_day(event_ms()),
-        PURCHASE_FREQUENCY.topic: F.when(is_purchase(), 0),
-        SPEND_DECILES.topic: F.when(is_purchase() & is_paid(F.col("price")), 0),
-    }
-    pairs = [column for topic in topics for column in (F.lit(topic), tallies[topic])]
-    marks = F.stack(F.lit(len(topics)), *pairs).alias("topic", "tally")
-    return user_events(events).select(marks, "user_id", F.lit(1).cast("long").alias("events")).where(has("tally"))
 
-
-def sum_tallies(marks: DataFrame) -> DataFrame:
-    """Add marks up. On a stream in ``update`` mode this gives the lifetime value of each tally that changed."""
-    return marks.groupBy(*TALLY_KEYS).agg(F.sum("events").alias("events"))
+def moving_tallies(marks: DataFrame) -> DataFrame:
+    """From a stream of marks, each batch's tallies that can move a bar: all purchase counts, and others when new."""
+    tallies = sum_tallies(marks.withColumn("_now", F.current_timestamp()), is_first_sighting("_now").alias("_is_new"))
+    return tallies.where(F.col("_is_new") | _is_frequency()).drop("_is_new")
 
 
 class LiveLifetimeCharts:
@@ -52,14 +40,11 @@ class LiveLifetimeCharts:
         self._charts = [chart for chart in (HOURLY_USERS, PURCHASE_FREQUENCY, SPEND_DECILES) if chart.topic in topics]
         self._per_key = per_key
 
-    def revise(self, marks: DataFrame, tallies: DataFrame, batch_id: int) -> DataFrame:
-        """Take in a batch's own marks and the lifetime tallies after it. Their difference is the tallies before."""
-        moves = (
-            tallies.unionByName(marks.withColumnRenamed("events", "added"), allowMissingColumns=True)
-            .groupBy(*TALLY_KEYS)
-            .agg((F.sum("events") - F.sum("added")).alias("before"), F.sum("events").alias("after"))
-            .select("topic", F.inline(self._moves(F.col("before"), F.col("after"))))
-        )
+    def revise(self, tallies: DataFrame, purchases: DataFrame | None, batch_id: int) -> DataFrame:
+        """Take in a batch's ``moving_tallies`` and, for purchase frequency, the batch's own marks of that topic."""
+        moves = tallies.where(~_is_frequency()).select("topic", F.col("tally").alias("slot"), F.lit(1).alias("delta"))
+        if purchases is not None:
+            moves = moves.unionByName(self._buyer_moves(tallies, purchases))
         bars = (
             moves.unionByName(self._bars.read(batch_id - 1), allowMissingColumns=True)
             .groupBy("topic", "slot")
@@ -70,14 +55,13 @@ class LiveLifetimeCharts:
         bars = self._bars.read(batch_id).coalesce(1)
         return reduce(DataFrame.unionByName, [self._messages(bars, chart) for chart in self._charts])
 
-    def _moves(self, before: Column, after: Column) -> Column:
-        """A buyer moves between frequency buckets. In the other charts a user enters once and stays."""
-        if self._per_key:
-            frequency = landing_moves(before, after)
-        else:
-            frequency = slot_moves(frequency_slot(before), frequency_slot(after))
-        entry = slot_moves(F.when(before > 0, F.col("tally")), F.col("tally"))
-        return F.when(F.col("topic") == PURCHASE_FREQUENCY.topic, frequency).otherwise(entry)
+    def _buyer_moves(self, tallies: DataFrame, marks: DataFrame) -> DataFrame:
+        """A buyer's count before the batch is their tally less the batch's marks."""
+        old, new = F.sum("events") - F.sum("added"), F.sum("events")
+        moves = landing_moves(old, new) if self._per_key else slot_moves(frequency_slot(old), frequency_slot(new))
+        both = tallies.unionByName(marks.withColumnRenamed("events", "added"), allowMissingColumns=True)
+        buyers = both.where(_is_frequency()).groupBy("topic", "user_id").agg(moves.alias("moves"))
+        return buyers.select("topic", F.inline("moves"))
 
     def _messages(self, bars: DataFrame, chart: Chart) -> DataFrame:
         own = bars.where(F.col("topic") == chart.topic)

@@ -9,10 +9,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aislewatch import storage
 from aislewatch.workspace import ADAPTIVE_SETTING, SHUFFLE_PARTITIONS_SETTING, cached, session_options, shuffle_width
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -41,6 +42,14 @@ class StreamSettings:
         """A place for one of the job's own state tables."""
         return f"{self.checkpoint}/tables/{name}"
 
+    def pin(self, spark: SparkSession, **shape: object) -> None:
+        """Record the values that shape a job's state beside a new checkpoint, and refuse to resume with others."""
+        path = f"{self.checkpoint}/shape.json"
+        if not storage.exists(spark, path) or not storage.list_names(spark, f"{self.checkpoint}/query/offsets"):
+            storage.write_json(spark, path, shape)
+        elif changed := {name: old for name, old in storage.read_json(spark, path).items() if shape.get(name) != old}:
+            raise ValueError(f"{self.checkpoint} was started with {changed}. Other values take a new checkpoint.")
+
 
 def start_stream(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], settings: StreamSettings, mode: str = "update"
@@ -89,24 +98,23 @@ def shared(stream: DataFrame) -> DataFrame:
     """Let several branches use a stream that is read and computed only once per batch.
 
     Spark reuses a shuffle that branches have in common. The generator keeps each branch's filters and projections
-    from moving below the shuffle, which would make the branches differ.
+    from moving below the shuffle, which would make the branches differ. So narrow the stream first.
     """
     return stream.hint("rebalance").select(F.inline(F.array(F.struct("*"))))
 
 
+def is_first_sighting(batch_time: str) -> Column:
+    """An aggregate over a column of ``current_timestamp``: whether no batch but the present one touched a key."""
+    return F.min(batch_time) == F.max(batch_time)
+
+
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each distinct key of a stream once, in the batch where it first appears. Run it in ``update`` mode.
 
     ``dropDuplicates`` would shuffle every copy of a key to one task, whereas an aggregation combines them first.
-    Update mode emits the keys that a batch touched, and a key is new if no other batch ever touched it.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .select(*keys)
-    )
+    touched = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
+    return touched.agg(is_first_sighting("_batch_time").alias("_is_new")).where("_is_new").select(*keys)
 
 
 def _unset_defaults(spark: SparkSession) -> dict[str, str]:

@@ -1,84 +1,163 @@
 """The two top-ten charts, kept current with no grace period.
 
-The state is the views that an open window can still contain, about one window's worth. Each batch adds its views,
-forgets those that the clock has passed, and runs the batch operators over what is left. That is no more than the
-result calls for, since one new view revises every open window of its key.
+The state is the views that an open window can still contain, about one window's worth. Each batch stores its own
+such views once, as a slice, and a slice expires whole when the clock has passed it. A batch recounts only the keys
+that it touched and those that share a chart with them.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewatch.operators.charts import ranking_messages
+from aislewatch import storage
+from aislewatch.operators.charts import revised_ranking_messages
 from aislewatch.operators.feeds import DIMENSION_KEYS, dimension_views
-from aislewatch.operators.lateness import live_count, open_spans, with_clock
-from aislewatch.operators.ranking import top_per_window, whole_ranking
-from aislewatch.operators.sliding import span_length, sweep
-from aislewatch.sinks.keyed_table import KeyedTable
+from aislewatch.operators.lateness import open_spans, revised_windows, with_clock
+from aislewatch.operators.sliding import span_length
+from aislewatch.schemas import column_names
+from aislewatch.sinks.quarantine import batch_folder
 
-_STATE_SCHEMA = (
-    "dim_name string, dim_value string, event_ms bigint, received_at timestamp, views bigint, "
-    "is_new boolean, seen_ms bigint, clock_ms bigint"
-)
+logger = logging.getLogger(__name__)
+
+CLOCKED_SCHEMA = "dim_name string, dim_value string, event_ms bigint, clock_ms bigint, views bigint"
+
+
+class Clock(NamedTuple):
+    """Where a dimension stands: its last arrival instant, and its clock before and after the views of that instant.
+
+    More views may yet come with that instant, and they are late only to views received before it. So windows stay
+    open until the ``settled_ms`` clock has passed them. ``out_of_turn`` counts the views that the source has handed
+    over after others that were received later.
+    """
+
+    arrival_us: int | None = None
+    settled_ms: int | None = None
+    clock_ms: int | None = None
+    out_of_turn: int = 0
+
+
+class Progress(NamedTuple):
+    """Each dimension's clock after a batch, and the live slices as (batch, dimension, newest event time)."""
+
+    clocks: dict[str, Clock]
+    slices: list[tuple[int, str, int]]
 
 
 class LiveViewCharts:
     """Turns each batch of events into the chart messages that it revises."""
 
     def __init__(self, spark: SparkSession, state_path: str, dimensions: Sequence[str], size_ms: int, k: int):
-        self.state = KeyedTable(spark, state_path, _STATE_SCHEMA)
+        self._spark = spark
+        self._path = state_path
         self._dimensions = dimensions
         self._size_ms = size_ms
         self._k = k
+        self._own = storage.OwnPaths(spark)
+        self._written: set[int] = set()
 
     def revise(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """Take in a batch and return a message for each chart that differs from its last published form."""
-        views = dimension_views(events, self._dimensions)
-        state = self._continue_from(self.state.read(batch_id - 1), views) if batch_id > 0 else _as_new(views)
-        self.state.replace(state, batch_id)
-        return self._revised_charts(self.state.read(batch_id))
-
-    def _continue_from(self, state: DataFrame, views: DataFrame) -> DataFrame:
-        """The stored views that still matter, and the new ones with their clock carried on from the stored.
-
-        More views may yet come with the last arrival instant, and they are late only to views received before it.
-        So expiry goes by the *settled* clock, as it stood before that instant, and the views of that instant stay to
-        mark it. A view that the source hands over out of turn counts as received in that instant, since the clock
-        never runs backwards.
-        """
-        marks = {"arrival": F.unix_micros("received_at"), "settled": F.col("seen_ms"), "clock": F.col("clock_ms")}
-        latest = state.groupBy("dim_name").agg(*[F.max(mark).alias(name) for name, mark in marks.items()]).collect()
-        last_arrival, settled = F.timestamp_micros(_own(latest, "arrival")), _own(latest, "settled")
-        is_last = F.col("received_at") == last_arrival
-        is_open = F.col("event_ms") + span_length(self._size_ms) >= settled
-        carried = F.when(is_last, settled).otherwise(_own(latest, "clock"))
-        new = _as_new(views.withColumn("received_at", F.greatest("received_at", last_arrival)))
-        return (
-            state.where(is_open | is_last)
-            .withColumn("is_new", F.lit(False))
-            .unionByName(new.withColumns({name: F.greatest(name, carried) for name in ("seen_ms", "clock_ms")}))
-        )
+        """Take in a batch and return a message for each chart that differs from its last published form.
 
-    def _revised_charts(self, state: DataFrame) -> DataFrame:
-        """Count each window with and without the new views. Counts only rise, so a chart changed if a bar did."""
-        weights = ["views", "on_time"]
-        old = {f"old_{name}": F.when(F.col("is_new"), 0).otherwise(F.col(name)) for name in weights}
-        spans = open_spans(state, self._size_ms).withColumns(old)
-        windows = (
-            sweep(spans, DIMENSION_KEYS, [*weights, *old], self._size_ms)
-            .where(live_count() > 0)
-            .withColumn("is_revised", live_count() != live_count(*old))
+        A view that comes out of turn is reported, and counts as received in the last instant so far, since the
+        clock never runs backwards.
+        """
+        before = self.progress(batch_id - 1)
+        last_arrival, received_us = _own(before.clocks, "arrival_us"), F.unix_micros("received_at")
+        turn = {"arrival_us": F.greatest(received_us, last_arrival), "is_out_of_turn": received_us < last_arrival}
+        views = dimension_views(events, self._dimensions).withColumns(turn)
+        carried = F.when(F.col("arrival_us") == last_arrival, _own(before.clocks, "settled_ms"))
+        new = (
+            with_clock(views, arrival="arrival_us")
+            .withColumn("clock_ms", F.greatest("clock_ms", carried.otherwise(_own(before.clocks, "clock_ms"))))
+            .select(column_names(CLOCKED_SCHEMA))
         )
-        top = top_per_window(windows, self._k).withColumn("is_revised", F.max("is_revised").over(whole_ranking()))
-        return ranking_messages(top.where("is_revised"))
-
-
-def _as_new(views: DataFrame) -> DataFrame:
-    return with_clock(views).withColumn("is_new", F.lit(True))
-
-
-def _own(per_dimension: Sequence[Row], field: str) -> Column:
+        self._store(new, self._advance(before, views, batch_id), batch_id)
+        self._expire(keep={batch_id, batch_id - 1, *(batch for batch, _, _ in before.slices)})
+        return revised_charts(self._rivals(self.open_views(before), views), new, self._size_ms, self._k)
+
+    def progress(self, batch_id: int) -> Progress:
+        """Where the charts stood after a batch."""
+        if batch_id < 0:
+            return Progress({}, [])
+        clocks, slices = storage.read_json(self._spark, self._progress_file(batch_id))
+        return Progress({name: Clock(**clock) for name, clock in clocks.items()}, slices)
+
+    def open_views(self, progress: Progress) -> DataFrame:
+        """The stored views that an open window can contain."""
+        folders = {batch_folder(self._path, batch) for batch, _, _ in progress.slices}
+        if not folders:
+            return storage.empty_frame(self._spark, CLOCKED_SCHEMA)
+        stored = self._spark.read.schema(CLOCKED_SCHEMA).parquet(*folders).select(column_names(CLOCKED_SCHEMA))
+        return stored.where(self._is_open(progress))
+
+    def _progress_file(self, batch_id: int) -> str:
+        return f"{batch_folder(self._path, batch_id)}/_progress.json"
+
+    def _is_open(self, progress: Progress) -> Column:
+        settled = _own(progress.clocks, "settled_ms")
+        return settled.isNull() | (F.col("event_ms") + span_length(self._size_ms) >= settled)
+
+    def _advance(self, before: Progress, views: DataFrame, batch_id: int) -> Progress:
+        clocks, slices = dict(before.clocks), list(before.slices)
+        totals = views.groupBy("dim_name").agg(F.max("arrival_us"), F.max("event_ms"), F.count_if("is_out_of_turn"))
+        for name, arrival_us, newest_ms, out_of_turn in totals.collect():
+            old = clocks.get(name, Clock())
+            settled_ms = old.settled_ms if arrival_us == old.arrival_us else old.clock_ms
+            clocks[name] = Clock(arrival_us, settled_ms, _later(old.clock_ms, newest_ms), old.out_of_turn + out_of_turn)
+            slices.append((batch_id, name, newest_ms))
+            if out_of_turn:
+                logger.warning("Batch %d has %d views by %s that came out of turn", batch_id, out_of_turn, name)
+        earlier = views.where(F.col("arrival_us") < _own(clocks, "arrival_us"))
+        for name, newest_ms in earlier.groupBy("dim_name").agg(F.max("event_ms")).collect():
+            clocks[name] = clocks[name]._replace(settled_ms=_later(clocks[name].settled_ms, newest_ms))
+
+        def is_live(name: str, newest_ms: int) -> bool:
+            return clocks[name].settled_ms is None or newest_ms + span_length(self._size_ms) >= clocks[name].settled_ms
+
+        return Progress(clocks, [entry for entry in slices if is_live(*entry[1:])])
+
+    def _store(self, new: DataFrame, after: Progress, batch_id: int) -> None:
+        folder = batch_folder(self._path, batch_id)
+        self._own.claim(folder)
+        self._written.add(batch_id)
+        new.where(self._is_open(after)).write.parquet(folder, mode="overwrite")
+        clocks = {name: clock._asdict() for name, clock in after.clocks.items()}
+        storage.write_json(self._spark, self._progress_file(batch_id), [clocks, after.slices])
+
+    def _expire(self, keep: set[int]) -> None:
+        """Remove the slices of this run that neither the next batch nor a repeat of this one reads."""
+        for batch in self._written - keep:
+            self._own.remove(batch_folder(self._path, batch))
+        self._written &= keep
+
+    def _rivals(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """The old views of the keys with new ones, and of all keys that may have a window in one chart with them."""
+
+        def of_keys(keys: DataFrame) -> DataFrame:
+            return old.join(keys.select(*DIMENSION_KEYS).distinct(), list(DIMENSION_KEYS), "left_semi")
+
+        def window_ends(views: DataFrame) -> DataFrame:
+            ends = F.array("event_ms", F.col("event_ms") + span_length(self._size_ms))
+            return views.select(*DIMENSION_KEYS, F.explode(ends).alias("end_ms"))
+
+        touched = window_ends(of_keys(new)).unionByName(window_ends(new)).select("dim_name", "end_ms").distinct()
+        return of_keys(window_ends(old).join(touched, ["dim_name", "end_ms"], "left_semi"))
+
+
+def revised_charts(old: DataFrame, new: DataFrame, size_ms: int, k: int) -> DataFrame:
+    """The messages of the charts that new views change. Both frames have the columns of ``CLOCKED_SCHEMA``."""
+    views = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    return revised_ranking_messages(revised_windows(open_spans(views, size_ms), DIMENSION_KEYS, size_ms), k)
+
+
+def _later(ms: int | None, other_ms: int) -> int:
+    return other_ms if ms is None else max(ms, other_ms)
+
+
+def _own(clocks: Mapping[str, Clock], field: str) -> Column:
     """The field's value for a row's own dimension; null for a dimension that has had no views."""
-    choices = [F.when(F.col("dim_name") == row.dim_name, row[field]) for row in per_dimension]
+    choices = [F.when(F.col("dim_name") == name, getattr(clock, field)) for name, clock in clocks.items()]
     return F.coalesce(*choices, F.lit(None).cast("long"))

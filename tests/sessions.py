@@ -9,8 +9,6 @@ def small_session(folder, options):
     """A quiet local session for many tiny jobs, with all of its files in ``folder``."""
     tuning = {
         "spark.driver.memory": "4g",
-        # Thousands of short-lived generated classes never repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         "spark.buffer.pageSize": "1m",
         "spark.ui.enabled": "false",

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from aislewatch.operators.charts import LIFETIME_TOPICS, TOPICS
-from aislewatch.plans import ingest, live_charts
+from aislewatch.plans import catalog, ingest, live_charts, revisions
 from aislewatch.sinks.topics import TopicFolders
 from aislewatch.sources.event_log import EventLog
 from aislewatch.sources.tables import table_path
@@ -18,7 +18,7 @@ from aislewatch.streaming.dashboard import DashboardSettings, start_dashboard
 from aislewatch.streaming.runtime import StreamSettings
 from aislewatch.streaming.view_charts import LiveViewCharts
 from tests import shop
-from tests.compare import assert_matches_sql, rows
+from tests.compare import assert_matches_sql, duck, rows
 from tests.shop import HOUR, MINUTE, TEN, event
 from tests.streams import ONE_FILE_PER_BATCH, file_by_file, finished_batches, forget_last_batch
 
@@ -64,15 +64,16 @@ def test_batch_cuts_restarts_and_failures_change_nothing(spark, tmp_path, settin
 
     for part in (parts[0], [], parts[1]):
         shop.add_file(tmp_path, "log_messages", part)
-    catch_up(spark, settings)
+        catch_up(spark, settings)
     forget_last_batch(settings.stream.checkpoint)
     shop.add_file(tmp_path, "log_messages", parts[2])
     catch_up(spark, settings)
-    for part in parts[3:]:
-        shop.add_file(tmp_path, "log_messages", part)
+    shop.add_file(tmp_path, "log_messages", parts[3])
     with pytest.raises(StreamingQueryException, match="the output is down"):
         catch_up(spark, replace(settings, output=UnreachableOutput()))
+    shop.add_file(tmp_path, "log_messages", parts[4])
     catch_up(spark, settings)
+    assert finished_batches(settings.stream.checkpoint) == list(range(6))
 
     published = settings.output.latest(spark).select("topic", "key", "value", F.hex("key_bytes").alias("key_hex"))
     assert_matches_sql(published, tmp_path, live_charts.DASHBOARD_APP_SQL)
@@ -99,7 +100,51 @@ def test_a_late_view_joins_only_open_windows_and_closed_ones_leave_the_state(spa
     assert revise(3, 600) == {600 * MINUTE: 1}
     assert revise(4, 601) == {601 * MINUTE: 2, 660 * MINUTE + 1: 1}
     assert revise(5) == {}
-    assert rows(charts.state.read(), "event_ms") == [(TEN + 600 * MINUTE,), (TEN + 601 * MINUTE,)]
+    assert rows(charts.open_views(charts.progress(5)), "event_ms") == [(TEN + 600 * MINUTE,), (TEN + 601 * MINUTE,)]
+    assert sorted(path.name for path in (tmp_path / "state").iterdir()) == ["batch_id=3", "batch_id=4", "batch_id=5"]
+
+
+def test_a_batch_stores_only_its_own_open_views_however_often_the_job_restarts(spark, tmp_path, frame):
+    def revise(batch_id, events):
+        return LiveViewCharts(spark, f"{tmp_path}/state", ["brand"], HOUR, 10).revise(frame(events), batch_id)
+
+    revise(0, [event(TEN + minute * MINUTE, brand=f"b{minute}") for minute in range(-300, 1)])
+    for batch_id in (1, 2):
+        revised = revise(batch_id, [event(TEN, brand="new", received=TEN + batch_id)])
+        assert [bars(value) for _, _, value in revised.collect()] == [{"b0": 1, "new": batch_id}]
+    assert rows(spark.read.parquet(f"{tmp_path}/state").groupBy("batch_id").count()) == [(0, 62), (1, 1), (2, 1)]
+
+
+def test_a_backlog_in_one_file_per_shard_loses_nothing_to_a_size_limit(spark, tmp_path, settings):
+    messages = shop.as_messages(shop.odd_events(13, count=200))
+    for shard in {message["shard"] for message in messages}:
+        shop.add_file(tmp_path, "log_messages", [message for message in messages if message["shard"] == shard])
+    log = replace(settings.log, options={"maxBytesPerTrigger": "1"})
+    catch_up(spark, replace(settings, log=log, topics=["category_views"]))
+    latest = settings.output.latest(spark).select("topic", "key", "value")
+    assert_matches_sql(latest, tmp_path, live_charts.CATEGORY_VIEWS_STREAM_SQL)
+
+
+@pytest.mark.parametrize(("name", "order"), [("brand_views_stream", "received_at"), ("shard_catchup_stream", "shard")])
+def test_a_job_resumed_on_a_grown_log_equals_a_fresh_run(spark, tmp_path, name, order):
+    messages = sorted(shop.as_messages(shop.odd_events(14, count=300)), key=lambda message: message[order])
+    job = catalog.jobs()[name]
+    for number, part in enumerate(shop.in_parts(messages, 3)):
+        if number == 2:
+            forget_last_batch(tmp_path / "out" / "checkpoint")
+        shop.add_file(tmp_path, "log_messages", part)
+        result = job(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_matches_sql(result, tmp_path, catalog.sql_of(job))
+
+
+def test_a_checkpoint_refuses_settings_that_would_change_its_state(spark, tmp_path, settings):
+    settings = replace(settings, topics=["decile"])
+    deliver(tmp_path, [event()])
+    catch_up(spark, settings)
+    changes = {"topics": ["decile", "purchase_frequency"], "window_ms": 1, "top_k": 3, "per_key": True, "history": "x"}
+    for name, value in changes.items():
+        with pytest.raises(ValueError, match=f"started with .*{name}"):
+            start_dashboard(spark, replace(settings, **{name: value}))
 
 
 def test_views_of_one_arrival_instant_are_not_late_to_each_other_across_batches(spark, tmp_path, frame):
@@ -112,10 +157,11 @@ def test_views_of_one_arrival_instant_are_not_late_to_each_other_across_batches(
     }
 
 
-def test_a_view_handed_over_out_of_turn_cannot_reopen_a_closed_window(spark, tmp_path, frame):
+def test_a_view_handed_over_out_of_turn_is_reported_and_cannot_reopen_a_window(spark, tmp_path, frame, caplog):
     charts = LiveViewCharts(spark, f"{tmp_path}/state", ["brand"], HOUR, 10)
     charts.revise(frame([event(TEN), event(TEN + 5 * HOUR), event(TEN + 6 * HOUR)]), 0)
     assert charts.revise(frame([event(TEN + 1)]), 1).isEmpty()
+    assert charts.progress(1).clocks["brand"].out_of_turn == 1 and "out of turn" in caplog.text
 
 
 def test_history_is_counted_once_and_a_buyer_leaves_their_old_bucket(spark, tmp_path, settings):
@@ -203,14 +249,22 @@ def test_unknown_topics_are_refused(settings):
         replace(settings, topics=["colour_views"])
 
 
-def test_the_revision_feed_shows_each_change_and_ends_in_the_final_charts(spark, data_root, tmp_path):
-    data_dir = data_root / "sf0.001"
-    feed = live_charts.chart_revision_feed(spark, str(data_dir), str(tmp_path), refreshes=3)
-    assert finished_batches(tmp_path / "checkpoint") == [0, 1, 2]
-    assert set(rows(feed, "topic", "revision")) == {(topic, revision) for topic in TOPICS for revision in range(3)}
-    assert_every_revision_differs(feed)
-    final = feed.groupBy("topic", "key").agg(F.max_by("value", "revision").alias("value"))
-    assert_matches_sql(final, data_dir, f"SELECT topic, key, value FROM ({live_charts.DASHBOARD_APP_SQL})")
+def test_each_revision_of_the_feed_is_the_dashboard_over_the_messages_so_far(spark, tmp_path):
+    messages, interval = shop.as_messages(shop.odd_events(15, count=160)), 20 * MINUTE
+    for part in shop.in_parts(messages, 2):
+        shop.add_file(tmp_path, "log_messages", part)
+        feed = revisions.chart_revision_feed(spark, str(tmp_path), f"{tmp_path}/out", interval)
+
+    expected, shown = [], {}
+    for refresh in sorted({(shop.ms_of(message["received_at"]) // interval + 1) * interval for message in messages}):
+        so_far = tmp_path / str(refresh)
+        shop.add_file(so_far, "log_messages", [row for row in messages if row["received_at"] < shop.at(refresh)])
+        for topic, key, value, _ in duck(so_far).sql(live_charts.DASHBOARD_APP_SQL).fetchall():
+            if shown.get((topic, key)) != value:
+                shown[topic, key] = value
+                expected.append((topic, key, refresh, value))
+    assert {row[0] for row in expected} == set(TOPICS) and len({row[2] for row in expected}) > 10
+    assert rows(feed) == sorted(expected)
 
 
 def test_charts_follow_count_changes_in_any_order(spark, tmp_path, settings):

@@ -7,7 +7,7 @@ import pytest
 from aislewatch.plans import ingest, live_tables
 from aislewatch.sources.tables import shop_events, table_path
 from aislewatch.streaming import landing
-from aislewatch.streaming.activity import HeavyViewerAlerts, PurchaseViewMatches
+from aislewatch.streaming.activity import AbandonedCarts, HeavyViewerAlerts, PurchaseViewMatches
 from aislewatch.streaming.audience import ActiveUserTimeline, ApproxHourlyUsers
 from aislewatch.streaming.buyer_totals import BuyerTotalsMirror, LiveBuyerTotals
 from aislewatch.streaming.leaderboard import HoppingLeaderboard
@@ -52,8 +52,9 @@ def shuffled_events():
         (PurchaseViewMatches, live_tables.PURCHASE_VIEW_MATCH_STREAM_SQL),
         (ActiveUserTimeline, live_tables.ACTIVE_USERS_TIMELINE_STREAM_SQL),
         (UserSessions, live_tables.USER_SESSIONS_STREAM_SQL),
+        (AbandonedCarts, live_tables.ABANDONED_CARTS_STREAM_SQL),
     ],
-    ids=["leaderboard", "alerts", "matches", "timeline", "sessions"],
+    ids=["leaderboard", "alerts", "matches", "timeline", "sessions", "carts"],
 )
 def test_shuffled_events_in_large_small_and_empty_batches(spark, tmp_path, live_table, statement):
     events = shuffled_events()
@@ -163,3 +164,13 @@ def test_a_job_resumes_from_its_out_dir_and_leaves_the_session_as_it_was(spark,
     assert rows(timeline, "hour_label", "active_users") == [("10", 2)]
     assert finished_batches(tmp_path / "out" / "checkpoint") == [0, 1]
     assert spark.conf.getAll == options
+
+
+def test_a_silent_users_cart_is_abandoned_and_a_late_removal_withdraws_it(spark, tmp_path):
+    def after(*events):
+        shop.add_file(tmp_path, "shop_events", list(events))
+        return rows(live_tables.abandoned_carts_stream(spark, str(tmp_path), f"{tmp_path}/out"))
+
+    assert after(event(TEN, "cart"), event(TEN, "cart"), event(TEN + HOUR, user=None)) == []
+    assert after(event(TEN + HOUR + 1, user="other")) == [("u", "b", TEN, 2)]
+    assert after(event(TEN + HOUR, "uncart", received=TEN + DAY)) == []

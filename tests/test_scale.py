@@ -14,15 +14,17 @@ from dataclasses import dataclass, field
 
 import pytest
 
-from aislewatch.operators import charts
+from aislewatch.operators import charts, ordered
 from aislewatch.plans import catalog
 from aislewatch.sources.tables import shop_events
+from aislewatch.workspace import materialize
 from tests import shop
 from tests.sessions import small_session
 from tests.shop import DAY, MINUTE, TEN, event
 
 JOBS = catalog.jobs()
 ROWS = 48_000
+TOURED_BRANDS = 5_000
 FILES = 12
 
 MINIATURE = {
@@ -62,11 +64,18 @@ SKEW_PRONE = [
     "purchase_view_match_stream",
     "user_sessions_stream",
     "brand_recommendations",
+    "brand_browse_rank",
+    "spend_decile_stream",
+    "chart_revision_feed",
+    "shard_catchup_stream",
 ]
 
 
 def skewed_events():
-    """A third copies of two events, a third one account's bulk upload about one product, and a third spread out."""
+    """A third copies of two events, a third one account's bulk upload about one product, and a third spread out.
+
+    That account also views thousands of brands once each, returning to its own brand in between.
+    """
     rng, start, events = random.Random(81), TEN + 63 * DAY, []
     for _ in range(ROWS // 3):
         kind, ms = rng.choice(["view", "view", "purchase"]), start + rng.randrange(28 * DAY)
@@ -76,7 +85,8 @@ def skewed_events():
             event(ms, kind, "hot", "hot", "hot", received=start + 28 * DAY),
             event(ms + MINUTE, kind, category, brand, user, rng.choice([5.0, 5.0, rng.random()])),
         ]
-    return events
+    tour = [brand for number in range(TOURED_BRANDS) for brand in ("hot", f"rare{number}")]
+    return events + [event(start + 1000 * step, "view", None, brand, "hot") for step, brand in enumerate(tour)]
 
 
 def write_skewed_tables(folder):
@@ -158,6 +168,25 @@ def test_rows_are_never_paired_without_a_key_or_sent_through_python(traces, name
     assert [operator for operator in operators if re.search("Cartesian|NestedLoop|Python|Pandas", operator)] == []
 
 
+def test_the_live_decile_chart_shuffles_only_paid_purchases_and_rejects(traces):
+    events = skewed_events()
+    rejects, paid = len(shop.as_messages(events)) - len(events), sum(row["event_type"] == "purchase" for row in events)
+    # The one large shuffle is read by both branches of the query.
+    assert max(map(sum, traces["spend_decile_stream"].stages.values())) <= 2 * (paid + rejects) < len(events)
+
+
+@pytest.mark.parametrize(
+    "name", ["sliding_counts_no_grace", "late_view_report", "clock_jump_report", "live_replay_drift"]
+)
+def test_the_clock_takes_one_scan(spark, data_root, capsys, monkeypatch, name):
+    def explain_and_materialize(frame):
+        frame.explain("formatted")
+        return materialize(frame)
+
+    monkeypatch.setattr(ordered, "materialize", explain_and_materialize)
+    assert plan_of(JOBS[name](spark, str(data_root / "sf0.001")), capsys).count("ReadSchema") == 1
+
+
 def plan_of(frame, capsys):
     frame.explain("formatted")
     return capsys.readouterr().out

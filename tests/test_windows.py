@@ -151,3 +151,9 @@ def test_one_view_from_the_future_closes_the_windows_of_its_own_dimension_only(f
         ("category_code", 2, 0, 2),
     ]
     assert rows(lateness.clock_jumps(frame(events))) == [("category_code", TEN + 9000 * HOUR, TEN, 9000 * HOUR, 0, 2)]
+
+
+def test_a_clock_jump_is_not_charged_with_views_that_were_late_anyway(frame):
+    events = [event(TEN), event(TEN + 2 * MINUTE, received=TEN + 1)]
+    events += [event(TEN + offset, received=TEN + 2) for offset in (2, -59 * MINUTE, -61 * MINUTE, -72 * HOUR)]
+    assert rows(lateness.clock_jumps(frame(events)), "late", "dropped") == [(1, 1)] * 2
