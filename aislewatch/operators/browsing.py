@@ -7,6 +7,7 @@ from aislewatch.functions.time import HOUR_MS
 from aislewatch.operators.feeds import view_events
 from aislewatch.operators.graph import connected_components, page_rank
 from aislewatch.operators.ordered import with_previous
+from aislewatch.operators.skew import salted_join
 from aislewatch.workspace import materialize
 
 
@@ -42,11 +43,10 @@ def brand_browse_groups(events: DataFrame, min_moves: int = 2, one_in: int = 20)
         .groupBy(F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b"))
         .agg(F.sum("weight").alias("moves"))
     )
-    ends = pairs.withColumn("end", F.explode(F.array("a", "b")))
+    ends = pairs.withColumn("pair", F.array("a", "b")).withColumn("end", F.explode("pair"))
     traffic = ends.groupBy("end").agg(F.sum("moves").alias("traffic"))
     links = (
-        ends.where(F.col("moves") >= min_moves)
-        .join(traffic, "end")
+        salted_join(ends.where(F.col("moves") >= min_moves), traffic, "end", "pair")
         .groupBy("a", "b")
         .agg(F.every(F.col("moves") * one_in >= F.col("traffic")).alias("is_link"))
         .where("is_link")

@@ -14,6 +14,9 @@ from aislewatch.workspace import materialize, shuffle_width
 
 BLOCK_BITS = 16
 
+# A monotonically increasing id holds its partition above this many bits.
+_ROW_BITS_PER_RANGE = 33
+
 Ordering = Sequence[Column | str]
 
 
@@ -59,14 +62,14 @@ def with_running_sums(
     rows: DataFrame, group_by: Sequence[str], order_by: Ordering, sums: Mapping[str, Column]
 ) -> DataFrame:
     """Add named sums over each row and those before it in its group. A sum is null until it has a value."""
-    return _with_running(rows, group_by, order_by, sums, F.sum, lambda own, prior: F.coalesce(own + prior, own, prior))
+    return _with_running(rows, group_by, order_by, sums, F.sum)
 
 
 def with_running_maxima(
     rows: DataFrame, group_by: Sequence[str], order_by: Ordering, maxima: Mapping[str, Column]
 ) -> DataFrame:
     """Add named maxima over each row and those before it in its group. One is null until it has a value."""
-    return _with_running(rows, group_by, order_by, maxima, F.max, F.greatest)
+    return _with_running(rows, group_by, order_by, maxima, F.max)
 
 
 def _with_running(
@@ -75,20 +78,24 @@ def _with_running(
     order_by: Ordering,
     values: Mapping[str, Column],
     aggregate: Callable[[Column | str], Column],
-    merge: Callable[[Column, Column], Column],
 ) -> DataFrame:
+    """What the earlier blocks add up to enters each block as an extra first row. Blocks stay in their range."""
     blocks, earlier = _in_blocks(rows, group_by, order_by), _earlier_blocks(group_by)
+    inputs = {f"_{name}": value for name, value in values.items()}
     carried = (
         blocks.groupBy(*group_by, "_block")
-        .agg(*[aggregate(value).alias(name) for name, value in values.items()])
-        .select(*group_by, "_block", *[aggregate(name).over(earlier).alias(f"_{name}") for name in values])
-        .dropna(how="all", subset=[f"_{name}" for name in values])
+        .agg(*[aggregate(value).alias(name) for name, value in inputs.items()])
+        .withColumns({name: aggregate(name).over(earlier) for name in inputs})
     )
-    so_far = _within_block(group_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = _within_block([*group_by, "_range"]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        blocks.withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
-        .join(carried, [*group_by, "_block"], "left")
-        .select(*rows.columns, *[merge(F.col(name), F.col(f"_{name}")).alias(name) for name in values])
+        blocks.withColumns(inputs)
+        .unionByName(carried, allowMissingColumns=True)
+        .withColumn("_range", F.shiftright("_block", _ROW_BITS_PER_RANGE - BLOCK_BITS).cast("int"))
+        .repartitionById(shuffle_width(rows.sparkSession), "_range")
+        .withColumns({name: aggregate(name).over(so_far) for name in inputs})
+        .where(F.col("_row").isNotNull())
+        .select(*rows.columns, *[F.col(f"_{name}").alias(name) for name in values])
     )
 
 

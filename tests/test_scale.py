@@ -106,7 +106,7 @@ def write_skewed_tables(folder):
             shop.add_file(folder, table, part)
 
 
-def run_with_event_log(folder):
+def run_with_event_log(folder, names):
     """Runs in a process of its own, because the event log can be switched on only when Spark starts."""
     spark = small_session(folder, {**MINIATURE, "spark.eventLog.dir": f"{folder}/log"})
 
@@ -116,7 +116,7 @@ def run_with_event_log(folder):
         JOBS[name](spark.newSession(), str(folder)).write.format("noop").mode("overwrite").save()
 
     with ThreadPoolExecutor(4) as pool:
-        list(pool.map(run, SKEW_PRONE))
+        list(pool.map(run, names))
     spark.stop()
 
 
@@ -133,12 +133,13 @@ def operators_of(plan):
 
 
 @pytest.fixture(scope="module")
-def traces(tmp_path_factory):
+def traces(tmp_path_factory, request):
+    selected = [item.callspec.params["name"] for item in request.session.items if "traces" in item.fixturenames]
     folder = tmp_path_factory.mktemp("skewed")
     (folder / "log").mkdir()
     write_skewed_tables(folder)
     with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as process:
-        process.submit(run_with_event_log, folder).result()
+        process.submit(run_with_event_log, folder, list(dict.fromkeys(selected))).result()
 
     by_tag, tasks = defaultdict(Trace), defaultdict(list)
     with next((folder / "log").glob("local-*")).open(encoding="utf-8") as log:
@@ -168,11 +169,12 @@ def test_rows_are_never_paired_without_a_key_or_sent_through_python(traces, name
     assert [operator for operator in operators if re.search("Cartesian|NestedLoop|Python|Pandas", operator)] == []
 
 
-def test_the_live_decile_chart_shuffles_only_paid_purchases_and_rejects(traces):
+@pytest.mark.parametrize("name", ["spend_decile_stream"])
+def test_only_paid_purchases_and_rejects_are_shuffled(traces, name):
     events = skewed_events()
     rejects, paid = len(shop.as_messages(events)) - len(events), sum(row["event_type"] == "purchase" for row in events)
     # The one large shuffle is read by both branches of the query.
-    assert max(map(sum, traces["spend_decile_stream"].stages.values())) <= 2 * (paid + rejects) < len(events)
+    assert max(map(sum, traces[name].stages.values())) <= 2 * (paid + rejects) < len(events)
 
 
 @pytest.mark.parametrize(
