@@ -18,7 +18,7 @@ def each_text(texts: pa.Array) -> Iterator[str]:
 
 def each_utf8(texts: pa.Array) -> Iterator[bytes]:
     """The values of a string column as UTF-8, on which ``lower`` and ``split`` act on ASCII only. Null is empty."""
-    binary = texts.view(pa.large_binary() if pa.types.is_large_string(texts.type) else pa.binary())
+    binary = texts.cast(pa.large_binary())
     for start in range(0, len(binary), _ROWS_AT_ONCE):
         for text in binary.slice(start, _ROWS_AT_ONCE).to_pylist():
             yield text or b""

@@ -11,7 +11,7 @@ Nothing is pruned or broadcast. The model is a folder of tables, and only a few
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -109,7 +109,16 @@ def fit_language_model(docs: DataFrame, folder: str, settings: Settings = Settin
             totals = Totals(*sum(sums, np.zeros(len(totals), np.int64)).tolist())
             if is_kept:
                 seatings[sweep] = totals
-    return LanguageModel(folder, settings, stripes, seatings)
+    described = {"settings": asdict(settings), "stripes": stripes, "seatings": seatings}
+    storage.write_json(spark, f"{folder}/model.json", described)
+    return load_language_model(spark, folder)
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that a finished ``fit_language_model`` left in a folder."""
+    described = storage.read_json(spark, f"{folder}/model.json")
+    seatings = {int(sweep): Totals(*totals) for sweep, totals in described["seatings"].items()}
+    return LanguageModel(folder, Settings(**described["settings"]), described["stripes"], seatings)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:

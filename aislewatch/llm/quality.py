@@ -135,13 +135,13 @@ def fit_quality(
     ignored. With one class only the model has no rules and predicts that class; with no labels it scores 0.5.
     """
     sample = labelled_sample(docs, labels, label, max_rows)
-    features, verdicts = feature_matrix(sample, statistics_column("text"), len(Statistics._fields))
-    trees = fit_boosted_trees(features, verdicts, trees=60, depth=3, rate=0.15, share=0.5)
+    features, outcomes = feature_matrix(sample, statistics_column("text"), len(Statistics._fields))
+    trees = fit_boosted_trees(features, outcomes, trees=60, depth=3, rate=0.15, share=0.5)
     candidates = _distinct_rules(sorted({_tighten(path) for path in trees.paths()}), features)
     if not candidates:
-        return RuleEnsemble(prior_log_odds(verdicts), ())
+        return RuleEnsemble(prior_log_odds(outcomes), ())
     matches = np.column_stack([_matches(conditions, features) for conditions in candidates])
-    intercept, weights = lasso_logistic(matches, verdicts, penalty * np.sqrt(len(verdicts)))
+    intercept, weights = lasso_logistic(matches, outcomes, penalty * np.sqrt(len(outcomes)))
     rules = [Rule(conditions, float(weight)) for conditions, weight in zip(candidates, weights, strict=True) if weight]
     return RuleEnsemble(intercept, tuple(sorted(rules, key=lambda rule: -abs(rule.weight))))
 

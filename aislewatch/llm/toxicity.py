@@ -53,17 +53,17 @@ def fit_toxicity(
     terms, term_counts, totals = _count_terms(sample, max_terms)
     others = [np.arange(FOLDS) != fold for fold in range(FOLDS)]
     lexicons = [_lexicon(terms, term_counts[:, folds].sum(axis=1), totals[folds].sum(axis=0)) for folds in others]
-    matrix, verdicts = feature_matrix(sample, _fold_and_features(sample, lexicons), 1 + len(FEATURES))
+    matrix, outcomes = feature_matrix(sample, _fold_and_features(sample, lexicons), 1 + len(FEATURES))
     folds, features = matrix[:, 0], matrix[:, 1:]
 
     def grow(rows: np.ndarray | slice) -> BoostedTrees:
-        return fit_boosted_trees(features[rows], verdicts[rows], trees=60, depth=3, rate=0.2)
+        return fit_boosted_trees(features[rows], outcomes[rows], trees=60, depth=3, rate=0.2)
 
-    margins = np.zeros(len(verdicts))
+    margins = np.zeros(len(outcomes))
     for fold in range(FOLDS):
         margins[folds == fold] = grow(folds != fold).margins(features[folds == fold])
     lexicon = _lexicon(terms, term_counts.sum(axis=1), totals.sum(axis=0))
-    return ToxicityModel(lexicon, grow(slice(None)), Isotonic.fit(margins, verdicts))
+    return ToxicityModel(lexicon, grow(slice(None)), Isotonic.fit(margins, outcomes))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

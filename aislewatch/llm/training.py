@@ -14,14 +14,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     Labels other than 0 and 1 are ignored, and so is a document whose labels disagree. A repeated row counts once.
     Each row's ``draw`` is a random number that depends on the row alone.
     """
-    verdicts = (
+    outcomes = (
         labels.where(F.col(label).isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min(label).cast("int").alias("label"), F.max(label).alias("highest"))
         .where(F.col("label") == F.col("highest"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
-    drawn = verdicts.select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    drawn = outcomes.select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     sample = materialize(rows.select(F.xxhash64(row_key()).alias("draw"), "text", "label").distinct())
     # Several texts can share an id, so the bound is applied to the rows as well.
