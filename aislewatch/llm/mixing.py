@@ -9,16 +9,19 @@ out, and Spark places every document by arithmetic on its rank within its source
 """
 
 import heapq
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewatch.workspace import materialize, shuffle_width
 
+logger = logging.getLogger(__name__)
+
 # The longest period, which bounds the number of sources and the size of the broadcast schedule.
 MAX_PERIOD = 1_000_000
 
@@ -79,12 +82,12 @@ def mixed_documents(docs: DataFrame, weights: Weights, block_docs: int = 1, seed
     return mixed.where("selected").orderBy("position").select("document.*")
 
 
-def capped_weights(docs: DataFrame, max_multiple: float = 2.0, resolution: int = 100_000) -> dict[str | None, int]:
+def capped_weights(docs: DataFrame, max_multiple: float = 2.0, resolution: int = MAX_PERIOD) -> dict[str | None, int]:
     """Weights that follow the sizes of the sources, but give none over ``max_multiple`` times an even share.
 
     Dominant sources are thinned, while all others last until the mix ends. The weights are whole numbers that add
-    up to about ``resolution`` at most. A source too small for one part of that gets no weight, since it would end
-    the mix early.
+    up to at most ``resolution``. A source too small for one part of that is reported and gets no weight, since it
+    would end the mix early.
     """
     if max_multiple < 1:
         raise ValueError(f"Sources cannot all have less than an even share, as {max_multiple} times it would mean")
@@ -99,6 +102,8 @@ def capped_weights(docs: DataFrame, max_multiple: float = 2.0, resolution: int =
         rest -= size
     wanted = {source: min(size, int(cap)) for source, size in sizes.items()}
     documents_per_part = math.ceil(sum(wanted.values()) / resolution)
+    if too_small := [source for source, documents in wanted.items() if documents < documents_per_part]:
+        logger.warning("%d sources are too small to get a weight, among them %r", len(too_small), too_small[0])
     return {source: documents // documents_per_part for source, documents in wanted.items()}
 
 
@@ -154,7 +159,7 @@ def _with_ranks(rows: DataFrame) -> tuple[DataFrame, dict[int, int]]:
     bits = (8 * shuffle_width(rows.sparkSession)).bit_length()
     ranged = rows.withColumn("range", F.shiftright("draw", 64 - bits))
     sizes = materialize(ranged.groupBy("number", "range").count())
-    so_far: Column = F.sum("count").over(Window.partitionBy("number").orderBy("range"))
+    so_far = F.sum("count").over(Window.partitionBy("number").orderBy("range"))
     offsets = sizes.select("number", "range", (so_far - F.col("count")).alias("offset"))
     in_range = F.row_number().over(Window.partitionBy("number", "range").orderBy("draw")) - 1
     ranked = ranged.withColumn("rank", in_range).join(offsets, ["number", "range"])
