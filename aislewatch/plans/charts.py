@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewatch.operators import charts
-from aislewatch.operators.decode import accepted, decode
+from aislewatch.operators.decode import accepted, decode, narrowed
+from aislewatch.operators.feeds import has, is_view
 from aislewatch.plans import sql_parts as sql
+from aislewatch.schemas import EVENT_COLUMNS
 from aislewatch.sinks.quarantine import quarantine
 from aislewatch.sinks.topics import TopicFolders
 from aislewatch.sources.event_log import EventLog
@@ -96,7 +98,7 @@ CHART_MESSAGES_SQL = sql.all_charts("shop_events")
 def replay_log(spark: SparkSession, log: EventLog, out_dir: str | None = None) -> DataFrame:
     """Rebuild all five topics from a raw log, decoding it once and quarantining the invalid messages."""
     out_dir = out_dir or run_folder(spark, "replay_log")
-    with cached(decode(log.read(spark))) as decoded:
+    with cached(narrowed(decode(log.read(spark)), is_view() | has("user_id"), EVENT_COLUMNS)) as decoded:
         quarantine(decoded, f"{out_dir}/quarantine")
         messages = {topic: build(accepted(decoded)) for topic, build in charts.CHART_BUILDERS.items()}
         return _replace_topics(spark, messages, out_dir)

@@ -7,7 +7,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aislewatch.operators import charts, revisions
 from aislewatch.operators.decode import accepted, decode, narrowed
