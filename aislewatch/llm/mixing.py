@@ -13,6 +13,7 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -25,6 +26,9 @@ logger = logging.getLogger(__name__)
 # The longest period, which bounds the number of sources and the size of the broadcast schedule.
 MAX_PERIOD = 1_000_000
 
+# The schedule is broadcast as short arrays, which take a twentieth of the room of one row per slot.
+_TURNS_PER_PAGE = 64
+
 OUTPUTS = ("target_weight", "block", "release", "deadline", "slot", "position", "selected")
 
 Weights = Mapping[str | None, float]
@@ -51,7 +55,7 @@ def mix_sources(docs: DataFrame, weights: Weights, block_docs: int = 1, seed: in
     rows = docs.drop(*OUTPUTS).select(
         F.struct("*").alias("row"), "source", F.xxhash64(F.lit(seed), "doc_id").alias("draw")
     )
-    sources, turns = _schedule_tables(docs, slots)
+    sources, pages = _schedule_tables(docs, slots)
     rows = rows.join(F.broadcast(sources), rows["source"].eqNullSafe(sources["name"]), "left").fillna({"number": -1})
     ranked, supply = _with_ranks(rows.select("row", "draw", "number", "share"))
 
@@ -65,11 +69,12 @@ def mix_sources(docs: DataFrame, weights: Weights, block_docs: int = 1, seed: in
     return (
         ranked.withColumn("block", F.when(F.col("number") >= 0, F.expr(f"rank div {block_docs}")))
         .withColumn("turn", F.col("block") % F.col("share"))
-        .join(F.broadcast(turns), ["number", "turn"], "left")
+        .withColumn("page", F.expr(f"turn div {_TURNS_PER_PAGE}"))
+        .join(F.broadcast(pages), ["number", "page"], "left")
         .withColumn("target_weight", F.col("share") / period)
         .withColumn("release", cycle_start + F.expr(f"turn * {period} div share"))
         .withColumn("deadline", cycle_start + F.expr(f"((turn + 1) * {period} + share - 1) div share"))
-        .withColumn("slot", cycle_start + F.col("slot_in_period"))
+        .withColumn("slot", cycle_start + F.expr(f"slots[turn % {_TURNS_PER_PAGE}]"))
         .withColumn("position", F.col("slot") * block_docs + F.col("rank") % block_docs)
         .withColumn("selected", F.coalesce(F.col("position") < end, F.lit(False)))
         .select("row.*", *OUTPUTS)
@@ -137,18 +142,20 @@ def pfair_period(shares: Sequence[int]) -> list[list[int]]:
 
 
 def _schedule_tables(docs: DataFrame, slots: Mapping[str | None, Sequence[int]]) -> tuple[DataFrame, DataFrame]:
-    """The sources with their ``number`` and ``share``, and the slot of each ``turn`` of a source in a period."""
+    """The sources with their ``number`` and ``share``, and the ``slots`` of their turns in a period, by ``page``."""
     sources = {
         "name": pa.array(list(slots), pa.string()),
         "number": pa.array(range(len(slots)), pa.int64()),
         "share": pa.array([len(own) for own in slots.values()], pa.int64()),
     }
-    turns = {
-        "number": pa.array([number for number, own in enumerate(slots.values()) for _ in own], pa.int64()),
-        "turn": pa.array([turn for own in slots.values() for turn in range(len(own))], pa.int64()),
-        "slot_in_period": pa.array([slot for own in slots.values() for slot in own], pa.int64()),
-    }
-    return docs.sparkSession.createDataFrame(pa.table(sources)), docs.sparkSession.createDataFrame(pa.table(turns))
+    pages = [
+        {"number": number, "page": page, "slots": some}
+        for number, own in enumerate(slots.values())
+        for page, some in enumerate(batched(own, _TURNS_PER_PAGE))
+    ]
+    page_schema = pa.schema({"number": pa.int64(), "page": pa.int64(), "slots": pa.list_(pa.int32())})
+    spark = docs.sparkSession
+    return spark.createDataFrame(pa.table(sources)), spark.createDataFrame(pa.Table.from_pylist(pages, page_schema))
 
 
 def _with_ranks(rows: DataFrame) -> tuple[DataFrame, dict[int, int]]:
