@@ -21,3 +21,9 @@ def with_representatives(members: DataFrame, links: DataFrame) -> DataFrame:
     return salted_join(rooted, shared, "root", "key", "left").select(
         *members.columns, F.coalesce("representative", "key").alias("representative")
     )
+
+
+def representatives(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Only the least ``key`` of each group. Members, which must all have a node, are combined before any join."""
+    nodes = members.groupBy("node").agg(F.min("key").alias("key")).join(connected_components(links), "node", "left")
+    return nodes.groupBy(F.coalesce("root", "node")).agg(F.min("key").alias("key")).select("key")

@@ -19,8 +19,9 @@ from xxhash import xxh64_intdigest
 
 from aislewatch.llm import bk_tree
 from aislewatch.llm.arrays import each_utf8, list_array, merge_groups, offsets_of
-from aislewatch.llm.components import with_representatives
+from aislewatch.llm.components import representatives, with_representatives
 from aislewatch.llm.frames import row_key
+from aislewatch.operators.skew import salted_join
 from aislewatch.workspace import materialize, shuffle_width
 
 SHINGLE_WORDS = 4
@@ -65,7 +66,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     Null ids are never the least, so ``component_id`` is null only where a whole group has none. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    return _grouped(docs, shingle_words, radius).select(
+    return with_representatives(*_graph(docs, shingle_words, radius)).select(
         F.col("key.id").alias("doc_id"),
         F.col("node").alias("fingerprint"),
         F.col("representative.id").alias("component_id"),
@@ -74,15 +75,16 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Exactly one row of each of the ``simhash_groups``, that with the least id, with its columns unchanged."""
-    keepers = _grouped(docs, shingle_words, radius).where(F.col("key") == F.col("representative")).select("key")
+    keepers = representatives(*_graph(docs, shingle_words, radius))
     kept = docs.select(F.struct("*").alias("row"), row_key().alias("key")).join(keepers, "key", "left_semi")
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     return kept.withColumn("copy", copy).where(F.col("copy") == 1).select("row.*")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+def _graph(docs: DataFrame, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's key with its fingerprint as ``node``, and the links between fingerprints."""
     members = materialize(docs.select(row_key().alias("key"), fingerprint_column("text", shingle_words).alias("node")))
-    return with_representatives(members, hamming_links(members.select("node"), radius))
+    return members, hamming_links(members.select("node"), radius)
 
 
 def hamming_links(
@@ -98,20 +100,29 @@ def hamming_links(
     """
     if not 0 <= radius < 32:
         raise ValueError(f"The radius must be from 0 to 31 bits, not {radius}")
-    width = shuffle_width(fingerprints.sparkSession)
-    shards = _shards(materialize(fingerprints.distinct()), radius, shard_size)
+    nodes, width = materialize(fingerprints.distinct()), shuffle_width(fingerprints.sparkSession)
+    masks = [F.lit(mask).cast("long") for mask in bucket_masks(nodes.count(), radius)]
+    buckets = F.array(*[F.xxhash64(mask, F.col("node").bitwiseAND(mask)) for mask in masks])
+    entries = nodes.select("node", F.explode(buckets).alias("bucket"))
+    crowded = materialize(entries.groupBy("bucket").count().where(F.col("count") > shard_size))
+    crowded_nodes = crowded.agg(F.sum("count")).first()[0] or 0
+    if can_broadcast := crowded_nodes <= max_broadcast_nodes:
+        entries = entries.join(F.broadcast(crowded), "bucket", "left")
+    else:
+        entries = salted_join(entries, crowded, "bucket", "node", "left")
+    shards = (
+        entries.withColumn("shards", F.coalesce(F.ceil(F.col("count") / shard_size), F.lit(1)))
+        .withColumn("shard", F.pmod(F.xxhash64("node", "bucket"), "shards"))
+        .repartition(width, "bucket", "shard")
+        .groupBy("bucket", "shard", "shards")
+        .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+        .where((F.size("nodes") > 1) | (F.col("shards") > 1))
+    )
     trees = materialize(shards.mapInArrow(partial(_build_and_search, radius=radius), _SHARD_SCHEMA))
-    within = trees.select(F.inline(F.arrays_zip(F.col("nodes").alias("a"), F.col("leaders").alias("b"))))
-
-    crowded = trees.where(F.col("shards") > 1)
-    sent = crowded.select("bucket", F.col("shard").alias("tree"), "nodes", "parents", "leaders")
-    sent_nodes = crowded.agg(F.sum(F.size("nodes"))).first()[0] or 0
-    sent = F.broadcast(sent) if sent_nodes <= max_broadcast_nodes else sent.hint("merge")
-    probes = crowded.select("bucket", "shard", F.col("nodes").alias("probes"), F.col("leaders").alias("probe_leaders"))
-    visits = probes.withColumn("tree", F.explode(F.sequence(F.lit(0), "shard"))).where(F.col("tree") < F.col("shard"))
-    met = visits.repartition(width, "bucket", "tree").join(sent, ["bucket", "tree"])
-    across = met.mapInArrow(partial(_search_across, radius=radius), "a long, b long")
-    return within.unionByName(across).where(F.col("a") != F.col("b"))
+    links = trees.select(F.inline(F.arrays_zip(F.col("nodes").alias("a"), F.col("leaders").alias("b"))))
+    if crowded_nodes:
+        links = links.unionByName(_links_across(trees.where(F.col("shards") > 1), radius, can_broadcast))
+    return links.where(F.col("a") != F.col("b"))
 
 
 def bucket_masks(fingerprints: int, radius: int) -> list[int]:
@@ -126,23 +137,16 @@ def bucket_masks(fingerprints: int, radius: int) -> list[int]:
     return np.array([sum(chosen) for chosen in combinations(blocks, agreeing)], np.uint64).view(np.int64).tolist()
 
 
-def _shards(nodes: DataFrame, radius: int, shard_size: int) -> DataFrame:
-    """One row for each shard that can hold a link, with its ``nodes`` and the number of ``shards`` in its bucket."""
-    masks = [F.lit(mask).cast("long") for mask in bucket_masks(nodes.count(), radius)]
-    buckets = F.array(*[F.xxhash64(mask, F.col("node").bitwiseAND(mask)) for mask in masks])
-    entries = nodes.select("node", F.explode(buckets).alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
-    salts = min(shuffle_width(nodes.sparkSession), shard_size)
-    crowded = sizes.where(F.col("shards") > 1).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+def _links_across(shards: DataFrame, radius: int, can_broadcast: bool) -> DataFrame:
+    """Let the nodes of each shard search the trees of the earlier shards of its bucket."""
+    trees = shards.select("bucket", F.col("shard").alias("tree"), "nodes", "parents", "leaders")
     return (
-        entries.withColumn("salt", F.pmod(F.hash("node"), F.lit(salts)))
-        .join(crowded, ["bucket", "salt"], "left")
-        .fillna({"shards": 1})
-        .withColumn("shard", F.pmod(F.xxhash64("node", "bucket"), "shards"))
-        .repartition(shuffle_width(nodes.sparkSession), "bucket", "shard")
-        .groupBy("bucket", "shard", "shards")
-        .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-        .where((F.size("nodes") > 1) | (F.col("shards") > 1))
+        shards.where(F.col("shard") > 0)
+        .withColumn("tree", F.explode(F.sequence(F.lit(0), F.col("shard") - 1)))
+        .select("bucket", "tree", F.col("nodes").alias("probes"), F.col("leaders").alias("probe_leaders"))
+        .repartition(shuffle_width(shards.sparkSession), "bucket", "tree")
+        .join(F.broadcast(trees) if can_broadcast else trees.hint("merge"), ["bucket", "tree"])
+        .mapInArrow(partial(_search_across, radius=radius), "a long, b long")
     )
 
 
