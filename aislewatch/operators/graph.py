@@ -117,9 +117,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Point each node's larger neighbours at the least node of its neighbourhood."""
+    """Point each node's larger neighbours at the least node of its neighbourhood. A root can have very many."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return edges.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root")).distinct()
+    moved = salted_join(edges, least, "root", "node", "left")
+    return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
