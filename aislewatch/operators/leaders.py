@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from aislewatch.operators.feeds import dimension_views
 from aislewatch.operators.ranking import TOP_K
 from aislewatch.operators.sliding import WINDOW_MS, as_spans, block_of, block_order, span_length, sweep
+from aislewatch.workspace import materialize
 
 HEATS_PER_BLOCK = 12
 
@@ -28,6 +29,7 @@ def _count_steps(views: DataFrame, size_ms: int) -> DataFrame:
     """Each value's count wherever it changes, and at the start of every heat that it enters above zero.
 
     An empty span at the start of the block after each view makes the sweep report the count that is carried into it.
+    ``is_view`` marks the steps at which the value was viewed.
     """
     at, count = F.col("window_end_ms"), F.col("views")
 
@@ -35,14 +37,16 @@ def _count_steps(views: DataFrame, size_ms: int) -> DataFrame:
         return (block_of(ms, size_ms) + 1) * span_length(size_ms)
 
     edge = next_block(F.col("event_ms"))
-    spans = as_spans(views, size_ms).unionByName(views.withColumns({"from_ms": edge, "until_ms": edge}))
+    own_and_empty = F.stack(F.lit(2), "from_ms", "until_ms", count.cast("long"), edge, edge, F.lit(0).cast("long"))
+    spans = as_spans(views, size_ms).select("dim_value", own_and_empty.alias("from_ms", "until_ms", "views"))
     holds_until = F.coalesce(F.lead(at).over(block_order(["dim_value"])), next_block(at)) - 1
     heats = F.sequence(_heat_of(at, size_ms), F.col("last_ms"), F.lit(_heat_length(size_ms)))
     return (
         sweep(spans, ["dim_value"], ["views"], size_ms)
         .withColumn("last_ms", F.when(count > 0, holds_until).otherwise(at))
         .withColumn("heat", F.explode(heats))
-        .select("heat", "dim_value", F.greatest(at, "heat").alias("at_ms"), count)
+        .withColumns({"at_ms": F.greatest(at, "heat"), "is_view": (F.col("views_in") > 0) & (F.col("heat") <= at)})
+        .select("heat", "dim_value", "at_ms", count, "is_view")
     )
 
 
@@ -93,8 +97,9 @@ def trailing_leaders(
 ) -> DataFrame:
     """At each distinct view time (``as_of_ms``), the ``k`` values with most views in the window that ends there."""
     views = dimension_views(events, [dimension]).select("dim_value", "event_ms", "views")
-    instants = views.select(F.col("event_ms").alias("at_ms")).distinct()
-    steps = _count_steps(views, size_ms)
+    # The instants, the contenders and the ranking all read the steps, which are therefore swept once and kept.
+    steps = materialize(_count_steps(views, size_ms))
+    instants = steps.where("is_view").select("heat", "at_ms").distinct()
     contending = steps.join(_contenders(steps, k).hint("merge"), ["heat", "dim_value"], "left_semi")
-    ranked = _rank_at_instants(contending, instants.withColumn("heat", _heat_of(F.col("at_ms"), size_ms)), k)
+    ranked = _rank_at_instants(contending.drop("is_view"), instants, k)
     return ranked.select("as_of_ms", "rank", F.col("dim_value").alias(dimension), "views")

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 import pytest
 
-from aislewatch.operators import charts, ordered
+from aislewatch.operators import charts, leaders, ordered
 from aislewatch.plans import catalog
 from aislewatch.sources.tables import shop_events
 from aislewatch.workspace import materialize
@@ -178,14 +178,22 @@ def test_only_paid_purchases_and_rejects_are_shuffled(traces, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["sliding_counts_no_grace", "late_view_report", "clock_jump_report", "live_replay_drift"]
+    "name",
+    [
+        "sliding_counts_no_grace",
+        "late_view_report",
+        "clock_jump_report",
+        "live_replay_drift",
+        "trailing_hour_top_categories",
+    ],
 )
-def test_the_clock_takes_one_scan(spark, data_root, capsys, monkeypatch, name):
+def test_the_clock_and_the_leaders_take_one_scan(spark, data_root, capsys, monkeypatch, name):
     def explain_and_materialize(frame):
         frame.explain("formatted")
         return materialize(frame)
 
-    monkeypatch.setattr(ordered, "materialize", explain_and_materialize)
+    for module in (leaders, ordered):
+        monkeypatch.setattr(module, "materialize", explain_and_materialize)
     assert plan_of(JOBS[name](spark, str(data_root / "sf0.001")), capsys).count("ReadSchema") == 1
 
 
