@@ -6,15 +6,14 @@ one matrix product. Tasks emit link counts and only enough links to connect what
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from aislewatch.llm.arrays import list_array, merge_groups
+from aislewatch.llm.arrays import merge_groups, offsets_of
+from aislewatch.llm.cells import cell_entries, unit_rows
 from aislewatch.llm.components import with_representatives
 from aislewatch.llm.frames import row_key
 from aislewatch.operators.skew import salted_join
@@ -22,8 +21,6 @@ from aislewatch.workspace import materialize, shuffle_width
 
 MIN_COSINE = 0.95
 
-_FIT_ROWS_PER_CELL = 32
-_PRODUCTS_AT_ONCE = 1 << 21
 _FOUND_SCHEMA = "node string, leader string, links long"
 
 
@@ -37,8 +34,8 @@ def embedding_groups(
     """For each row (``vec_id``, ``embedding``): its ``n_links``, its ``component_id`` and whether it is ``kept``.
 
     Two vectors link if they share a cell and their cosine, in double precision, is at least ``min_cosine``. The
-    ``component_id`` is the least id that links lead to, and the row with that id is kept. The centroids are fitted
-    on at most ``max_fit_rows`` distinct vectors, but all rows are assigned and compared.
+    ``component_id`` is the least id that links lead to, and the row with that id is kept. The top level of cells
+    is fitted on at most ``max_fit_rows`` distinct vectors, but all rows are assigned and compared.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing; nor do vectors
     of different lengths. Repeated rows link with each other, and are both kept if their id is the least. Null ids
@@ -52,9 +49,8 @@ def embedding_groups(
     rows = vectors.select(row_key("vec_id", "embedding").alias("key"), _node_name().alias("node"), "embedding")
     equals = rows.where(F.col("node").isNotNull()).groupBy("node")
     nodes = materialize(equals.agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies")))
-    centroids = vectors.sparkSession.sparkContext.broadcast(_fit_cells(nodes, max_fit_rows))
-    assigned = materialize(nodes.withColumn("cells", _nearest_cells(centroids, cells_per_vector)))
-    found = materialize(_block_pairs(assigned, block_rows).applyInArrow(compare, _FOUND_SCHEMA))
+    entries = cell_entries(nodes, min_cosine, cells_per_vector, max_fit_rows, block_rows)
+    found = materialize(_block_pairs(entries, block_rows).applyInArrow(compare, _FOUND_SCHEMA))
 
     links = found.where(F.col("node") != F.col("leader")).select(F.col("node").alias("a"), F.col("leader").alias("b"))
     own_copies = nodes.where(F.col("copies") > 1).select("node", (F.col("copies") - 1).alias("links"))
@@ -68,18 +64,6 @@ def embedding_groups(
     )
 
 
-def spherical_k_means(points: np.ndarray, cells: int, passes: int = 10) -> np.ndarray:
-    """Unit centroids for unit points in random order: each is the direction of the sum of the points nearest to it."""
-    centroids = points[:cells].copy()
-    for _ in range(passes):
-        nearest = np.concatenate([cosines.argmax(axis=1) for cosines in _products(points, centroids)])
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, nearest, points)
-        occupied = sums.any(axis=1)
-        centroids[occupied] = sums[occupied] / np.linalg.norm(sums[occupied], axis=1, keepdims=True)
-    return centroids
-
-
 def _node_name() -> Column:
     """A 128-bit hash of the ``embedding``, or null if it has no direction."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
@@ -87,57 +71,18 @@ def _node_name() -> Column:
     return F.when(finite & F.exists("embedding", lambda x: x != 0), F.concat_ws(":", *halves))
 
 
-def _unit_rows(vectors: pa.Array, width: int | None = None) -> np.ndarray:
-    """Vectors as the unit rows of a matrix, padded with zeros or cut to a width."""
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max(initial=width or 1)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True))[:, :width]
-
-
-def _products(points: np.ndarray, centroids: np.ndarray) -> Iterator[np.ndarray]:
-    step = _PRODUCTS_AT_ONCE // len(centroids) + 1
-    return (points[start : start + step] @ centroids.T for start in range(0, len(points), step))
-
-
-def _fit_cells(nodes: DataFrame, max_fit_rows: int) -> np.ndarray:
-    """Centroids from a sample drawn by hash. Their number grows with the root of the nodes."""
-    total = nodes.count()
-    cells = min(math.ceil(3 * math.sqrt(total)), math.ceil(min(total, max_fit_rows) / 8))
-    wanted = min(_FIT_ROWS_PER_CELL * cells, max_fit_rows)
-    drawn = nodes.where(F.pmod(F.xxhash64("node"), F.lit(total or 1)) < 2 * wanted).orderBy("node").limit(wanted)
-    sample = drawn.select("embedding").toArrow()["embedding"].combine_chunks()
-    return spherical_k_means(_unit_rows(sample).astype(np.float32), cells) if len(sample) else np.ones((1, 1))
-
-
-def _nearest_cells(centroids: Broadcast, count: int) -> Column:
-    """The numbers of the centroids nearest to the ``embedding``."""
-
-    @F.arrow_udf("array<int>")
-    def nearest(vectors: pa.Array) -> pa.Array:
-        cells, width = centroids.value.shape
-        chosen, points = min(count, cells), _unit_rows(vectors, width).astype(np.float32)
-        parts = [np.argpartition(-part, chosen - 1)[:, :chosen].ravel() for part in _products(points, centroids.value)]
-        return list_array(np.concatenate(parts).astype(np.int32), np.full(len(vectors), chosen))
-
-    return nearest("embedding")
-
-
-def _block_pairs(assigned: DataFrame, block_rows: int) -> GroupedData:
+def _block_pairs(entries: DataFrame, block_rows: int) -> GroupedData:
     """The nodes grouped by ``cell``, vector length and pair of blocks, where a block also pairs with itself."""
-    entries = assigned.withColumn("cell", F.explode("cells"))
-    # There is one row per centroid, and their number is bounded by the sample.
-    sizes = F.broadcast(entries.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
     paired = (
-        entries.join(sizes, "cell")
+        entries.withColumn("blocks", F.ceil(F.col("size") / block_rows))
         .withColumn("block", F.pmod(F.xxhash64("node", "cell"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .withColumn("length", F.size("embedding"))
+        .drop("size", "blocks", "other")
     )
     keys = ["cell", "low", "high", "length"]
-    return paired.drop("blocks", "other").repartition(shuffle_width(assigned.sparkSession), *keys).groupBy(*keys)
+    return paired.repartition(shuffle_width(entries.sparkSession), *keys).groupBy(*keys)
 
 
 def _compare_blocks(table: pa.Table, min_cosine: float) -> pa.Table:
@@ -148,16 +93,23 @@ def _compare_blocks(table: pa.Table, min_cosine: float) -> pa.Table:
     table = table.sort_by("node")
     cell, low, high = (table[name][0].as_py() for name in ("cell", "low", "high"))
     block, copies = table["block"].to_numpy(), table["copies"].to_numpy()
-    points = _unit_rows(table["embedding"].combine_chunks())
+    points = unit_rows(table["embedding"].combine_chunks())
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     linked = points[left] @ points[right].T >= min_cosine
     rows, columns = np.nonzero(np.triu(linked, 1) if low == high else linked)
     first, second = left[rows], right[columns]
 
-    cells = table["cells"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+    cells = _padded(table["cells"].combine_chunks())
     for own in cells.T:
         met_before = (own[first] < cell) & (own[first, None] == cells[second]).any(axis=1)
         first, second = first[~met_before], second[~met_before]
     links = np.bincount(first, copies[second], len(table)) + np.bincount(second, copies[first], len(table))
     leaders = table["node"].take(merge_groups(np.arange(len(table)), first, second))
     return pa.table({"node": table["node"], "leader": leaders, "links": links.astype(np.int64)}).filter(links > 0)
+
+
+def _padded(lists: pa.ListArray) -> np.ndarray:
+    """Lists as the rows of a matrix, in which a short one repeats its last value."""
+    bounds = offsets_of(lists.value_lengths().to_numpy())
+    places = bounds[:-1, None] + np.arange(np.diff(bounds).max())
+    return lists.flatten().to_numpy()[np.minimum(places, bounds[1:, None] - 1)]

@@ -6,7 +6,8 @@ from itertools import permutations
 
 import numpy as np
 
-from aislewatch.llm.embedding_dedup import embedding_groups, spherical_k_means
+from aislewatch.llm.cells import cell_entries, spherical_k_means
+from aislewatch.llm.embedding_dedup import embedding_groups
 from tests.llm.corpus import bag, components, least
 
 COLUMNS = "vec_id embedding"
@@ -59,6 +60,44 @@ def test_pairs_just_above_the_threshold_are_found_and_those_just_below_are_not(l
     assert all(found[at] == at for at in range(2500, 3000))
 
 
+def link_recall(groups, vectors):
+    """The share of all links that were counted, and that of the lone pairs. No vector may have too many."""
+    true = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+    found = groups.toArrow().sort_by("vec_id")["n_links"].to_numpy()
+    assert (found <= true).all()
+    return found.sum() / true.sum(), (found[true == 1] == 1).mean()
+
+
+def pairs_and_a_crowd(seed):
+    """A thousand pairs just above the threshold, and a thousand distinct near copies of one vector."""
+    random = np.random.default_rng(seed)
+    points = unit(random.normal(size=(1001, 64)))
+    crowd = turned(np.tile(points[0], (1000, 1)), 0.99, random)
+    return np.vstack([points[1:], turned(points[1:], 0.9501, random), crowd])
+
+
+def test_a_third_of_all_rows_as_near_copies_keep_their_links(load):
+    vectors = pairs_and_a_crowd(4)
+    of_all, of_pairs = link_recall(embedding_groups(load(list(enumerate(vectors.tolist())), COLUMNS)), vectors)
+    assert of_all >= 0.9999 and of_pairs >= 0.99
+
+
+def test_links_survive_a_second_level_of_cells(load):
+    vectors = pairs_and_a_crowd(5)
+    groups = embedding_groups(load(list(enumerate(vectors.tolist())), COLUMNS), max_fit_rows=160, block_rows=128)
+    of_all, of_pairs = link_recall(groups, vectors)
+    assert of_all >= 0.9999 and of_pairs >= 0.98
+
+
+def test_cells_stay_small_when_the_vectors_outgrow_the_sample(load):
+    vectors = [*np.random.default_rng(6).normal(size=(9000, 16)).tolist(), [1.0], [1.0] * 40]
+    nodes = load(list(enumerate(vectors)), COLUMNS).selectExpr("md5(string(vec_id)) AS node", "embedding")
+    entries = cell_entries(nodes, 0.95, per_vector=2, max_fit_rows=16, block_rows=100)
+    table = entries.select("node", "size").toArrow()
+    assert Counter(Counter(table["node"].to_pylist()).values()) == {2: len(vectors)}
+    assert table["size"].to_numpy().max() <= 200
+
+
 def test_centroids_settle_on_the_directions_of_the_clusters():
     points = turned(np.tile(np.eye(8)[:3], (200, 1)), 0.9, np.random.default_rng(3))
     assert np.allclose(spherical_k_means(points, 3), np.eye(8)[:3], atol=0.05)
