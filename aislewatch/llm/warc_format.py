@@ -4,7 +4,10 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from bisect import bisect_right
+from collections.abc import Generator, Iterator, Mapping
+from contextlib import suppress
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,7 +29,10 @@ _GZIP_WINDOW = 31
 
 
 class Record(NamedTuple):
-    """A record that passed all checks. Field names are in lower case; in a gzip file, the place is the member's."""
+    """A record that passed all checks. Field names are in lower case.
+
+    In a gzip file, the place is the member's. If the member is damaged, a gap has its bytes and the length is zero.
+    """
 
     offset: int
     length: int
@@ -59,25 +65,29 @@ def format_record(fields: Mapping[str, object], block: bytes, compress: bool) ->
     return zlib.compress(record, 3, _GZIP_WINDOW) if compress else record
 
 
-def salvage(stream: pa.NativeFile) -> Iterator[Record | Gap]:
-    """All valid records of a plain or gzip archive, and the gaps between them. One member is in memory at a time.
+def salvage(stream: "pa.NativeFile | _Member") -> Iterator[Record | Gap]:
+    """All valid records of a plain or gzip archive, and the gaps between them. One record is in memory at a time.
 
     A member must inflate to its CRC-32 and size. A record needs a version line, well-formed and complete fields,
     the closing blank line where its length says, and a matching block digest if it states one. After a failure, the
-    scan tries every later gzip signature and version line until one passes.
+    scan tries every later gzip signature and version line until one passes. A damaged member with several records,
+    as in an archive that was compressed as a whole, is a gap but still gives those that their digests vouch for.
     """
     source, offset, gap_start, problem = _Source(stream), 0, 0, None
     while offset < source.size:
+        member = _Member(source, offset) if source.read(offset, len(GZIP_MAGIC)) == GZIP_MAGIC else None
         try:
-            found, end = _read_at(source, offset)
+            found = member.contents() if member else [_read_record(source, offset)]
         except _Damage as damage:
             problem = problem or str(damage)
-            offset = source.search(_RESTART, offset + 1, source.size)
+            rescued_until = (yield from member.rescue()) if member else offset
+            offset = source.search(_RESTART, max(rescued_until, offset + 1), source.size)
             continue
         if problem:
             yield Gap(gap_start, offset - gap_start, problem)
         yield from found
-        offset, gap_start, problem = end, end, None
+        offset = member.end if member else offset + found[0].length
+        gap_start, problem = offset, None
     if problem:
         yield Gap(gap_start, source.size - gap_start, problem)
 
@@ -85,7 +95,7 @@ def salvage(stream: pa.NativeFile) -> Iterator[Record | Gap]:
 class _Source:
     """Reads at any position of a file, through a window that saves requests to the store."""
 
-    def __init__(self, stream: pa.NativeFile):
+    def __init__(self, stream: "pa.NativeFile | _Member"):
         self._stream, self.size = stream, stream.size()
         self._window, self._start = b"", 0
 
@@ -104,22 +114,77 @@ class _Source:
         return stop
 
 
-def _read_at(source: _Source, offset: int) -> tuple[list[Record | Gap], int]:
-    """What starts exactly at an offset, and where it ends."""
-    if source.read(offset, len(GZIP_MAGIC)) != GZIP_MAGIC:
-        record = _read_record(source, offset)
-        return [record], offset + record.length
-    inflater, parts, end = zlib.decompressobj(_GZIP_WINDOW), [], offset
-    while not inflater.eof:
-        if not (data := source.read(end, _STEP_BYTES)):
-            raise _Damage("gzip member is cut off")
+class _Member:
+    """What a gzip member inflates to before any damage, as a file.
+
+    Only its first window is kept. The rest is inflated again on demand, from a saved state of the inflater per window.
+    """
+
+    def __init__(self, source: _Source, offset: int):
+        self._source, self._start, self.end = source, offset, offset
+        self._head, self._size = bytearray(), 0
+        self._saved = [(0, offset, zlib.decompressobj(_GZIP_WINDOW))]
         try:
-            parts.append(inflater.decompress(data))
-        except zlib.error as error:
-            raise _Damage("gzip member is corrupt") from error
-        end += len(data) - len(inflater.unused_data)
-    inside = salvage(pa.BufferReader(b"".join(parts)))
-    return [item._replace(offset=offset, length=end - offset) for item in inside], end
+            is_complete = self._advance(zlib.decompressobj(_GZIP_WINDOW), _STEP_BYTES)
+            self._problem = None if is_complete else "gzip member is cut off"
+        except zlib.error:
+            self._problem = "gzip member is corrupt"
+            self._creep_up_to_damage()
+
+    def size(self) -> int:
+        return self._size
+
+    def read_at(self, length: int, position: int) -> bytes:
+        if position + length <= len(self._head):
+            return bytes(self._head[position : position + length])
+        return self._inflate_again(position, position + length)[0]
+
+    def contents(self) -> Iterator[Record | Gap]:
+        """Everything inside a sound member."""
+        if self._problem:
+            raise _Damage(self._problem)
+        return (item._replace(offset=self._start, length=self.end - self._start) for item in salvage(self))
+
+    def rescue(self) -> Generator[Record, None, int]:
+        """Yield the records that have a digest and a successor, and return the offset at which the last one ends."""
+        inflated, position = _Source(self), 0
+        for item in salvage(self):
+            is_vouched_for = isinstance(item, Record) and _stated_digest(item.fields)[0] in _DIGESTS
+            if is_vouched_for and _RESTART.match(inflated.read(item.offset + item.length, 16)):
+                position = item.offset + item.length
+                yield item._replace(offset=self._start, length=0)
+        return self._inflate_again(max(position - 1, 0), position)[1]
+
+    def _advance(self, inflater, step: int) -> bool:
+        """Inflate in steps to the end of the member or of the file, and say whether the member is complete."""
+        while not inflater.eof and (data := self._source.read(self.end, step)):
+            if self._size - self._saved[-1][0] >= _WINDOW_BYTES:
+                self._saved.append((self._size, self.end, inflater.copy()))
+            part = inflater.decompress(data)
+            if len(self._saved) == 1:
+                self._head += part
+            self._size += len(part)
+            self.end += len(data) - len(inflater.unused_data)
+        return inflater.eof
+
+    def _creep_up_to_damage(self) -> None:
+        """Repeat the step that failed byte by byte, since a failing step gives nothing of what it inflated."""
+        _, offset, inflater = self._saved[-1]
+        inflater = inflater.copy()
+        inflater.decompress(self._source.read(offset, self.end - offset))
+        with suppress(zlib.error):
+            self._advance(inflater, 1)
+
+    def _inflate_again(self, start: int, stop: int) -> tuple[bytes, int]:
+        """A range of the inflated bytes, and the offset in the file up to which they take input."""
+        first, offset, inflater = self._saved[bisect_right(self._saved, start, key=itemgetter(0)) - 1]
+        inflater, inflated = inflater.copy(), bytearray()
+        while missing := stop - first - len(inflated):
+            data = self._source.read(offset, min(_STEP_BYTES, self.end - offset))
+            inflated += inflater.decompress(data, missing)
+            offset += len(data) - len(inflater.unconsumed_tail)
+        del inflated[: start - first]
+        return bytes(inflated), offset
 
 
 def _read_record(source: _Source, offset: int) -> Record:
@@ -144,14 +209,18 @@ def _read_record(source: _Source, offset: int) -> Record:
     if source.read(start + length, len(BLANK_LINE)) != BLANK_LINE:
         raise _Damage("record does not end at its length")
     block = source.read(start, length)
-    if not _digest_holds(fields.get("warc-block-digest", ""), block):
+    if not _digest_holds(*_stated_digest(fields), block):
         raise _Damage("block digest differs")
     return Record(offset, start + length + len(BLANK_LINE) - offset, fields, block)
 
 
-def _digest_holds(stated: str, data: bytes) -> bool:
+def _stated_digest(fields: Mapping[str, str]) -> tuple[str, str]:
+    algorithm, _, value = fields.get("warc-block-digest", "").lower().partition(":")
+    return algorithm, value
+
+
+def _digest_holds(algorithm: str, value: str, data: bytes) -> bool:
     """Whether a digest in base 32 or 16 is right. One of an unknown kind cannot be refuted."""
-    algorithm, _, value = stated.lower().partition(":")
     if algorithm not in _DIGESTS:
         return True
     digest = hashlib.new(algorithm, data).digest()

@@ -4,6 +4,8 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
+import zlib
 from collections import Counter
 from itertools import accumulate, pairwise
 
@@ -92,6 +94,37 @@ def test_each_failed_check_is_named(old, new, problem):
     assert gap == Gap(0, len(damaged), problem) and recovered.fields["warc-record-id"] == "<urn:test:2>"
 
 
+@pytest.mark.parametrize("level", [0, 6], ids=["stored", "deflated"])
+@pytest.mark.parametrize("tail", [b"", b"\xff" * 70_000], ids=["cut off", "corrupt"])
+def test_an_archive_compressed_as_a_whole_keeps_its_records_up_to_the_damage(level, tail):
+    records = [record(number, False) for number in range(30)]
+    whole = gzip.compress(b"".join(records), level)
+    front = whole[: len(whole) * 2 // 3]
+    intact = len(zlib.decompressobj(31).decompress(front))
+    expected = [number for number, end in enumerate(accumulate(map(len, records))) if end + 10 <= intact]
+    items = scanned(front + tail + record(99, True))
+    names = [item.fields["warc-record-id"] for item in items if isinstance(item, Record)]
+    assert len(expected) > 15 and names == [f"<urn:test:{number}>" for number in [*expected, 99]]
+    assert [item[:2] for item in items if isinstance(item, Gap)] == [(0, len(front + tail))]
+
+
+def test_a_damaged_member_gives_up_no_record_that_cannot_be_verified():
+    unsigned = record(1, False).replace(b"WARC-Block-Digest", b"X-Former-Digest")
+    member = gzip.compress(unsigned + record(2, False) + record(3, False))
+    rescued, gap = scanned(member[:-8] + bytes(8))
+    assert rescued.fields["warc-record-id"] == "<urn:test:2>" and gap == Gap(0, len(member), "gzip member is corrupt")
+
+
+def test_a_large_member_is_not_held_in_memory():
+    one, copies = record(100, False), 6000
+    data = gzip.compress(one * copies, 1)
+    tracemalloc.start()
+    kinds = Counter(type(item) for item in salvage(pa.BufferReader(data)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kinds == {Record: copies} and peak < len(one) * copies / 4
+
+
 def test_gaps_in_stored_archives_are_logged(spark, load, tmp_path):
     pages, folder = load(PAGES[:60], COLUMNS), tmp_path / "archives"
     written = warc.write_archives(pages, str(folder), min_revisit_bytes=100, archive_bytes=2000).collect()
