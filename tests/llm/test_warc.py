@@ -12,7 +12,7 @@ from itertools import accumulate, pairwise
 import pyarrow as pa
 import pytest
 
-from aislewatch.llm import jobs, warc
+from aislewatch.llm import jobs, warc, warc_format
 from aislewatch.llm.warc_format import Gap, Record, format_record, salvage
 from tests.llm import corpus
 from tests.llm.corpus import bag, prose
@@ -108,6 +108,22 @@ def test_an_archive_compressed_as_a_whole_keeps_its_records_up_to_the_damage(lev
     assert [item[:2] for item in items if isinstance(item, Gap)] == [(0, len(front + tail))]
 
 
+def test_damage_deep_inside_a_large_member_costs_no_earlier_record(monkeypatch):
+    monkeypatch.setattr(warc_format, "_WINDOW_BYTES", 10_000)
+    records, rng = [record(number, False) for number in range(30)], random.Random(6)
+    whole = gzip.compress(b"".join(records))
+    blocks = [item.block for item in scanned(whole + record(99, True))]
+    assert len(blocks) == 31
+    for _ in range(60):
+        start = rng.randrange(20, len(whole) - 100)
+        intact = len(zlib.decompressobj(31).decompress(whole[:start]))
+        before = sum(end + 10 <= intact for end in accumulate(map(len, records)))
+        items = scanned(whole[:start] + rng.randbytes(50) + whole[start + 50 :] + record(99, True))
+        found = [item.block for item in items if isinstance(item, Record)]
+        assert found[:before] == blocks[:before] and found[-1] == blocks[-1]
+        assert Counter(found) <= Counter(blocks) and any(isinstance(item, Gap) for item in items)
+
+
 def test_a_damaged_member_gives_up_no_record_that_cannot_be_verified():
     unsigned = record(1, False).replace(b"WARC-Block-Digest", b"X-Former-Digest")
     member = gzip.compress(unsigned + record(2, False) + record(3, False))
