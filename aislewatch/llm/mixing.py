@@ -11,6 +11,7 @@ out, and Spark places every document by arithmetic on its rank within its source
 import heapq
 import logging
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import batched
@@ -29,6 +30,9 @@ MAX_PERIOD = 1_000_000
 # The schedule is broadcast as short arrays, which take a twentieth of the room of one row per slot.
 _TURNS_PER_PAGE = 64
 
+# In working out an even share, a source with less than this part of the documents counts in proportion to its size.
+_RARE_SHARE = Fraction(1, 100)
+
 OUTPUTS = ("target_weight", "block", "release", "deadline", "slot", "position", "selected")
 
 Weights = Mapping[str | None, float]
@@ -88,7 +92,7 @@ def mixed_documents(docs: DataFrame, weights: Weights, block_docs: int = 1, seed
 
 
 def capped_weights(docs: DataFrame, max_multiple: float = 2.0, resolution: int = MAX_PERIOD) -> dict[str | None, int]:
-    """Weights that follow the sizes of the sources, but give none over ``max_multiple`` times an even share.
+    """The sizes of the sources as weights, with none over ``max_multiple`` times an even share of the input.
 
     Dominant sources are thinned, while all others last until the mix ends. The weights are whole numbers that add
     up to at most ``resolution``. A source too small for one part of that is reported and gets no weight, since it
@@ -99,13 +103,8 @@ def capped_weights(docs: DataFrame, max_multiple: float = 2.0, resolution: int =
     sizes = dict(docs.groupBy("source").count().limit(resolution + 1).collect())
     if len(sizes) > resolution:
         raise ValueError(f"A resolution of {resolution} is too low for this many sources")
-    cap, rest = math.inf, sum(sizes.values())
-    for capped, size in enumerate(sorted(sizes.values(), reverse=True)):
-        cap = max_multiple * rest / (len(sizes) - capped * max_multiple)
-        if size <= cap:
-            break
-        rest -= size
-    wanted = {source: min(size, int(cap)) for source, size in sizes.items()}
+    cap = _size_cap(Counter(sizes.values()), max_multiple)
+    wanted = {source: min(size, cap) for source, size in sizes.items()}
     documents_per_part = math.ceil(sum(wanted.values()) / resolution)
     if too_small := [source for source, documents in wanted.items() if documents < documents_per_part]:
         logger.warning("%d sources are too small to get a weight, among them %r", len(too_small), too_small[0])
@@ -141,6 +140,13 @@ def pfair_period(shares: Sequence[int]) -> list[list[int]]:
     return slots
 
 
+def _size_cap(sources_by_size: Mapping[int, int], max_multiple: float) -> int:
+    """``max_multiple`` times an even share of all documents. Rare sources count by their rows, not by their names."""
+    total = sum(size * sources for size, sources in sources_by_size.items())
+    counted = sum(min(size / (total * _RARE_SHARE), 1) * sources for size, sources in sources_by_size.items())
+    return int(Fraction(max_multiple) * total / counted) if total else 0
+
+
 def _schedule_tables(docs: DataFrame, slots: Mapping[str | None, Sequence[int]]) -> tuple[DataFrame, DataFrame]:
     """The sources with their ``number`` and ``share``, and the ``slots`` of their turns in a period, by ``page``."""
     sources = {

@@ -7,6 +7,7 @@ from fractions import Fraction
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from aislewatch.llm import mixing
 from tests.llm.corpus import bag
@@ -61,12 +62,39 @@ def test_capped_weights_thin_only_the_dominant_source_whatever_the_partitioning(
     kept = mixing.mixed_documents(docs, weights)
     order = kept.collect()
     assert kept.columns == docs.columns
-    assert weights == {**Counter(sources), "hot": 60}
+    # Twice 841 documents over nine sources and a rare one, which counts as 100 / 841.
+    assert weights == {**Counter(sources), "hot": 184}
     # The dominant source also opens the second period, before any other is due.
-    assert Counter(row.source for row in order) == {**weights, "hot": 61}
+    assert Counter(row.source for row in order) == {**weights, "hot": 185}
     assert mixing.mixed_documents(docs.repartition(5), weights).collect() == order
 
 
+def sized_sources(spark, sizes, lone=0):
+    """Documents of sources with the given sizes, and ``lone`` more that each have a source to themselves."""
+    source, start = F.concat(F.lit("site"), "id"), lone
+    for name, size in sizes.items():
+        source, start = F.when(F.col("id") >= start, F.lit(name)).otherwise(source), start + size
+    return spark.range(start).select(F.col("id").alias("doc_id"), source.alias("source"))
+
+
+@pytest.mark.parametrize(
+    ("sizes", "lone"), [({f"s{number}": 500 for number in range(20)}, 30), ({"web": 10_000, None: 1, "": 1}, 0)]
+)
+def test_rare_sources_do_not_set_the_size_of_the_mix(spark, sizes, lone):
+    docs = sized_sources(spark, sizes, lone)
+    assert mixing.mixed_documents(docs, mixing.capped_weights(docs)).count() == sum(sizes.values()) + lone
+
+
+def test_the_kept_share_stays_the_same_as_a_corpus_and_its_tail_grow(spark):
+    kept = []
+    for scale in (1, 10, 100):
+        sizes = {"hot": 400 * scale} | {f"s{number}": 50 * scale for number in range(10)}
+        weights = mixing.capped_weights(sized_sources(spark, sizes, lone=100 * scale))
+        kept.append(sum(weights.values()) / (1000 * scale))
+    # Eleven sources and a tail that counts as ten: only the hot one is over two parts in 21.
+    assert kept == pytest.approx([0.6 + 2 / 21] * 3, abs=0.001)
+
+
 def test_no_documents_and_a_weighted_source_without_any(load):
     empty = load([], "doc_id source")
     assert mixing.mix_sources(empty, mixing.capped_weights(empty)).isEmpty()

@@ -44,7 +44,8 @@ def test_each_stage_removes_what_it_should_and_the_mix_orders_the_tokens(spark,
     assert {300, 301, 906} <= (good - distinct).keys() <= {300, 301, 901, 902, 906, None} and distinct[906] == 1
     assert distinct - unleaked == {400: 1}
     assert (unleaked - mixed).keys() < set(range(70))
-    assert abs(Counter(tables[-1]["source"].to_pylist())["hot"] - mixed.total() * 2 / 7) < 1
+    # The hot source fills its cap and also opens the second period.
+    assert Counter(tables[-1]["source"].to_pylist())["hot"] == unleaked.total() * 2 // 7 + 1
     assert [row.doc_id for row in result] == tables[-1]["doc_id"].to_pylist()
 
 
