@@ -9,7 +9,6 @@ out, and Spark places every document by arithmetic on its rank within its source
 """
 
 import heapq
-import logging
 import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
@@ -22,10 +21,8 @@ from pyspark.sql import functions as F
 
 from aislewatch.workspace import materialize, shuffle_width
 
-logger = logging.getLogger(__name__)
-
-# The longest period, which bounds the number of sources and the size of the broadcast schedule.
-MAX_PERIOD = 1_000_000
+# Fractional weights that need more parts than this are taken to be unrounded. Whole weights are exact at any size.
+MAX_FRACTION_PARTS = 1_000_000
 
 # The schedule is broadcast as short arrays, which take a twentieth of the room of one row per slot.
 _TURNS_PER_PAGE = 64
@@ -91,24 +88,16 @@ def mixed_documents(docs: DataFrame, weights: Weights, block_docs: int = 1, seed
     return mixed.where("selected").orderBy("position").select("document.*")
 
 
-def capped_weights(docs: DataFrame, max_multiple: float = 2.0, resolution: int = MAX_PERIOD) -> dict[str | None, int]:
+def capped_weights(docs: DataFrame, max_multiple: float = 2.0) -> dict[str | None, int]:
     """The sizes of the sources as weights, with none over ``max_multiple`` times an even share of the input.
 
-    Dominant sources are thinned, while all others last until the mix ends. The weights are whole numbers that add
-    up to at most ``resolution``. A source too small for one part of that is reported and gets no weight, since it
-    would end the mix early.
+    Dominant sources are thinned, while all others last until the mix ends, however small they are.
     """
     if max_multiple < 1:
         raise ValueError(f"Sources cannot all have less than an even share, as {max_multiple} times it would mean")
-    sizes = dict(docs.groupBy("source").count().limit(resolution + 1).collect())
-    if len(sizes) > resolution:
-        raise ValueError(f"A resolution of {resolution} is too low for this many sources")
+    sizes = dict(docs.groupBy("source").count().collect())
     cap = _size_cap(Counter(sizes.values()), max_multiple)
-    wanted = {source: min(size, cap) for source, size in sizes.items()}
-    documents_per_part = math.ceil(sum(wanted.values()) / resolution)
-    if too_small := [source for source, documents in wanted.items() if documents < documents_per_part]:
-        logger.warning("%d sources are too small to get a weight, among them %r", len(too_small), too_small[0])
-    return {source: documents // documents_per_part for source, documents in wanted.items()}
+    return {source: min(size, cap) for source, size in sizes.items()}
 
 
 def whole_shares(weights: Weights) -> dict[str | None, int]:
@@ -119,8 +108,8 @@ def whole_shares(weights: Weights) -> dict[str | None, int]:
     scale = math.lcm(*[ratio.denominator for ratio in ratios.values()])
     unit = math.gcd(*[int(ratio * scale) for ratio in ratios.values()]) or 1
     shares = {source: int(ratios[source] * scale) // unit for source in sorted(ratios, key=lambda s: (s is None, s))}
-    if sum(shares.values()) > MAX_PERIOD or not all(shares.values()):
-        raise ValueError(f"Round the weights: they must be whole parts of at most {MAX_PERIOD}")
+    if (scale > 1 and sum(shares.values()) > MAX_FRACTION_PARTS) or not all(shares.values()):
+        raise ValueError(f"Round the weights: they must be whole numbers, or parts of at most {MAX_FRACTION_PARTS}")
     return shares
 
 

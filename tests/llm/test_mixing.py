@@ -95,6 +95,15 @@ def test_the_kept_share_stays_the_same_as_a_corpus_and_its_tail_grow(spark):
     assert kept == pytest.approx([0.6 + 2 / 21] * 3, abs=0.001)
 
 
+def test_small_sources_stay_whole_among_over_a_million_documents(spark):
+    sizes = {"web": 500_001, "code": 500_000, "few": 17, None: 1}
+    docs = sized_sources(spark, sizes)
+    weights = mixing.capped_weights(docs)
+    assert weights == sizes
+    mixed = mixing.mix_sources(docs, weights).where("selected and release <= slot and slot < deadline")
+    assert dict(mixed.groupBy("source").count().collect()) == sizes
+
+
 def test_no_documents_and_a_weighted_source_without_any(load):
     empty = load([], "doc_id source")
     assert mixing.mix_sources(empty, mixing.capped_weights(empty)).isEmpty()
