@@ -43,7 +43,7 @@ def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in a training order that thins any source to twice an even share of the input."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source")
-    return mixing.mix_sources(docs, mixing.capped_weights(docs))
+    return mixing.mix_sources(docs, mixing.capped_weight_table(docs))
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> quality.RuleEnsemble:

@@ -5,39 +5,40 @@ Each source is shuffled and cut into blocks. Block ``j`` of a source with weight
 deadline. After any number of slots, each source is then less than one block away from its exact share.
 
 With whole-number weights the schedule repeats after as many slots as they add up to. One such period is worked
-out, and Spark places every document by arithmetic on its rank within its source.
+out by tasks (see ``pfair``), and every document finds its slot by its rank within its source.
 """
 
-import heapq
 import math
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aislewatch.llm import pfair
+from aislewatch.operators.ordered import with_positions
 from aislewatch.workspace import materialize, shuffle_width
 
 # Fractional weights that need more parts than this are taken to be unrounded. Whole weights are exact at any size.
 MAX_FRACTION_PARTS = 1_000_000
 
-# The schedule is broadcast as short arrays, which take a twentieth of the room of one row per slot.
-_TURNS_PER_PAGE = 64
+# More sources of one weight than this share a lane of the schedule, so that no task has to hold a long tail of them.
+_MAX_LANES_PER_WEIGHT = 100
 
 # In working out an even share, a source with less than this part of the documents counts in proportion to its size.
 _RARE_SHARE = Fraction(1, 100)
 
 OUTPUTS = ("target_weight", "block", "release", "deadline", "slot", "position", "selected")
 
-Weights = Mapping[str | None, float]
+Weights = Mapping[str | None, float] | DataFrame
 
 
 def mix_sources(docs: DataFrame, weights: Weights, block_docs: int = 1, seed: int = 0) -> DataFrame:
     """Schedule every row. ``weights`` gives each ``source`` its share of the documents, in any unit.
 
+    It is a mapping or, for any number of sources, a table with one row per ``source`` and a whole ``weight``.
+
     The added columns are the source's ``target_weight``; the row's ``block`` within its source, with the block's
     ``release``, ``deadline`` and ``slot``; the row's ``position`` in the mix; and ``selected``. The mix ends at the
     first position that a source cannot fill. Rows before that are ``selected`` and have positions without gaps;
@@ -45,38 +46,45 @@ def mix_sources(docs: DataFrame, weights: Weights, block_docs: int = 1, seed: in
 
     Null is a source like any other, with the key ``None``. Rows of a source without a positive weight have null in
     the added columns and are not selected. Texts are not read. Rows with equal or null ids are separate documents,
-    which follow each other in their source. Equal deadlines go to the source whose name sorts first. Columns that
-    have the name of an output are replaced, and an empty table gives an empty result.
+    which follow each other in their source. Equal deadlines go to the source whose name sorts first; where over a
+    hundred sources have one weight, they follow each other at the place of their first name. Columns that have the
+    name of an output are replaced, and an empty table gives an empty result.
     """
     if block_docs < 1:
         raise ValueError(f"A block needs at least one document, not {block_docs}")
-    shares = whole_shares(weights)
-    slots = dict(zip(shares, pfair_period(list(shares.values())), strict=True))
-    period = sum(shares.values()) or 1
+    sources, lanes = _in_lanes(_share_table(docs.sparkSession, weights))
+    period = pfair.period_of(lanes) or 1
     rows = docs.drop(*OUTPUTS).select(
-        F.struct("*").alias("row"), "source", F.xxhash64(F.lit(seed), "doc_id").alias("draw")
+        F.struct("*").alias("row"), _source_key(), F.xxhash64(F.lit(seed), "doc_id").alias("draw")
     )
-    sources, pages = _schedule_tables(docs, slots)
-    rows = rows.join(F.broadcast(sources), rows["source"].eqNullSafe(sources["name"]), "left").fillna({"number": -1})
-    ranked, supply = _with_ranks(rows.select("row", "draw", "number", "share"))
-
-    def first_gap(number: int, own_slots: Sequence[int]) -> int:
-        block, filled = divmod(supply.get(number, 0), block_docs)
-        cycle, turn = divmod(block, len(own_slots))
-        return (cycle * period + own_slots[turn]) * block_docs + filled
-
-    end = min((first_gap(*source) for source in enumerate(slots.values())), default=0)
-    cycle_start = F.expr(f"block div share * {period}")
+    ranked, gaps = _with_ranks(rows, sources)
+
+    def with_blocks(ranks: DataFrame) -> DataFrame:
+        return (
+            ranks.withColumn("block", F.when(F.col("number").isNotNull(), F.expr(f"rank div {block_docs}")))
+            # Rows without a weight match no turn, and their ranks keep them spread over the tasks of the join.
+            .withColumn("turn", F.coalesce(F.col("block") % F.col("share"), "rank"))
+            .withColumn("release", F.expr(f"cast(block as decimal(19)) * {period} div share"))
+            .withColumn("deadline", F.expr(f"(cast(block + 1 as decimal(19)) * {period} + share - 1) div share"))
+        )
+
+    needed = min(with_blocks(gaps).agg(F.max("deadline")).first()[0] or 0, period)
+    # Spark sizes the schedule by the number of its frames, and would broadcast one of any length.
+    strategy = "broadcast" if needed <= pfair.FRAME_SLOTS else "merge"
+    slots = materialize(pfair.schedule(docs.sparkSession, lanes, needed)).hint(strategy)
+
+    def with_places(ranks: DataFrame) -> DataFrame:
+        return (
+            with_blocks(ranks)
+            .join(slots, ["number", "turn"], "left")
+            .withColumn("slot", F.expr(f"block div share * {period} + slot"))
+            .withColumn("position", F.col("slot") * block_docs + F.col("rank") % block_docs)
+        )
+
+    end = with_places(gaps).agg(F.min("position")).first()[0] or 0
     return (
-        ranked.withColumn("block", F.when(F.col("number") >= 0, F.expr(f"rank div {block_docs}")))
-        .withColumn("turn", F.col("block") % F.col("share"))
-        .withColumn("page", F.expr(f"turn div {_TURNS_PER_PAGE}"))
-        .join(F.broadcast(pages), ["number", "page"], "left")
+        with_places(ranked)
         .withColumn("target_weight", F.col("share") / period)
-        .withColumn("release", cycle_start + F.expr(f"turn * {period} div share"))
-        .withColumn("deadline", cycle_start + F.expr(f"((turn + 1) * {period} + share - 1) div share"))
-        .withColumn("slot", cycle_start + F.expr(f"slots[turn % {_TURNS_PER_PAGE}]"))
-        .withColumn("position", F.col("slot") * block_docs + F.col("rank") % block_docs)
         .withColumn("selected", F.coalesce(F.col("position") < end, F.lit(False)))
         .select("row.*", *OUTPUTS)
     )
@@ -88,19 +96,24 @@ def mixed_documents(docs: DataFrame, weights: Weights, block_docs: int = 1, seed
     return mixed.where("selected").orderBy("position").select("document.*")
 
 
-def capped_weights(docs: DataFrame, max_multiple: float = 2.0) -> dict[str | None, int]:
-    """The sizes of the sources as weights, with none over ``max_multiple`` times an even share of the input.
+def capped_weight_table(docs: DataFrame, max_multiple: float = 2.0) -> DataFrame:
+    """Each ``source`` with its size as ``weight``, but none over ``max_multiple`` times an even share of the input.
 
     Dominant sources are thinned, while all others last until the mix ends, however small they are.
     """
     if max_multiple < 1:
         raise ValueError(f"Sources cannot all have less than an even share, as {max_multiple} times it would mean")
-    sizes = dict(docs.groupBy("source").count().collect())
-    cap = _size_cap(Counter(sizes.values()), max_multiple)
-    return {source: min(size, cap) for source, size in sizes.items()}
+    sizes = materialize(docs.groupBy("source").agg(F.count("*").alias("size")))
+    cap = _size_cap(dict(sizes.groupBy("size").count().collect()), max_multiple)
+    return sizes.select("source", F.least("size", F.lit(cap)).alias("weight"))
+
+
+def capped_weights(docs: DataFrame, max_multiple: float = 2.0) -> dict[str | None, int]:
+    """``capped_weight_table`` collected into a mapping, to look at or adjust."""
+    return dict(capped_weight_table(docs, max_multiple).collect())
 
 
-def whole_shares(weights: Weights) -> dict[str | None, int]:
+def whole_shares(weights: Mapping[str | None, float]) -> dict[str | None, int]:
     """The positive weights as the least whole numbers in the same ratios, sorted by source with null last."""
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative")
@@ -115,17 +128,10 @@ def whole_shares(weights: Weights) -> dict[str | None, int]:
 
 def pfair_period(shares: Sequence[int]) -> list[list[int]]:
     """The slots that each source gets in one period, by earliest deadline among the released blocks."""
-    period = sum(shares)
+    lanes = [pfair.Lane(number, 1, share) for number, share in enumerate(shares)]
     slots: list[list[int]] = [[] for _ in shares]
-    waiting = [(0, source) for source in range(len(shares))]
-    released: list[tuple[int, int]] = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(len(slots[source]) + 1) * period // shares[source]), source))
-        _, source = heapq.heappop(released)
-        slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * period // shares[source], source))
+    for slot, (number, _) in enumerate(pfair.fill_frame(lanes, 0, sum(shares), {})):
+        slots[number].append(slot)
     return slots
 
 
@@ -136,34 +142,48 @@ def _size_cap(sources_by_size: Mapping[int, int], max_multiple: float) -> int:
     return int(Fraction(max_multiple) * total / counted) if total else 0
 
 
-def _schedule_tables(docs: DataFrame, slots: Mapping[str | None, Sequence[int]]) -> tuple[DataFrame, DataFrame]:
-    """The sources with their ``number`` and ``share``, and the ``slots`` of their turns in a period, by ``page``."""
-    sources = {
-        "name": pa.array(list(slots), pa.string()),
-        "number": pa.array(range(len(slots)), pa.int64()),
-        "share": pa.array([len(own) for own in slots.values()], pa.int64()),
-    }
-    pages = [
-        {"number": number, "page": page, "slots": some}
-        for number, own in enumerate(slots.values())
-        for page, some in enumerate(batched(own, _TURNS_PER_PAGE))
-    ]
-    page_schema = pa.schema({"number": pa.int64(), "page": pa.int64(), "slots": pa.list_(pa.int32())})
-    spark = docs.sparkSession
-    return spark.createDataFrame(pa.table(sources)), spark.createDataFrame(pa.Table.from_pylist(pages, page_schema))
+def _source_key() -> Column:
+    """The ``source`` as a ``key`` that is never null, and sorts by name with the null source last."""
+    name = F.col("source").cast("string")
+    return F.struct(name.isNull().alias("unnamed"), F.coalesce(name, F.lit("")).alias("name")).alias("key")
+
+
+def _share_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    """The ``key`` and whole ``share`` of each source with a positive weight."""
+    if not isinstance(weights, DataFrame):
+        shares = whole_shares(weights)
+        schema = pa.schema({"source": pa.string(), "weight": pa.int64()})
+        weights = spark.createDataFrame(pa.table([list(shares), list(shares.values())], schema=schema))
+    share = F.col("weight").try_cast("long")
+    refusal = F.raise_error(F.lit("Weights in a table must be whole and not negative"))
+    checked = F.when((share == F.col("weight")) & (share >= 0), share).otherwise(refusal)
+    return weights.select(_source_key(), checked.alias("share")).where("share > 0")
+
+
+def _in_lanes(shares: DataFrame) -> tuple[DataFrame, list[pfair.Lane]]:
+    """Give each source the ``number`` that settles equal deadlines, and list the lanes of the schedule.
+
+    Distinct weights add up to at most the period, so the number of lanes grows only with its square root.
+    """
+    crowds = shares.groupBy("share").agg(F.count("*").alias("sources"), F.min("key").alias("lead"))
+    crowds = crowds.where(F.col("sources") > _MAX_LANES_PER_WEIGHT)
+    led = shares.join(F.broadcast(crowds), "share", "left").withColumn("lead", F.coalesce("lead", "key"))
+    sources = materialize(with_positions(led, [], ["lead", "key"]).withColumnRenamed("position", "number"))
+    lanes = sources.groupBy("lead").agg(F.min("number"), F.count("*"), F.min("share")).drop("lead").collect()
+    return sources.select("key", "number", "share"), sorted(pfair.Lane(*lane) for lane in lanes)
 
 
-def _with_ranks(rows: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-    """Add each row's ``rank`` by ``draw`` within its source ``number``, and count the rows of each source.
+def _with_ranks(rows: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with their source's columns and ``rank`` by ``draw``, and the sources with the first rank they lack.
 
     The leading bits of the draw cut every source into ranges, so no task sorts more than a slice of a large source.
     """
     bits = (8 * shuffle_width(rows.sparkSession)).bit_length()
     ranged = rows.withColumn("range", F.shiftright("draw", 64 - bits))
-    sizes = materialize(ranged.groupBy("number", "range").count())
-    so_far = F.sum("count").over(Window.partitionBy("number").orderBy("range"))
-    offsets = sizes.select("number", "range", (so_far - F.col("count")).alias("offset"))
-    in_range = F.row_number().over(Window.partitionBy("number", "range").orderBy("draw")) - 1
-    ranked = ranged.withColumn("rank", in_range).join(offsets, ["number", "range"])
-    supply = dict(sizes.groupBy("number").agg(F.sum("count")).collect())
-    return ranked.withColumn("rank", F.col("rank") + F.col("offset")), supply
+    sizes = materialize(ranged.groupBy("key", "range").count())
+    so_far = F.sum("count").over(Window.partitionBy("key").orderBy("range"))
+    offsets = sizes.select("key", "range", (so_far - F.col("count")).alias("offset")).join(sources, "key", "left")
+    in_range = F.row_number().over(Window.partitionBy("key", "range").orderBy("draw")) - 1
+    ranked = ranged.withColumn("rank", in_range).join(offsets, ["key", "range"])
+    gaps = sources.join(sizes.groupBy("key").agg(F.sum("count").alias("rank")), "key", "left").fillna({"rank": 0})
+    return ranked.withColumn("rank", F.col("rank") + F.col("offset")), gaps

@@ -29,7 +29,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin any source to twice an even share of the input, and put the documents in the interleaved order of the mix."""
-    return mixing.mixed_documents(docs, mixing.capped_weights(docs))
+    return mixing.mixed_documents(docs, mixing.capped_weight_table(docs))
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from aislewatch.llm import mixing
+from aislewatch.llm import mixing, pfair
 from tests.llm.corpus import bag
 
 
@@ -104,6 +104,37 @@ def test_small_sources_stay_whole_among_over_a_million_documents(spark):
     assert dict(mixed.groupBy("source").count().collect()) == sizes
 
 
+def test_tasks_schedule_short_frames_just_like_one_run(spark, monkeypatch):
+    sizes = {"a": 90, "b": 7, "c": 90, "d": 41, "e": 2, None: 3}
+    docs = sized_sources(spark, sizes, lone=120)
+    monkeypatch.setattr(pfair, "FRAME_SLOTS", 16)
+    # Tasks have processes of their own, so this stops only a schedule that is worked out by the caller.
+    monkeypatch.setattr(pfair, "heapq", None)
+    mixed = mixing.mix_sources(docs, mixing.capped_weight_table(docs, max_multiple=20)).where("selected").collect()
+
+    supply = sizes | {f"site{number}": 1 for number in range(120)}
+    exact = {source: Fraction(size, sum(supply.values())) for source, size in supply.items()}
+    selected = sorted((row.position, row.source) for row in mixed)
+    assert selected == list(enumerate(earliest_deadline_order(exact, supply, 1)))
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.tuples(st.integers(1, 4), st.integers(1, 20)), min_size=1, max_size=6), st.integers(1, 30))
+def test_frame_edges_and_shared_lanes_do_not_change_the_schedule(groups, length):
+    lanes, shares = [], []
+    for sources, share in groups:
+        lanes.append(pfair.Lane(len(shares), sources, share))
+        shares += [share] * sources
+    period, lowest, order = sum(shares), {}, []
+    for start in range(0, period, length):
+        least = {}
+        for lane, (turn, backlog) in enumerate(pfair.least_backlogs(lanes, start - length, start)):
+            least[lane] = lowest[lane, turn] = min(backlog, lowest.get((lane, turn), backlog))
+        order += [number for number, _ in pfair.fill_frame(lanes, start, min(start + length, period), least)]
+    exact = {number: Fraction(share, period) for number, share in enumerate(shares)}
+    assert order == earliest_deadline_order(exact, dict(enumerate(shares)), 1)
+
+
 def test_no_documents_and_a_weighted_source_without_any(load):
     empty = load([], "doc_id source")
     assert mixing.mix_sources(empty, mixing.capped_weights(empty)).isEmpty()
