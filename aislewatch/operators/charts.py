@@ -63,16 +63,18 @@ def key_bytes() -> Column:
 
 def ranking_messages(top: DataFrame, charts: Mapping[str, Chart] = VIEW_CHARTS, per: Sequence[str] = ()) -> DataFrame:
     """One message per dimension, window start and value of the ``per`` columns, from the rows of ``top_per_window``."""
+    rankings = top.withColumn("bars", F.collect_list(F.struct("dim_value", "views")).over(whole_ranking(per)))
+    return bar_messages(rankings.where(F.col("rank") == 1), charts, per)
+
+
+def bar_messages(rankings: DataFrame, charts: Mapping[str, Chart] = VIEW_CHARTS, per: Sequence[str] = ()) -> DataFrame:
+    """The message of each row that holds a window's ranking as ``bars``, each with ``dim_value`` and ``views``."""
     header = F.coalesce(*[F.when(F.col("dim_name") == name, chart.header()) for name, chart in charts.items()])
-    return (
-        top.withColumn("bars", F.collect_list(F.struct("dim_value", "views")).over(whole_ranking(per)))
-        .where(F.col("rank") == 1)
-        .select(
-            header["topic"].alias("topic"),
-            F.col("window_start_ms").cast("string").alias("key"),
-            *per,
-            _document(header, F.col("bars.dim_value"), F.col("bars.views")).alias("value"),
-        )
+    return rankings.select(
+        header["topic"].alias("topic"),
+        F.col("window_start_ms").cast("string").alias("key"),
+        *per,
+        _document(header, F.col("bars.dim_value"), F.col("bars.views")).alias("value"),
     )
 
 

@@ -9,18 +9,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewatch.functions.tiers import DECILES, FREQUENCY_FLOORS, decile_size, frequency_slot
-from aislewatch.functions.time import MINUTE_MS, period_start, received_ms
+from aislewatch.functions.time import MINUTE_MS, period_number, period_start, received_ms
 from aislewatch.operators import charts
-from aislewatch.operators.feeds import DIMENSION_KEYS, dimension_views
+from aislewatch.operators.feeds import DIMENSION_KEYS, DIMENSIONS, dimension_views
 from aislewatch.operators.lateness import open_spans, revised_windows, with_clock
 from aislewatch.operators.ordered import with_running_sums
 from aislewatch.operators.ranking import TOP_K, WINDOW_KEYS, top_k
-from aislewatch.operators.sliding import WINDOW_MS, block_of
+from aislewatch.operators.skew import dealt
+from aislewatch.operators.sliding import WINDOW_MS, block_of, span_length
 from aislewatch.operators.tallies import TALLY_KEYS, tally_marks
-from aislewatch.workspace import materialize
+from aislewatch.workspace import materialize, width_for
 
 REFRESH_MS = 5 * MINUTE_MS
 
+# How many refreshes one sweep covers. The views of an hour's windows arrive over about 25 five-minute refreshes.
+REFRESHES_PER_PAGE = 32
+
+# A view has two windows in each dimension, and a window's history is as large as two or three narrow rows.
+_ROWS_PER_EVENT = 5 * len(DIMENSIONS)
+
 _BARS = [f"bar{slot}" for slot in range(len(charts.HOURLY_USERS.labels))]
 
 
@@ -30,6 +37,78 @@ def _next_refresh(interval_ms: int) -> Column:
     return period_start(received_ms(), interval_ms) + interval_ms
 
 
+def _edges(events: DataFrame, interval_ms: int, size_ms: int, width: int) -> DataFrame:
+    """By which ``step`` a key's count moves at a window end, for the views first ``shown`` at one refresh.
+
+    ``opened`` is that refresh if those views open the window. A span that runs into a block enters again at the
+    block's start, so that blocks need nothing from each other. Refreshes are numbered from the epoch.
+    """
+    views, block_start = F.col("views"), period_start(F.col("until_ms"), span_length(size_ms))
+    enters = (F.col("from_ms"), views, F.col("on_time") > 0)
+    enters_again = (F.when(block_start > F.col("from_ms"), block_start), views, F.lit(False))
+    leaves = (F.col("until_ms"), -views, F.lit(True))
+    edges = F.stack(F.lit(3), *enters, *enters_again, *leaves).alias("window_end_ms", "step", "opens")
+    spans = open_spans(with_clock(dimension_views(events)), size_ms)
+    spans = spans.withColumn("shown", period_number(_next_refresh(interval_ms), interval_ms))
+    return (
+        dealt(spans, [*DIMENSION_KEYS, "shown"], width)
+        .select("_task", *DIMENSION_KEYS, "shown", edges)
+        .where(F.col("window_end_ms").isNotNull())
+        .groupBy("_task", *DIMENSION_KEYS, "shown", "window_end_ms")
+        .agg(F.sum("step").alias("step"), F.when(F.max("opens"), F.col("shown")).alias("opened"))
+        .drop("_task")
+    )
+
+
+def _in_pages(edges: DataFrame) -> DataFrame:
+    """Repeat each edge for every ``page`` of its block that shows it. Usually a block has a single page.
+
+    A page is a run of refreshes, named by its first one. Nothing changes between its end and the ``next_page``.
+    """
+    block, shown = Window.partitionBy("block", *DIMENSION_KEYS), F.col("shown")
+    return (
+        edges.withColumn("own_page", shown - (shown - F.min(shown).over(block)) % REFRESHES_PER_PAGE)
+        .withColumn("pages", F.sort_array(F.collect_set("own_page").over(block)))
+        .select("*", F.posexplode("pages").alias("place", "page"))
+        .where(F.col("own_page") <= F.col("page"))
+        .select(*edges.columns, "page", F.get("pages", F.col("place") + 1).alias("next_page"))
+    )
+
+
+def _count_histories(events: DataFrame, interval_ms: int, size_ms: int, width: int) -> DataFrame:
+    """One row per live window and page, with the ``counts`` that it shows from the refresh ``since`` onward.
+
+    The row is in force after ``since`` and before ``next_page``, and its last count stands until then. A sweep keeps
+    one running sum per refresh of a page, so neither views nor windows are shuffled once per refresh.
+    """
+    end, page, opened = F.col("window_end_ms"), F.col("page"), F.col("opened")
+    edges = _edges(events, interval_ms, size_ms, width).withColumn("block", block_of(end, size_ms))
+    # The last edge at a window end has the complete sums and the earliest opening.
+    in_order = Window.partitionBy("block", *DIMENSION_KEYS, "page").orderBy(end, opened.desc_nulls_first())
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {
+        f"sum{place}": F.expr(f"sum(if(shown < page + {place}, step, 0))").over(so_far)
+        for place in range(REFRESHES_PER_PAGE + 1)
+    }
+    before, *during = map(F.col, sums)
+    first = F.greatest(opened, page) - page + 1
+    last = F.greatest(F.array_position("sums", during[-1]), first)
+    opening = F.array(F.when(opened < page, before).otherwise(0))
+    return (
+        _in_pages(edges.repartition(width, "block", *DIMENSION_KEYS))
+        .withColumns({**sums, "next_end_ms": F.lead(end).over(in_order)})
+        .where(~end.eqNullSafe(F.col("next_end_ms")) & opened.isNotNull() & (during[-1] > 0))
+        .withColumn("sums", F.array(*during))
+        .select(
+            *DIMENSION_KEYS,
+            (end - size_ms).alias("window_start_ms"),
+            (F.greatest(opened, page) - 1).alias("since"),
+            "next_page",
+            F.concat(opening, F.slice("sums", first.cast("int"), (last - first + 1).cast("int"))).alias("counts"),
+        )
+    )
+
+
 def count_changes(events: DataFrame, interval_ms: int = REFRESH_MS, size_ms: int = WINDOW_MS) -> DataFrame:
     """A live window's new ``views`` at each ``refresh_ms`` at which it opens or its count rises.
 
@@ -59,18 +138,51 @@ def count_changes(events: DataFrame, interval_ms: int = REFRESH_MS, size_ms: int
     return windows.where("is_revised").select(*DIMENSION_KEYS, "window_start_ms", "refresh_ms", "views")
 
 
-def view_chart_revisions(changes: DataFrame, k: int = TOP_K) -> DataFrame:
-    """A view chart's message at each ``refresh_ms`` at which the ``count_changes`` alter it."""
-    own_history = Window.partitionBy(*WINDOW_KEYS, "dim_value").orderBy("changed_ms")
-    counts = changes.withColumnRenamed("refresh_ms", "changed_ms")
-    refresh, replaced = F.col("refresh_ms"), F.col("replaced_ms")
-    standing = (
-        counts.withColumn("replaced_ms", F.lead("changed_ms").over(own_history))
-        .join(changes.select(*WINDOW_KEYS, "refresh_ms").distinct(), list(WINDOW_KEYS))
-        .where((F.col("changed_ms") <= refresh) & (replaced.isNull() | (refresh < replaced)))
-        .withColumn("is_revised", F.col("changed_ms") == refresh)
+def _bars_at(histories: Column, refresh: Column, k: int) -> Column:
+    """The first ``k`` of a window's values at a refresh, each with its ``views`` and whether it ``is_revised``."""
+
+    def is_in_force(history: Column) -> Column:
+        return (history["since"] < refresh) & (history["next_page"].isNull() | (refresh < history["next_page"]))
+
+    def standing(history: Column) -> Column:
+        counts, place = history["counts"], refresh - history["since"]
+        views, before = (F.get(counts, F.least(at, F.size(counts) - 1).cast("int")) for at in (place, place - 1))
+        return F.struct(
+            (-views).alias("fewer_views"),
+            history["dim_value"].alias("dim_value"),
+            views.alias("views"),
+            (views > before).alias("is_revised"),
+        )
+
+    ranking = F.sort_array(F.transform(F.filter(histories, is_in_force), standing))
+    return F.filter(F.slice(ranking, 1, k), lambda bar: bar["views"] > 0)
+
+
+def view_chart_revisions(
+    events: DataFrame, interval_ms: int = REFRESH_MS, size_ms: int = WINDOW_MS, k: int = TOP_K
+) -> DataFrame:
+    """A view chart's message at each ``refresh_ms`` at which the ``count_changes`` alter it.
+
+    The values of a window start meet once, each with its history, and are ranked there for all refreshes. Of values
+    with the same history only the first ``k`` can ever place, which keeps a long tail out of the ranking.
+    """
+
+    def refreshes_of(history: Column) -> Column:
+        return F.sequence(history["since"] + 1, history["since"] + F.size(history["counts"]) - 1)
+
+    def chart_at(refresh: Column) -> Column:
+        return F.struct(refresh * interval_ms, _bars_at(F.col("histories"), refresh, k))
+
+    width, history = width_for(events, _ROWS_PER_EVENT), ("since", "next_page", "counts")
+    histories = _count_histories(events, interval_ms, size_ms, width).repartition(width, *WINDOW_KEYS)
+    refreshes = F.array_distinct(F.flatten(F.transform("histories", refreshes_of)))
+    rankings = (
+        top_k(histories, [*WINDOW_KEYS, *history], ["dim_value"], k)
+        .groupBy(*WINDOW_KEYS)
+        .agg(F.collect_list(F.struct("dim_value", *history)).alias("histories"))
+        .select(*WINDOW_KEYS, F.inline(F.transform(refreshes, chart_at)).alias("refresh_ms", "bars"))
     )
-    return charts.revised_ranking_messages(standing, k, per=["refresh_ms"])
+    return charts.bar_messages(rankings.where(F.array_contains("bars.is_revised", True)), per=["refresh_ms"])
 
 
 def lifetime_chart_revisions(events: DataFrame, order_by: Sequence[str]) -> DataFrame:
@@ -108,5 +220,5 @@ def chart_revisions(
 ) -> DataFrame:
     """The message of every one of the five charts at each ``refresh_ms`` at which it is new or has changed."""
     lifetime = lifetime_chart_revisions(events.withColumn("refresh_ms", _next_refresh(interval_ms)), ["refresh_ms"])
-    views = view_chart_revisions(materialize(count_changes(events, interval_ms, size_ms)), k)
+    views = view_chart_revisions(events, interval_ms, size_ms, k)
     return views.unionByName(lifetime.drop("revision").withColumn("key", F.lit(charts.WHOLE_CHART_KEY)))

@@ -1,8 +1,8 @@
-"""Joins on keys that any share of the rows may hold."""
+"""Joins and aggregations on keys that any share of the rows may hold."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewatch.workspace import shuffle_width
@@ -20,3 +20,13 @@ def salted_join(
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(4 * shuffle_width(rows.sparkSession))))
     copies = salted.select(*keys, "_salt").distinct().join(lookup, keys)
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def dealt(rows: DataFrame, keys: Sequence[Column | str], width: int) -> DataFrame:
+    """Deal rows over ``width`` tasks, numbered in ``_task``. Grouping by that and other columns needs no shuffle.
+
+    Rows with equal keys stay together if they come from one input partition, and other partitions send theirs to
+    other tasks. Rows can thus be combined as they would be before a shuffle, but in tasks of a chosen size.
+    """
+    task = F.pmod(F.hash(*keys).cast("long") + F.spark_partition_id(), F.lit(width)).cast("int")
+    return rows.withColumn("_task", task).repartitionById(width, "_task")

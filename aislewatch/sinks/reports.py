@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewatch import storage
+from aislewatch.sinks.folders import write_folders
 
 _RUN = re.compile(r"run-(\d+)")
 
@@ -18,7 +19,7 @@ def replace_report(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     """Make the rows the whole content of a table, and read it."""
     spark = rows.sparkSession
     folder = f"{path}/run-{max(_runs(spark, path), default=0) + 1}"
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    write_folders(rows, folder, partition_by)
     storage.write_json(spark, f"{folder}/_schema.json", rows.schema.toDDL())
     storage.touch(spark, f"{folder}/_complete")
     return read_report(spark, path)

@@ -17,6 +17,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 
+# Sorting or grouping this many narrow rows takes a task one or two hundred megabytes.
+ROWS_PER_TASK = 1_000_000
+
 
 def _is_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -64,6 +67,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(configured[0] if configured else spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
 
 
+def width_for(source: DataFrame, growth: int = 1) -> int:
+    """The partitions for a step that holds up to ``growth`` rows for each of ``source``; at least ``shuffle_width``.
+
+    Adaptive execution merges the partitions of a sort or an aggregation but never adds any, so their tasks would
+    grow with the input. The rows are counted, which for a whole Parquet table reads no column.
+    """
+    return max(shuffle_width(source.sparkSession), -(-source.count() * growth // ROWS_PER_TASK))
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame into the shared folder and cut its lineage, so that losing executors cannot change it."""
     shared_folder(frame.sparkSession)
