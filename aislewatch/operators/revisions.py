@@ -12,13 +12,13 @@ from aislewatch.functions.tiers import DECILES, FREQUENCY_FLOORS, decile_size, f
 from aislewatch.functions.time import MINUTE_MS, period_number, period_start, received_ms
 from aislewatch.operators import charts
 from aislewatch.operators.feeds import DIMENSION_KEYS, DIMENSIONS, dimension_views
-from aislewatch.operators.lateness import open_spans, revised_windows, with_clock
+from aislewatch.operators.lateness import open_spans, with_clock
 from aislewatch.operators.ordered import with_running_sums
 from aislewatch.operators.ranking import TOP_K, WINDOW_KEYS, top_k
 from aislewatch.operators.skew import dealt
 from aislewatch.operators.sliding import WINDOW_MS, block_of, span_length
 from aislewatch.operators.tallies import TALLY_KEYS, tally_marks
-from aislewatch.workspace import materialize, width_for
+from aislewatch.workspace import width_for
 
 REFRESH_MS = 5 * MINUTE_MS
 
@@ -110,32 +110,15 @@ def _count_histories(events: DataFrame, interval_ms: int, size_ms: int, width: i
 
 
 def count_changes(events: DataFrame, interval_ms: int = REFRESH_MS, size_ms: int = WINDOW_MS) -> DataFrame:
-    """A live window's new ``views`` at each ``refresh_ms`` at which it opens or its count rises.
-
-    A view is swept again at each later refresh that adds to its key while one of its windows is still open. The
-    clock only moves forward, so that covers all windows which can change, and the work follows the output.
-    """
-    spans = materialize(
-        open_spans(with_clock(dimension_views(events)), size_ms)
-        .groupBy(*DIMENSION_KEYS, _next_refresh(interval_ms).alias("shown_ms"), "from_ms", "until_ms")
-        .agg(F.sum("views").alias("views"), F.sum("on_time").alias("on_time"))
-    )
-    first_block, last_block = (block_of(F.col(edge), size_ms) for edge in ("from_ms", "until_ms"))
-    additions = (
-        spans.groupBy(*DIMENSION_KEYS, F.col("shown_ms").alias("refresh_ms"))
-        .agg(F.min("from_ms").alias("from_ms"))
-        .select(*DIMENSION_KEYS, "refresh_ms", F.col("from_ms").alias("changes_from_ms"), first_block.alias("block"))
-    )
-    again = (
-        spans.withColumn("block", F.explode(F.sequence(first_block, last_block)))
-        .join(additions, [*DIMENSION_KEYS, "block"])
-        .where((F.col("refresh_ms") > F.col("shown_ms")) & (F.col("changes_from_ms") <= F.col("until_ms")))
-        .select(*spans.columns, "refresh_ms")
+    """A live window's new ``views`` at each ``refresh_ms`` at which it opens or its count rises."""
+    place = F.col("place")
+    return (
+        _count_histories(events, interval_ms, size_ms, width_for(events, _ROWS_PER_EVENT))
+        .select("*", F.posexplode("counts").alias("place", "views"))
+        .where(F.col("views") > F.get("counts", place - 1))
+        .withColumn("refresh_ms", (F.col("since") + place) * interval_ms)
+        .select(*DIMENSION_KEYS, "window_start_ms", "refresh_ms", "views")
     )
-    swept = again.unionByName(spans.withColumn("refresh_ms", F.col("shown_ms")))
-    swept = swept.withColumn("is_new", F.col("refresh_ms") == F.col("shown_ms"))
-    windows = revised_windows(swept, [*DIMENSION_KEYS, "refresh_ms"], size_ms)
-    return windows.where("is_revised").select(*DIMENSION_KEYS, "window_start_ms", "refresh_ms", "views")
 
 
 def _bars_at(histories: Column, refresh: Column, k: int) -> Column:

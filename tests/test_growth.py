@@ -26,7 +26,7 @@ LOGGED = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
-REFRESHED = ["chart_revision_feed"]
+REFRESHED = ["chart_revision_feed", "sliding_count_changelog"]
 REFRESHES_AND_SIZES = [(1, 40), (1, 150), (3, 7), (50, 0)]
 
 # Each run as its job, its input and the job's further arguments.
@@ -116,3 +116,13 @@ def test_view_charts_are_revised_exactly_when_their_bars_change(frame, interval,
         if topic in charts.VIEW_TOPICS
     ]
     assert feed == sorted(expected)
+
+
+@pytest.mark.parametrize(("interval", "size"), REFRESHES_AND_SIZES)
+def test_counts_are_logged_exactly_when_they_change(frame, interval, size):
+    events, expected, shown = crowded_events(size), [], {}
+    for refresh, counts in live_counts(events, interval, size):
+        changed = counts.items() - shown.items()
+        expected += [(name, value, start, refresh, count) for (name, start, value), count in changed]
+        shown = counts
+    assert rows(revisions.count_changes(frame(events), interval, size)) == sorted(expected)
