@@ -14,6 +14,7 @@ from aislewatch.functions.time import MINUTE_MS, received_ms, utc_date
 from aislewatch.operators.feeds import DIMENSION_KEYS, DIMENSIONS, dimension_views
 from aislewatch.operators.ordered import with_running_maxima
 from aislewatch.operators.sliding import WINDOW_MS, as_spans, sweep
+from aislewatch.workspace import width_for
 
 
 def with_clock(
@@ -58,11 +59,11 @@ def live_count(views: str = "views", on_time: str = "on_time") -> Column:
     return F.when(F.col(f"{on_time}_in") + F.col(f"{views}_out") > 0, F.col(views)).otherwise(0)
 
 
-def revised_windows(spans: DataFrame, keys: Sequence[str], size_ms: int) -> DataFrame:
+def revised_windows(spans: DataFrame, keys: Sequence[str], size_ms: int, width: int | None = None) -> DataFrame:
     """The live windows of ``open_spans``, with ``is_revised`` where those marked ``is_new`` change the count."""
     weights = ["views", "on_time"]
     old = {f"old_{name}": F.when(F.col("is_new"), 0).otherwise(F.col(name)) for name in weights}
-    windows = sweep(spans.withColumns(old), keys, [*weights, *old], size_ms).where(live_count() > 0)
+    windows = sweep(spans.withColumns(old), keys, [*weights, *old], size_ms, width).where(live_count() > 0)
     return windows.withColumn("is_revised", live_count() != live_count(*old))
 
 
@@ -70,9 +71,10 @@ def sliding_counts_no_grace(
     events: DataFrame, dimensions: Sequence[str] = DIMENSIONS, size_ms: int = WINDOW_MS
 ) -> DataFrame:
     """The sliding counts that a live run over the events, in ``received_at`` order, ends up with."""
+    width = width_for(events, 2 * len(dimensions))
     spans = open_spans(with_clock(dimension_views(events, dimensions)), size_ms)
     return (
-        sweep(spans, DIMENSION_KEYS, ["views", "on_time"], size_ms)
+        sweep(spans, DIMENSION_KEYS, ["views", "on_time"], size_ms, width)
         .where(live_count() > 0)
         .select(*DIMENSION_KEYS, "window_start_ms", "window_end_ms", "views")
     )
@@ -124,6 +126,7 @@ def live_replay_drift(events: DataFrame, dimension: str = "category_code", size_
 
     Both counts come out of one sweep, so the two sets of windows are never joined.
     """
+    width = width_for(events, growth=4)
     views = with_clock(dimension_views(events, [dimension]))
     weights = ["views", "on_time", "replayed"]
     spans = (
@@ -133,7 +136,7 @@ def live_replay_drift(events: DataFrame, dimension: str = "category_code", size_
     )
     shortfall = F.col("replayed") - live_count()
     return (
-        sweep(spans, ["dim_value"], weights, size_ms)
+        sweep(spans, ["dim_value"], weights, size_ms, width)
         .where((F.col("replayed") > 0) & (F.col("replayed_in") + F.col("replayed_out") > 0))
         .groupBy(F.col("dim_value").alias(dimension))
         .agg(

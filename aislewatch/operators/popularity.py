@@ -15,7 +15,9 @@ from aislewatch.operators.feeds import (
     view_events,
 )
 from aislewatch.operators.ranking import TOP_K, top_k
+from aislewatch.operators.skew import dealt
 from aislewatch.operators.sliding import WINDOW_MS, as_spans, block_of, sliding_counts, span_length, sweep, whole_block
+from aislewatch.workspace import width_for
 
 
 def peak_view_windows(events: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
@@ -49,27 +51,33 @@ def sliding_distinct_viewers(
 
     A user's views within one block lie less than a window apart, so the user is present without a break from the
     first of them until the last one leaves the window. That stretch is cut where the user's next block takes over.
-    The pieces do not overlap, which lets viewers be summed just as views are.
+    The pieces do not overlap, which lets viewers be summed just as views are. One that outlasts a span is split.
     """
-    length = span_length(size_ms)
+    length, width = span_length(size_ms), width_for(events, growth=6)
     views = dimension_views(events, [dimension]).select("dim_value", "user_id", "event_ms", "views")
-    taken_over = F.lead("first_ms").over(Window.partitionBy("dim_value", "user_id").orderBy("block"))
-    block_end = (F.col("block") + 1) * length
+    viewer = ("dim_value", "user_id")
+    known = views.where(has("user_id")).withColumn("block", block_of(F.col("event_ms"), size_ms))
+    taken_over = F.lead("first_ms").over(Window.partitionBy(*viewer).orderBy("block"))
+    split = F.least(F.col("first_ms") + length, "gone_ms")
     presence = (
-        views.where(has("user_id"))
-        .groupBy("dim_value", "user_id", block_of(F.col("event_ms"), size_ms).alias("block"))
+        dealt(known, [*viewer, "block"], width)
+        .groupBy("_task", *viewer, "block")
         .agg(F.min("event_ms").alias("first_ms"), F.max("event_ms").alias("last_ms"))
+        .repartition(width, *viewer)
+        .groupBy(*viewer, "block")
+        .agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"))
         .withColumn("gone_ms", F.least(F.col("last_ms") + length, taken_over))
         .select(
             "dim_value",
-            F.stack(F.lit(2), "first_ms", block_end, block_end, "gone_ms").alias("from_ms", "until_ms"),
+            F.stack(F.lit(2), "first_ms", split, split, "gone_ms").alias("from_ms", "until_ms"),
             F.lit(0).alias("views"),
             F.lit(1).alias("viewers"),
         )
+        .where(F.col("from_ms") < F.col("until_ms"))
     )
     spans = as_spans(views, size_ms).withColumn("viewers", F.lit(0)).select(presence.columns).unionByName(presence)
     return (
-        sweep(spans, ["dim_value"], ["views", "viewers"], size_ms)
+        sweep(spans, ["dim_value"], ["views", "viewers"], size_ms, width)
         .where((F.col("views") > 0) & (F.col("views_in") + F.col("views_out") > 0))
         .select(F.col("dim_value").alias(dimension), "window_start_ms", "views", "viewers")
     )

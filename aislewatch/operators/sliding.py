@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from aislewatch.functions.time import HOUR_MS, period_number
 from aislewatch.operators.feeds import DIMENSION_KEYS, DIMENSIONS, dimension_views
+from aislewatch.operators.skew import dealt
+from aislewatch.workspace import shuffle_width
 
 WINDOW_MS = HOUR_MS
 
@@ -69,38 +71,45 @@ def block_order(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy("block", *keys).orderBy("window_end_ms")
 
 
-def sweep(spans: DataFrame, keys: Sequence[str], weights: Sequence[str], size_ms: int) -> DataFrame:
+def sweep(
+    spans: DataFrame, keys: Sequence[str], weights: Sequence[str], size_ms: int, width: int | None = None
+) -> DataFrame:
     """Total the spans that cover each point at which a span of the same key starts or stops.
 
     No span may be longer than ``span_length(size_ms)``. The result has the keys, ``block``, ``window_start_ms``,
     ``window_end_ms`` and three columns per weight: the total (under the weight's own name), ``<weight>_in`` for
     what starts at the point and ``<weight>_out`` for what stops there.
 
-    A key is split into blocks of time, and edges are combined per millisecond before the shuffle, so no task sorts
+    A key is split into blocks of time, and edges are combined per millisecond before they meet, so no task sorts
     more than one block's milliseconds for a key, however busy it is. Blocks need nothing from each other: the
-    spans that are running when a block begins are exactly those that stop in it but started earlier.
+    spans that are running when a block begins are exactly those that stop in it but started earlier. Combining
+    and sorting each take ``width`` tasks, by default the session's.
     """
-    length = span_length(size_ms)
+    length, width = span_length(size_ms), width or shuffle_width(spans.sparkSession)
     conditions = {
         "in": "_edge = 0",
         "out": "_edge = 1",
         "carried": f"_edge = 1 AND floor(from_ms / {length}) < floor(until_ms / {length})",
     }
-    flows = [
-        F.expr(f"sum(if({condition}, {weight}, 0)) AS {weight}_{flow}")
+    flows = {
+        f"{weight}_{flow}": F.expr(f"sum(if({condition}, {weight}, 0))")
         for weight in weights
         for flow, condition in conditions.items()
-    ]
+    }
     whole, so_far = whole_block(keys), block_so_far(keys)
     totals = {
         weight: F.sum(f"{weight}_carried").over(whole) + F.expr(f"sum({weight}_in - {weight}_out)").over(so_far)
         for weight in weights
     }
     return (
-        spans.select("*", F.posexplode(F.array("from_ms", "until_ms")).alias("_edge", "window_end_ms"))
-        .groupBy(*keys, "window_end_ms")
-        .agg(*flows)
+        dealt(spans.select(*keys, "from_ms", "until_ms", *weights), [*keys, "from_ms"], width)
+        .select("*", F.posexplode(F.array("from_ms", "until_ms")).alias("_edge", "window_end_ms"))
+        .groupBy("_task", *keys, "window_end_ms")
+        .agg(*[flow.alias(name) for name, flow in flows.items()])
         .withColumn("block", block_of(F.col("window_end_ms"), size_ms))
+        .repartition(width, "block", *keys)
+        .groupBy(*keys, "window_end_ms", "block")
+        .agg(*[F.sum(name).alias(name) for name in flows])
         .withColumns(totals)
         .withColumn("window_start_ms", F.col("window_end_ms") - size_ms)
         .drop(*[f"{weight}_carried" for weight in weights])

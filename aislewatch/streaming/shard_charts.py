@@ -23,7 +23,7 @@ from aislewatch.sinks.topics import Publisher
 from aislewatch.streaming.pruning import near_in_time
 from aislewatch.streaming.runtime import StreamSettings, start_branches
 from aislewatch.streaming.view_charts import CLOCKED_SCHEMA, revised_charts
-from aislewatch.workspace import cached
+from aislewatch.workspace import cached, width_for
 
 logger = logging.getLogger(__name__)
 
@@ -56,10 +56,11 @@ def start_shard_charts(
         _report_steps_back(views, carried, batch_id)
         so_far = views.select(carried.columns).unionByName(carried).groupBy(*_LANE)
         clocks.replace(so_far.agg(*[F.max(name).alias(name) for name in ("log_offset", "event_ms")]), batch_id)
+        width = width_for(views, growth=2)
         with cached(_clocked(views, carried, size_ms)) as new:
             stored.upsert(new, batch_id)
             old = stored.read(batch_id - 1, lambda rows: rows.where(near_in_time(new, "event_ms", reach_ms)))
-            output.publish(revised_charts(old, new, size_ms, k), batch_id)
+            output.publish(revised_charts(old, new, size_ms, k, width), batch_id)
 
     columns = ["shard", "log_offset", "event_type", "event_time", *DIMENSIONS]
     return start_branches({"decoded": narrowed(observed(decode(messages)), is_view(), columns)}, publish, settings)

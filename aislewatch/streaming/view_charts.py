@@ -19,6 +19,7 @@ from aislewatch.operators.lateness import open_spans, revised_windows, with_cloc
 from aislewatch.operators.sliding import span_length
 from aislewatch.schemas import column_names
 from aislewatch.sinks.quarantine import batch_folder
+from aislewatch.workspace import width_for
 
 logger = logging.getLogger(__name__)
 
@@ -64,7 +65,7 @@ class LiveViewCharts:
         A view that comes out of turn is reported, and counts as received in the last instant so far, since the
         clock never runs backwards.
         """
-        before = self.progress(batch_id - 1)
+        before, width = self.progress(batch_id - 1), width_for(events, 2 * len(self._dimensions))
         last_arrival, received_us = _own(before.clocks, "arrival_us"), F.unix_micros("received_at")
         turn = {"arrival_us": F.greatest(received_us, last_arrival), "is_out_of_turn": received_us < last_arrival}
         views = dimension_views(events, self._dimensions).withColumns(turn)
@@ -76,7 +77,7 @@ class LiveViewCharts:
         )
         self._store(new, self._advance(before, views, batch_id), batch_id)
         self._expire(keep={batch_id, batch_id - 1, *(batch for batch, _, _ in before.slices)})
-        return revised_charts(self._rivals(self.open_views(before), views), new, self._size_ms, self._k)
+        return revised_charts(self._rivals(self.open_views(before), views), new, self._size_ms, self._k, width)
 
     def progress(self, batch_id: int) -> Progress:
         """Where the charts stood after a batch."""
@@ -147,10 +148,10 @@ class LiveViewCharts:
         return of_keys(window_ends(old).join(touched, ["dim_name", "end_ms"], "left_semi"))
 
 
-def revised_charts(old: DataFrame, new: DataFrame, size_ms: int, k: int) -> DataFrame:
+def revised_charts(old: DataFrame, new: DataFrame, size_ms: int, k: int, width: int | None = None) -> DataFrame:
     """The messages of the charts that new views change. Both frames have the columns of ``CLOCKED_SCHEMA``."""
     views = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    return revised_ranking_messages(revised_windows(open_spans(views, size_ms), DIMENSION_KEYS, size_ms), k)
+    return revised_ranking_messages(revised_windows(open_spans(views, size_ms), DIMENSION_KEYS, size_ms, width), k)
 
 
 def _later(ms: int | None, other_ms: int) -> int:

@@ -7,6 +7,7 @@ from aislewatch.operators.feeds import dimension_views
 from aislewatch.operators.sliding import WINDOW_MS, as_spans, sweep
 from aislewatch.sinks.keyed_table import KeyedTable, newest_wins
 from aislewatch.streaming.pruning import window_context
+from aislewatch.workspace import width_for
 
 _SCHEMA = "dim_value string, window_end_ms bigint, views bigint, views_in bigint, old_views bigint, load int"
 
@@ -41,8 +42,9 @@ class SlidingCountTable:
         )
         views = old.withColumn("old", F.col("views")).unionByName(new.withColumn("old", F.lit(0)))
         was_stored = (F.col("old") > 0) & (F.col("old_in") + F.col("old_out") > 0)
+        width = width_for(events, growth=2)
         revised = (
-            sweep(as_spans(views, self._size_ms), ["dim_value"], ["views", "old"], self._size_ms)
+            sweep(as_spans(views, self._size_ms), ["dim_value"], ["views", "old"], self._size_ms, width)
             .withColumns({"old_views": F.when(was_stored, F.col("old")), "load": F.lit(load)})
             .where(F.col("views") > F.coalesce("old_views", F.lit(0)))
         )

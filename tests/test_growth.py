@@ -10,12 +10,13 @@ from concurrent.futures import ProcessPoolExecutor, ThreadPoolExecutor
 
 import pytest
 
+from aislewatch import workspace
 from aislewatch.operators import charts, revisions
 from aislewatch.plans import catalog
 from tests import shop
 from tests.compare import rows
 from tests.sessions import small_session
-from tests.shop import HOUR, MINUTE, TEN, event, ms_of
+from tests.shop import DAY, HOUR, MINUTE, TEN, event, ms_of
 from tests.test_windows import crowded_events
 
 LOGGED = {
@@ -28,16 +29,20 @@ LOGGED = {
 
 REFRESHED = ["chart_revision_feed", "sliding_count_changelog"]
 REFRESHES_AND_SIZES = [(1, 40), (1, 150), (3, 7), (50, 0)]
+SIZED = ["sliding_distinct_viewers"]
+EVENTS = {"few": 2000, "many": 8000}
 
 # Each run as its job, its input and the job's further arguments.
 RUNS = [
     *[(name, "steady", None, interval) for name in REFRESHED for interval in (HOUR, 5 * MINUTE)],
+    *[(name, data) for name in SIZED for data in EVENTS],
 ]
 
 
 def run_with_event_log(folder):
     """Runs in a process of its own, because the event log can be switched on only when Spark starts."""
     spark = small_session(folder, {**LOGGED, "spark.eventLog.dir": f"{folder}/log"})
+    workspace.ROWS_PER_TASK = 2000
 
     def run(number):
         name, data, *arguments = RUNS[number]
@@ -56,6 +61,9 @@ def tasks(tmp_path_factory):
     folder = tmp_path_factory.mktemp("growth")
     (folder / "log").mkdir()
     shop.add_file(folder / "steady", "log_messages", shop.as_messages([event(TEN + 10_000 * n) for n in range(1000)]))
+    for data, count in EVENTS.items():
+        events = [event(TEN + n * DAY // count, category=f"c{n % 12}", user=f"u{n // 3}") for n in range(count)]
+        shop.add_file(folder / data, "shop_events", events)
     with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as process:
         process.submit(run_with_event_log, folder).result()
 
@@ -78,6 +86,18 @@ def test_a_view_is_not_shuffled_once_per_refresh(tasks, name):
     assert shuffled(5 * MINUTE) < 1.1 * shuffled(HOUR)
 
 
+@pytest.mark.parametrize("name", SIZED)
+def test_tasks_that_hold_rows_do_not_grow_with_the_input(tasks, name):
+    def most_held(data):
+        return max(
+            task["Input Metrics"]["Records Read"] + task["Shuffle Read Metrics"]["Total Records Read"]
+            for task in tasks[name, data]
+            if task["Peak Execution Memory"]
+        )
+
+    assert most_held("many") < 1.5 * most_held("few")
+
+
 def live_counts(events, interval, size):
     """Each refresh with the count of every (dimension, window start, value), straight from the definition."""
     viewed = [row for row in events if row["event_type"] == "view"]
