@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aislewatch.operators.feeds import dimension_views
 from aislewatch.operators.ranking import TOP_K
 from aislewatch.operators.sliding import WINDOW_MS, as_spans, block_of, block_order, span_length, sweep
-from aislewatch.workspace import materialize
+from aislewatch.workspace import materialize, width_for
 
 HEATS_PER_BLOCK = 12
 
@@ -25,7 +25,7 @@ def _heat_of(ms: Column, size_ms: int) -> Column:
     return ms - F.pmod(ms, F.lit(span_length(size_ms))) % _heat_length(size_ms)
 
 
-def _count_steps(views: DataFrame, size_ms: int) -> DataFrame:
+def _count_steps(views: DataFrame, size_ms: int, width: int) -> DataFrame:
     """Each value's count wherever it changes, and at the start of every heat that it enters above zero.
 
     An empty span at the start of the block after each view makes the sweep report the count that is carried into it.
@@ -42,7 +42,7 @@ def _count_steps(views: DataFrame, size_ms: int) -> DataFrame:
     holds_until = F.coalesce(F.lead(at).over(block_order(["dim_value"])), next_block(at)) - 1
     heats = F.sequence(_heat_of(at, size_ms), F.col("last_ms"), F.lit(_heat_length(size_ms)))
     return (
-        sweep(spans, ["dim_value"], ["views"], size_ms)
+        sweep(spans, ["dim_value"], ["views"], size_ms, width)
         .withColumn("last_ms", F.when(count > 0, holds_until).otherwise(at))
         .withColumn("heat", F.explode(heats))
         .withColumns({"at_ms": F.greatest(at, "heat"), "is_view": (F.col("views_in") > 0) & (F.col("heat") <= at)})
@@ -69,7 +69,7 @@ def _contenders(steps: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _rank_at_instants(steps: DataFrame, instants: DataFrame, k: int) -> DataFrame:
+def _rank_at_instants(steps: DataFrame, instants: DataFrame, k: int, width: int) -> DataFrame:
     """Repeat each step for the instants it lasts and rank per instant, all within one shuffle by heat.
 
     The instants travel as rows without a value. They are numbered within the heat, a step lasts from its own
@@ -83,6 +83,7 @@ def _rank_at_instants(steps: DataFrame, instants: DataFrame, k: int) -> DataFram
     so_far = ranking.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         steps.unionByName(instants, allowMissingColumns=True)
+        .repartition(width, "heat")
         .withColumns({"first": F.count_if(is_instant).over(before), "all": F.count_if(is_instant).over(whole_heat)})
         .withColumn("last", F.coalesce(next_step, "all") - 1)
         .where((F.col("first") <= F.col("last")) & (is_instant | (F.col("views") > 0)))
@@ -97,9 +98,13 @@ def trailing_leaders(
 ) -> DataFrame:
     """At each distinct view time (``as_of_ms``), the ``k`` values with most views in the window that ends there."""
     views = dimension_views(events, [dimension]).select("dim_value", "event_ms", "views")
+    # A view has two steps and two empty edges, and its instant ranks somewhat more than k values.
+    width, ranking_width = width_for(events, growth=4), width_for(events, growth=k + 4)
     # The instants, the contenders and the ranking all read the steps, which are therefore swept once and kept.
-    steps = materialize(_count_steps(views, size_ms))
-    instants = steps.where("is_view").select("heat", "at_ms").distinct()
-    contending = steps.join(_contenders(steps, k).hint("merge"), ["heat", "dim_value"], "left_semi")
-    ranked = _rank_at_instants(contending.drop("is_view"), instants, k)
+    steps = materialize(_count_steps(views, size_ms, width))
+    instants = steps.where("is_view").select("heat", "at_ms").repartition(width, "at_ms").distinct()
+    entrant = ["heat", "dim_value"]
+    contenders = _contenders(steps, k).repartition(width, *entrant)
+    contending = steps.repartition(width, *entrant).join(contenders.hint("merge"), entrant, "left_semi")
+    ranked = _rank_at_instants(contending.drop("is_view"), instants, k, ranking_width)
     return ranked.select("as_of_ms", "rank", F.col("dim_value").alias(dimension), "views")
