@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from aislewatch.functions.time import MINUTE_MS, received_ms, utc_date
 from aislewatch.operators.feeds import DIMENSION_KEYS, DIMENSIONS, dimension_views
 from aislewatch.operators.ordered import with_running_maxima
+from aislewatch.operators.skew import dealt
 from aislewatch.operators.sliding import WINDOW_MS, as_spans, sweep
-from aislewatch.workspace import width_for
+from aislewatch.workspace import shuffle_width, width_for
 
 
 def with_clock(
@@ -23,16 +24,20 @@ def with_clock(
     clock_per: Sequence[str] = ("dim_name",),
     arrival: str = "received_at",
     other_clocks: Mapping[str, Column] | None = None,
+    width: int | None = None,
 ) -> DataFrame:
     """The ``views`` per key, arrival and event time, with the clock after them as ``clock_ms``.
 
     Within an arrival instant, views are put in order of event time. A plain running maximum then never makes them
     late to each other, and the order can be cut into blocks anywhere, even inside a crowded instant. The input is
     read once. ``other_clocks`` names further times to take a running maximum of.
+
+    Every step takes ``width`` tasks, by default the session's. Copies from different input partitions may stay apart.
     """
-    copies = views.groupBy(*keys, arrival, "event_ms").agg(F.sum("views").alias("views"))
+    width, same = width or shuffle_width(views.sparkSession), [*keys, arrival, "event_ms"]
+    copies = dealt(views.select(*same, "views"), same, width).groupBy("_task", *same).agg(F.sum("views").alias("views"))
     clocks = {"clock_ms": F.col("event_ms"), **(other_clocks or {})}
-    return with_running_maxima(copies, clock_per, [arrival, "event_ms"], clocks)
+    return with_running_maxima(copies.drop("_task"), clock_per, [arrival, "event_ms"], clocks, width)
 
 
 def lag_ms() -> Column:
@@ -72,7 +77,7 @@ def sliding_counts_no_grace(
 ) -> DataFrame:
     """The sliding counts that a live run over the events, in ``received_at`` order, ends up with."""
     width = width_for(events, 2 * len(dimensions))
-    spans = open_spans(with_clock(dimension_views(events, dimensions)), size_ms)
+    spans = open_spans(with_clock(dimension_views(events, dimensions), width=width), size_ms)
     return (
         sweep(spans, DIMENSION_KEYS, ["views", "on_time"], size_ms, width)
         .where(live_count() > 0)
@@ -87,7 +92,7 @@ def _views_with(condition: Column) -> Column:
 def late_view_report(events: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     """Per dimension and arrival date, the views that were on time, late for some windows, or late for all."""
     return (
-        with_clock(dimension_views(events), keys=["dim_name"])
+        with_clock(dimension_views(events), keys=["dim_name"], width=width_for(events, len(DIMENSIONS)))
         .groupBy("dim_name", utc_date(received_ms()).alias("received_date"))
         .agg(
             _views_with(lag_ms() == 0).alias("on_time"),
@@ -108,8 +113,9 @@ def clock_jumps(events: DataFrame, min_lead_ms: int = MINUTE_MS, size_ms: int =
     plausible_ms = F.when(F.col("event_ms") - received_ms() < min_lead_ms, F.col("event_ms"))
     own_lag_ms = F.greatest("plausible_clock_ms", "event_ms") - F.col("event_ms")
     has_lost = (own_lag_ms < lag_ms()) & (own_lag_ms <= size_ms)
+    clocks, width = {"plausible_clock_ms": plausible_ms}, width_for(events, len(DIMENSIONS))
     return (
-        with_clock(dimension_views(events), ["dim_name"], other_clocks={"plausible_clock_ms": plausible_ms})
+        with_clock(dimension_views(events), ["dim_name"], other_clocks=clocks, width=width)
         .groupBy("dim_name", "clock_ms")
         .agg(
             F.min(received_ms()).alias("received_ms"),
@@ -127,7 +133,7 @@ def live_replay_drift(events: DataFrame, dimension: str = "category_code", size_
     Both counts come out of one sweep, so the two sets of windows are never joined.
     """
     width = width_for(events, growth=4)
-    views = with_clock(dimension_views(events, [dimension]))
+    views = with_clock(dimension_views(events, [dimension]), width=width)
     weights = ["views", "on_time", "replayed"]
     spans = (
         open_spans(views, size_ms)

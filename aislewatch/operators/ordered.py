@@ -20,7 +20,7 @@ _ROW_BITS_PER_RANGE = 33
 Ordering = Sequence[Column | str]
 
 
-def _in_blocks(rows: DataFrame, group_by: Sequence[str], order_by: Ordering) -> DataFrame:
+def _in_blocks(rows: DataFrame, group_by: Sequence[str], order_by: Ordering, width: int | None = None) -> DataFrame:
     """Add ``_row``, which rises in sort order, and ``_block``, shared by at most 2**BLOCK_BITS neighbours.
 
     The input partition is the last range key, so that even identical rows spread over tasks. The number of ranges
@@ -29,7 +29,7 @@ def _in_blocks(rows: DataFrame, group_by: Sequence[str], order_by: Ordering) ->
     """
     ordered = (
         rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(shuffle_width(rows.sparkSession), *group_by, *order_by, "_source")
+        .repartitionByRange(width or shuffle_width(rows.sparkSession), *group_by, *order_by, "_source")
         .sortWithinPartitions(*group_by, *order_by)
         .select(*rows.columns, F.monotonically_increasing_id().alias("_row"))
     )
@@ -66,10 +66,13 @@ def with_running_sums(
 
 
 def with_running_maxima(
-    rows: DataFrame, group_by: Sequence[str], order_by: Ordering, maxima: Mapping[str, Column]
+    rows: DataFrame, group_by: Sequence[str], order_by: Ordering, maxima: Mapping[str, Column], width: int | None = None
 ) -> DataFrame:
-    """Add named maxima over each row and those before it in its group. One is null until it has a value."""
-    return _with_running(rows, group_by, order_by, maxima, F.max)
+    """Add named maxima over each row and those before it in its group. One is null until it has a value.
+
+    The rows are sorted by ``width`` tasks, by default the session's.
+    """
+    return _with_running(rows, group_by, order_by, maxima, F.max, width)
 
 
 def _with_running(
@@ -78,9 +81,11 @@ def _with_running(
     order_by: Ordering,
     values: Mapping[str, Column],
     aggregate: Callable[[Column | str], Column],
+    width: int | None = None,
 ) -> DataFrame:
     """What the earlier blocks add up to enters each block as an extra first row. Blocks stay in their range."""
-    blocks, earlier = _in_blocks(rows, group_by, order_by), _earlier_blocks(group_by)
+    width = width or shuffle_width(rows.sparkSession)
+    blocks, earlier = _in_blocks(rows, group_by, order_by, width), _earlier_blocks(group_by)
     inputs = {f"_{name}": value for name, value in values.items()}
     carried = (
         blocks.groupBy(*group_by, "_block")
@@ -92,7 +97,7 @@ def _with_running(
         blocks.withColumns(inputs)
         .unionByName(carried, allowMissingColumns=True)
         .withColumn("_range", F.shiftright("_block", _ROW_BITS_PER_RANGE - BLOCK_BITS).cast("int"))
-        .repartitionById(shuffle_width(rows.sparkSession), "_range")
+        .repartitionById(width, "_range")
         .withColumns({name: aggregate(name).over(so_far) for name in inputs})
         .where(F.col("_row").isNotNull())
         .select(*rows.columns, *[F.col(f"_{name}").alias(name) for name in values])

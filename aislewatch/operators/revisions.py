@@ -48,7 +48,7 @@ def _edges(events: DataFrame, interval_ms: int, size_ms: int, width: int) -> Dat
     enters_again = (F.when(block_start > F.col("from_ms"), block_start), views, F.lit(False))
     leaves = (F.col("until_ms"), -views, F.lit(True))
     edges = F.stack(F.lit(3), *enters, *enters_again, *leaves).alias("window_end_ms", "step", "opens")
-    spans = open_spans(with_clock(dimension_views(events)), size_ms)
+    spans = open_spans(with_clock(dimension_views(events), width=width), size_ms)
     spans = spans.withColumn("shown", period_number(_next_refresh(interval_ms), interval_ms))
     return (
         dealt(spans, [*DIMENSION_KEYS, "shown"], width)

@@ -57,7 +57,7 @@ def start_shard_charts(
         so_far = views.select(carried.columns).unionByName(carried).groupBy(*_LANE)
         clocks.replace(so_far.agg(*[F.max(name).alias(name) for name in ("log_offset", "event_ms")]), batch_id)
         width = width_for(views, growth=2)
-        with cached(_clocked(views, carried, size_ms)) as new:
+        with cached(_clocked(views, carried, size_ms, width)) as new:
             stored.upsert(new, batch_id)
             old = stored.read(batch_id - 1, lambda rows: rows.where(near_in_time(new, "event_ms", reach_ms)))
             output.publish(revised_charts(old, new, size_ms, k, width), batch_id)
@@ -66,11 +66,11 @@ def start_shard_charts(
     return start_branches({"decoded": narrowed(observed(decode(messages)), is_view(), columns)}, publish, settings)
 
 
-def _clocked(views: DataFrame, carried: DataFrame, size_ms: int) -> DataFrame:
+def _clocked(views: DataFrame, carried: DataFrame, size_ms: int, width: int) -> DataFrame:
     """The views that join some window. A shard's clock so far enters as a weightless view ahead of all others."""
     opening = carried.withColumn("log_offset", F.lit(_BEFORE_ALL_OFFSETS))
     both = views.unionByName(opening, allowMissingColumns=True)
-    clocked = with_clock(both, [*_LANE, "dim_value"], _LANE, "log_offset")
+    clocked = with_clock(both, [*_LANE, "dim_value"], _LANE, "log_offset", width=width)
     return _add_up(clocked.where(F.col("views").isNotNull() & (lag_ms() <= size_ms)))
 
 

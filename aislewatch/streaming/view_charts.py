@@ -71,7 +71,7 @@ class LiveViewCharts:
         views = dimension_views(events, self._dimensions).withColumns(turn)
         carried = F.when(F.col("arrival_us") == last_arrival, _own(before.clocks, "settled_ms"))
         new = (
-            with_clock(views, arrival="arrival_us")
+            with_clock(views, arrival="arrival_us", width=width)
             .withColumn("clock_ms", F.greatest("clock_ms", carried.otherwise(_own(before.clocks, "clock_ms"))))
             .select(column_names(CLOCKED_SCHEMA))
         )
