@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from aislewatch.operators import decode, feeds, quality
 from aislewatch.plans import sql_parts as sql
 from aislewatch.schemas import EVENT_COLUMNS
+from aislewatch.sinks.folders import write_folders
 from aislewatch.sinks.quarantine import quarantine
 from aislewatch.sources.tables import log_messages, shop_events, stream_table
 from aislewatch.streaming import landing
@@ -106,7 +107,7 @@ def route_events(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Split the events into the five filtered and keyed feeds behind the charts, one folder each."""
     folder = f"{out_dir or run_folder(spark, 'route_events')}/feeds"
     routed = feeds.route(shop_events(spark, data_dir))
-    routed.write.partitionBy("feed").option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+    write_folders(routed, folder, ["feed"], mode="overwrite")
     return spark.read.schema(routed.schema).parquet(folder).select(routed.columns)
 
 

@@ -36,6 +36,7 @@ EVENTS = {"few": 2000, "many": 8000}
 RUNS = [
     *[(name, "steady", None, interval) for name in REFRESHED for interval in (HOUR, 5 * MINUTE)],
     *[(name, data) for name in SIZED for data in EVENTS],
+    ("route_events", "mixed"),
 ]
 
 
@@ -61,6 +62,7 @@ def tasks(tmp_path_factory):
     folder = tmp_path_factory.mktemp("growth")
     (folder / "log").mkdir()
     shop.add_file(folder / "steady", "log_messages", shop.as_messages([event(TEN + 10_000 * n) for n in range(1000)]))
+    shop.add_file(folder / "mixed", "shop_events", [event(kind="view"), event(kind="purchase")] * 50)
     for data, count in EVENTS.items():
         events = [event(TEN + n * DAY // count, category=f"c{n % 12}", user=f"u{n // 3}") for n in range(count)]
         shop.add_file(folder / data, "shop_events", events)
@@ -98,6 +100,11 @@ def test_tasks_that_hold_rows_do_not_grow_with_the_input(tasks, name):
     assert most_held("many") < 1.5 * most_held("few")
 
 
+def test_feeds_are_written_without_holding_their_rows(tasks):
+    writers = [task for task in tasks["route_events", "mixed"] if task["Output Metrics"]["Records Written"]]
+    assert {task["Peak Execution Memory"] for task in writers} == {0}
+
+
 def live_counts(events, interval, size):
     """Each refresh with the count of every (dimension, window start, value), straight from the definition."""
     viewed = [row for row in events if row["event_type"] == "view"]
