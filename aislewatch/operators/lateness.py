@@ -109,6 +109,7 @@ def clock_jumps(events: DataFrame, min_lead_ms: int = MINUTE_MS, size_ms: int =
     Such a view comes from a sender whose clock is wrong, and it closes windows for everybody. The cost is measured
     against a second clock that leaves those views out: ``late`` and ``dropped`` count the views that arrived while
     the clock stood there and lost some, or all, of the windows that they would otherwise have been counted in.
+    Only those views and the ones that find the clock ahead are grouped, so ordinary ticks of the clock are never held.
     """
     plausible_ms = F.when(F.col("event_ms") - received_ms() < min_lead_ms, F.col("event_ms"))
     own_lag_ms = F.greatest("plausible_clock_ms", "event_ms") - F.col("event_ms")
@@ -116,6 +117,7 @@ def clock_jumps(events: DataFrame, min_lead_ms: int = MINUTE_MS, size_ms: int =
     clocks, width = {"plausible_clock_ms": plausible_ms}, width_for(events, len(DIMENSIONS))
     return (
         with_clock(dimension_views(events), ["dim_name"], other_clocks=clocks, width=width)
+        .where(has_lost | (F.col("clock_ms") - received_ms() >= min_lead_ms))
         .groupBy("dim_name", "clock_ms")
         .agg(
             F.min(received_ms()).alias("received_ms"),

@@ -29,7 +29,7 @@ LOGGED = {
 
 REFRESHED = ["chart_revision_feed", "sliding_count_changelog"]
 REFRESHES_AND_SIZES = [(1, 40), (1, 150), (3, 7), (50, 0)]
-SIZED = ["sliding_distinct_viewers", "trailing_hour_top_categories", "late_view_report"]
+SIZED = ["sliding_distinct_viewers", "trailing_hour_top_categories", "late_view_report", "clock_jump_report"]
 EVENTS = {"few": 2000, "many": 8000}
 
 # Each run as its job, its input and the job's further arguments.
