@@ -63,9 +63,10 @@ def sliding_distinct_viewers(
         dealt(known, [*viewer, "block"], width)
         .groupBy("_task", *viewer, "block")
         .agg(F.min("event_ms").alias("first_ms"), F.max("event_ms").alias("last_ms"))
-        .repartition(width, *viewer)
+        .repartition(width, *viewer, "block")
         .groupBy(*viewer, "block")
         .agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"))
+        .repartition(width, *viewer)
         .withColumn("gone_ms", F.least(F.col("last_ms") + length, taken_over))
         .select(
             "dim_value",
