sliding_counts_no_grace: sweep views where they were clocked

Symptom: sliding_counts_no_grace wrote 772 MB of shuffle and read 916 MB for 0.06 GB of events.
Evidence: Every view crossed five shuffles of 144, 132, 142, 130 and 223 MB. The fourth only dealt out rows that already lay in evenly sized tasks, and the third carried each event time twice.
Fix: The sweep combines edges in the tasks that set the clock, which are now sized for a view and its two edges. Running values are derived after their shuffle, and an event's category and brand rows travel together.
Effect: at 1 GB of input CPU 1312 -> 1297 s, shuffle 7.76 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 302 -> 537 MB; at 6 GB of input CPU 6893 -> 6219 s, shuffle 45.69 -> 29.12 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 2.87 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1316 -> 1221 s, shuffle 7.59 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 268 -> 537 MB.

@@ -25,6 +25,7 @@ def with_clock(
     arrival: str = "received_at",
     other_clocks: Mapping[str, Column] | None = None,
     width: int | None = None,
+    keep_tasks: bool = False,
 ) -> DataFrame:
     """The ``views`` per key, arrival and event time, with the clock after them as ``clock_ms``.
 
@@ -33,11 +34,15 @@ def with_clock(
     read once. ``other_clocks`` names further times to take a running maximum of.
 
     Every step takes ``width`` tasks, by default the session's. Copies from different input partitions may stay apart.
+    With ``keep_tasks`` the result counts as ``dealt``, so that a ``sweep`` right after it carries on in the same tasks.
     """
-    width, same = width or shuffle_width(views.sparkSession), [*keys, arrival, "event_ms"]
-    copies = dealt(views.select(*same, "views"), same, width).groupBy("_task", *same).agg(F.sum("views").alias("views"))
+    width, times = width or shuffle_width(views.sparkSession), [arrival, "event_ms"]
+    # Dealing by the times alone keeps the rows of one event side by side, where they compress well.
+    narrow = dealt(views.select(*keys, *times, "views"), times, width)
+    copies = narrow.groupBy("_task", *keys, *times).agg(F.sum("views").alias("views"))
     clocks = {"clock_ms": F.col("event_ms"), **(other_clocks or {})}
-    return with_running_maxima(copies.drop("_task"), clock_per, [arrival, "event_ms"], clocks, width)
+    clocked = with_running_maxima(copies.drop("_task"), clock_per, times, clocks, width)
+    return clocked if keep_tasks else clocked.drop("_task")
 
 
 def lag_ms() -> Column:
@@ -76,8 +81,9 @@ def sliding_counts_no_grace(
     events: DataFrame, dimensions: Sequence[str] = DIMENSIONS, size_ms: int = WINDOW_MS
 ) -> DataFrame:
     """The sliding counts that a live run over the events, in ``received_at`` order, ends up with."""
-    width = width_for(events, 2 * len(dimensions))
-    spans = open_spans(with_clock(dimension_views(events, dimensions), width=width), size_ms)
+    # The task that clocks a view also holds its two edges.
+    width = width_for(events, 3 * len(dimensions))
+    spans = open_spans(with_clock(dimension_views(events, dimensions), width=width, keep_tasks=True), size_ms)
     return (
         sweep(spans, DIMENSION_KEYS, ["views", "on_time"], size_ms, width)
         .where(live_count() > 0)

@@ -62,7 +62,7 @@ def with_running_sums(
     rows: DataFrame, group_by: Sequence[str], order_by: Ordering, sums: Mapping[str, Column]
 ) -> DataFrame:
     """Add named sums over each row and those before it in its group. A sum is null until it has a value."""
-    return _with_running(rows, group_by, order_by, sums, F.sum)
+    return _with_running(rows, group_by, order_by, sums, F.sum).drop("_task")
 
 
 def with_running_maxima(
@@ -70,7 +70,8 @@ def with_running_maxima(
 ) -> DataFrame:
     """Add named maxima over each row and those before it in its group. One is null until it has a value.
 
-    The rows are sorted by ``width`` tasks, by default the session's.
+    The rows are sorted by ``width`` tasks, by default the session's, and come out with the number of theirs in
+    ``_task``. Grouping by that and other columns needs no shuffle.
     """
     return _with_running(rows, group_by, order_by, maxima, F.max, width)
 
@@ -92,15 +93,16 @@ def _with_running(
         .agg(*[aggregate(value).alias(name) for name, value in inputs.items()])
         .withColumns({name: aggregate(name).over(earlier) for name in inputs})
     )
-    so_far = _within_block([*group_by, "_range"]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = _within_block([*group_by, "_task"]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_carried = F.col("_row").isNull()
     return (
-        blocks.withColumns(inputs)
-        .unionByName(carried, allowMissingColumns=True)
-        .withColumn("_range", F.shiftright("_block", _ROW_BITS_PER_RANGE - BLOCK_BITS).cast("int"))
-        .repartitionById(width, "_range")
+        blocks.unionByName(carried, allowMissingColumns=True)
+        .withColumn("_task", F.shiftright("_block", _ROW_BITS_PER_RANGE - BLOCK_BITS).cast("int"))
+        .repartitionById(width, "_task")
+        .withColumns({name: F.when(is_carried, F.col(name)).otherwise(value) for name, value in inputs.items()})
         .withColumns({name: aggregate(name).over(so_far) for name in inputs})
-        .where(F.col("_row").isNotNull())
-        .select(*rows.columns, *[F.col(f"_{name}").alias(name) for name in values])
+        .where(~is_carried)
+        .select(*rows.columns, *[F.col(f"_{name}").alias(name) for name in values], "_task")
     )
 
 

@@ -27,6 +27,10 @@ def dealt(rows: DataFrame, keys: Sequence[Column | str], width: int) -> DataFram
 
     Rows with equal keys stay together if they come from one input partition, and other partitions send theirs to
     other tasks. Rows can thus be combined as they would be before a shuffle, but in tasks of a chosen size.
+
+    Rows that have a ``_task`` already lie in such tasks, and stay there.
     """
+    if "_task" in rows.columns:
+        return rows
     task = F.pmod(F.hash(*keys).cast("long") + F.spark_partition_id(), F.lit(width)).cast("int")
     return rows.withColumn("_task", task).repartitionById(width, "_task")

@@ -83,7 +83,8 @@ def sweep(
     A key is split into blocks of time, and edges are combined per millisecond before they meet, so no task sorts
     more than one block's milliseconds for a key, however busy it is. Blocks need nothing from each other: the
     spans that are running when a block begins are exactly those that stop in it but started earlier. Combining
-    and sorting each take ``width`` tasks, by default the session's.
+    and sorting each take ``width`` tasks, by default the session's. Spans that have a ``_task`` (see ``dealt``) are
+    combined where they lie, which saves one of the two shuffles.
     """
     length, width = span_length(size_ms), width or shuffle_width(spans.sparkSession)
     conditions = {
@@ -102,7 +103,7 @@ def sweep(
         for weight in weights
     }
     return (
-        dealt(spans.select(*keys, "from_ms", "until_ms", *weights), [*keys, "from_ms"], width)
+        dealt(spans, [*keys, "from_ms"], width)
         .select("*", F.posexplode(F.array("from_ms", "until_ms")).alias("_edge", "window_end_ms"))
         .groupBy("_task", *keys, "window_end_ms")
         .agg(*[flow.alias(name) for name, flow in flows.items()])

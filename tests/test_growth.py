@@ -36,6 +36,7 @@ EVENTS = {"few": 2000, "many": 8000}
 RUNS = [
     *[(name, "steady", None, interval) for name in REFRESHED for interval in (HOUR, 5 * MINUTE)],
     *[(name, data) for name in SIZED for data in EVENTS],
+    ("sliding_counts_no_grace", "many"),
     ("route_events", "mixed"),
 ]
 
@@ -100,6 +101,16 @@ def test_tasks_that_hold_rows_do_not_grow_with_the_input(tasks, name):
     assert most_held("many") < 1.5 * most_held("few")
 
 
+def shuffled_per_event(tasks, name):
+    written = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks[name, "many"])
+    return written / EVENTS["many"]
+
+
+def test_clocked_views_are_not_dealt_again_for_the_sweep(tasks):
+    # In each of two dimensions a view is combined, sorted and clocked, and then travels as two edges.
+    assert shuffled_per_event(tasks, "sliding_counts_no_grace") < 2 * 5.1
+
+
 def test_feeds_are_written_without_holding_their_rows(tasks):
     writers = [task for task in tasks["route_events", "mixed"] if task["Output Metrics"]["Records Written"]]
     assert {task["Peak Execution Memory"] for task in writers} == {0}

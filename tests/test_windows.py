@@ -26,6 +26,12 @@ def crowded_events(size):
     return events
 
 
+def with_gaps_and_repeats(events):
+    """The events with one category missing, another one empty, and every third row twice."""
+    odd = [{**row, "category_code": {"a": None, "b": ""}.get(name := row["category_code"], name)} for row in events]
+    return odd + odd[::3]
+
+
 def views_of(events):
     """(category, time, user, clock) of each view."""
     views = [row for row in events if row["event_type"] == "view"]
@@ -104,6 +110,15 @@ def test_no_grace_and_its_drift(frame, size):
     assert rows(lateness.live_replay_drift(frame(events), size_ms=size)) == [drift(value) for value in "abcdef"]
 
 
+@pytest.mark.parametrize("count", [0, 1, 400])
+def test_no_grace_skips_missing_values_and_counts_empty_ones_and_repeats(frame, count):
+    events = with_gaps_and_repeats(crowded_events(7)[:count])
+    live = live_windows(views_of([row for row in events if row["category_code"] is not None]), 7)
+    counts = lateness.sliding_counts_no_grace(frame(events).repartition(3), size_ms=7)
+    by_category = rows(counts.where("dim_name = 'category_code'"), "dim_value", "window_end_ms", "views")
+    assert by_category == sorted((*window, n) for window, n in live.items())
+
+
 @pytest.mark.parametrize("size", [1, 7])
 def test_the_live_charts_carry_the_clock_across_batches(spark, tmp_path, frame, size):
     events = sorted(crowded_events(size), key=lambda row: row["received_at"])
