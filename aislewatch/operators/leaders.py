trailing_hour_top_categories: pick contenders where they were counted

Symptom: trailing_hour_top_categories wrote and read 463 MB of shuffle for 0.06 GB of events.
Evidence: The stored counts lost their partitioning, so picking contenders and instants moved them again (101, 39, 64 and 30 MB). Every view also sent an empty span into the sweep, which doubled the rows of the first shuffle (83 MB).
Fix: The counts keep the sweep's partitioning and are grouped and joined in place, with no broadcast. Repeated instants are dropped in the ranking's own sort, and the count carried into an hour is read off its first change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 890 -> 945 s, shuffle 3.12 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 3778 -> 3336 s, shuffle 15.54 -> 9.86 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 570 -> 235 MB; with hot keys, at 1 GB of input CPU 910 -> 859 s, shuffle 3.12 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from aislewatch.operators.feeds import dimension_views
 from aislewatch.operators.ranking import TOP_K
+from aislewatch.operators.skew import dealt
 from aislewatch.operators.sliding import WINDOW_MS, as_spans, block_of, block_order, span_length, sweep
-from aislewatch.workspace import materialize, width_for
+from aislewatch.workspace import ADAPTIVE_SETTING, materialize, session_options, width_for
 
 HEATS_PER_BLOCK = 12
 
+# What a sweep partitions its result by. Grouping and joining on these columns does not move the steps again.
+_SWEPT_BY = ("block", "dim_value")
+
 
 def _heat_length(size_ms: int) -> int:
     return -(-span_length(size_ms) // HEATS_PER_BLOCK)
@@ -28,44 +32,51 @@ def _heat_of(ms: Column, size_ms: int) -> Column:
 def _count_steps(views: DataFrame, size_ms: int, width: int) -> DataFrame:
     """Each value's count wherever it changes, and at the start of every heat that it enters above zero.
 
-    An empty span at the start of the block after each view makes the sweep report the count that is carried into it.
-    ``is_view`` marks the steps at which the value was viewed.
+    The count that a value carries into a block is the one just before its first change there. There always is such
+    a change, since the carried views leave in that block. ``is_view`` marks the steps at which the value was viewed.
     """
-    at, count = F.col("window_end_ms"), F.col("views")
-
-    def next_block(ms: Column) -> Column:
-        return (block_of(ms, size_ms) + 1) * span_length(size_ms)
-
-    edge = next_block(F.col("event_ms"))
-    own_and_empty = F.stack(F.lit(2), "from_ms", "until_ms", count.cast("long"), edge, edge, F.lit(0).cast("long"))
-    spans = as_spans(views, size_ms).select("dim_value", own_and_empty.alias("from_ms", "until_ms", "views"))
-    holds_until = F.coalesce(F.lead(at).over(block_order(["dim_value"])), next_block(at)) - 1
-    heats = F.sequence(_heat_of(at, size_ms), F.col("last_ms"), F.lit(_heat_length(size_ms)))
+    at, count, in_block = F.col("window_end_ms"), F.col("views"), block_order(["dim_value"])
+    block_start = block_of(at, size_ms) * span_length(size_ms)
+    holds_until = F.coalesce(F.lead(at).over(in_block), block_start + span_length(size_ms)) - 1
+    last_ms = F.when(count > 0, holds_until).otherwise(at)
+    count_before = count - F.col("views_in") + F.col("views_out")
+    is_carried = F.lag(at).over(in_block).isNull() & (at > block_start) & (count_before > 0)
+    carried = (block_start, at - 1, F.col("carried"), F.lit(False))
+    own = (at, F.col("last_ms"), count, F.col("views_in") > 0)
+    heats = F.sequence(_heat_of(F.col("first_ms"), size_ms), F.col("last_ms"), F.lit(_heat_length(size_ms)))
+    # A view is narrower than its span, so it is dealt first.
+    spans = as_spans(dealt(views, ["dim_value", "event_ms"], width), size_ms)
     return (
         sweep(spans, ["dim_value"], ["views"], size_ms, width)
-        .withColumn("last_ms", F.when(count > 0, holds_until).otherwise(at))
+        .withColumns({"last_ms": last_ms, "carried": F.when(is_carried, count_before)})
+        .select(*_SWEPT_BY, F.stack(F.lit(2), *carried, *own).alias("first_ms", "last_ms", "views", "is_view"))
+        .where(count.isNotNull())
         .withColumn("heat", F.explode(heats))
-        .withColumns({"at_ms": F.greatest(at, "heat"), "is_view": (F.col("views_in") > 0) & (F.col("heat") <= at)})
-        .select("heat", "dim_value", "at_ms", count, "is_view")
+        .withColumn("at_ms", F.greatest("first_ms", "heat"))
+        .withColumn("is_view", F.col("is_view") & (F.col("at_ms") == F.col("first_ms")))
+        .select(*_SWEPT_BY, "heat", "at_ms", count, "is_view")
     )
 
 
-def _contenders(steps: DataFrame, k: int) -> DataFrame:
-    """Per heat, the values that are not certain to stay outside the first ``k``."""
+def _contenders(steps: DataFrame, k: int, width: int) -> DataFrame:
+    """Per block and value, the ``heats`` in which it is not certain to stay outside the first ``k``."""
 
-    def standing(views: Column) -> Column:
-        return F.struct((-views).alias("fewer_views"), "dim_value")
+    def standing(views: str) -> Column:
+        return F.struct((-F.col(views)).alias("fewer_views"), "dim_value")
 
     fewest = F.when(F.min("at_ms") == F.col("heat"), F.min("views")).otherwise(0)
-    by_worst = Window.partitionBy("heat").orderBy("worst")
+    by_worst = Window.partitionBy("heat").orderBy(F.desc("fewest"), "dim_value")
     whole_heat = by_worst.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        steps.groupBy("heat", "dim_value")
-        .agg(standing(F.max("views")).alias("best"), standing(fewest).alias("worst"))
-        .where(F.col("best.fewer_views") < 0)
-        .withColumn("to_beat", F.nth_value("worst", k).over(whole_heat))
-        .where(F.col("to_beat").isNull() | (F.col("best") <= F.col("to_beat")))
-        .select("heat", "dim_value")
+        steps.groupBy(*_SWEPT_BY, "heat")
+        .agg(F.max("views").alias("most"), fewest.alias("fewest"))
+        .where(F.col("most") > 0)
+        .repartition(width, "heat")
+        .withColumn("to_beat", F.nth_value(standing("fewest"), k).over(whole_heat))
+        .where(F.col("to_beat").isNull() | (standing("most") <= F.col("to_beat")))
+        .repartition(width, *_SWEPT_BY)
+        .groupBy(*_SWEPT_BY)
+        .agg(F.collect_list("heat").alias("heats"))
     )
 
 
@@ -73,10 +84,12 @@ def _rank_at_instants(steps: DataFrame, instants: DataFrame, k: int, width: int)
     """Repeat each step for the instants it lasts and rank per instant, all within one shuffle by heat.
 
     The instants travel as rows without a value. They are numbered within the heat, a step lasts from its own
-    number to that of the value's next step, and each instant's row hands its time to the ranking under it.
+    number to that of the value's next step, and each instant's row hands its time to the ranking under it. An
+    instant comes once for each value that was viewed at it, and only its last copy is kept.
     """
-    is_instant = F.col("dim_value").isNull()
-    before = Window.partitionBy("heat").orderBy("at_ms", is_instant).rowsBetween(Window.unboundedPreceding, -1)
+    is_instant = F.col("is_instant")
+    in_time = Window.partitionBy("heat").orderBy("at_ms", "is_instant")
+    before = in_time.rowsBetween(Window.unboundedPreceding, -1)
     whole_heat = before.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     next_step = F.lead("first").over(Window.partitionBy("heat", "dim_value").orderBy("at_ms"))
     ranking = Window.partitionBy("heat", "instant").orderBy(F.desc_nulls_first("views"), "dim_value")
@@ -84,6 +97,9 @@ def _rank_at_instants(steps: DataFrame, instants: DataFrame, k: int, width: int)
     return (
         steps.unionByName(instants, allowMissingColumns=True)
         .repartition(width, "heat")
+        .withColumn("is_instant", F.col("dim_value").isNull())
+        .withColumn("is_copy", is_instant & F.lead("at_ms").over(in_time).eqNullSafe(F.col("at_ms")))
+        .where(~F.col("is_copy"))
         .withColumns({"first": F.count_if(is_instant).over(before), "all": F.count_if(is_instant).over(whole_heat)})
         .withColumn("last", F.coalesce(next_step, "all") - 1)
         .where((F.col("first") <= F.col("last")) & (is_instant | (F.col("views") > 0)))
@@ -98,13 +114,17 @@ def trailing_leaders(
 ) -> DataFrame:
     """At each distinct view time (``as_of_ms``), the ``k`` values with most views in the window that ends there."""
     views = dimension_views(events, [dimension]).select("dim_value", "event_ms", "views")
-    # A view has two steps and two empty edges, and its instant ranks somewhat more than k values.
+    # A view has two edges and two steps, and its instant ranks somewhat more than k values.
     width, ranking_width = width_for(events, growth=4), width_for(events, growth=k + 4)
     # The instants, the contenders and the ranking all read the steps, which are therefore swept once and kept.
-    steps = materialize(_count_steps(views, size_ms, width))
-    instants = steps.where("is_view").select("heat", "at_ms").repartition(width, "at_ms").distinct()
-    entrant = ["heat", "dim_value"]
-    contenders = _contenders(steps, k).repartition(width, *entrant)
-    contending = steps.repartition(width, *entrant).join(contenders.hint("merge"), entrant, "left_semi")
-    ranked = _rank_at_instants(contending.drop("is_view"), instants, k, ranking_width)
+    # They stay partitioned as the sweep left them, which a checkpoint remembers only of a plan that is not adaptive.
+    with session_options(events.sparkSession, {ADAPTIVE_SETTING: "false"}):
+        steps = materialize(_count_steps(views, size_ms, width))
+    instants = steps.where("is_view").select("heat", "at_ms")
+    contending = (
+        steps.join(_contenders(steps, k, width).hint("merge"), list(_SWEPT_BY))
+        .where(F.array_contains("heats", F.col("heat")))
+        .select("heat", "dim_value", "at_ms", "views")
+    )
+    ranked = _rank_at_instants(contending, instants, k, ranking_width)
     return ranked.select("as_of_ms", "rank", F.col("dim_value").alias(dimension), "views")

@@ -111,6 +111,11 @@ def test_clocked_views_are_not_dealt_again_for_the_sweep(tasks):
     assert shuffled_per_event(tasks, "sliding_counts_no_grace") < 2 * 5.1
 
 
+def test_count_steps_are_shuffled_only_to_be_ranked(tasks):
+    # A view travels as itself, two edges, two steps and an instant. The rows per heat and category come on top.
+    assert shuffled_per_event(tasks, "trailing_hour_top_categories") < 8
+
+
 def test_feeds_are_written_without_holding_their_rows(tasks):
     writers = [task for task in tasks["route_events", "mixed"] if task["Output Metrics"]["Records Written"]]
     assert {task["Peak Execution Memory"] for task in writers} == {0}

@@ -134,15 +134,29 @@ def test_the_live_charts_carry_the_clock_across_batches(spark, tmp_path, frame,
     assert counts == live_windows(views_of(events), size)
 
 
-@pytest.mark.parametrize(("size", "k"), [(0, 1), (7, 2), (40, 3), (300, 2), (40, 10)])
-def test_trailing_leaders(frame, size, k):
-    events = crowded_events(size)
-    views, expected = views_of(events), []
+def trailing_rankings(views, size, k):
+    """(instant, rank, category, count) of the first ``k`` categories at each view."""
+    expected = []
     for now in {time for _, time, _, _ in views}:
         counts = Counter(value for value, time, _, _ in views if now - size <= time <= now)
         ranking = sorted(counts.items(), key=lambda item: (-item[1], item[0]))[:k]
         expected += [(now, rank, value, n) for rank, (value, n) in enumerate(ranking, 1)]
-    assert rows(leaders.trailing_leaders(frame(events), size_ms=size, k=k)) == sorted(expected)
+    return sorted(expected)
+
+
+@pytest.mark.parametrize(("size", "k"), [(0, 1), (7, 2), (40, 3), (300, 2), (40, 10)])
+def test_trailing_leaders(frame, size, k):
+    events = crowded_events(size)
+    expected = trailing_rankings(views_of(events), size, k)
+    assert rows(leaders.trailing_leaders(frame(events), size_ms=size, k=k)) == expected
+
+
+@pytest.mark.parametrize("count", [0, 1, 25, 400])
+def test_trailing_leaders_skip_missing_values_and_count_empty_ones_and_repeats(spark, frame, count):
+    events = with_gaps_and_repeats(crowded_events(40)[:count])
+    expected = trailing_rankings(views_of([row for row in events if row["category_code"] is not None]), 40, 2)
+    assert rows(leaders.trailing_leaders(frame(events).repartition(3), size_ms=40, k=2)) == expected
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
 @pytest.mark.parametrize("size", SIZES)
