@@ -19,7 +19,7 @@ from aislewatch.operators.lateness import open_spans, revised_windows, with_cloc
 from aislewatch.operators.sliding import span_length
 from aislewatch.schemas import column_names
 from aislewatch.sinks.quarantine import batch_folder
-from aislewatch.workspace import width_for
+from aislewatch.workspace import materialize, width_for
 
 logger = logging.getLogger(__name__)
 
@@ -70,14 +70,17 @@ class LiveViewCharts:
         turn = {"arrival_us": F.greatest(received_us, last_arrival), "is_out_of_turn": received_us < last_arrival}
         views = dimension_views(events, self._dimensions).withColumns(turn)
         carried = F.when(F.col("arrival_us") == last_arrival, _own(before.clocks, "settled_ms"))
-        new = (
+        # Both the state and the charts read the clocked views, which are therefore clocked once and kept.
+        new = materialize(
             with_clock(views, arrival="arrival_us", width=width)
             .withColumn("clock_ms", F.greatest("clock_ms", carried.otherwise(_own(before.clocks, "clock_ms"))))
             .select(column_names(CLOCKED_SCHEMA))
         )
         self._store(new, self._advance(before, views, batch_id), batch_id)
         self._expire(keep={batch_id, batch_id - 1, *(batch for batch, _, _ in before.slices)})
-        return revised_charts(self._rivals(self.open_views(before), views), new, self._size_ms, self._k, width)
+        # A view that lies more than a span ahead of the old clock shares no window, and no chart, with a stored one.
+        in_reach = views.where(F.col("event_ms") <= _own(before.clocks, "clock_ms") + span_length(self._size_ms))
+        return revised_charts(self._rivals(self.open_views(before), in_reach), new, self._size_ms, self._k, width)
 
     def progress(self, batch_id: int) -> Progress:
         """Where the charts stood after a batch."""

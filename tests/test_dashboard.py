@@ -3,6 +3,7 @@
 import json
 from dataclasses import dataclass, replace
 from itertools import groupby, pairwise
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +14,7 @@ from aislewatch.plans import catalog, ingest, live_charts, revisions
 from aislewatch.sinks.topics import TopicFolders
 from aislewatch.sources.event_log import EventLog
 from aislewatch.sources.tables import table_path
+from aislewatch.streaming import view_charts
 from aislewatch.streaming.count_charts import start_count_charts
 from aislewatch.streaming.dashboard import DashboardSettings, start_dashboard
 from aislewatch.streaming.runtime import StreamSettings
@@ -115,6 +117,22 @@ def test_a_batch_stores_only_its_own_open_views_however_often_the_job_restarts(s
     assert rows(spark.read.parquet(f"{tmp_path}/state").groupBy("batch_id").count()) == [(0, 62), (1, 1), (2, 1)]
 
 
+def test_publishing_a_batch_does_not_clock_its_views_again(spark, tmp_path, frame, capsys):
+    LiveViewCharts(spark, f"{tmp_path}/state", ["brand"], HOUR, 10).revise(frame([event()]), 0).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "clock_ms" in plan and "max(_clock_ms" not in plan
+
+
+@pytest.mark.parametrize(("ahead", "recounted"), [(HOUR, 1), (HOUR + 1, 1), (HOUR + 2, 0)])
+def test_stored_views_are_recounted_only_for_new_ones_in_reach(spark, tmp_path, frame, monkeypatch, ahead, recounted):
+    charts = LiveViewCharts(spark, f"{tmp_path}/state", ["brand"], HOUR, 10)
+    charts.revise(frame([event(TEN)]), 0)
+    monkeypatch.setattr(view_charts, "revised_charts", recount := Mock(wraps=view_charts.revised_charts))
+    revised = {int(key): bars(value) for _, key, value in charts.revise(frame([event(TEN + ahead)]), 1).collect()}
+    assert revised[TEN + ahead - HOUR] == {"b": 2 if ahead == HOUR else 1}
+    assert recount.call_args.args[0].count() == recounted
+
+
 def test_a_backlog_in_one_file_per_shard_loses_nothing_to_a_size_limit(spark, tmp_path, settings):
     messages = shop.as_messages(shop.odd_events(13, count=200))
     for shard in {message["shard"] for message in messages}:

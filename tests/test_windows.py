@@ -119,9 +119,9 @@ def test_no_grace_skips_missing_values_and_counts_empty_ones_and_repeats(frame,
     assert by_category == sorted((*window, n) for window, n in live.items())
 
 
-@pytest.mark.parametrize("size", [1, 7])
-def test_the_live_charts_carry_the_clock_across_batches(spark, tmp_path, frame, size):
-    events = sorted(crowded_events(size), key=lambda row: row["received_at"])
+@pytest.mark.parametrize(("size", "varied"), [(1, list), (7, list), (7, with_gaps_and_repeats)])
+def test_the_live_charts_carry_the_clock_across_batches(spark, tmp_path, frame, size, varied):
+    events = sorted(varied(crowded_events(size)), key=lambda row: row["received_at"])
     charts, shown = LiveViewCharts(spark, f"{tmp_path}/state", ["category_code"], size, 10), {}
     for batch_id, (start, end) in enumerate(pairwise([0, 1, 150, 152, 155, 290, len(events)])):
         for _, key, value in charts.revise(frame(events[start:end]), batch_id).collect():
@@ -131,7 +131,7 @@ def test_the_live_charts_carry_the_clock_across_batches(spark, tmp_path, frame,
         for window_end, chart in shown.items()
         for label, views in zip(chart["labels"], chart["datasets"][0]["data"], strict=True)
     }
-    assert counts == live_windows(views_of(events), size)
+    assert counts == live_windows(views_of([row for row in events if row["category_code"] is not None]), size)
 
 
 def trailing_rankings(views, size, k):
