trailing_hour_top_categories: keep the sweep's sorted rows narrow

Symptom: On 40 million events with a fifth in one category, the sweep's largest task had grown from 168 to 185 MB.
Evidence: Reading the carried count off an hour's first change took both the entering and the leaving views through the sort.
Fix: The carried count and the viewed instants now both follow from the leaving views alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 890 -> 945 s, shuffle 3.12 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 3778 -> 3336 s, shuffle 15.54 -> 9.86 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 570 -> 235 MB; with hot keys, at 1 GB of input CPU 910 -> 859 s, shuffle 3.12 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aislewatch.operators.feeds import dimension_views
 from aislewatch.operators.ranking import TOP_K
 from aislewatch.operators.skew import dealt
-from aislewatch.operators.sliding import WINDOW_MS, as_spans, block_of, block_order, span_length, sweep
+from aislewatch.operators.sliding import WINDOW_MS, as_spans, block_of, block_order, span_length, sweep, whole_block
 from aislewatch.workspace import ADAPTIVE_SETTING, materialize, session_options, width_for
 
 HEATS_PER_BLOCK = 12
@@ -32,23 +32,25 @@ def _heat_of(ms: Column, size_ms: int) -> Column:
 def _count_steps(views: DataFrame, size_ms: int, width: int) -> DataFrame:
     """Each value's count wherever it changes, and at the start of every heat that it enters above zero.
 
-    The count that a value carries into a block is the one just before its first change there. There always is such
-    a change, since the carried views leave in that block. ``is_view`` marks the steps at which the value was viewed.
+    The views that a value carries into a block are exactly those that leave its window there. ``is_view`` marks the
+    steps at which the value was viewed.
     """
     at, count, in_block = F.col("window_end_ms"), F.col("views"), block_order(["dim_value"])
     block_start = block_of(at, size_ms) * span_length(size_ms)
     holds_until = F.coalesce(F.lead(at).over(in_block), block_start + span_length(size_ms)) - 1
     last_ms = F.when(count > 0, holds_until).otherwise(at)
-    count_before = count - F.col("views_in") + F.col("views_out")
-    is_carried = F.lag(at).over(in_block).isNull() & (at > block_start) & (count_before > 0)
+    count_before, carried_in = F.lag(count).over(in_block), F.sum("views_out").over(whole_block(["dim_value"]))
+    is_carried = count_before.isNull() & (at > block_start) & (carried_in > 0)
+    # The same as ``views_in > 0``, without taking that column through the sweep's sort.
+    is_view = count > F.coalesce(count_before, carried_in) - F.col("views_out")
     carried = (block_start, at - 1, F.col("carried"), F.lit(False))
-    own = (at, F.col("last_ms"), count, F.col("views_in") > 0)
+    own = (at, F.col("last_ms"), count, F.col("is_view"))
     heats = F.sequence(_heat_of(F.col("first_ms"), size_ms), F.col("last_ms"), F.lit(_heat_length(size_ms)))
     # A view is narrower than its span, so it is dealt first.
     spans = as_spans(dealt(views, ["dim_value", "event_ms"], width), size_ms)
     return (
         sweep(spans, ["dim_value"], ["views"], size_ms, width)
-        .withColumns({"last_ms": last_ms, "carried": F.when(is_carried, count_before)})
+        .withColumns({"last_ms": last_ms, "carried": F.when(is_carried, carried_in), "is_view": is_view})
         .select(*_SWEPT_BY, F.stack(F.lit(2), *carried, *own).alias("first_ms", "last_ms", "views", "is_view"))
         .where(count.isNotNull())
         .withColumn("heat", F.explode(heats))
